@@ -1,0 +1,236 @@
+"""Point-in-time joins: matching dated facts with the versions valid on their day.
+
+A version covers the days from ``valid_from``'s date up to, but not including, ``valid_to``'s;
+a null bound is no bound. A fact on the day of a change thus takes the new version, and a
+version closed on the day it began covers nothing.
+
+The join is an equi-join on the key with the day range as a filter, which is cheap while a key
+has few versions. A key with more than ``spark.tierline.longHistoryRows`` has its calendar cut
+into cells that become part of the join key, so a fact only meets the versions near its day.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tierline.functions.time import EPOCH, day_number
+from tierline.operators.skew import Crowd, find_crowd, spread_join
+from tierline.session import LONG_HISTORY_ROWS, setting
+from tierline.sources.files import materialize
+
+FIRST_DAY, END_DAY = "first_day", "end_day"
+
+# Day numbers beyond any date. Facts without a date are looked up on a day before every version.
+UNDATED, DAWN, FOREVER = -1_000_000_001, -1_000_000_000, 1_000_000_000
+
+_LEAST_CELL_DAYS, _MOST_CELLS, _NO_CELL = 32, 256, -1
+_CELL, _DAY, _VERSION = "_cell", "_day", "_version"
+_ORIGIN, _WIDTH, _LAST_CELL = _GRID_COLUMNS = "_origin", "_width", "_last_cell"
+
+
+@dataclass(frozen=True)
+class Spans:
+    """Values that hold for a key from ``first_day`` up to ``end_day``, both day numbers.
+
+    ``grid`` describes the cells of the keys with long histories, if there are any.
+    """
+
+    rows: DataFrame
+    key: str
+    grid: DataFrame | None
+
+    @classmethod
+    def as_stored(cls, versions: DataFrame, key: str, columns: Mapping[str, str]) -> "Spans":
+        """A span for each version, so that overlapping or repeated versions each match a fact.
+
+        ``columns`` maps the versions' columns to the names they get beside the facts.
+        """
+        values = [F.col(name).alias(alias) for name, alias in columns.items()]
+        rows = _day_ranges(versions, key, values)
+        grid = _grid(rows, key)
+        return cls(_in_cells(rows, key, grid), key, grid)
+
+    @classmethod
+    def counted(cls, versions: DataFrame, key: str, columns: Mapping[str, str]) -> "Spans":
+        """As ``as_stored``, with spans that are alike merged and counted in ``copies``."""
+        spans = cls.as_stored(versions, key, columns)
+        merged = spans.rows.groupBy(*spans.rows.columns).agg(F.count("*").alias("copies"))
+        return replace(spans, rows=merged)
+
+    @classmethod
+    def in_force(
+        cls,
+        versions: DataFrame,
+        key: str,
+        columns: Mapping[str, str],
+        *,
+        current: Mapping[str, str] | None = None,
+        precedence: Sequence[str] = ("valid_from", "scd_id"),
+    ) -> "Spans":
+        """Spans that give each key exactly one answer per day, whatever the history's faults.
+
+        Where versions overlap, the greatest by ``precedence`` is in force; where there is none,
+        the span's values are null. ``current`` adds columns of the version in force for good,
+        so that one join serves both the historical and the current attribution.
+        """
+        current = current or {}
+        version = F.struct(*dict.fromkeys([*precedence, *columns, *current])).alias(_VERSION)
+        rows = _day_ranges(versions, key, [version])
+        grid = _grid(rows, key)
+        if grid is None:
+            spans = _flattened(rows, [key], from_day=UNDATED)
+        else:
+            always = grid.select(key, F.lit(UNDATED).alias(FIRST_DAY), F.lit(FOREVER).alias(END_DAY))
+            pieces = _in_cells(rows.unionByName(always, allowMissingColumns=True), key, grid)
+            best = pieces.groupBy(key, _CELL, FIRST_DAY, END_DAY).agg(F.max(_VERSION).alias(_VERSION))
+            spans = _flattened(best, [key, _CELL], from_day=UNDATED)
+        # A key has at most one span per calendar day, which bounds this window.
+        last = F.max(F.when(F.col(END_DAY) == FOREVER, F.col(_VERSION))).over(Window.partitionBy(key))
+        if current:
+            spans = spans.withColumn("_current", last)
+        values = {alias: F.col(_VERSION)[name] for name, alias in columns.items()}
+        values |= {alias: F.col("_current")[name] for name, alias in current.items()}
+        return cls(spans.withColumns(values).drop(_VERSION, "_current"), key, grid)
+
+    def stored(self) -> "Spans":
+        """The same spans computed once, for joining several batches of facts."""
+        return replace(self, rows=materialize(self.rows))
+
+    def where(self, condition: Column) -> "Spans":
+        return replace(self, rows=self.rows.where(condition))
+
+    def join(self, facts: DataFrame, day: str, how: str = "left") -> DataFrame:
+        """Give each fact the values of every span that holds the date in its column ``day``."""
+        keys = [self.key] if self.grid is None else [self.key, _CELL]
+        return _matched(self._located(facts, day), self.rows, keys, how)
+
+    def join_clustered(self, facts: DataFrame, day: str, how: str = "left") -> DataFrame:
+        """As ``join``, for spans read from a table that is bucketed by the key.
+
+        Cells and salts would force the table through a shuffle, so only the keys that need them
+        get them, and all others are joined where they lie.
+        """
+        facts = self._located(facts, day)
+        crowd = find_crowd(facts, [self.key])
+        special = crowd.holds_row() if crowd else F.lit(False)
+        keys = [self.key]
+        if self.grid is not None:
+            special, keys = special | (F.col(_CELL) != _NO_CELL), [self.key, _CELL]
+        in_place = self.rows.where(~special).drop(_CELL)
+        return _matched(facts.where(~special), in_place, [self.key], how, Crowd({}, {})).unionByName(
+            _matched(facts.where(special), self.rows.where(special), keys, how, crowd)
+        )
+
+    def on_days(self, days: Sequence[date]) -> DataFrame:
+        """One row per span and given ``day`` that it holds."""
+        numbers = F.array(*(F.lit((day - EPOCH).days) for day in days))
+        return (
+            self.rows.withColumn(_DAY, F.explode(numbers))
+            .where(_holds_day())
+            .withColumn("day", F.date_from_unix_date(_DAY))
+            .drop(_DAY, _CELL, FIRST_DAY, END_DAY)
+        )
+
+    def _located(self, facts: DataFrame, day: str) -> DataFrame:
+        facts = facts.withColumn(_DAY, F.coalesce(day_number(day), F.lit(UNDATED)))
+        if self.grid is None:
+            return facts
+        with_grid = spread_join(facts, self.grid, [self.key], "left")
+        return with_grid.withColumn(_CELL, _cell_of(F.col(_DAY))).drop(*_GRID_COLUMNS)
+
+
+def is_open() -> Column:
+    return F.col("valid_to").isNull()
+
+
+def _holds_day() -> Column:
+    return (F.col(FIRST_DAY) <= F.col(_DAY)) & (F.col(_DAY) < F.col(END_DAY))
+
+
+def _matched(
+    facts: DataFrame, spans: DataFrame, keys: list[str], how: str, crowd: Crowd | None = None
+) -> DataFrame:
+    joined = spread_join(facts, spans, keys, how, _holds_day(), crowd)
+    return joined.drop(_DAY, _CELL, FIRST_DAY, END_DAY)
+
+
+def _day_ranges(versions: DataFrame, key: str, values: list[Column]) -> DataFrame:
+    return versions.select(
+        key,
+        F.coalesce(day_number("valid_from"), F.lit(DAWN)).alias(FIRST_DAY),
+        F.coalesce(day_number("valid_to"), F.lit(FOREVER)).alias(END_DAY),
+        *values,
+    ).where(F.col(FIRST_DAY) < F.col(END_DAY))
+
+
+def _grid(ranges: DataFrame, key: str) -> DataFrame | None:
+    """Equal cells over the days on which versions start, for each key with a long history."""
+    start = F.nullif(F.col(FIRST_DAY), F.lit(DAWN))
+    days = F.coalesce(F.max(start) - F.min(start), F.lit(0))
+    width = F.greatest(F.lit(_LEAST_CELL_DAYS), F.ceil(days / _MOST_CELLS)).cast("int")
+    grid = (
+        ranges.groupBy(key)
+        .agg(
+            F.count("*").alias("versions"),
+            F.coalesce(F.min(start), F.lit(0)).alias(_ORIGIN),
+            width.alias(_WIDTH),
+            F.floor(days / width).cast("int").alias(_LAST_CELL),
+        )
+        .where(F.col("versions") > setting(ranges.sparkSession, LONG_HISTORY_ROWS))
+        .drop("versions")
+    )
+    return None if grid.select(key).isEmpty() else materialize(grid)
+
+
+def _cell_of(day: Column) -> Column:
+    """The first and last cell reach to the ends of time."""
+    cell = F.floor((day - F.col(_ORIGIN)) / F.col(_WIDTH)).cast("int")
+    clamped = F.least(F.greatest(cell, F.lit(0)), F.col(_LAST_CELL))
+    return F.when(F.col(_ORIGIN).isNull(), _NO_CELL).otherwise(clamped)
+
+
+def _in_cells(ranges: DataFrame, key: str, grid: DataFrame | None) -> DataFrame:
+    """Cut the ranges of long histories at the borders of their cells."""
+    if grid is None:
+        return ranges
+    cell, first, end = F.col(_CELL), F.col(FIRST_DAY), F.col(END_DAY)
+    cell_start = F.col(_ORIGIN) + cell * F.col(_WIDTH)
+    return (
+        spread_join(ranges, grid, [key], "left")
+        .withColumn(_CELL, F.explode(F.sequence(_cell_of(first), _cell_of(end - 1))))
+        .withColumns(
+            {
+                FIRST_DAY: F.greatest(first, F.when(cell > 0, cell_start)),
+                END_DAY: F.least(end, F.when(cell < F.col(_LAST_CELL), cell_start + F.col(_WIDTH))),
+            }
+        )
+        .drop(*_GRID_COLUMNS)
+    )
+
+
+def _flattened(ranges: DataFrame, keys: list[str], from_day: int) -> DataFrame:
+    """Cut each group's time wherever a range starts or ends, and keep the winner of each piece.
+
+    A group is a short history, or one cell with at most one range per pair of days.
+    """
+    stack, edges = F.col("stack"), F.col("edges")
+    bounds = F.concat(stack[FIRST_DAY], stack[END_DAY])
+    whole_key = F.lit(True) if _CELL not in keys else F.col(_CELL) == _NO_CELL
+    ends_of_time = F.array(F.lit(from_day), F.lit(FOREVER))
+    bounds = F.when(whole_key, F.concat(bounds, ends_of_time)).otherwise(bounds)
+
+    def piece(first: Column, end: Column) -> Column:
+        covering = F.filter(stack, lambda r: (r[FIRST_DAY] <= first) & (first < r[END_DAY]))
+        winner = F.array_max(covering[_VERSION])
+        return F.struct(first.alias(FIRST_DAY), end.alias(END_DAY), winner.alias(_VERSION))
+
+    count = F.size(edges) - 1
+    return (
+        ranges.groupBy(*keys)
+        .agg(F.collect_list(F.struct(FIRST_DAY, END_DAY, _VERSION)).alias("stack"))
+        .withColumn("edges", F.sort_array(F.array_distinct(bounds)))
+        .select(*keys, F.inline(F.zip_with(F.slice(edges, 1, count), F.slice(edges, 2, count), piece)))
+    )

@@ -1,0 +1,75 @@
+"""Small files on the cluster's shared storage, and intermediate results kept there."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER = "spark.checkpoint.dir"
+
+
+class Storage:
+    """The Hadoop file system that holds a path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        if not self.exists(folder):
+            return []
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def claim(self, folder: str, name: str, text: str) -> bool:
+        """Create ``folder`` holding one file, unless it exists; say whether this call did.
+
+        The folder is prepared under another name and renamed, so it appears whole. A rename
+        never replaces a folder that has content, so of several claims exactly one holds.
+        """
+        draft = f"{folder}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._path(f"{draft}/{name}"))
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self._fs.rename(self._path(draft), self._path(folder))
+        return self.read_text(f"{folder}/{name}") == text
+
+    def remove(self, folder: str) -> None:
+        self._fs.delete(self._path(folder), True)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder name under the shared folder that the cluster names for checkpoints."""
+    shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tierline-"))
+        shared = spark.sparkContext.getCheckpointDir()
+    return f"{shared.rstrip('/')}/tierline-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder and read them back.
+
+    The result outlives any executor, has no lineage, and tells Spark its true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
