@@ -1,8 +1,6 @@
 """How jobs tell their caller that something is wrong."""
 
-import logging
-
-log = logging.getLogger(__name__)
+import warnings
 
 
 class CommitConflict(RuntimeError):
@@ -13,8 +11,12 @@ class CheckFailed(RuntimeError):
     """The data broke a rule that the job was asked to enforce."""
 
 
+class CheckWarning(UserWarning):
+    """The data broke a rule, and the job went on."""
+
+
 def signal_failure(message: str, strict: bool) -> None:
-    """Raise ``CheckFailed`` for a strict caller; log an error and go on for any other."""
+    """Raise ``CheckFailed`` for a strict caller; issue a ``CheckWarning`` for any other."""
     if strict:
         raise CheckFailed(message)
-    log.error(message)
+    warnings.warn(message, CheckWarning, stacklevel=2)

@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = date(1970, 1, 1)
-MICROS_PER_HOUR = 3_600_000_000
+
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def instant(value: datetime | date) -> Column:
@@ -20,14 +21,10 @@ def day_number(column: str) -> Column:
     return F.unix_date(F.col(column).cast("date"))
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """The exact distance between two instants, negative if ``end`` comes first."""
-    return ((end - start).cast("decimal(20,6)") * 1_000_000).cast("long")
-
-
 def hours_between(start: Column, end: Column) -> Column:
-    """The distance between two instants in fractional hours."""
-    return micros_between(start, end) / MICROS_PER_HOUR
+    """The distance between two instants in fractional hours, negative if ``end`` comes first."""
+    micros = ((end - start).cast("decimal(20,6)") * 1_000_000).cast("long")
+    return micros / _MICROS_PER_HOUR
 
 
 def instant_text(column: Column) -> Column:
@@ -48,5 +45,5 @@ def month_ends(first: date, last: date, every: int = 1) -> list[date]:
 
 
 def quarter_ends(first: date, last: date) -> list[date]:
-    """The last day of every quarter from ``first``'s quarter to the last one ended by ``last``."""
+    """The last day of every quarter from ``first``'s quarter on, up to ``last``'s month."""
     return month_ends(date(first.year, (first.month + 2) // 3 * 3, 1), last, every=3)

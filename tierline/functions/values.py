@@ -1,20 +1,13 @@
-"""Keys, amounts and text."""
+"""Amounts, labels and text."""
 
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierline.functions.time import instant_text
-
 TOTAL_TYPE = "decimal(38,2)"
 
 
-def surrogate_key(key: Column, valid_from: Column) -> Column:
-    """A version's key: the MD5 of ``<key>|<valid_from>``, so a replay gives the same keys."""
-    return F.md5(F.concat_ws("|", key.cast("string"), instant_text(valid_from)))
-
-
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """The exact sum of the amounts (of rows meeting ``where``); 0 if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount
@@ -22,9 +15,9 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0)).cast(TOTAL_TYPE)
 
 
-def or_label(column: str, label: str) -> Column:
-    """The column under its own name, with ``label`` in place of null."""
-    return F.coalesce(F.col(column), F.lit(label)).alias(column)
+def or_label(column: Column | str, label: str) -> Column:
+    """The column with ``label`` in place of null."""
+    return F.coalesce(column, F.lit(label))
 
 
 def differs(left: Column, right: Column) -> Column:
@@ -35,3 +28,14 @@ def differs(left: Column, right: Column) -> Column:
 def folded(column: str) -> Column:
     """Text without surrounding spaces and with ASCII letters, and only those, in lower case."""
     return F.translate(F.trim(column), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def first_that_holds(conditions: dict[str, Column]) -> Column:
+    """The name of the first true condition; null if none is."""
+    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+
+
+def all_that_hold(conditions: dict[str, Column]) -> Column:
+    """An array with the names of the true conditions."""
+    names = (F.when(condition, name).otherwise("") for name, condition in conditions.items())
+    return F.array_remove(F.array(*names), "")

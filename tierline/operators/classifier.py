@@ -1,0 +1,53 @@
+"""Logistic regression on categorical features, fitted from counts instead of single examples."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_HASHED_FEATURES = 2**14
+_RIDGE = 2e-4
+_MISSING = "(missing)"
+# Every class is seen this often without features, so a fit exists even if some never occurs.
+_PRIOR_EXAMPLES = 0.01
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted model. Features are text columns, and null is a value like any other."""
+
+    model: PipelineModel
+
+    @classmethod
+    def fit(cls, examples: DataFrame, features: Sequence[str], classes: int = 2) -> "Classifier":
+        """Learn the column ``label``, which numbers the classes from 0.
+
+        Equal examples are counted first. That is the only pass over the data: the optimiser then
+        iterates over the counts, and reaches the same fit as it would from the examples.
+        """
+        counts = (
+            examples.fillna(_MISSING, list(features))
+            .groupBy(*features, "label")
+            .agg(F.count("*").alias("weight"))
+        )
+        prior = examples.sparkSession.range(0, classes, numPartitions=1).select(
+            F.col("id").alias("label"), F.lit(_PRIOR_EXAMPLES).alias("weight")
+        )
+        stages = [
+            FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES),
+            LogisticRegression(
+                weightCol="weight", regParam=_RIDGE, standardization=False, maxIter=50, tol=1e-5
+            ),
+        ]
+        return cls(Pipeline(stages=stages).fit(counts.unionByName(prior, allowMissingColumns=True)))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``probabilities``, an array with one entry per class."""
+        features = self.model.stages[0].getInputCols()
+        scored = self.model.transform(rows.fillna(_MISSING, features))
+        return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))

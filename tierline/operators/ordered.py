@@ -5,17 +5,20 @@ each slice gets its own window, and one summary row per slice carries across wha
 to know about the slices before and after its own.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tierline.operators.skew import find_crowd
+from tierline.functions.values import differs
+from tierline.operators.ranking import last_per_key
+from tierline.operators.skew import SHARES_PER_TASK, find_crowd
+from tierline.scratch import materialize
 from tierline.session import shuffle_partitions
-from tierline.sources.files import materialize
 
-_SLICE, _SLICE_KEY, _COPY = "_slice", "_slice_key", "_copy"
+_SLICE, _SLICE_KEY, _COUNTS = "_slice", "_slice_key", "_counts"
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,18 @@ def count_before(condition: Column | None = None) -> Scan:
         F.lit(1) if condition is None else condition.cast("int"),
         lambda v, w: F.coalesce(F.sum(v).over(_earlier(w)), F.lit(0)),
         lambda v, _: F.sum(v),
-        lambda own, carried: own + carried,
+        operator.add,
+    )
+
+
+def count_all(condition: Column) -> Scan:
+    """The number of the key's rows that meet the condition."""
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return Scan(
+        condition.cast("int"),
+        lambda v, w: F.sum(v).over(w.rowsBetween(*whole)),
+        lambda v, _: F.sum(v),
+        lambda _, of_all_slices: of_all_slices,
     )
 
 
@@ -71,20 +85,29 @@ class OrderedRows:
     crowded: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
-        """Order the rows. Those equal in ``keys`` and ``order`` are copies and count once."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        tiebreak: Sequence[str] = (),
+    ) -> "OrderedRows":
+        """Order the rows. Of those equal in ``keys`` and ``order``, only the last by ``tiebreak``
+        is kept, so copies count once.
+        """
         crowd, crowded = find_crowd(rows, keys), None
         if crowd:
+            slices = SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
             crowded = materialize(
-                rows.where(crowd.holds_row())
-                .dropDuplicates([*keys, *order])
-                .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+                last_per_key(rows.where(crowd.holds_row()), [*keys, *order], tiebreak)
+                .repartitionByRange(min(slices, sum(crowd.shares.values())), *keys, *order)
                 .withColumn(_SLICE, F.spark_partition_id())
             )
             rows = rows.where(~crowd.holds_row())
         position = F.struct(*order)
-        copy = F.lag(position).over(Window.partitionBy(*keys).orderBy(*order)).eqNullSafe(position)
-        ordinary = rows.withColumn(_COPY, copy).where(~F.col(_COPY)).drop(_COPY)
+        window = Window.partitionBy(*keys).orderBy(*order, *tiebreak)
+        counts = differs(F.lead(position).over(window), position)
+        ordinary = rows.withColumn(_COUNTS, counts).where(_COUNTS).drop(_COUNTS)
         return cls(keys, order, ordinary, crowded)
 
     def scan(self, **scans: Scan) -> "OrderedRows":
@@ -121,7 +144,7 @@ class OrderedRows:
                 *(s.over(F.col(n), across).alias(carried[n]) for n, s in scans.items()),
             )
         )
-        # Slices are ranges, so there are at most MAX_CROWDED_KEYS + shuffle partitions summaries.
+        # Slices are ranges, so there are at most MAX_CROWDED_KEYS more summaries than slices.
         return materialize(
             self._scanned(self.crowded, slice_keys, scans)
             .join(F.broadcast(summaries), F.struct(*slice_keys) == F.col(_SLICE_KEY))

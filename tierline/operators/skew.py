@@ -2,10 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import chain
-from operator import and_
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +11,11 @@ from tierline.session import CROWDED_KEY_ROWS, setting, shuffle_partitions
 
 # Any key beyond the heaviest thousand holds under a thousandth of the rows.
 MAX_CROWDED_KEYS = 1_000
+# Shares land on tasks by hash, so it takes several per task to load the tasks evenly.
+SHARES_PER_TASK = 4
 
 _SAMPLED_ROWS_PER_KEY = 200
-_LEAST_BYTES_PER_ROW = 16
-_SHARES_PER_TASK = 4
+_STORED_BYTES_PER_ROW = 16
 _SALT = "_salt"
 
 
@@ -29,38 +27,42 @@ class Crowd:
     same hash, never changes a result.
     """
 
-    key_types: dict[str, str]
-    shares: dict[int, int]
+    key_types: dict[str, str] = field(default_factory=dict)
+    shares: dict[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
         return bool(self.shares)
 
     def holds_row(self) -> Column:
-        return self._hash().isin(list(self.shares))
+        """Whether the row's key is crowded; never null."""
+        return self._hash().isin(list(self.shares)) if self else F.lit(False)
 
-    def shares_of_row(self) -> Column:
-        by_hash = F.create_map(*(F.lit(n).cast("long") for n in chain(*self.shares.items())))
-        return F.when(self.holds_row(), by_hash[self._hash()]).otherwise(1)
+    def share_of(self, columns: Sequence[str]) -> Column:
+        """The share that a row goes to. It follows from the row, so retried tasks agree."""
+        return F.when(self.holds_row(), F.pmod(F.xxhash64(*columns), self._count())).otherwise(0)
 
-    def _hash(self) -> Column:
-        return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self.key_types.items()))
+    def all_shares(self) -> Column:
+        """An array of the shares of the row's key."""
+        return F.sequence(F.lit(0), F.when(self.holds_row(), self._count() - 1).otherwise(0))
 
+    def _count(self) -> Column:
+        entries = ", ".join(f"{key}L, {count}L" for key, count in self.shares.items())
+        return F.expr(f"map({entries})")[self._hash()]
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner assumes for the rows. No job runs."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    def _hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self.key_types.items()))
 
 
 def find_crowd(rows: DataFrame, keys: Sequence[str]) -> Crowd:
     """Look for keys with more than ``spark.tierline.crowdedKeyRows`` rows, null keys included.
 
-    This samples the key columns. Input too small to hold such a key is not read at all.
+    This runs a job over a sample of the key columns, so ``rows`` should be cheap to compute.
+    Input that one task could handle whole is not read at all.
     """
     spark = rows.sparkSession
-    key_types = {key: rows.schema[key].dataType.simpleString() for key in keys}
     limit = setting(spark, CROWDED_KEY_ROWS)
-    if estimated_bytes(rows) < limit * _LEAST_BYTES_PER_ROW:
-        return Crowd(key_types, {})
+    if _estimated_bytes(rows) < limit * _STORED_BYTES_PER_ROW:
+        return Crowd()
     fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / limit)
     heaviest = (
         rows.select(*keys)
@@ -74,14 +76,20 @@ def find_crowd(rows: DataFrame, keys: Sequence[str]) -> Crowd:
     )
     most_tasks = shuffle_partitions(spark)
     return Crowd(
-        key_types,
+        {key: rows.schema[key].dataType.simpleString() for key in keys},
         {
-            key_hash: _SHARES_PER_TASK * min(math.ceil(sampled / fraction / limit), most_tasks)
+            key_hash: SHARES_PER_TASK * min(math.ceil(sampled / fraction / limit), most_tasks)
             for key_hash, sampled in heaviest
         },
     )
 
 
+def crowd_in_join(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> Crowd:
+    """The crowd of ``many``; none if Spark will broadcast ``few``, as ``many`` then stays put."""
+    limit = few.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return Crowd() if _estimated_bytes(few) <= limit else find_crowd(many, keys)
+
+
 def spread_join(
     many: DataFrame,
     few: DataFrame,
@@ -92,24 +100,24 @@ def spread_join(
 ) -> DataFrame:
     """Equi-join in which a crowded key of ``many`` is shared among tasks.
 
-    Rows of a crowded key are salted by their own hash, so a retried task sends them the same
-    way, and ``few``'s rows for that key go to every share. Other keys are joined as usual, and
-    so is everything when ``few`` is small enough for Spark to broadcast it. Outer, semi and
-    anti joins preserve ``many``. The two sides must share no column but the keys.
+    Rows of a crowded key are salted, and ``few``'s rows for that key go to every share. Other
+    keys are joined as usual. Outer, semi and anti joins preserve ``many``. The two sides must
+    share no column but the keys. Pass the ``crowd`` of the table that ``many`` derives from if
+    ``many`` is costly to compute.
     """
-    if crowd is None and not _will_be_broadcast(few):
-        crowd = find_crowd(many, keys)
+    if crowd is None:
+        crowd = crowd_in_join(many, few, keys)
     if crowd:
-        shares = crowd.shares_of_row()
-        many = many.withColumn(_SALT, F.pmod(F.xxhash64(*many.columns), shares))
-        few = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+        many = many.withColumn(_SALT, crowd.share_of(many.columns))
+        few = few.withColumn(_SALT, F.explode(crowd.all_shares()))
         keys = [*keys, _SALT]
     other = {key: f"_other_{key}" for key in keys}
-    equal = [F.col(key) == F.col(renamed) for key, renamed in other.items()]
-    on = reduce(and_, equal if condition is None else [*equal, condition])
+    on = [F.col(key) == F.col(renamed) for key, renamed in other.items()]
+    if condition is not None:
+        on.append(condition)
     return many.join(few.withColumnsRenamed(other), on, how).drop(_SALT, *other.values())
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    conf = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= conf.autoBroadcastJoinThreshold()
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows for the rows. No job runs."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

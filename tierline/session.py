@@ -1,15 +1,21 @@
 """The Spark session, and the settings that the library reads from it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CROWDED_KEY_ROWS = "spark.tierline.crowdedKeyRows"
 LONG_HISTORY_ROWS = "spark.tierline.longHistoryRows"
 
-_DEFAULTS = {CROWDED_KEY_ROWS: 200_000, LONG_HISTORY_ROWS: 64}
+_DEFAULTS = {CROWDED_KEY_ROWS: 200_000, LONG_HISTORY_ROWS: 128}
+
+T = TypeVar("T")
 
 
 def session_builder(app_name: str = "tierline") -> SparkSession.Builder:
@@ -20,6 +26,8 @@ def session_builder(app_name: str = "tierline") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Joins to a dimension whose partitions turn out small then need not sort the facts.
+        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
@@ -34,9 +42,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(in_session(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_session(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A few rows as a frame whose size Spark knows and that needs no Python workers to read."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[name] for row in rows] for name in fields.names}
+    return spark.createDataFrame(pa.table(columns), fields)

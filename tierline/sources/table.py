@@ -11,14 +11,18 @@ from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.errors import CommitConflict
-from tierline.sources.files import Storage
+from tierline.operators.skew import spread_join
+from tierline.storage import Storage
 
-MAX_INCREMENTS = 32
+# Rows written with this column are stored in one folder per value and can be read apart.
+PART = "_part"
+# The number of appends or upserts that are merged into one folder.
+MERGE_EVERY = 16
 
 _COMMIT_FILE = "commit.json"
 _REMOVED, _PATCH = "_removed", "_patch"
@@ -48,13 +52,23 @@ class Table:
 
     Reads see that commit and writes build on it. If another writer has committed meanwhile,
     a write raises ``CommitConflict`` and leaves the table as the other one made it.
+
+    With a ``schema``, the table reads as empty until its first commit. ``written`` collects the
+    folders that this run wrote, and may be shared by several handles.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        written: set[str] | None = None,
+    ):
         self.spark = spark
         self._storage = Storage(spark, path)
         self.path = self._storage.absolute(path)
-        self._own_folders: set[str] = set()
+        self._declared_schema = schema
+        self._written = set() if written is None else written
         self.head = Commit()
         self.refresh()
 
@@ -75,43 +89,48 @@ class Table:
 
     @property
     def schema(self) -> StructType:
-        if not self.exists:
+        if self.exists:
+            return StructType.fromJson(self.head.schema)
+        if self._declared_schema is None:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return StructType.fromJson(self.head.schema)
+        return StructType.fromDDL(self._declared_schema)
 
     def commits(self) -> Iterator[Commit]:
         """Every commit up to this handle's, oldest first."""
         return map(self._load, range(1, self.head.number + 1))
 
-    def read(self) -> DataFrame:
-        """The table's rows. Later commits do not affect the returned frame."""
-        rows = self.read_folders(self.head.folders, self.schema)
+    def location(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
+
+    def folders_of(self, part: str) -> list[str]:
+        return [folder for folder in self.head.folders if folder.endswith(f"/{PART}={part}")]
+
+    def read(self, part: str | None = None) -> DataFrame:
+        """The table's rows, or those of one part. Later commits do not affect the frame."""
+        folders = self.head.folders if part is None else self.folders_of(part)
+        rows = self.read_folders(folders, self.schema)
         return self._patched(rows, self.head.patches, self.head.key)
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in written folders, committed or not."""
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*map(self.location, folders))
 
-    def location(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
-
-    def replace(
-        self,
-        rows: DataFrame,
-        *,
-        metrics: dict[str, Column] | None = None,
-        progress: dict | None = None,
-    ) -> None:
-        """Make ``rows`` the whole table; ``metrics`` over them go to the commit's summary."""
-        folder, summary = self.write(rows, metrics=metrics)
-        self.commit([folder], rows.schema, progress=progress, summary=summary)
+    def replace(self, rows: DataFrame, *, progress: dict | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self.commit(self.write(rows), rows.schema, progress=progress)
 
     def append(self, rows: DataFrame, *, progress: dict | None = None) -> None:
-        """Add rows. Every ``MAX_INCREMENTS`` appends, the table is rewritten as one folder."""
-        if self.head.patches or len(self.head.folders) > MAX_INCREMENTS:
-            self.replace(self.read().unionByName(rows), progress=progress)
-        else:
-            folder, _ = self.write(rows)
-            self.commit([*self.head.folders, folder], rows.schema, progress=progress)
+        """Add rows. Folders are merged the way a counter's digits carry, which keeps them few."""
+        kept, number = len(self.head.folders), self.head.number + 1
+        while number % MERGE_EVERY == 0:
+            kept, number = max(0, kept - MERGE_EVERY + 1), number // MERGE_EVERY
+        if self.head.patches:
+            kept, rows = 0, self.read().unionByName(rows)
+        elif merged := self.head.folders[kept:]:
+            rows = self.read_folders(merged, self.schema).unionByName(rows)
+        self.commit(self.head.folders[:kept] + self.write(rows), rows.schema, progress=progress)
 
     def upsert(
         self,
@@ -123,8 +142,8 @@ class Table:
     ) -> None:
         """Replace all rows of the keys in ``rows`` or ``removed`` by ``rows``.
 
-        Only the difference is written. Every ``MAX_INCREMENTS`` upserts, the differences are
-        folded into the table.
+        Only the difference is written. Every ``MERGE_EVERY`` upserts, the differences are folded
+        into the table.
         """
         if not self.exists:
             self.replace(rows, progress=progress)
@@ -133,32 +152,29 @@ class Table:
         if removed is not None:
             gone = removed.select(key, F.lit(True).alias(_REMOVED))
             patch = patch.unionByName(gone, allowMissingColumns=True)
-        patches = [*self.head.patches, self.write(patch)[0]]
-        if len(patches) > MAX_INCREMENTS:
+        patches = self.head.patches + self.write(patch)
+        if len(patches) < MERGE_EVERY:
+            self.commit(self.head.folders, self.schema, patches=patches, key=key, progress=progress)
+        else:
             base = self.read_folders(self.head.folders, self.schema)
             self.replace(self._patched(base, patches, key), progress=progress)
-        else:
-            self.commit(self.head.folders, self.schema, patches=patches, key=key, progress=progress)
-
-    def write(
-        self,
-        rows: DataFrame,
-        *,
-        metrics: dict[str, Column] | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> tuple[str, dict]:
-        """Write a new folder, unseen until a commit lists it; return its name and metrics."""
-        folder, observation = self.new_folder(), Observation()
-        if metrics:
-            rows = rows.observe(observation, *(value.alias(n) for n, value in metrics.items()))
-        rows.write.partitionBy(*partition_by).parquet(self.location(folder))
-        return folder, observation.get if metrics else {}
 
     def new_folder(self) -> str:
+        """A name for data that nobody sees until a commit lists it."""
         folder = uuid.uuid4().hex
-        self._own_folders.add(folder)
+        self._written.add(self.location(folder))
         return folder
 
+    def write(self, rows: DataFrame) -> list[str]:
+        """Write the rows without committing them, and return their folders."""
+        folder = self.new_folder()
+        if PART not in rows.columns:
+            rows.write.parquet(self.location(folder))
+            return [folder]
+        rows.write.partitionBy(PART).parquet(self.location(folder))
+        names = self._storage.names_in(self.location(folder))
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{PART}=")]
+
     def commit(
         self,
         folders: Sequence[str],
@@ -172,7 +188,7 @@ class Table:
         """Publish written folders as the table's next state."""
         commit = Commit(
             number=self.head.number + 1,
-            schema=schema.jsonValue(),
+            schema=StructType([column for column in schema if column.name != PART]).jsonValue(),
             folders=list(folders),
             patches=list(patches),
             key=key,
@@ -180,20 +196,22 @@ class Table:
             summary=summary or {},
             writer=uuid.uuid4().hex,
         )
-        text = json.dumps(asdict(commit), default=str)
+        text = json.dumps(asdict(commit))
         if not self._storage.claim(self._commit_folder(commit.number), _COMMIT_FILE, text):
             raise CommitConflict(f"{self.path} already has commit {commit.number}")
         self.head = commit
 
     def stale_folders(self) -> list[str]:
-        """Data folders that this handle's commit does not use: superseded or never committed."""
+        """Where the data lies that this handle's commit does not use: superseded or uncommitted."""
         used = {folder.split("/")[0] for folder in (*self.head.folders, *self.head.patches)}
-        return sorted(set(self._storage.names_in(f"{self.path}/data")) - used)
+        present = self._storage.names_in(f"{self.path}/data")
+        return [self.location(folder) for folder in present if folder not in used]
 
     def remove_own_stale_folders(self) -> None:
-        """Delete the stale folders that this handle wrote. Those of others are never touched."""
-        for folder in self._own_folders.intersection(self.stale_folders()):
-            self._storage.remove(self.location(folder))
+        """Delete the stale folders that this run wrote. Those of other runs are never touched."""
+        for folder in self._written.intersection(self.stale_folders()):
+            self._storage.remove(folder)
+            self._written.discard(folder)
 
     def _patched(self, base: DataFrame, patches: Sequence[str], key: str | None) -> DataFrame:
         if not patches:
@@ -207,9 +225,9 @@ class Table:
             ),
         )
         newest = layers.groupBy(key).agg(F.max(_PATCH).alias(_PATCH))
-        standing = layers.where(~F.col(_REMOVED)).join(newest, [key, _PATCH], "left_semi")
-        untouched = base.join(newest.select(key), key, "left_anti")
-        return untouched.select(base.columns).unionByName(standing.select(base.columns))
+        standing = spread_join(layers.where(~F.col(_REMOVED)), newest, [key, _PATCH], "left_semi")
+        untouched = spread_join(base, newest.select(key), [key], "left_anti")
+        return untouched.unionByName(standing.select(base.columns))
 
     def _commit_folder(self, number: int) -> str:
         return f"{self.path}/commits/{number:010d}"

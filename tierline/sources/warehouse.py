@@ -2,11 +2,13 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierline.sources.files import Storage, scratch_folder
+from tierline.operators.skew import find_crowd
+from tierline.scratch import scratch_folder
 from tierline.sources.table import Table
+from tierline.storage import Storage
 
 RAW, STAGING, SNAPSHOTS, MARTS = "raw", "staging", "snapshots", "marts"
 AUDIT, MODELS, STREAMS = "audit", "models", "streams"
@@ -25,11 +27,7 @@ class Warehouse:
         self.root = Storage(spark, root).absolute(root)
         self.default_layer = default_layer
         self.prefix = prefix
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder, for a run that keeps no state."""
-        return cls(spark, scratch_folder(spark), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+        self._written: set[str] = set()
 
     def layer(self, layer: str | None) -> str:
         return self.default_layer if layer is None else layer.strip()
@@ -37,59 +35,100 @@ class Warehouse:
     def path(self, name: str, layer: str | None = None) -> str:
         return f"{self.root}/{self.layer(layer)}/{name}"
 
-    def table(self, name: str, layer: str | None = None) -> Table:
-        return Table(self.spark, self.path(name, layer))
+    def table(self, name: str, layer: str | None = None, schema: str | None = None) -> Table:
+        return Table(self.spark, self.path(name, layer), schema, self._written)
+
+    def publish(self, name: str, rows: DataFrame, layer: str | None = None) -> DataFrame:
+        """Replace a table in full, point the catalog at it, and return the stored rows."""
+        table = self.table(name, layer)
+        table.replace(rows)
+        self.register_table(name, table, layer)
+        return table.read()
+
+    def publish_clustered(
+        self, name: str, rows: DataFrame, key: str, buckets: int, layer: str | None = None
+    ) -> DataFrame:
+        """As ``publish``, bucketed and sorted by ``key``, so that joins on it need no shuffle.
+
+        Each bucket is written by one task, except that a crowded key stays spread over the tasks
+        that read it.
+        """
+        crowd = find_crowd(rows, [key])
+        arranged = rows.where(~crowd.holds_row()).repartition(buckets, key)
+        if crowd:
+            arranged = arranged.unionByName(rows.where(crowd.holds_row()))
+        table = self.table(name, layer)
+        folder = table.new_folder()
+        # Spark writes buckets only through the catalog. Dropping an external table keeps its files.
+        draft = self.catalog_name(f"{name}_{folder}", layer)
+        writer = arranged.write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(draft, format="parquet", path=table.location(folder))
+        stored = self.spark.table(draft)
+        self.spark.sql(f"DROP TABLE {draft}")
+        table.commit([folder], rows.schema)
+        layout = f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS"
+        self.register_files(name, table.location(folder), rows.schema, layer, layout)
+        return stored
+
+    def publish_view(self, name: str, query: str, layer: str | None = None) -> DataFrame:
+        """Create or replace a view, which stores no rows, and return them."""
+        qualified = self.catalog_name(name, layer)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
+        return self.spark.table(qualified)
 
     def catalog_name(self, name: str, layer: str | None = None) -> str:
         """The name under which SQL finds an object; the layer's database is made if need be."""
         database = f"`{self.prefix}{self.layer(layer)}`"
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {database} "
-            f"LOCATION {_quoted(f'{self.root}/{self.layer(layer)}')}"
-        )
+        location = _quoted(f"{self.root}/{self.layer(layer)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
         return f"{database}.`{name}`"
 
-    def publish(
-        self,
-        name: str,
-        rows: DataFrame,
-        layer: str | None = None,
-        *,
-        metrics: dict[str, Column] | None = None,
-    ) -> Table:
-        """Replace a table in full and point the catalog at the new rows."""
-        table = self.table(name, layer)
-        table.replace(rows, metrics=metrics)
-        self.register(name, table.location(table.head.folders[0]), table.schema, layer)
-        return table
+    def register_table(self, name: str, table: Table, layer: str | None = None) -> str:
+        """Point the catalog at a table that was last written in full, and return its name."""
+        (folder,) = (*table.head.folders, *table.head.patches)
+        return self.register_files(name, table.location(folder), table.schema, layer)
 
-    def register(
-        self, name: str, location: str, schema: StructType, layer: str | None = None
+    def register_files(
+        self, name: str, path: str, schema: StructType, layer: str | None = None, layout: str = ""
     ) -> str:
         """Make Parquet files known to SQL as an external table, and return its name."""
         qualified = self.catalog_name(name, layer)
+        if self.spark.catalog.tableExists(qualified):
+            # Dropping any other kind of table would delete someone's files.
+            if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+                raise ValueError(f"{qualified} exists and is not an external table")
+            self.spark.sql(f"DROP TABLE {qualified}")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-        place = _quoted(Storage(self.spark, location).absolute(location))
-        exists = self.spark.catalog.tableExists(qualified)
-        if exists and self.spark.table(qualified).schema.simpleString() == schema.simpleString():
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {place}")
-        else:
-            if exists:
-                self._unregister(qualified)
-            self.spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet LOCATION {place}")
+        location = _quoted(Storage(self.spark, path).absolute(path))
+        self.spark.sql(
+            f"CREATE TABLE {qualified} ({columns}) USING parquet {layout} LOCATION {location}"
+        )
         return qualified
 
+
+class ScratchWarehouse(Warehouse):
+    """A new, empty warehouse in the cluster's shared folder, for a run that keeps no state.
+
+    Its objects are views of the session, so nothing is left behind in a shared catalog.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+
     def publish_view(self, name: str, query: str, layer: str | None = None) -> DataFrame:
-        """Create or replace a view, which stores no rows, and return them."""
         qualified = self.catalog_name(name, layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {qualified} AS {query}")
         return self.spark.table(qualified)
 
-    def _unregister(self, qualified: str) -> None:
-        """Forget an external table. Dropping any other kind would delete someone's files."""
-        if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-            raise ValueError(f"{qualified} exists and was not registered by this warehouse")
-        self.spark.sql(f"DROP TABLE {qualified}")
+    def catalog_name(self, name: str, layer: str | None = None) -> str:
+        return f"`{self.prefix}{self.layer(layer)}_{name}`"
+
+    def register_files(
+        self, name: str, path: str, schema: StructType, layer: str | None = None, layout: str = ""
+    ) -> str:
+        qualified = self.catalog_name(name, layer)
+        self.spark.read.schema(schema).parquet(path).createOrReplaceTempView(qualified)
+        return qualified
 
 
 def _quoted(text: str) -> str:

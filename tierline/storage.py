@@ -1,11 +1,8 @@
-"""Small files on the cluster's shared storage, and intermediate results kept there."""
+"""Folders and small files on the cluster's shared storage."""
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-
-SHARED_FOLDER = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 class Storage:
@@ -24,7 +21,8 @@ class Storage:
     def names_in(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+        entries = self._fs.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -49,27 +47,5 @@ class Storage:
         return self.read_text(f"{folder}/{name}") == text
 
     def remove(self, folder: str) -> None:
+        """Delete a folder. Callers pass only folders that they named and wrote themselves."""
         self._fs.delete(self._path(folder), True)
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder name under the shared folder that the cluster names for checkpoints."""
-    shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
-            raise ValueError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tierline-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tierline-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and read them back.
-
-    The result outlives any executor, has no lineage, and tells Spark its true size.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
