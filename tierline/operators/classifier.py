@@ -24,8 +24,10 @@ class Classifier:
     model: PipelineModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], classes: int = 2) -> "Classifier":
-        """Learn the column ``label``, which numbers the classes from 0.
+    def fit(
+        cls, examples: DataFrame, features: Sequence[str], classes: int, path: str
+    ) -> "Classifier":
+        """Learn the column ``label``, which numbers the classes from 0, and save to a new path.
 
         Equal examples are counted first. That is the only pass over the data: the optimiser then
         iterates over the counts, and reaches the same fit as it would from the examples.
@@ -44,7 +46,14 @@ class Classifier:
                 weightCol="weight", regParam=_RIDGE, standardization=False, maxIter=50, tol=1e-5
             ),
         ]
-        return cls(Pipeline(stages=stages).fit(counts.unionByName(prior, allowMissingColumns=True)))
+        Pipeline(stages=stages).fit(counts.unionByName(prior, allowMissingColumns=True)).save(path)
+        # A model fresh from fitting refers to the session through its training summary, and
+        # Spark 4.1 cannot send a session to executors once it has observed any metrics.
+        return cls.load(path)
+
+    @classmethod
+    def load(cls, path: str) -> "Classifier":
+        return cls(PipelineModel.load(path))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array with one entry per class."""

@@ -5,7 +5,6 @@ Each job saves its fitted model in the ``models`` layer, where ``load_model`` fi
 
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,8 +39,8 @@ def default_model(
     loans = book.timeline().stored().lookup(book.loans(), "origination_date").withColumns(features)
     is_past = F.col("origination_date") < F.lit(score_from)
     label = F.col("status").eqNullSafe(DEFAULTED).cast("int")
-    classifier = Classifier.fit(loans.where(is_past).withColumn("label", label), list(features))
-    _save_model(book.warehouse, "default_risk", classifier)
+    examples = loans.where(is_past).withColumn("label", label)
+    classifier = _train(book.warehouse, "default_risk", examples, list(features))
     return classifier.score(loans.where(~is_past).drop("status")).select(
         "loan_id",
         F.col("version.risk_tier").alias("risk_tier_at_origination"),
@@ -66,8 +65,8 @@ def downgrade_model(
     train_on = score_on - timedelta(days=horizon_days)
     known = book.versions().where(F.col("valid_from").cast("date") <= F.lit(score_on))
     features = ["tier", "recent_changes", "was_high_risk"]
-    classifier = Classifier.fit(_downgrade_candidates(known, train_on), features)
-    _save_model(book.warehouse, "downgrade_risk", classifier)
+    examples = _downgrade_candidates(known, train_on)
+    classifier = _train(book.warehouse, "downgrade_risk", examples, features)
     return classifier.score(_downgrade_candidates(known, score_on).drop("label")).select(
         "customer_id",
         F.col("tier").alias("risk_tier"),
@@ -86,8 +85,8 @@ def unresolved_tier_model(
     """
     book = Book(spark, data_dir, warehouse)
     loans, features = loans_with_tier_evidence(book)
-    classifier = Classifier.fit(loans.where(F.col("label") >= 0), features, len(TIERS))
-    _save_model(book.warehouse, "unresolved_tier", classifier)
+    examples = loans.where(F.col("label") >= 0)
+    classifier = _train(book.warehouse, "unresolved_tier", examples, features, len(TIERS))
     best = F.array_max("probabilities")
     position = F.array_position("probabilities", best).cast("int")
     return classifier.score(loans.where(~F.col("is_covered")).drop("label")).select(
@@ -129,14 +128,17 @@ def load_model(warehouse: Warehouse, name: str) -> Classifier:
     table = warehouse.table(name, MODELS)
     if not table.exists:
         raise FileNotFoundError(f"no model has been saved to {table.path}")
-    return Classifier(PipelineModel.load(table.location(table.head.folders[0])))
+    return Classifier.load(table.location(table.head.folders[0]))
 
 
-def _save_model(warehouse: Warehouse, name: str, classifier: Classifier) -> None:
+def _train(
+    warehouse: Warehouse, name: str, examples: DataFrame, features: list[str], classes: int = 2
+) -> Classifier:
     table = warehouse.table(name, MODELS)
     folder = table.new_folder()
-    classifier.model.save(table.location(folder))
+    classifier = Classifier.fit(examples, features, classes, table.location(folder))
     table.commit([folder], StructType())
+    return classifier
 
 
 def _doubling_band(amount: Column) -> Column:

@@ -22,6 +22,12 @@ class TierMove(NamedTuple):
     new_tier: str
     customers: int
 
+    @classmethod
+    def parse(cls, text: str) -> "TierMove":
+        """Read a move written as ``tier:new_tier:customers``."""
+        tier, new_tier, customers = text.split(":")
+        return cls(tier, new_tier, int(customers))
+
 
 ROUTINE_MOVES = (TierMove(HIGH_RISK, STANDARD, 3), TierMove(STANDARD, PREMIUM, 2))
 
