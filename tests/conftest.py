@@ -8,7 +8,7 @@ import pytest
 
 from tests.awkward import write_awkward_book
 from tests.helpers import settings, write_tables
-from tierline.session import CROWDED_KEY_ROWS, LONG_HISTORY_ROWS, session_builder
+from tierline.session import HOT_KEY_ROWS, LONG_HISTORY_ROWS, session_builder
 from tierline.sources.warehouse import Warehouse
 
 
@@ -60,7 +60,7 @@ def warehouse(spark, tmp_path):
 def as_if_huge(spark):
     """Make small tables take the paths meant for huge, skewed ones."""
     lowered = {
-        CROWDED_KEY_ROWS: "25",
+        HOT_KEY_ROWS: "25",
         LONG_HISTORY_ROWS: "6",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

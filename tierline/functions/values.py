@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 TOTAL_TYPE = "decimal(38,2)"
 
 
+def quoted(name: str) -> str:
+    """A column's name as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """The exact sum of the amounts (of rows meeting ``where``); 0 if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tierline.functions.values import or_label, total
 from tierline.functions.versions import is_open
-from tierline.operators.day_ranges import DAY, Grid, day_ranges, timeless_ranges
-from tierline.operators.skew import Crowd, crowd_in_join
+from tierline.operators.day_ranges import DAY, DayBuckets, day_ranges, timeless_ranges
+from tierline.operators.skew import HotKeys, hot_join_keys
 
 UNATTRIBUTED = "Deleted / Unresolved"
 
@@ -33,19 +33,19 @@ def compare_attributions(facts: DataFrame, versions: DataFrame, spec: Attributio
     key = spec.key
     facts = facts.select(key, spec.fact_date, F.col(spec.measure).alias("amount"))
     ranges = _ranges_of_both_types(versions, spec)
-    grid, busy = Grid.of(day_ranges(versions, key), key), crowd_in_join(facts, ranges, [key])
+    buckets, hot = DayBuckets.of(day_ranges(versions, key), key), hot_join_keys(facts, ranges, [key])
 
-    facts = grid.locate(facts, spec.fact_date, busy).drop(spec.fact_date)
+    facts = buckets.locate(facts, spec.fact_date, hot).drop(spec.fact_date)
     facts = facts.withColumn("facts", F.lit(1))
     sums = F.sum("amount").alias("amount"), F.sum("facts").alias("facts")
-    if grid or busy:
-        heavy = grid.holds_row() | busy.holds_row()
-        per_day = facts.where(heavy).groupBy(*grid.join_keys, DAY).agg(*sums)
+    if buckets or hot:
+        heavy = buckets.is_long() | hot.is_hot()
+        per_day = facts.where(heavy).groupBy(*buckets.join_keys, DAY).agg(*sums)
         facts = facts.where(~heavy).unionByName(per_day)
 
     copies = F.col("copies")
     totals = (
-        grid.join(facts, grid.cut(ranges, _counted), "left", Crowd())
+        buckets.join(facts, buckets.cut(ranges, _counted), "left", HotKeys())
         .fillna({"scd_type": 1, "copies": 1})
         .groupBy(spec.attribute, "scd_type", "copies")
         .agg(*sums)

@@ -86,13 +86,10 @@ def states_before(
 
 
 def newer_changes(batch: DataFrame, applied: DataFrame, spec: LogSpec) -> DataFrame:
-    """Each key's last change in the batch, if it comes after the key's one row in ``applied``."""
-    position = F.struct(*spec.order)
+    """Each key's last change in the batch, if it comes after all of the key's in ``applied``."""
     # The semi join spares the table a shuffle when the batch's keys are few enough to broadcast.
     rivals = applied.join(batch.select(spec.key).distinct(), spec.key, "left_semi")
-    return (
-        last_per_key(batch, [spec.key], spec.order)
-        .join(rivals.select(spec.key, position.alias("_applied")), spec.key, "left")
-        .where(F.col("_applied").isNull() | (position > F.col("_applied")))
-        .select(batch.columns)
-    )
+    rivals = rivals.select(spec.key, *spec.order, F.lit(True).alias("_applied"))
+    both = batch.unionByName(rivals, allowMissingColumns=True)
+    last = last_per_key(both, [spec.key], [*spec.order, "_applied"])
+    return last.where(F.col("_applied").isNull()).drop("_applied")

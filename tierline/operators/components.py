@@ -1,84 +1,97 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by repeated local contraction.
 
-In each pass every node picks a leader among itself and its neighbours, and nodes with the same
-leader merge. A random order of preference shrinks any graph by a constant factor on average, so
-even a long chain takes a logarithmic number of passes, each smaller than the one before.
+In each pass, every task merges the nodes that its own edges connect. Only the nodes that several
+tasks have seen still join anything, and they make up the next, smaller graph. Edges are dealt to
+tasks by a randomly chosen end, so neighbouring edges meet and even a long chain loses about a
+third of its length per pass.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.skew import spread_join
+from tierline.operators.skew import salted_join
 from tierline.scratch import materialize
 
+# A task contracts its edges in chunks of about this many, which bounds its memory.
+EDGES_PER_CHUNK = 2_000_000
+
 
 def groups_sharing_values(pairs: DataFrame, member: str, value: str) -> DataFrame:
     """Group the members that share a value, directly or through chains of others.
 
-    One row per member that shares some value, with ``group_id``, the group's smallest member,
-    and ``group_size``. Members are linked to the smallest holder of each of their values rather
-    than to one another, so a widely shared value costs one link per holder.
+    One row per member that shares some value, with ``group_id``, the group's smallest member.
+    Members are linked to the smallest holder of each of their values rather than to one another,
+    so a widely shared value costs one link per holder.
     """
     hubs = (
         pairs.groupBy(value)
         .agg(F.min(member).alias("hub"), F.max(member).alias("greatest"))
         .where("hub < greatest")
     )
-    links = spread_join(pairs, hubs.drop("greatest"), [value])
-    labelled = connected_components(links.select(member, "hub"))
-    groups = labelled.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return spread_join(labelled, groups, ["component"]).select(
-        F.col("node").alias(member), "group_id", "group_size"
-    )
+    links = salted_join(pairs, materialize(hubs.drop("greatest")), [value])
+    return connected_components(links.select(member, "hub")).toDF(member, "group_id")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` that has a neighbour a ``component`` label, shared by those connected.
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """Give each ``node`` that has a neighbour its ``component``: the smallest node that it reaches.
 
-    ``edges`` has two columns, the ends of an undirected edge.
+    ``edges`` has two ``bigint`` columns, the ends of an undirected edge.
     """
-    edges = materialize(_tidied(edges))
-    no_nodes = edges.limit(0).toDF("node", "component")
-    passes = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = materialize(_contracted(edges, leaders))
-
-    labelled = no_nodes
+    edges, passes = edges.toDF("a", "b").where("a != b"), []
+    while True:
+        roots = materialize(_local_roots(edges, len(passes), edges_per_chunk))
+        leaders = roots.groupBy("node").agg(
+            F.min("root").alias("leader"), F.max("root").alias("rival")
+        )
+        contested = leaders.where("leader < rival")
+        passes.append(leaders.drop("rival"))
+        if contested.isEmpty():
+            break
+        edges = salted_join(roots, contested, ["node"]).where("root != leader")
+        edges = edges.select(F.col("root").alias("a"), F.col("leader").alias("b"))
+
+    components = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
-        labelled = spread_join(leaders, labelled.toDF("leader", "label"), ["leader"], "left")
-        labelled = labelled.select("node", F.coalesce("label", "leader").alias("component"))
-    return materialize(labelled)
-
+        merged = salted_join(leaders, components.toDF("leader", "component"), ["leader"], "left")
+        component = F.coalesce("component", "leader").alias("component")
+        components = materialize(merged.select("node", component))
+    return components
 
-def _tidied(edges: DataFrame) -> DataFrame:
-    ends = edges.columns
-    return (
-        edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .where("a < b")
-        .distinct()
-    )
 
+def _local_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """For each ``node`` in each chunk of edges, the smallest node it reaches there: its ``root``.
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """A node with one neighbour takes the smaller of the two, which folds stars in one pass."""
-    own, other = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("preference"), F.col(end).alias("id"))
-        for end in ("node", "neighbour")
-    )
-    smaller = F.min(F.least("node", "neighbour"))
-    preferred = F.min(F.least(own, other))["id"]
-    return (
-        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        .groupBy("node")
-        .agg(F.when(F.count("*") == 1, smaller).otherwise(preferred).alias("leader"))
-    )
-
+    The functions are nested so that Spark sends them along, and executors need not import them.
+    """
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = spread_join(edges, leaders.toDF(end, f"leader_{end}"), [end])
-    return _tidied(edges.select("leader_a", "leader_b"))
+    def roots_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+        nodes, positions = np.unique(ends, return_inverse=True)
+        a, b = positions.reshape(ends.shape)
+        root = np.arange(len(nodes))
+        while (apart := a != b).any():
+            a, b = a[apart], b[apart]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root[root] != root).any():
+                root = root[root]
+            a, b = root[a], root[b]
+        return pa.record_batch({"node": nodes, "root": nodes[root]})
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= edges_per_chunk:
+                yield roots_of(chunk)
+                chunk = []
+        if chunk:
+            yield roots_of(chunk)
+
+    chosen_end = F.least(F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
+    # Rebalancing splits the edges of a hub among tasks, and merges partitions that are small.
+    dealt = edges.withColumn("chosen_end", chosen_end).hint("rebalance", "chosen_end")
+    return dealt.select("a", "b").mapInArrow(contract, "node bigint, root bigint")

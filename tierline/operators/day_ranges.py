@@ -6,7 +6,7 @@ version closed on the day it began covers nothing.
 
 Facts meet ranges in an equi-join on the key with the day as a filter, which is cheap while a
 key has few versions. A key with more than ``spark.tierline.longHistoryRows`` has its calendar
-cut into cells that become part of the join key, so a fact only meets the ranges near its day.
+cut into buckets that become part of the join key, so a fact only meets the ranges near its day.
 """
 
 from collections.abc import Callable
@@ -16,17 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.time import day_number
-from tierline.operators.skew import Crowd, crowd_in_join, spread_join
+from tierline.operators.skew import HotKeys, hot_join_keys, salted_join
 from tierline.scratch import materialize
 from tierline.session import LONG_HISTORY_ROWS, setting
 
-FIRST_DAY, END_DAY, DAY, CELL = "_first_day", "_end_day", "_day", "_cell"
+FIRST_DAY, END_DAY, DAY, BUCKET = "_first_day", "_end_day", "_day", "_bucket"
 
 # Day numbers beyond any date. Facts without a date are looked up on a day before every version.
 UNDATED, DAWN, FOREVER = -1_000_000_001, -1_000_000_000, 1_000_000_000
 
-_LEAST_CELL_DAYS, _MOST_CELLS, _NO_CELL = 32, 256, -1
-_ORIGIN, _WIDTH, _LAST_CELL = _LAYOUT = "_origin", "_width", "_last_cell"
+# A bucket has this many days, and a key has at most this many on either side of its middle one.
+_BUCKET_DAYS, _BUCKET_REACH = 32, 256
+_NO_BUCKET = FOREVER
+_FIRST_BUCKET, _LAST_BUCKET = _LAYOUT = "_first_bucket", "_last_bucket"
 
 
 def day_ranges(versions: DataFrame, key: str, *values: Column | str) -> DataFrame:
@@ -45,30 +47,31 @@ def timeless_ranges(rows: DataFrame, key: str, *values: Column | str) -> DataFra
 
 
 def covers_day() -> Column:
-    """The join condition between a range and a fact that ``Grid.locate`` has prepared."""
+    """The join condition between a range and a fact that ``DayBuckets.locate`` has prepared."""
     return (F.col(FIRST_DAY) <= F.col(DAY)) & (F.col(DAY) < F.col(END_DAY))
 
 
 @dataclass(frozen=True)
-class Grid:
-    """The cells of the keys with long histories: one row of ``layout`` for each, if any."""
+class DayBuckets:
+    """The buckets of the keys with long histories: one row of ``layout`` for each, if any."""
 
     key: str
     layout: DataFrame | None = None
 
     @classmethod
-    def of(cls, ranges: DataFrame, key: str) -> "Grid":
-        """Lay equal cells over the days on which the versions of a long history start."""
-        start = F.nullif(F.col(FIRST_DAY), F.lit(DAWN))
-        days = F.coalesce(F.max(start) - F.min(start), F.lit(0))
-        width = F.greatest(F.lit(_LEAST_CELL_DAYS), F.ceil(days / _MOST_CELLS)).cast("int")
+    def of(cls, ranges: DataFrame, key: str) -> "DayBuckets":
+        """Lay buckets over the days on which the versions of a long history start.
+
+        The outermost buckets reach to the ends of time, so that stray dates add no more.
+        """
+        start = F.floor(F.nullif(F.col(FIRST_DAY), F.lit(DAWN)) / _BUCKET_DAYS)
+        middle = F.coalesce(F.floor(F.avg(start)), F.lit(0))
         layout = (
             ranges.groupBy(key)
             .agg(
                 F.count("*").alias("versions"),
-                F.coalesce(F.min(start), F.lit(0)).alias(_ORIGIN),
-                width.alias(_WIDTH),
-                F.floor(days / width).cast("int").alias(_LAST_CELL),
+                F.greatest(F.min(start), middle - _BUCKET_REACH).cast("int").alias(_FIRST_BUCKET),
+                F.least(F.max(start), middle + _BUCKET_REACH).cast("int").alias(_LAST_BUCKET),
             )
             .where(F.col("versions") > setting(ranges.sparkSession, LONG_HISTORY_ROWS))
         )
@@ -79,57 +82,56 @@ class Grid:
 
     @property
     def join_keys(self) -> list[str]:
-        return [self.key, CELL] if self else [self.key]
+        return [self.key, BUCKET] if self else [self.key]
 
-    def holds_row(self) -> Column:
+    def is_long(self) -> Column:
         """Whether a located fact or a cut range belongs to a long history."""
-        return F.col(CELL) != _NO_CELL if self else F.lit(False)
+        return F.col(BUCKET) != _NO_BUCKET if self else F.lit(False)
 
-    def locate(self, facts: DataFrame, day: str, crowd: Crowd) -> DataFrame:
-        """Give each fact the day number and the cell of the date in its column ``day``."""
+    def locate(self, facts: DataFrame, day: str, hot: HotKeys) -> DataFrame:
+        """Give each fact the day number and the bucket of the date in its column ``day``."""
         facts = facts.withColumn(DAY, F.coalesce(day_number(day), F.lit(UNDATED)))
         if not self:
             return facts
-        laid_out = spread_join(facts, self.layout, [self.key], "left", crowd=crowd)
-        return laid_out.withColumn(CELL, _cell_of(F.col(DAY))).drop(*_LAYOUT)
+        laid_out = salted_join(facts, self.layout, [self.key], "left", hot=hot)
+        return laid_out.withColumn(BUCKET, _bucket_of(F.col(DAY))).drop(*_LAYOUT)
 
     def cut(
         self,
         ranges: DataFrame,
         condense: Callable[[DataFrame], DataFrame] = lambda ranges: ranges,
     ) -> DataFrame:
-        """Cut the ranges of long histories at the borders of their cells.
+        """Cut the ranges of long histories at the borders of their buckets.
 
-        ``condense`` may merge ranges that cover the same days. That bounds the ranges of a cell
+        ``condense`` may merge ranges that cover the same days. That bounds the ranges of a bucket
         by the pairs of days in it, however many versions the key has.
         """
         if not self:
             return ranges
-        crowd = crowd_in_join(ranges, self.layout, [self.key])
-        short = spread_join(ranges, self.layout, [self.key], "left_anti", crowd=crowd)
-        long = spread_join(ranges, self.layout, [self.key], crowd=crowd)
-        cell, first, end = F.col(CELL), F.col(FIRST_DAY), F.col(END_DAY)
-        cell_start = F.col(_ORIGIN) + cell * F.col(_WIDTH)
+        hot = hot_join_keys(ranges, self.layout, [self.key])
+        short = salted_join(ranges, self.layout, [self.key], "left_anti", hot=hot)
+        long = salted_join(ranges, self.layout, [self.key], hot=hot)
+        bucket, first, end = F.col(BUCKET), F.col(FIRST_DAY), F.col(END_DAY)
+        start = bucket * _BUCKET_DAYS
         borders = {
-            FIRST_DAY: F.greatest(first, F.when(cell > 0, cell_start)),
-            END_DAY: F.least(end, F.when(cell < F.col(_LAST_CELL), cell_start + F.col(_WIDTH))),
+            FIRST_DAY: F.greatest(first, F.when(bucket > F.col(_FIRST_BUCKET), start)),
+            END_DAY: F.least(end, F.when(bucket < F.col(_LAST_BUCKET), start + _BUCKET_DAYS)),
         }
         pieces = (
             condense(long)
-            .withColumn(CELL, F.explode(F.sequence(_cell_of(first), _cell_of(end - 1))))
+            .withColumn(BUCKET, F.explode(F.sequence(_bucket_of(first), _bucket_of(end - 1))))
             .withColumns(borders)
             .drop(*_LAYOUT)
         )
-        return short.withColumn(CELL, F.lit(_NO_CELL)).unionByName(condense(pieces))
+        return short.withColumn(BUCKET, F.lit(_NO_BUCKET)).unionByName(condense(pieces))
 
-    def join(self, facts: DataFrame, ranges: DataFrame, how: str, crowd: Crowd) -> DataFrame:
+    def join(self, facts: DataFrame, ranges: DataFrame, how: str, hot: HotKeys) -> DataFrame:
         """Join located facts with the cut ranges that cover their day."""
-        joined = spread_join(facts, ranges, self.join_keys, how, covers_day(), crowd)
-        return joined.drop(DAY, CELL, FIRST_DAY, END_DAY)
+        joined = salted_join(facts, ranges, self.join_keys, how, covers_day(), hot)
+        return joined.drop(DAY, BUCKET, FIRST_DAY, END_DAY)
 
 
-def _cell_of(day: Column) -> Column:
-    """The first and last cell reach to the ends of time."""
-    cell = F.floor((day - F.col(_ORIGIN)) / F.col(_WIDTH)).cast("int")
-    clamped = F.least(F.greatest(cell, F.lit(0)), F.col(_LAST_CELL))
-    return F.when(F.col(_ORIGIN).isNull(), _NO_CELL).otherwise(clamped)
+def _bucket_of(day: Column) -> Column:
+    bucket = F.floor(day / _BUCKET_DAYS).cast("int")
+    clamped = F.least(F.greatest(bucket, _FIRST_BUCKET), _LAST_BUCKET)
+    return F.when(F.col(_FIRST_BUCKET).isNull(), _NO_BUCKET).otherwise(clamped)

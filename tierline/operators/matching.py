@@ -2,16 +2,18 @@
 
 Repeated or overlapping versions repeat the fact, which is what the uniqueness tests on a fact
 table are there to catch. For one answer per fact, use a ``Timeline``.
+
+Either side can be skewed. A key with many facts has its facts salted. A key with a pile of
+versions, such as copies left by clashing runs, has its versions salted instead.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
 from tierline.functions.versions import is_open
-from tierline.operators.day_ranges import END_DAY, FIRST_DAY, Grid, covers_day, day_ranges
-from tierline.operators.skew import Crowd, crowd_in_join, find_crowd, spread_join
+from tierline.operators.day_ranges import END_DAY, FIRST_DAY, DayBuckets, covers_day, day_ranges
+from tierline.operators.skew import HotKeys, find_hot_keys, hot_join_keys, salted_join
 
 
 def match_current(
@@ -19,15 +21,8 @@ def match_current(
 ) -> DataFrame:
     """Left join: each fact with the ``values`` of each open version of its key."""
     current = versions.where(is_open()).select(key, *values)
-    piled = find_crowd(current, [key])
-    if not piled:
-        return spread_join(facts, current, [key], "left")
-    (in_pile, other_facts), (pile, others) = _split(piled.holds_row(), facts, current)
-    return _stacked(
-        spread_join(other_facts, others, [key], "left"),
-        spread_join(pile, in_pile, [key], crowd=piled),
-        spread_join(in_pile, pile.select(key).distinct(), [key], "left_anti"),
-    )
+    hot, piles = hot_join_keys(facts, current, [key]), find_hot_keys(current, [key])
+    return _pairs(facts, current, [key], "left", None, hot, piles)
 
 
 def match_on_day(
@@ -37,45 +32,53 @@ def match_on_day(
     day: str,
     values: Sequence[Column | str],
     *,
-    keep_unmatched: bool = True,
+    how: str = "left",
+    clustered: bool = False,
 ) -> DataFrame:
     """Each fact with the ``values`` of each version that covers the date in its column ``day``.
 
-    Ordinary keys are joined on the key alone, so a history that is bucketed by it is not
-    shuffled. Keys with many facts or many versions are taken aside and shared among tasks.
+    ``how`` is ``left`` or ``inner``. Say ``clustered`` if the versions are a table bucketed by
+    the key: ordinary keys then get a join of their own, unsalted, which does not shuffle it.
     """
-    how = "left" if keep_unmatched else "inner"
+    columns = [*facts.columns, *versions.select(*values).columns]
     ranges = day_ranges(versions, key, *values)
-    grid, busy = Grid.of(ranges, key), crowd_in_join(facts, ranges, [key])
-    facts = grid.locate(facts, day, busy)
-    if not grid and not busy:
-        return grid.join(facts, ranges, how, busy)
-
-    special = grid.holds_row() | busy.holds_row()
-    short = spread_join(ranges, grid.layout, [key], "left_anti") if grid else ranges
-    ordinary = Grid(key).join(facts.where(~special), short, how, Crowd())
-    # Spark's estimate misses that cutting multiplies the ranges, so they must not be broadcast.
-    facts, pieces = facts.where(special), grid.cut(ranges).where(special).hint("merge")
-    piled = find_crowd(ranges, [key]) if grid else Crowd()
-    if not piled:
-        return _stacked(ordinary, grid.join(facts, pieces, how, busy))
-
-    (in_pile, facts), (pile, pieces) = _split(piled.holds_row(), facts, pieces)
-    parts = [
-        grid.join(facts, pieces, how, busy),
-        spread_join(pile, in_pile, grid.join_keys, condition=covers_day(), crowd=piled),
-    ]
-    if keep_unmatched:
-        covered = pile.select(*grid.join_keys, FIRST_DAY, END_DAY).distinct()
-        parts.append(grid.join(in_pile, covered, "left_anti", busy))
-    return _stacked(ordinary, *parts)
+    buckets, hot = DayBuckets.of(ranges, key), hot_join_keys(facts, ranges, [key])
+    piles = find_hot_keys(ranges, [key]) if buckets else HotKeys()
+    facts, pieces = buckets.locate(facts, day, hot), buckets.cut(ranges)
+    if buckets:
+        # Spark's estimate misses that cutting multiplies the ranges, so it must not broadcast them.
+        pieces = pieces.hint("merge")
 
+    def pairs(facts: DataFrame, pieces: DataFrame) -> DataFrame:
+        paired = _pairs(facts, pieces, buckets.join_keys, how, covers_day(), hot, piles)
+        return paired.select(columns)
 
-def _split(condition: Column, *frames: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
-    return [(frame.where(condition), frame.where(~condition)) for frame in frames]
+    if not (clustered and (buckets or hot)):
+        return pairs(facts, pieces)
+    skewed = buckets.is_long() | hot.is_hot()
+    short = salted_join(ranges, buckets.layout, [key], "left_anti") if buckets else ranges
+    ordinary = salted_join(facts.where(~skewed), short, [key], how, covers_day(), HotKeys())
+    return ordinary.select(columns).unionByName(pairs(facts.where(skewed), pieces.where(skewed)))
 
 
-def _stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """All rows, with the columns of the first frame and null where another lacks one."""
-    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, first)
-    return union.select(first.columns)
+def _pairs(
+    facts: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    condition: Column | None,
+    hot: HotKeys,
+    piles: HotKeys,
+) -> DataFrame:
+    """Join with the facts' ``hot`` keys salted on one side and the ``piles`` on the other."""
+    if not piles:
+        return salted_join(facts, versions, keys, how, condition, hot)
+    piled = piles.is_hot()
+    pile, facts_of_pile = versions.where(piled), facts.where(piled)
+    pairs = salted_join(facts.where(~piled), versions.where(~piled), keys, how, condition, hot)
+    pairs = pairs.unionByName(salted_join(pile, facts_of_pile, keys, "inner", condition, piles))
+    if how == "inner":
+        return pairs
+    covered = pile.select(*keys, *([] if condition is None else [FIRST_DAY, END_DAY])).distinct()
+    unmatched = salted_join(facts_of_pile, covered, keys, "left_anti", condition, hot)
+    return pairs.unionByName(unmatched, allowMissingColumns=True)

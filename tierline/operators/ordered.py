@@ -1,6 +1,6 @@
 """Window functions along each key's rows that still work when one key holds most rows.
 
-Ordinary keys go through a plain window. A crowded key is cut into slices of consecutive rows;
+Ordinary keys go through a plain window. A hot key is cut into slices of consecutive rows;
 each slice gets its own window, and one summary row per slice carries across what a row needs
 to know about the slices before and after its own.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.values import differs
 from tierline.operators.ranking import last_per_key
-from tierline.operators.skew import SHARES_PER_TASK, find_crowd
+from tierline.operators.skew import SALTS_PER_TASK, find_hot_keys
 from tierline.scratch import materialize
 from tierline.session import shuffle_partitions
 
@@ -82,7 +82,7 @@ class OrderedRows:
     keys: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
-    crowded: DataFrame | None
+    sliced: DataFrame | None
 
     @classmethod
     def of(
@@ -95,38 +95,38 @@ class OrderedRows:
         """Order the rows. Of those equal in ``keys`` and ``order``, only the last by ``tiebreak``
         is kept, so copies count once.
         """
-        crowd, crowded = find_crowd(rows, keys), None
-        if crowd:
-            slices = SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
-            crowded = materialize(
-                last_per_key(rows.where(crowd.holds_row()), [*keys, *order], tiebreak)
-                .repartitionByRange(min(slices, sum(crowd.shares.values())), *keys, *order)
+        hot, sliced = find_hot_keys(rows, keys), None
+        if hot:
+            slices = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+            sliced = materialize(
+                last_per_key(rows.where(hot.is_hot()), [*keys, *order], tiebreak)
+                .repartitionByRange(min(slices, sum(hot.salts.values())), *keys, *order)
                 .withColumn(_SLICE, F.spark_partition_id())
             )
-            rows = rows.where(~crowd.holds_row())
+            rows = rows.where(~hot.is_hot())
         position = F.struct(*order)
         window = Window.partitionBy(*keys).orderBy(*order, *tiebreak)
         counts = differs(F.lead(position).over(window), position)
         ordinary = rows.withColumn(_COUNTS, counts).where(_COUNTS).drop(_COUNTS)
-        return cls(keys, order, ordinary, crowded)
+        return cls(keys, order, ordinary, sliced)
 
     def scan(self, **scans: Scan) -> "OrderedRows":
         """Add one column per scan."""
         return replace(
             self,
             ordinary=self._scanned(self.ordinary, self.keys, scans),
-            crowded=None if self.crowded is None else self._scanned_in_slices(scans),
+            sliced=None if self.sliced is None else self._scanned_in_slices(scans),
         )
 
     def where(self, condition: Column) -> "OrderedRows":
         """Keep some rows; later scans see only those."""
-        crowded = None if self.crowded is None else self.crowded.where(condition)
-        return replace(self, ordinary=self.ordinary.where(condition), crowded=crowded)
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
     def rows(self) -> DataFrame:
-        if self.crowded is None:
+        if self.sliced is None:
             return self.ordinary
-        return self.ordinary.unionByName(self.crowded.drop(_SLICE))
+        return self.ordinary.unionByName(self.sliced.drop(_SLICE))
 
     def _scanned(self, rows: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*self.order)
@@ -137,16 +137,16 @@ class OrderedRows:
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = {name: f"_carried_{name}" for name in scans}
         summaries = (
-            self.crowded.groupBy(*slice_keys)
+            self.sliced.groupBy(*slice_keys)
             .agg(*(s.summarize(s.value, F.struct(*self.order)).alias(n) for n, s in scans.items()))
             .select(
                 F.struct(*slice_keys).alias(_SLICE_KEY),
                 *(s.over(F.col(n), across).alias(carried[n]) for n, s in scans.items()),
             )
         )
-        # Slices are ranges, so there are at most MAX_CROWDED_KEYS more summaries than slices.
+        # Slices are ranges, so there are at most MAX_HOT_KEYS more summaries than slices.
         return materialize(
-            self._scanned(self.crowded, slice_keys, scans)
+            self._scanned(self.sliced, slice_keys, scans)
             .join(F.broadcast(summaries), F.struct(*slice_keys) == F.col(_SLICE_KEY))
             .withColumns({n: s.combine(F.col(n), F.col(carried[n])) for n, s in scans.items()})
             .drop(_SLICE_KEY, *carried.values())

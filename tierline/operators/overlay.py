@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.versions import ends_after, is_open
 from tierline.operators.ordered import OrderedRows, count_before, following
-from tierline.operators.skew import Crowd, spread_join
+from tierline.operators.skew import HotKeys, salted_join
 from tierline.scratch import materialize
 from tierline.session import LONG_HISTORY_ROWS, setting, shuffle_partitions
 
@@ -22,27 +22,27 @@ _INTERVAL_END, _CHANGE, _INTERVAL_START = range(3)
 
 
 def overlay(
-    intervals: DataFrame, changes: OrderedRows, key: str, crowd: Crowd | None = None
+    intervals: DataFrame, changes: OrderedRows, key: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Cut distinct, non-empty intervals at their key's changes.
 
     ``changes`` hold the moment ``valid_from`` and a ``state``. Each piece has its interval's
     columns with ``valid_from`` and ``valid_to`` narrowed, the ``state`` that holds throughout it
     and the moment ``state_from`` of that change; both are null before a key's first change. Pass
-    the ``crowd`` of the table that the intervals derive from if they are costly to compute.
+    the ``hot`` keys of the table that the intervals derive from if they are costly to compute.
     """
     steps = materialize(_steps(changes, key))
     limit = setting(steps.sparkSession, LONG_HISTORY_ROWS)
     long_keys = steps.where(F.col("step") == limit + 1).select(key)
     if long_keys.isEmpty():
-        pairs = _paired_by_key(intervals, steps, key, crowd)
+        pairs = _paired_by_key(intervals, steps, key, hot)
     else:
         intervals = materialize(intervals)
         short, long = (
-            [spread_join(rows, long_keys, [key], how) for rows in (intervals, steps)]
+            [salted_join(rows, long_keys, [key], how) for rows in (intervals, steps)]
             for how in ("left_anti", "left_semi")
         )
-        pairs = _paired_by_key(*short, key, crowd).unionByName(_paired_by_number(*long, key))
+        pairs = _paired_by_key(*short, key, hot).unionByName(_paired_by_number(*long, key))
     bounds = {
         "valid_from": F.greatest("valid_from", "state_from"),
         "valid_to": F.least("valid_to", "state_to"),
@@ -73,11 +73,11 @@ def _steps(changes: OrderedRows, key: str) -> DataFrame:
 
 
 def _paired_by_key(
-    intervals: DataFrame, steps: DataFrame, key: str, crowd: Crowd | None
+    intervals: DataFrame, steps: DataFrame, key: str, hot: HotKeys | None
 ) -> DataFrame:
     start, end = F.col("state_from"), F.col("state_to")
     overlap = (start.isNull() | ends_after(start)) & (end.isNull() | (end > F.col("valid_from")))
-    return spread_join(intervals, steps, [key], "left", overlap, crowd)
+    return salted_join(intervals, steps, [key], "left", overlap, hot)
 
 
 def _paired_by_number(intervals: DataFrame, steps: DataFrame, key: str) -> DataFrame:
@@ -90,7 +90,7 @@ def _paired_by_number(intervals: DataFrame, steps: DataFrame, key: str) -> DataF
         .repartition(shuffle_partitions(steps.sparkSession), "interval", "block")
         .select("interval.*", F.explode(F.sequence("block", block_end)).alias("step"))
     )
-    return spread_join(materialize(wanted), steps, [key, "step"])
+    return salted_join(materialize(wanted), steps, [key, "step"])
 
 
 def _with_step_range(intervals: DataFrame, steps: DataFrame, key: str) -> DataFrame:

@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.functions.values import quoted
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Each key's greatest row by ``order``, with nulls least and other columns breaking ties."""
     values = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
     if not values:
         return rows.distinct()
-    return (
-        rows.groupBy(*keys)
-        .agg(F.max(F.struct(*values)).alias("_last"))
-        .select(*(name if name in keys else f"_last.{name}" for name in rows.columns))
-    )
+    last = F.expr(f"max(struct({', '.join(map(quoted, values))})) AS _last")
+    columns = (quoted(name) if name in keys else f"_last.{quoted(name)}" for name in rows.columns)
+    return rows.groupBy(*keys).agg(last).selectExpr(*columns)
 
 
 def top_per_group(

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task, and joining on them."""
+"""Finding the keys that hold too many rows for one task, and salting joins on them."""
 
 import math
 from collections.abc import Sequence
@@ -7,12 +7,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.session import CROWDED_KEY_ROWS, setting, shuffle_partitions
+from tierline.session import (
+    HOT_KEY_ROWS,
+    broadcast_limit,
+    estimated_bytes,
+    setting,
+    shuffle_partitions,
+)
 
-# Any key beyond the heaviest thousand holds under a thousandth of the rows.
-MAX_CROWDED_KEYS = 1_000
-# Shares land on tasks by hash, so it takes several per task to load the tasks evenly.
-SHARES_PER_TASK = 4
+# Any key beyond the heaviest thousand holds under a thousandth of the rows, and is joined unsalted.
+MAX_HOT_KEYS = 1_000
+# Salts land on tasks by hash, so it takes several per task to load the tasks evenly.
+SALTS_PER_TASK = 4
 
 _SAMPLED_ROWS_PER_KEY = 200
 _STORED_BYTES_PER_ROW = 16
@@ -20,49 +26,56 @@ _SALT = "_salt"
 
 
 @dataclass(frozen=True)
-class Crowd:
-    """The crowded keys of a table: for the hash of each, the number of shares to split it in.
+class HotKeys:
+    """The hot keys of a table: for the hash of each, the number of salts to spread it over.
 
-    A crowd only decides where rows are processed. Missing a key, or taking in another with the
-    same hash, never changes a result.
+    They only decide where rows are processed. Missing a key, or taking in another with the same
+    hash, never changes a result.
     """
 
     key_types: dict[str, str] = field(default_factory=dict)
-    shares: dict[int, int] = field(default_factory=dict)
+    salts: dict[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.shares)
+        return bool(self.salts)
 
-    def holds_row(self) -> Column:
-        """Whether the row's key is crowded; never null."""
-        return self._hash().isin(list(self.shares)) if self else F.lit(False)
+    def is_hot(self) -> Column:
+        """Whether the row's key is hot; never null."""
+        if not self:
+            return F.lit(False)
+        return self._hash().isin(list(self.salts))
 
-    def share_of(self, columns: Sequence[str]) -> Column:
-        """The share that a row goes to. It follows from the row, so retried tasks agree."""
-        return F.when(self.holds_row(), F.pmod(F.xxhash64(*columns), self._count())).otherwise(0)
+    def salt(self, columns: Sequence[str]) -> Column:
+        """The row's salt, which is 0 unless its key is hot.
 
-    def all_shares(self) -> Column:
-        """An array of the shares of the row's key."""
-        return F.sequence(F.lit(0), F.when(self.holds_row(), self._count() - 1).otherwise(0))
+        It follows from the row and the partition that holds it, not from the order of rows. So
+        even exact copies are spread, and a retried task sends each row where it went before.
+        """
+        draw = F.xxhash64(F.spark_partition_id(), *columns)
+        return F.when(self.is_hot(), F.pmod(draw, self._salt_count())).otherwise(0)
 
-    def _count(self) -> Column:
-        entries = ", ".join(f"{key}L, {count}L" for key, count in self.shares.items())
+    def all_salts(self) -> Column:
+        """An array of every salt that the row's key can have."""
+        return F.sequence(F.lit(0), F.when(self.is_hot(), self._salt_count() - 1).otherwise(0))
+
+    def _salt_count(self) -> Column:
+        entries = ", ".join(f"{key}L, {count}L" for key, count in self.salts.items())
         return F.expr(f"map({entries})")[self._hash()]
 
     def _hash(self) -> Column:
         return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self.key_types.items()))
 
 
-def find_crowd(rows: DataFrame, keys: Sequence[str]) -> Crowd:
-    """Look for keys with more than ``spark.tierline.crowdedKeyRows`` rows, null keys included.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Look for keys with more than ``spark.tierline.hotKeyRows`` rows, null keys included.
 
     This runs a job over a sample of the key columns, so ``rows`` should be cheap to compute.
     Input that one task could handle whole is not read at all.
     """
     spark = rows.sparkSession
-    limit = setting(spark, CROWDED_KEY_ROWS)
-    if _estimated_bytes(rows) < limit * _STORED_BYTES_PER_ROW:
-        return Crowd()
+    limit = setting(spark, HOT_KEY_ROWS)
+    if estimated_bytes(rows) < limit * _STORED_BYTES_PER_ROW:
+        return HotKeys()
     fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / limit)
     heaviest = (
         rows.select(*keys)
@@ -71,53 +84,49 @@ def find_crowd(rows: DataFrame, keys: Sequence[str]) -> Crowd:
         .count()
         .where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
-        .limit(MAX_CROWDED_KEYS)
+        .limit(MAX_HOT_KEYS)
         .collect()
     )
     most_tasks = shuffle_partitions(spark)
-    return Crowd(
+    return HotKeys(
         {key: rows.schema[key].dataType.simpleString() for key in keys},
         {
-            key_hash: SHARES_PER_TASK * min(math.ceil(sampled / fraction / limit), most_tasks)
+            key_hash: SALTS_PER_TASK * min(math.ceil(sampled / fraction / limit), most_tasks)
             for key_hash, sampled in heaviest
         },
     )
 
 
-def crowd_in_join(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> Crowd:
-    """The crowd of ``many``; none if Spark will broadcast ``few``, as ``many`` then stays put."""
-    limit = few.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return Crowd() if _estimated_bytes(few) <= limit else find_crowd(many, keys)
+def hot_join_keys(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys of ``many``; none if Spark will broadcast ``few`` and leave ``many`` in place."""
+    if estimated_bytes(few) <= broadcast_limit(few.sparkSession):
+        return HotKeys()
+    return find_hot_keys(many, keys)
 
 
-def spread_join(
+def salted_join(
     many: DataFrame,
     few: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
-    crowd: Crowd | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Equi-join in which a crowded key of ``many`` is shared among tasks.
+    """Equi-join in which each hot key of ``many`` is shared among tasks.
 
-    Rows of a crowded key are salted, and ``few``'s rows for that key go to every share. Other
+    Rows of a hot key get one salt each, and ``few``'s rows for that key get all of them. Other
     keys are joined as usual. Outer, semi and anti joins preserve ``many``. The two sides must
-    share no column but the keys. Pass the ``crowd`` of the table that ``many`` derives from if
-    ``many`` is costly to compute.
+    share no column but the keys. If ``many`` is costly to compute, pass the ``hot`` keys of the
+    table that it derives from.
     """
-    if crowd is None:
-        crowd = crowd_in_join(many, few, keys)
-    if crowd:
-        many = many.withColumn(_SALT, crowd.share_of(many.columns))
-        few = few.withColumn(_SALT, F.explode(crowd.all_shares()))
+    if hot is None:
+        hot = hot_join_keys(many, few, keys)
+    if hot:
+        many = many.withColumn(_SALT, hot.salt(many.columns))
+        few = few.withColumn(_SALT, F.explode(hot.all_salts()))
         keys = [*keys, _SALT]
     other = {key: f"_other_{key}" for key in keys}
     on = [F.col(key) == F.col(renamed) for key, renamed in other.items()]
     if condition is not None:
         on.append(condition)
     return many.join(few.withColumnsRenamed(other), on, how).drop(_SALT, *other.values())
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows for the rows. No job runs."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

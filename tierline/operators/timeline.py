@@ -19,12 +19,12 @@ from tierline.operators.day_ranges import (
     FIRST_DAY,
     FOREVER,
     UNDATED,
-    Grid,
+    DayBuckets,
     day_ranges,
     timeless_ranges,
 )
 from tierline.operators.ranking import last_per_key
-from tierline.operators.skew import Crowd, crowd_in_join
+from tierline.operators.skew import HotKeys, hot_join_keys
 from tierline.scratch import materialize
 
 VERSION, CURRENT = "version", "current"
@@ -40,7 +40,7 @@ class Timeline:
     """
 
     spans: DataFrame
-    grid: Grid
+    buckets: DayBuckets
 
     @classmethod
     def of(
@@ -52,17 +52,26 @@ class Timeline:
     ) -> "Timeline":
         """Where versions overlap, the greatest by ``precedence`` is in force.
 
-        The structs hold the ``precedence`` columns and ``columns``.
+        The structs hold the given ``columns``.
         """
-        version = F.struct(*dict.fromkeys([*precedence, *columns])).alias(VERSION)
-        ranges = day_ranges(versions, key, version)
-        grid = Grid.of(ranges, key)
-        if grid:
-            backdrop = timeless_ranges(grid.layout, key)
-            ranges = grid.cut(ranges.unionByName(backdrop, allowMissingColumns=True), _winners)
-        last = F.when(F.col(END_DAY) == FOREVER, F.col(VERSION))
-        current = F.first(last, ignorenulls=True).over(Window.partitionBy(key))
-        return cls(_flattened(ranges, grid).withColumn(CURRENT, current), grid)
+        ranges = day_ranges(versions, key, *precedence, F.struct(*columns).alias(VERSION))
+        buckets = DayBuckets.of(ranges, key)
+        if not buckets:
+            return cls(_flattened(ranges, buckets, precedence), buckets)
+
+        def winners(rivals: DataFrame) -> DataFrame:
+            same_days = rivals.drop(*precedence, VERSION).columns
+            return last_per_key(rivals, same_days, precedence)
+
+        backdrop = timeless_ranges(buckets.layout, key)
+        ranges = buckets.cut(ranges.unionByName(backdrop, allowMissingColumns=True), winners)
+        # Only a key's last bucket knows which version is open.
+        current = F.first(CURRENT, ignorenulls=True).over(Window.partitionBy(key))
+        return cls(_flattened(ranges, buckets, precedence).withColumn(CURRENT, current), buckets)
+
+    @property
+    def key(self) -> str:
+        return self.buckets.key
 
     def stored(self) -> "Timeline":
         """The same timeline computed once, for looking up several batches of facts."""
@@ -72,45 +81,43 @@ class Timeline:
         """Add the structs ``earlier`` and ``later``: the nearest other versions on either side."""
         spans = self.spans
         for name, order in (("earlier", F.asc(FIRST_DAY)), ("later", F.desc(FIRST_DAY))):
-            window = Window.partitionBy(self.grid.key).orderBy(order)
+            window = Window.partitionBy(self.key).orderBy(order)
             adjacent = F.lag(VERSION).over(window)
             spans = spans.withColumn(name, F.when(differs(adjacent, F.col(VERSION)), adjacent))
             spans = spans.withColumn(name, F.last(name, ignorenulls=True).over(window))
         return replace(self, spans=spans)
 
-    def lookup(self, facts: DataFrame, day: str, crowd: Crowd | None = None) -> DataFrame:
+    def lookup(self, facts: DataFrame, day: str, hot: HotKeys | None = None) -> DataFrame:
         """Add to each fact the ``version`` on the date in its column ``day``, and ``current``.
 
-        Pass the ``crowd`` of the table that the facts derive from if they are costly to compute.
+        If the facts are costly to compute, pass the ``hot`` keys of the table they derive from.
         """
-        if crowd is None:
-            crowd = crowd_in_join(facts, self.spans, [self.grid.key])
-        return self.grid.join(self.grid.locate(facts, day, crowd), self.spans, "left", crowd)
+        if hot is None:
+            hot = hot_join_keys(facts, self.spans, [self.key])
+        return self.buckets.join(self.buckets.locate(facts, day, hot), self.spans, "left", hot)
 
     def turns(self) -> DataFrame:
-        """Each ``day`` on which a key's span starts, with its ``version`` and the one ``before``."""
-        key = self.grid.key
-        before = F.lag(VERSION).over(Window.partitionBy(key).orderBy(FIRST_DAY))
+        """Each ``day`` on which a span starts, with its ``version`` and the one ``before``."""
+        before = F.lag(VERSION).over(Window.partitionBy(self.key).orderBy(FIRST_DAY))
         day = F.date_from_unix_date(FIRST_DAY)
-        return self.spans.select(key, day.alias("day"), before.alias("before"), VERSION)
+        return self.spans.select(self.key, day.alias("day"), before.alias("before"), VERSION)
 
     def on_days(self, days: Sequence[date]) -> DataFrame:
         """The spans that cover some of the ascending days, namely ``days[start:stop]``."""
         return self.spans.select(
-            self.grid.key,
+            self.key,
             _count_before(days, FIRST_DAY).alias("start"),
             _count_before(days, END_DAY).alias("stop"),
             VERSION,
         ).where(F.col("start") < F.col("stop"))
 
     def transitions(self, days: Sequence[date], state: Column) -> DataFrame:
-        """Count the ``keys`` by ``state`` on each ``day`` and the state ``before``, on the day
-        listed before it.
+        """Count the ``keys`` by their ``state`` on each ``day`` and on the listed day ``before``.
 
         ``state`` is an expression over ``version``. Spans are counted first and spread over their
         days afterwards, so the work does not grow with the number of days.
         """
-        before = F.lag("state").over(Window.partitionBy(self.grid.key).orderBy("start"))
+        before = F.lag("state").over(Window.partitionBy(self.key).orderBy("start"))
         position = F.col("position")
         return (
             self.on_days(days)
@@ -136,29 +143,40 @@ def _count_before(days: Sequence[date], bound: str) -> Column:
     return F.expr(f"CASE {' '.join(cases)} ELSE {len(days)} END")
 
 
-def _winners(ranges: DataFrame) -> DataFrame:
-    return last_per_key(ranges, [name for name in ranges.columns if name != VERSION])
-
-
-def _flattened(ranges: DataFrame, grid: Grid) -> DataFrame:
+def _flattened(ranges: DataFrame, buckets: DayBuckets, precedence: Sequence[str]) -> DataFrame:
     """Cut each group's time wherever a range starts or ends, and keep the winner of each piece.
 
-    A group is small: either a short history, or one cell with at most one range per pair of days.
+    A group is collected, and is known to be small: it is either a history that ``DayBuckets``
+    counted as short, or one bucket with at most one range per pair of days.
     """
+    best_first = Window.partitionBy(*buckets.join_keys).orderBy(*map(F.desc, precedence))
+    group = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stack, edges = F.col("stack"), F.col("edges")
     bounds = F.concat(stack[FIRST_DAY], stack[END_DAY])
-    bounds = F.when(grid.holds_row(), bounds).otherwise(F.concat(bounds, F.lit([UNDATED, FOREVER])))
+    all_time = F.concat(bounds, F.lit([UNDATED, FOREVER]))
+
+    def winner_on(day: Column) -> Column:
+        covering = F.filter(stack, lambda r: (r[FIRST_DAY] <= day) & (day < r[END_DAY]))
+        return F.get(covering, 0)[VERSION]
 
     def piece(first: Column, end: Column) -> Column:
-        covering = F.filter(stack, lambda r: (r[FIRST_DAY] <= first) & (first < r[END_DAY]))
-        winner = F.array_max(covering[VERSION])
-        return F.struct(first.alias(FIRST_DAY), end.alias(END_DAY), winner.alias(VERSION))
+        return F.struct(first.alias(FIRST_DAY), end.alias(END_DAY), winner_on(first).alias(VERSION))
 
     count = F.size(edges) - 1
-    pieces = F.zip_with(F.slice(edges, 1, count), F.slice(edges, 2, count), piece)
     return (
-        ranges.groupBy(*grid.join_keys)
-        .agg(F.collect_list(F.struct(FIRST_DAY, END_DAY, VERSION)).alias("stack"))
-        .withColumn("edges", F.sort_array(F.array_distinct(bounds)))
-        .select(*grid.join_keys, F.inline(pieces))
+        ranges.repartition(buckets.key)
+        .select(
+            *buckets.join_keys,
+            F.collect_list(F.struct(FIRST_DAY, END_DAY, VERSION)).over(group).alias("stack"),
+            F.lag(FIRST_DAY).over(best_first).isNull().alias("heads_group"),
+        )
+        .where("heads_group")
+        .withColumn("edges", F.when(buckets.is_long(), bounds).otherwise(all_time))
+        .withColumn("edges", F.sort_array(F.array_distinct(edges)))
+        .withColumn(CURRENT, winner_on(F.lit(FOREVER - 1)))
+        .select(
+            *buckets.join_keys,
+            F.inline(F.zip_with(F.slice(edges, 1, count), F.slice(edges, 2, count), piece)),
+            CURRENT,
+        )
     )

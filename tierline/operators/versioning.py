@@ -9,20 +9,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.time import instant
-from tierline.functions.values import differs
+from tierline.functions.values import quoted
 from tierline.functions.versions import is_open, surrogate_key
 from tierline.operators.ordered import OrderedRows, following, greatest_before
 from tierline.operators.ranking import last_per_key
-from tierline.operators.skew import Crowd, spread_join
+from tierline.operators.skew import HotKeys, salted_join
 
 # What a run finds for a key. The first three open a version; the last two mark unusable rows.
 EVENTS = ("new", "returned", "changed", "deleted", "unstamped", "keyless")
 NEW, RETURNED, CHANGED, DELETED, UNSTAMPED, KEYLESS = EVENTS
 
-IS_LATEST = "_is_latest"
+EVENT, IS_LATEST, EARLIER_END = "_event", "_is_latest", "_earlier_end"
 
-_EARLIER_END = "_earlier_end"
+_VERSION_COLUMNS = ("scd_id", "valid_from", "valid_to")
 
 
 @dataclass(frozen=True)
@@ -53,109 +52,123 @@ class Run:
     spec: SnapshotSpec
     at: datetime
 
+    def __post_init__(self):
+        if clashes := set(_VERSION_COLUMNS).intersection(self.source.columns):
+            raise ValueError(f"the history adds these columns itself: {sorted(clashes)}")
+
     def no_versions(self) -> DataFrame:
         """An empty history of this source."""
-        never = F.lit(None).cast("timestamp_ntz")
-        return self.source.limit(0).select(
-            F.lit("").alias("scd_id"), "*", never.alias("valid_from"), never.alias("valid_to")
+        never = "CAST(NULL AS TIMESTAMP_NTZ)"
+        return self.source.limit(0).selectExpr(
+            "'' AS scd_id", "*", f"{never} AS valid_from", f"{never} AS valid_to"
         )
 
     def compare(self, latest: DataFrame) -> DataFrame:
-        """Pair each key's ``old`` version with its ``new`` source row and name the ``event``.
+        """Pair each key's latest version with its source row, and name the ``_event``.
 
-        Both sides have one row per key, so the join cannot be skewed.
+        The version's columns get the prefix ``_old_``. Both sides have one row per key, so the
+        join cannot be skewed.
         """
-        floor = _EARLIER_END if _EARLIER_END in latest.columns else "valid_to"
-        old = latest.select(self.spec.key, self._old(), F.col(floor).alias(_EARLIER_END))
-        return old.join(self._new(), self.spec.key, "full").withColumn("event", self._event())
+        paired = self._old(latest).join(self._new(), self.spec.key, "full")
+        return paired.withColumn(EVENT, self._event())
 
     def apply(self, compared: DataFrame) -> DataFrame:
         """The compared versions after the run, and those it opens; ``_is_latest`` marks one a key.
 
-        A version never starts before the key's last one ended, even if its stamp is older.
+        A version never starts before the key's last one ended, even if its stamp is older. A
+        column that the source has gained or lost is null in the versions that lack it.
         """
-        opens = F.coalesce(F.col("event").isin(NEW, RETURNED, CHANGED), F.lit(False))
-        start = F.greatest(self._stamp(), "old.valid_to", _EARLIER_END)
-        opened = F.struct(
-            surrogate_key(F.col(self.spec.key), start).alias("scd_id"),
-            *(f"new.{name}" for name in self.source.columns),
-            start.alias("valid_from"),
-            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        opens = f"({EVENT} IN ('{NEW}', '{RETURNED}', '{CHANGED}')) IS TRUE"
+        ends = [end for end in ("_old_valid_to", f"_old_{EARLIER_END}") if end in compared.columns]
+        start = f"greatest({self._stamp()}, {', '.join(ends)})"
+        kept = self._afterwards(compared) | {IS_LATEST: f"NOT {opens}"}
+        opened = {name: quoted(name) for name in self.source.columns}
+        opened |= {"scd_id": "_new_id", "valid_from": start, IS_LATEST: "true"}
+        columns = (
+            f"if(_is_new, {opened.get(name, 'NULL')}, {value}) AS {quoted(name)}"
+            for name, value in kept.items()
         )
-        both = F.array(self._old_afterwards(), F.when(opens, opened))
         return (
-            compared.select(opens.alias("opens"), F.posexplode(both).alias("position", "version"))
-            .where(F.col("version").isNotNull())
-            .select("version.*", ((F.col("position") == 1) | ~F.col("opens")).alias(IS_LATEST))
+            compared.selectExpr("*", "explode(array(false, true)) AS _is_new")
+            .where(f"if(_is_new, {opens}, _old_scd_id IS NOT NULL)")
+            .withColumn("_new_id", surrogate_key(F.col(self.spec.key), F.expr(start)))
+            .selectExpr(*columns)
         )
 
-    def close_outdated(self, versions: DataFrame, crowd: Crowd | None = None) -> DataFrame:
-        """Apply the run to versions that are not their key's latest, without opening any.
+    def close_outdated(self, versions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """Apply the run to open versions that are not their key's latest, without opening any.
 
-        Clashing runs can leave such versions open, in any number.
+        Clashing runs can leave such versions in any number.
         """
-        old = versions.select(self.spec.key, self._old())
-        return (
-            spread_join(old, self._new(), [self.spec.key], "left", crowd=crowd)
-            .withColumn("event", self._event())
-            .select(self._old_afterwards().alias("version"))
-            .select("version.*", F.lit(False).alias(IS_LATEST))
+        compared = salted_join(self._old(versions), self._new(), [self.spec.key], "left", hot=hot)
+        kept = self._afterwards(compared) | {IS_LATEST: "false"}
+        return compared.withColumn(EVENT, self._event()).selectExpr(
+            *(f"{value} AS {quoted(name)}" for name, value in kept.items())
         )
 
-    def _old(self) -> Column:
-        return F.struct("scd_id", *self.source.columns, "valid_from", "valid_to").alias("old")
+    def _old(self, versions: DataFrame) -> DataFrame:
+        values = {name: quoted(name) for name in versions.columns}
+        values |= {name: "NULL" for name in self.source.columns if name not in values}
+        prefixed = (f"{value} AS {quoted('_old_' + name)}" for name, value in values.items())
+        return versions.selectExpr(quoted(self.spec.key), *prefixed)
 
     def _new(self) -> DataFrame:
         order = [self.spec.updated_at] if self.spec.updated_at else []
-        rows = last_per_key(self.source, [self.spec.key], order)
-        return rows.select(self.spec.key, F.struct("*").alias("new"))
+        return last_per_key(self.source, [self.spec.key], order).selectExpr("*", "true AS _present")
 
-    def _stamp(self) -> Column:
-        return F.col(f"new.{self.spec.updated_at}") if self.spec.updated_at else instant(self.at)
+    def _run_time(self) -> str:
+        return f"TIMESTAMP_NTZ '{self.at.isoformat()}'"
 
-    def _has_changed(self) -> Column:
+    def _stamp(self) -> str:
         if self.spec.updated_at:
-            return self._stamp() > F.col("old.valid_from")
-        old, new = (
-            F.struct(*(f"{side}.{name}" for name in self.spec.check_columns))
-            for side in ("old", "new")
-        )
-        return differs(old, new)
-
-    def _event(self) -> Column:
-        was_open = F.col("old.valid_to").isNull()
-        return (
-            F.when(F.col("new").isNull(), F.when(was_open & self.spec.close_deleted, DELETED))
-            .when(F.col(self.spec.key).isNull(), KEYLESS)
-            .when(self._stamp().isNull(), UNSTAMPED)
-            .when(F.col("old").isNull(), NEW)
-            .when(~was_open, RETURNED)
-            .when(self._has_changed(), CHANGED)
-        )
+            return f"CAST({quoted(self.spec.updated_at)} AS TIMESTAMP_NTZ)"
+        return self._run_time()
 
-    def _old_afterwards(self) -> Column:
-        end = (
-            F.when(F.col("event") == CHANGED, self._stamp())
-            .when(F.col("event") == DELETED, instant(self.at))
-            .otherwise(F.col("old.valid_to"))
+    def _has_changed(self) -> str:
+        if self.spec.updated_at:
+            return f"{self._stamp()} > _old_valid_from"
+        return " OR ".join(
+            f"{quoted(name)} IS DISTINCT FROM {quoted('_old_' + name)}"
+            for name in self.spec.check_columns
         )
-        return F.col("old").withField("valid_to", end)
-
 
-def split_latest(versions: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split a history of unknown soundness into each key's latest version and all the others.
-
-    The latest is the open version that started last, or else the version that ended last.
-    Exact repeats count once.
+    def _event(self) -> Column:
+        closes = f"{self.spec.close_deleted} AND _old_valid_to IS NULL"
+        return F.expr(f"""
+            CASE
+                WHEN _present IS NULL THEN if({closes}, '{DELETED}', NULL)
+                WHEN {quoted(self.spec.key)} IS NULL THEN '{KEYLESS}'
+                WHEN {self._stamp()} IS NULL THEN '{UNSTAMPED}'
+                WHEN _old_scd_id IS NULL THEN '{NEW}'
+                WHEN _old_valid_to IS NOT NULL THEN '{RETURNED}'
+                WHEN {self._has_changed()} THEN '{CHANGED}'
+            END""")
+
+    def _afterwards(self, compared: DataFrame) -> dict[str, str]:
+        """For each column of a compared version, the SQL for its value after the run."""
+        old = [name for name in compared.columns if name.startswith("_old_")]
+        values = {name.removeprefix("_old_"): quoted(name) for name in old}
+        values.pop(EARLIER_END, None)
+        values["valid_to"] = f"""
+            CASE {EVENT}
+                WHEN '{CHANGED}' THEN {self._stamp()}
+                WHEN '{DELETED}' THEN {self._run_time()}
+                ELSE _old_valid_to
+            END"""
+        return values
+
+
+def mark_latest(versions: DataFrame, key: str) -> DataFrame:
+    """Prepare a history of unknown soundness for runs: add ``_is_latest``, true once per key.
+
+    The latest is the open version that started last, or else the version that ended last. Its
+    ``_earlier_end`` is the greatest end among the key's others. Exact repeats count once.
     """
     ranks = {"_open": is_open(), "_moment": F.coalesce("valid_to", "valid_from")}
-    scanned = (
+    return (
         OrderedRows.of(versions.withColumns(ranks), [key], [*ranks, "scd_id"])
-        .scan(_next=following("_open"), **{_EARLIER_END: greatest_before(F.col("valid_to"))})
+        .scan(_next=following("_open"), **{EARLIER_END: greatest_before(F.col("valid_to"))})
         .rows()
-    )
-    is_latest = F.col("_next").isNull()
-    return (
-        scanned.where(is_latest).select(*versions.columns, _EARLIER_END),
-        scanned.where(~is_latest).select(versions.columns),
+        .withColumn(IS_LATEST, F.col("_next").isNull())
+        .drop(*ranks, "_next")
     )

@@ -84,9 +84,7 @@ def missed_changes(
     )
     loans = book.loans().select("customer_id", "origination_date", "principal_amount")
     made_in_spell = (
-        match_on_day(
-            loans, missed, "customer_id", "origination_date", ["valid_from"], keep_unmatched=False
-        )
+        match_on_day(loans, missed, "customer_id", "origination_date", ["valid_from"], how="inner")
         .groupBy("customer_id", "valid_from")
         .agg(F.count("*").alias("loan_count"), total("principal_amount").alias("principal"))
     )

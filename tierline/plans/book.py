@@ -86,9 +86,9 @@ class Book:
             snapshot.table.replace(self.delivered("customer_versions"))
         return snapshot
 
-    def timeline(self, *attributes: str) -> Timeline:
-        """The customer version in force on each day, with its key, tier and the attributes."""
-        return Timeline.of(self.versions(), "customer_id", ["risk_tier", *attributes])
+    def timeline(self, *columns: str) -> Timeline:
+        """The customer version in force on each day, with its tier and the given columns."""
+        return Timeline.of(self.versions(), "customer_id", ["risk_tier", *columns])
 
     def attributed_loans(self, *columns: str) -> DataFrame:
         """Each loan once: the columns, ``origination_tier`` and ``current_tier``, null if none."""

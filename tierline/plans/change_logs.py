@@ -11,7 +11,7 @@ from tierline.operators.attribution import UNATTRIBUTED
 from tierline.operators.change_log import state_changes, states_before, versions_from_log
 from tierline.operators.ordered import OrderedRows, greatest_before
 from tierline.operators.overlay import overlay
-from tierline.operators.skew import crowd_in_join
+from tierline.operators.skew import hot_join_keys
 from tierline.plans.book import ACTIVE, CUSTOMER_LOG, LOAN_LOG, Book
 from tierline.sources.schemas import CUSTOMER_ATTRIBUTES
 from tierline.sources.warehouse import SNAPSHOTS, Warehouse
@@ -55,8 +55,8 @@ def status_tier_timeline(
     periods = versions_from_log(loan_log, LOAN_LOG, ["customer_id", "status"]).drop("scd_id")
     # A deleted customer and one without a tier look the same here, so neither starts a period.
     tier_changes = state_changes(customer_log, CUSTOMER_LOG, CUSTOMER_LOG.value("risk_tier"))
-    crowd = crowd_in_join(loan_log, customer_log, ["customer_id"])
-    return overlay(periods, tier_changes, "customer_id", crowd).select(
+    hot = hot_join_keys(loan_log, customer_log, ["customer_id"])
+    return overlay(periods, tier_changes, "customer_id", hot).select(
         "loan_id",
         "customer_id",
         "status",

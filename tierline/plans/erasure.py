@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tierline.errors import signal_failure
 from tierline.functions.values import folded, or_label, total
 from tierline.operators.components import groups_sharing_values
-from tierline.operators.skew import spread_join
+from tierline.operators.skew import salted_join
 from tierline.plans.book import UNRESOLVED, Book
+from tierline.scratch import materialize
 from tierline.session import concurrently
 from tierline.sources.table import Table
 from tierline.sources.warehouse import Warehouse
@@ -38,11 +39,11 @@ def history_purge(
 def purge(table: Table, erased: DataFrame, key: str) -> tuple[int, int]:
     """Commit the table without the erased keys; return how many keys and rows that removed."""
     stored = table.read()
-    removed = spread_join(stored.select(key), erased, [key], "left_semi")
+    removed = salted_join(stored.select(key), erased, [key], "left_semi")
     (keys, rows), _ = concurrently(
         table.spark,
         removed.agg(F.count_distinct(key), F.count("*")).first,
-        lambda: table.replace(spread_join(stored, erased, [key], "left_anti")),
+        lambda: table.replace(salted_join(stored, erased, [key], "left_anti")),
     )
     table.remove_own_stale_folders()
     return keys, rows
@@ -57,7 +58,7 @@ def purge_fact_impact(
     erased = _erased_customers(book).withColumn("dangles", F.lit(True))
     dangles = F.col("dangles")
     return (
-        book.timeline()
+        book.timeline("scd_id")
         .lookup(loans, "origination_date")
         .where(F.col("version.scd_id").isNotNull())
         .groupBy("customer_id", "version.scd_id", "version.risk_tier")
@@ -88,17 +89,21 @@ def linked_erasure_scope(
     linked = groups_sharing_values(emails.where("email != ''"), "customer_id", "email")
     known = versions.select("customer_id").distinct()
     requested = _erased_customers(book).join(known, "customer_id", "left_semi")
-    reached = linked.join(requested, "customer_id", "left_semi").select("group_id").distinct()
-    return (
-        spread_join(linked, reached, ["group_id"], "left_semi")
-        .join(requested.withColumn("requested", F.lit(True)), "customer_id", "full")
-        .select(
+    members = materialize(
+        linked.join(requested.withColumn("requested", F.lit(True)), "customer_id", "full").select(
             "customer_id",
             F.coalesce("group_id", "customer_id").alias("group_id"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
             F.col("requested").isNotNull().alias("is_requested"),
         )
     )
+    reached = (
+        members.groupBy("group_id")
+        .agg(F.count("*").alias("group_size"), F.bool_or("is_requested").alias("is_reached"))
+        .where("is_reached")
+    )
+    return salted_join(members, reached, ["group_id"]).select(
+        "customer_id", "group_id", "group_size", "is_requested"
+    )
 
 
 def _erased_customers(book: Book) -> DataFrame:

@@ -10,7 +10,7 @@ from tierline.functions.time import instant
 from tierline.functions.values import differs, or_label
 from tierline.operators.change_log import newer_changes
 from tierline.operators.ranking import last_per_key
-from tierline.operators.skew import Crowd, crowd_in_join, spread_join
+from tierline.operators.skew import HotKeys, hot_join_keys, salted_join
 from tierline.operators.timeline import Timeline
 from tierline.plans.book import LOAN_LOG, Book
 from tierline.sources.schemas import LOAN_ATTRIBUTES
@@ -21,9 +21,9 @@ _LOAN = ("loan_id", "customer_id", "principal_amount", "origination_date")
 _BASES = ["earliest", "previous", "exact"]
 
 
-def stamp_loans(loans: DataFrame, timeline: Timeline, crowd: Crowd | None = None) -> DataFrame:
+def stamp_loans(loans: DataFrame, timeline: Timeline, hot: HotKeys | None = None) -> DataFrame:
     """Add the surrogate key and the tier of the version in force on each loan's origination day."""
-    return timeline.lookup(loans, "origination_date", crowd).select(
+    return timeline.lookup(loans, "origination_date", hot).select(
         *loans.columns,
         F.col("version.scd_id").alias("customer_snapshot_key"),
         F.col("version.risk_tier").alias("risk_tier_at_origination"),
@@ -48,7 +48,7 @@ def fact_incremental_merge(
     columns = ["loan_id", *LOAN_ATTRIBUTES]
     bookkeeping = [LOAN_LOG.op, *LOAN_LOG.order]
     changes, arrival = book.delivered("loan_changes"), F.col("_synced_at")
-    timeline = book.timeline().stored()
+    timeline = book.timeline("scd_id").stored()
     table = book.warehouse.table("fct_loans_merged", MARTS)
     if not table.exists:
         no_change = changes.select(*columns, *bookkeeping).limit(0)
@@ -64,10 +64,10 @@ def fact_incremental_merge(
     for start, end in zip_longest(starts, starts[1:]):
         batch = changes.where(arrival >= instant(start))
         batch = batch.where(arrival < instant(end)) if end else batch
-        applied = table.read().where(F.col(LOAN_LOG.time).isNotNull())
+        applied = table.read_with_superseded().where(F.col(LOAN_LOG.time).isNotNull())
         newer = newer_changes(batch.select(*columns, *bookkeeping), applied, LOAN_LOG)
-        crowd = crowd_in_join(batch, timeline.spans, ["customer_id"])
-        stamped = stamp_loans(newer, timeline, crowd)
+        hot = hot_join_keys(batch, timeline.spans, ["customer_id"])
+        stamped = stamp_loans(newer, timeline, hot)
         table.upsert(stamped, "loan_id", progress={"period": start.isoformat()})
     return table.read().where(~LOAN_LOG.is_delete()).drop(*bookkeeping)
 
@@ -81,20 +81,21 @@ def fact_restatement(
     within the loan's version.
     """
     book = Book(spark, data_dir, warehouse)
-    loans, versions = book.loans().select(*_LOAN), book.timeline()
+    loans, versions = book.loans().select(*_LOAN), book.timeline("valid_from")
     updates = book.delivered("tier_updates").withColumns(
         {"valid_from": F.col("updated_at"), "valid_to": F.lit(None)}
     )
-    decisions = Timeline.of(updates, "customer_id", ["new_tier"], ["updated_at", "update_id"])
+    order = ["updated_at", "update_id"]
+    decisions = Timeline.of(updates, "customer_id", [*order, "new_tier"], order)
     decided = (
         decisions.lookup(loans, "origination_date")
         .select(*_LOAN, F.col("version").alias("decision"))
         .where(F.col("decision").isNotNull())
     )
-    crowd = crowd_in_join(loans, versions.spans, ["customer_id"])
+    hot = hot_join_keys(loans, versions.spans, ["customer_id"])
     old_tier, new_tier = F.col("version.risk_tier"), F.col("decision.new_tier")
     return (
-        versions.lookup(decided, "origination_date", crowd)
+        versions.lookup(decided, "origination_date", hot)
         .where(F.col("decision.updated_at") >= F.col("version.valid_from"))
         .where(differs(old_tier, new_tier))
         .select(*_LOAN, old_tier.alias("old_tier"), new_tier, "decision.update_id")
@@ -130,7 +131,7 @@ def attribution_fallback(
     timeline = Timeline.of(
         exact.unionByName(previous).unionByName(earliest),
         "customer_id",
-        ["risk_tier"],
+        ["strength", "scd_id", "risk_tier"],
         ["strength", "started_at", "scd_id"],
     )
     loans = book.loans().select("loan_id", "customer_id", "origination_date")
@@ -153,7 +154,7 @@ def change_day_loans(
     book = Book(spark, data_dir, warehouse)
     tier_before, tier_assigned = F.col("before.risk_tier"), F.col("version.risk_tier")
     change_days = (
-        book.timeline()
+        book.timeline("valid_from")
         .turns()
         .where(F.col("before").isNotNull() & F.col("version").isNotNull())
         .where(differs(tier_before, tier_assigned))
@@ -166,4 +167,4 @@ def change_day_loans(
         )
     )
     loans = book.loans().select("loan_id", "customer_id", "origination_date", "principal_amount")
-    return spread_join(loans, change_days, ["customer_id", "origination_date"])
+    return salted_join(loans, change_days, ["customer_id", "origination_date"])

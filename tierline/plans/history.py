@@ -10,7 +10,7 @@ from tierline.operators import intervals
 from tierline.operators.ordered import OrderedRows
 from tierline.operators.overlay import overlay
 from tierline.operators.ranking import last_per_key
-from tierline.operators.skew import crowd_in_join, spread_join
+from tierline.operators.skew import hot_join_keys, salted_join
 from tierline.plans.book import Book
 from tierline.sources.schemas import CUSTOMER_ATTRIBUTES
 from tierline.sources.warehouse import AUDIT, SNAPSHOTS, Warehouse
@@ -53,22 +53,23 @@ def history_repair(
 ) -> DataFrame:
     """Remove the overlaps from the snapshot in one commit, so that no loan matches twice.
 
-    Surviving versions keep their surrogate keys. Those that had to go are added to
-    ``audit.dropped_versions`` before the snapshot changes, so a stop loses none.
+    The surviving versions keep their surrogate keys, and are returned with ``was_trimmed``.
+    Those that had to go are added to ``audit.dropped_versions`` before the snapshot changes, so
+    a stop loses none.
     """
     book = Book(spark, data_dir, warehouse)
     table = book.inherited_snapshot().table
-    damaged = table.read().drop("was_trimmed")
+    damaged = table.read()
     repaired = intervals.repaired(damaged, "customer_id")
     folders = table.write(repaired)
 
-    survivors = table.read_folders(folders, repaired.schema).select("scd_id")
-    dropped = spread_join(damaged, survivors, ["scd_id"], "left_anti").distinct()
+    survivors = table.read_folders(folders, repaired.schema)
+    dropped = salted_join(damaged, survivors.select("scd_id"), ["scd_id"], "left_anti").distinct()
     audit, seen = book.warehouse.table("dropped_versions", AUDIT), Observation()
-    audit.append(dropped.observe(seen, F.count("*").alias("dropped")))
-    table.commit(folders, repaired.schema)
+    audit.upsert(dropped.observe(seen, F.count("*").alias("dropped")), "scd_id")
+    table.commit(folders, damaged.schema)
     log.info("the repair dropped %d versions", seen.get["dropped"])
-    return table.read()
+    return survivors
 
 
 def history_backfill(
@@ -90,8 +91,8 @@ def history_backfill(
     )
     decisions = OrderedRows.of(changes, ["customer_id"], ["valid_from"], tiebreak=["state"])
     versions = stored.distinct().withColumn("version_from", F.col("valid_from"))
-    crowd = crowd_in_join(stored, updates, ["customer_id"])
-    pieces = overlay(versions.where(has_duration()), decisions, "customer_id", crowd).unionByName(
+    hot = hot_join_keys(stored, updates, ["customer_id"])
+    pieces = overlay(versions.where(has_duration()), decisions, "customer_id", hot).unionByName(
         versions.where(~has_duration()), allowMissingColumns=True
     )
     decided = F.col("state_from") >= F.col("version_from")
@@ -129,13 +130,13 @@ def surrogate_key_remap(
         .withColumn("new_scd_id", surrogate_key(F.col("customer_id"), F.col("valid_from")))
     )
     loans_per_key = (
-        book.timeline()
+        book.timeline("scd_id")
         .lookup(book.loans().select("customer_id", "origination_date"), "origination_date")
         .groupBy(F.col("version.scd_id").alias("old_scd_id"))
         .agg(F.count("*").alias("loan_count"))
     )
     return (
-        spread_join(stored, rebuilt, start, "left")
+        salted_join(stored, rebuilt, start, "left")
         .dropDuplicates(["old_scd_id"])
         .join(loans_per_key, "old_scd_id", "left")
         .select("old_scd_id", "customer_id", "new_scd_id", "loan_count")

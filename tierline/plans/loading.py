@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.values import all_that_hold
-from tierline.operators.skew import spread_join
+from tierline.operators.skew import salted_join
 from tierline.plans.book import LOAN_STATUSES, LOAN_TYPES, Book
 from tierline.session import concurrently
 from tierline.sources import lines
@@ -77,7 +77,7 @@ def loan_quarantine(
     }
     table = book.warehouse.table("validated_loans", STAGING)
     table.replace(
-        spread_join(book.loans(), known, ["customer_id"], "left")
+        salted_join(book.loans(), known, ["customer_id"], "left")
         .select(*LOANS, all_that_hold(rules).alias("broken_rules"))
         .withColumn(PART, F.when(F.size("broken_rules") == 0, SOUND).otherwise(QUARANTINED))
     )

@@ -1,21 +1,22 @@
 """Predictive models that draw on the history without looking into the future.
 
-Each job saves its fitted model in the ``models`` layer, where ``load_model`` finds it again.
+Each job saves its scorecard as a table in the ``models`` layer, where ``load_model`` finds it.
 """
 
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tierline.functions.values import first_that_holds
 from tierline.functions.versions import PRECEDENCE, is_open
-from tierline.operators.classifier import Classifier
+from tierline.operators.scorecard import Scorecard
 from tierline.plans.book import DEFAULTED, HIGH_RISK, PREMIUM, STANDARD, TIERS, Book
 from tierline.sources.warehouse import MODELS, Warehouse
 
 _LOOK_BACK = timedelta(days=365)
 _MOST_CHANGES = 4
+_TIER_EVIDENCE = ("earlier_tier", "later_tier", "both_tiers", "loan_type", "status")
 
 
 def default_model(
@@ -36,15 +37,20 @@ def default_model(
         "type": F.col("loan_type"),
         "size": _doubling_band(F.col("principal_amount")),
     }
-    loans = book.timeline().stored().lookup(book.loans(), "origination_date").withColumns(features)
-    is_past = F.col("origination_date") < F.lit(score_from)
-    label = F.col("status").eqNullSafe(DEFAULTED).cast("int")
-    examples = loans.where(is_past).withColumn("label", label)
-    classifier = _train(book.warehouse, "default_risk", examples, list(features))
-    return classifier.score(loans.where(~is_past).drop("status")).select(
+    timeline, is_past = book.timeline().stored(), F.col("origination_date") < F.lit(score_from)
+    terms = ["customer_id", "origination_date", "loan_type", "principal_amount"]
+
+    def described(period: Column, column: str) -> DataFrame:
+        loans = book.loans().where(period).select(*terms, column)
+        return timeline.lookup(loans, "origination_date").withColumns(features)
+
+    outcomes = {"default": F.col("status") == DEFAULTED}
+    scorecard = Scorecard.fit(described(is_past, "status"), list(features), outcomes)
+    _save_model(book.warehouse, "default_risk", scorecard)
+    return described(~is_past, "loan_id").select(
         "loan_id",
-        F.col("version.risk_tier").alias("risk_tier_at_origination"),
-        F.col("probabilities")[1].alias("default_probability"),
+        F.col("tier").alias("risk_tier_at_origination"),
+        scorecard.probability("default").alias("default_probability"),
     )
 
 
@@ -66,11 +72,12 @@ def downgrade_model(
     known = book.versions().where(F.col("valid_from").cast("date") <= F.lit(score_on))
     features = ["tier", "recent_changes", "was_high_risk"]
     examples = _downgrade_candidates(known, train_on)
-    classifier = _train(book.warehouse, "downgrade_risk", examples, features)
-    return classifier.score(_downgrade_candidates(known, score_on).drop("label")).select(
+    scorecard = Scorecard.fit(examples, features, {"downgrade": F.col("is_downgraded")})
+    _save_model(book.warehouse, "downgrade_risk", scorecard)
+    return _downgrade_candidates(known, score_on).select(
         "customer_id",
         F.col("tier").alias("risk_tier"),
-        F.col("probabilities")[1].alias("downgrade_probability"),
+        scorecard.probability("downgrade").alias("downgrade_probability"),
     )
 
 
@@ -84,71 +91,68 @@ def unresolved_tier_model(
     has the likeliest tier and its probability.
     """
     book = Book(spark, data_dir, warehouse)
-    loans, features = loans_with_tier_evidence(book)
-    examples = loans.where(F.col("label") >= 0)
-    classifier = _train(book.warehouse, "unresolved_tier", examples, features, len(TIERS))
-    best = F.array_max("probabilities")
-    position = F.array_position("probabilities", best).cast("int")
-    return classifier.score(loans.where(~F.col("is_covered")).drop("label")).select(
-        "loan_id",
-        "customer_id",
-        "principal_amount",
-        F.element_at(F.lit(list(TIERS)), position).alias("likely_tier"),
-        best.alias("tier_probability"),
+    loans = loans_with_tier_evidence(book)
+    scorecard = fit_tier_model(loans)
+    _save_model(book.warehouse, "unresolved_tier", scorecard)
+    return with_likely_tier(loans.where(~F.col("is_covered")), scorecard).select(
+        "loan_id", "customer_id", "principal_amount", "likely_tier", "tier_probability"
     )
 
 
-def loans_with_tier_evidence(book: Book) -> tuple[DataFrame, list[str]]:
-    """Loans with the features that hint at their origination tier, and those features' names.
-
-    ``label`` is the true tier's position in ``TIERS``; it is negative or null if there is none.
-    """
+def loans_with_tier_evidence(book: Book) -> DataFrame:
+    """Loans with the features that hint at their origination tier, and the ``true_tier`` if any."""
     earlier, later = F.col("earlier.risk_tier"), F.col("later.risk_tier")
-    features = {
-        "earlier_tier": earlier,
-        "later_tier": later,
-        "both_tiers": F.concat(earlier, F.lit(" > "), later),
-        "type": F.col("loan_type"),
-        "outcome": F.col("status"),
-    }
-    timeline = book.timeline().with_neighbours().stored()
-    loans = timeline.lookup(book.loans(), "origination_date").select(
+    timeline = book.timeline("valid_from").with_neighbours().stored()
+    return timeline.lookup(book.loans().drop("_synced_at"), "origination_date").select(
         "loan_id",
         "customer_id",
         "principal_amount",
-        F.col("version.valid_from").isNotNull().alias("is_covered"),
-        (F.array_position(F.lit(list(TIERS)), F.col("version.risk_tier")) - 1).alias("label"),
-        *(feature.alias(name) for name, feature in features.items()),
+        "loan_type",
+        "status",
+        earlier.alias("earlier_tier"),
+        later.alias("later_tier"),
+        F.concat(earlier, F.lit(" > "), later).alias("both_tiers"),
+        F.col("version").isNotNull().alias("is_covered"),
+        F.col("version.risk_tier").alias("true_tier"),
+    )
+
+
+def fit_tier_model(evidence: DataFrame) -> Scorecard:
+    """Learn each tier against the others, from the loans whose true tier is a recognised one."""
+    tier = F.col("true_tier")
+    outcomes = {name: tier == name for name in TIERS}
+    return Scorecard.fit(evidence.where(tier.isin(*TIERS)), _TIER_EVIDENCE, outcomes)
+
+
+def with_likely_tier(evidence: DataFrame, scorecard: Scorecard) -> DataFrame:
+    """Add the ``likely_tier`` and, as ``tier_probability``, its share of all tiers' chances."""
+    chances = {f"_chance_{number}": tier for number, tier in enumerate(TIERS)}
+    best = F.greatest(*chances)
+    likely = first_that_holds({tier: F.col(name) == best for name, tier in chances.items()})
+    return (
+        evidence.withColumns({name: scorecard.probability(tier) for name, tier in chances.items()})
+        .withColumns({"likely_tier": likely, "tier_probability": best / sum(map(F.col, chances))})
+        .drop(*chances)
     )
-    return loans, list(features)
 
 
-def load_model(warehouse: Warehouse, name: str) -> Classifier:
-    """The model that was last saved under a name."""
-    table = warehouse.table(name, MODELS)
-    if not table.exists:
-        raise FileNotFoundError(f"no model has been saved to {table.path}")
-    return Classifier.load(table.location(table.head.folders[0]))
+def load_model(warehouse: Warehouse, name: str) -> Scorecard:
+    """The scorecard that was last saved under a name."""
+    return Scorecard.from_frame(warehouse.table(name, MODELS).read())
 
 
-def _train(
-    warehouse: Warehouse, name: str, examples: DataFrame, features: list[str], classes: int = 2
-) -> Classifier:
-    table = warehouse.table(name, MODELS)
-    folder = table.new_folder()
-    classifier = Classifier.fit(examples, features, classes, table.location(folder))
-    table.commit([folder], StructType())
-    return classifier
+def _save_model(warehouse: Warehouse, name: str, scorecard: Scorecard) -> None:
+    warehouse.publish(name, scorecard.to_frame(warehouse.spark), MODELS)
 
 
 def _doubling_band(amount: Column) -> Column:
-    return F.floor(F.log2(amount)).cast("string")
+    return F.floor(F.log2(amount))
 
 
 def _downgrade_candidates(versions: DataFrame, day: date) -> DataFrame:
     """Standard and Premium customers with their features on a day.
 
-    ``label`` marks those who have a later High-Risk version.
+    ``is_downgraded`` marks those who have a later High-Risk version.
     """
     start, end = F.col("valid_from").cast("date"), F.col("valid_to").cast("date")
     has_begun, high_risk = start <= F.lit(day), F.col("risk_tier").eqNullSafe(HIGH_RISK)
@@ -166,9 +170,9 @@ def _downgrade_candidates(versions: DataFrame, day: date) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             in_force["risk_tier"].alias("tier"),
-            changes.cast("string").alias("recent_changes"),
-            was_high_risk.cast("string").alias("was_high_risk"),
-            F.bool_or(high_risk & ~has_begun).cast("int").alias("label"),
+            changes.alias("recent_changes"),
+            was_high_risk.alias("was_high_risk"),
+            F.bool_or(high_risk & ~has_begun).alias("is_downgraded"),
         )
         .where(F.col("tier").isin(STANDARD, PREMIUM))
     )

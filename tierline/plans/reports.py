@@ -10,7 +10,7 @@ from tierline.functions.values import differs, first_that_holds, or_label, total
 from tierline.functions.versions import is_open
 from tierline.operators.attribution import UNATTRIBUTED
 from tierline.operators.ranking import top_per_group
-from tierline.operators.skew import spread_join
+from tierline.operators.skew import salted_join
 from tierline.plans.book import DEFAULTED, Book
 from tierline.sources.warehouse import Warehouse
 
@@ -37,7 +37,7 @@ def unresolved_breakdown(
     """
     book = Book(spark, data_dir, warehouse)
     loans = book.loans().select("customer_id", "origination_date", "principal_amount")
-    day, uncovered = F.col("origination_date"), F.col("version.valid_from").isNull()
+    day, uncovered = F.col("origination_date"), F.col("version").isNull()
     extent = (
         book.versions()
         .groupBy("customer_id")
@@ -192,7 +192,7 @@ def period_restatement(
     )
     tiers = book.timeline().on_days(dates)
     figures = (
-        spread_join(loans.where(quarter <= F.lit(end)), tiers, ["customer_id"], "left")
+        salted_join(loans.where(quarter <= F.lit(end)), tiers, ["customer_id"], "left")
         .fillna({"start": 0, "stop": len(dates)})
         .withColumn("risk_tier", or_label("version.risk_tier", UNATTRIBUTED))
         .groupBy("start", "stop", quarter, "risk_tier")

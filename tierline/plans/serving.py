@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators import intervals
 from tierline.operators.matching import match_on_day
-from tierline.operators.skew import spread_join
+from tierline.operators.skew import salted_join
 from tierline.plans.book import Book
 from tierline.plans.marts import type2_fact
 from tierline.scratch import materialize
@@ -50,13 +50,13 @@ def bi_surrogate_key_join(
     """
     book = Book(spark, data_dir, warehouse)
     keyed = (
-        book.timeline()
+        book.timeline("scd_id")
         .lookup(book.loans().select(*_LOAN), "origination_date")
         .select(*_LOAN, F.col("version.scd_id").alias(_SURROGATE_KEY))
     )
     fact = book.warehouse.publish("fct_loan_keys", keyed, MARTS)
     history = book.versions().select(F.col("scd_id").alias(_SURROGATE_KEY), *CUSTOMER_ATTRIBUTES)
-    return spread_join(fact, history.distinct(), [_SURROGATE_KEY], "left")
+    return salted_join(fact, history.distinct(), [_SURROGATE_KEY], "left")
 
 
 def fact_preview(
@@ -101,7 +101,7 @@ def clustered_asof_join(
         buckets or shuffle_partitions(spark),
         SNAPSHOTS,
     )
-    return _covered_loans(book.loans(), clustered)
+    return _covered_loans(book.loans(), clustered, clustered=True)
 
 
 def dimension_as_of(
@@ -118,9 +118,9 @@ def dimension_as_of(
     return in_force.withColumnRenamed("scd_id", _SURROGATE_KEY)
 
 
-def _covered_loans(loans: DataFrame, versions: DataFrame) -> DataFrame:
+def _covered_loans(loans: DataFrame, versions: DataFrame, clustered: bool = False) -> DataFrame:
     values = ["risk_tier", "valid_from", "valid_to"]
     loans = loans.select(*_LOAN)
     return match_on_day(
-        loans, versions, "customer_id", "origination_date", values, keep_unmatched=False
+        loans, versions, "customer_id", "origination_date", values, how="inner", clustered=clustered
     ).select("loan_id", "principal_amount", *values)

@@ -14,7 +14,7 @@ from tierline.plans.book import BY_CHANGE_STAMP, Book
 from tierline.plans.source_changes import delete_customers, stored_customers, update_tiers
 from tierline.plans.staging import NOT_SOFT_DELETED
 from tierline.session import concurrently, small_frame
-from tierline.sources.delivered import extract_at, latest_extract, run_times
+from tierline.sources.delivered import extracts_by_run, latest_extract, run_times
 from tierline.sources.schemas import CUSTOMER_ATTRIBUTES
 from tierline.sources.snapshot import Snapshot
 from tierline.sources.warehouse import Warehouse
@@ -27,10 +27,9 @@ def catch_up(snapshot: Snapshot, extracts: DataFrame, *, staged: bool = False) -
 
     With ``staged``, each run sees the source as staging shows it, without soft-deleted rows.
     """
-    for run_at in run_times(extracts):
-        if not snapshot.has_run(run_at):
-            source = extract_at(extracts, run_at)
-            snapshot.run(source.where(NOT_SOFT_DELETED) if staged else source, run_at)
+    pending = [run_at for run_at in run_times(extracts) if not snapshot.has_run(run_at)]
+    for run_at, source in extracts_by_run(extracts, pending):
+        snapshot.run(source.where(NOT_SOFT_DELETED) if staged else source, run_at)
     return snapshot.read()
 
 
@@ -134,8 +133,7 @@ def snapshot_run_ledger(
     when a scheduler retries. The record must read as if each had been sent once.
     """
     book = Book(spark, data_dir, warehouse)
-    for run_at in run_times(book.extracts):
-        source = extract_at(book.extracts, run_at)
+    for run_at, source in extracts_by_run(book.extracts, run_times(book.extracts)):
         rivals = [partial(book.snapshot().run, source, run_at) for _ in range(submitters)]
         concurrently(spark, *rivals)
         book.snapshot().run(source, run_at)

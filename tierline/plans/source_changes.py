@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierline.errors import signal_failure
 from tierline.plans.book import HIGH_RISK, PREMIUM, STANDARD, Book
+from tierline.scratch import materialize
 from tierline.sources.warehouse import RAW, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,9 +57,8 @@ def tier_change_candidates(
         .withColumn("new_tier", F.lit(move.new_tier))
         for move in moves
     )
-    batch = reduce(DataFrame.unionByName, picks)
-    eligible = customers.where(F.col("risk_tier").isin([move.tier for move in moves]))
-    found = dict(eligible.distinct().groupBy("risk_tier").count().collect())
+    batch = materialize(reduce(DataFrame.unionByName, picks))
+    found = dict(batch.groupBy("risk_tier").count().collect())
     if all(found.get(move.tier, 0) >= move.customers for move in moves):
         return batch
     tally = ", ".join(f"{found.get(m.tier, 0)} {m.tier} for {m.customers} moves" for m in moves)

@@ -20,14 +20,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_scope.get() or _shared_folder(spark)}/tierline-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once into a scratch folder and read them back.
 
     The result outlives any executor, has no lineage, and tells Spark its true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(folder)
 
 

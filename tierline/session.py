@@ -10,10 +10,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-CROWDED_KEY_ROWS = "spark.tierline.crowdedKeyRows"
+HOT_KEY_ROWS = "spark.tierline.hotKeyRows"
 LONG_HISTORY_ROWS = "spark.tierline.longHistoryRows"
 
-_DEFAULTS = {CROWDED_KEY_ROWS: 200_000, LONG_HISTORY_ROWS: 128}
+_DEFAULTS = {HOT_KEY_ROWS: 200_000, LONG_HISTORY_ROWS: 128}
 
 T = TypeVar("T")
 
@@ -42,6 +42,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark broadcasts a side of a join by itself."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows for the rows. No job runs."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     in_session = inheritable_thread_target(spark)

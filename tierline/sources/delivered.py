@@ -1,15 +1,19 @@
 """The tables delivered to the lender: a folder with one ``<name>.parquet`` file or folder each."""
 
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.time import instant
+from tierline.scratch import materialize
 from tierline.sources.schemas import CUSTOMERS, DELIVERED, ddl
 
 # Run times steer jobs and are held in memory. This many is a run every hour for eleven years.
 MAX_RUNS = 100_000
+# Rewriting the extracts costs about as much as scanning them this many times.
+LONG_BACKLOG_RUNS = 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,9 +41,21 @@ def run_times(extracts: DataFrame) -> list[datetime]:
     return sorted(time for (time,) in times)
 
 
-def extract_at(extracts: DataFrame, run_at: datetime) -> DataFrame:
-    """The customer source as one run found it."""
-    return extracts.where(F.col("extracted_at") == instant(run_at)).select(*CUSTOMERS)
+def extracts_by_run(
+    extracts: DataFrame, times: Sequence[datetime]
+) -> Iterator[tuple[datetime, DataFrame]]:
+    """Each of the ascending run times, with the customer source as that run found it.
+
+    If the files mix the runs, each run scans them all. A long backlog is therefore first sorted
+    into one folder per day.
+    """
+    day = F.col("extracted_at").cast("date")
+    if len(times) > LONG_BACKLOG_RUNS:
+        pending = extracts.where(F.col("extracted_at") >= instant(times[0]))
+        extracts, day = materialize(pending.withColumn("day", day), "day"), F.col("day")
+    for run_at in times:
+        of_run = (day == F.lit(run_at.date())) & (F.col("extracted_at") == instant(run_at))
+        yield run_at, extracts.where(of_run).select(*CUSTOMERS)
 
 
 def latest_extract(extracts: DataFrame) -> DataFrame:

@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 
 from tierline.errors import CheckFailed, CommitConflict
 from tierline.functions.versions import is_open
-from tierline.operators.skew import crowd_in_join
+from tierline.operators.skew import hot_join_keys
 from tierline.operators.versioning import (
+    EARLIER_END,
+    EVENT,
     EVENTS,
     IS_LATEST,
     KEYLESS,
     Run,
     SnapshotSpec,
-    split_latest,
+    mark_latest,
 )
-from tierline.sources.table import PART, Table
+from tierline.sources.table import PART, Table, folders_of
 
 log = logging.getLogger(__name__)
 
@@ -92,52 +94,58 @@ class Snapshot:
         ]
 
     def _merge(self, run: Run, fresh: bool) -> RunReport:
-        latest, others = (run.no_versions(), None) if fresh else self._changeable_versions(run)
-        events, sizes = Observation(), Observation()
-        counts = (F.count_if(F.col("event") == event).alias(event) for event in EVENTS)
+        stored, settled = ([], 0) if fresh else self._stored_parts()
+        latest = run.no_versions()
+        if not fresh:
+            schema = self.table.schema.add(EARLIER_END, "timestamp_ntz")
+            latest = self.table.read_folders(folders_of(stored, LATEST), schema)
+
+        events = Observation()
+        counts = (F.expr(f"count_if({EVENT} = '{event}') AS {event}") for event in EVENTS)
         versions = run.apply(run.compare(latest).observe(events, *counts))
-        if others is not None:
-            versions = versions.unionByName(others)
-        part = F.when(F.col(IS_LATEST), LATEST).when(is_open(), STRAY).otherwise(SETTLED)
-        versions = versions.withColumn(PART, part).drop(IS_LATEST)
-        folders = self.table.write(
-            versions.observe(
-                sizes,
-                F.count("*").alias("written"),
-                F.count_if(is_open()).alias("open"),
-                F.count_if(F.col(PART) == SETTLED).alias("settled"),
-            )
-        )
+        if strays := folders_of(stored, STRAY):
+            closed = run.close_outdated(self.table.read_folders(strays, self.table.schema))
+            versions = versions.unionByName(closed, allowMissingColumns=True)
+        written, size = self._write_parts(versions)
 
-        found, size = events.get, sizes.get
+        found = events.get
         if found.pop(KEYLESS):
             raise CheckFailed(f"the source of the run at {run.at} has rows without {self.spec.key}")
-        kept = [] if fresh else self.table.folders_of(SETTLED)
-        untouched = self.table.head.summary["settled_versions"] if kept else 0
         report = RunReport(
             run_at=run.at,
             open_versions=size["open"],
-            settled_versions=untouched + size["settled"],
-            total_versions=untouched + size["written"],
+            settled_versions=settled + size["settled"],
+            total_versions=settled + size["written"],
             **found,
         )
         progress = {"run_at": run.at.isoformat()}
         self.table.commit(
-            kept + folders, versions.schema, progress=progress, summary=asdict(report) | progress
+            folders_of(stored, SETTLED) + written,
+            versions.drop(IS_LATEST).schema,
+            progress=progress,
+            summary=asdict(report) | progress,
         )
         log.log(logging.WARNING if report.unstamped else logging.INFO, "committed %s", report)
         return report
 
-    def _changeable_versions(self, run: Run) -> tuple[DataFrame, DataFrame | None]:
-        """Each key's latest version, and the other versions to write, with the run applied.
+    def _stored_parts(self) -> tuple[list[str], int]:
+        """The folders of the history's parts, and the number of settled versions in them.
 
-        A history that was stored whole, rather than by a run, is sorted into parts on the way.
+        A history that was stored whole, rather than by a run, is sorted into parts first.
         """
-        if self.table.folders_of(LATEST):
-            has_strays = self.table.folders_of(STRAY)
-            others = run.close_outdated(self.table.read(STRAY)) if has_strays else None
-            return self.table.read(LATEST), others
-        stored = self.table.read()
-        latest, others = split_latest(stored, self.spec.key)
-        crowd = crowd_in_join(stored, run.source, [self.spec.key])
-        return latest, run.close_outdated(others, crowd)
+        head = self.table.head
+        if head.summary:
+            return head.folders, head.summary["settled_versions"]
+        folders, size = self._write_parts(mark_latest(self.table.read(), self.spec.key))
+        return folders, size["settled"]
+
+    def _write_parts(self, versions: DataFrame) -> tuple[list[str], dict[str, int]]:
+        part = F.when(F.col(IS_LATEST), LATEST).when(is_open(), STRAY).otherwise(SETTLED)
+        size = Observation()
+        counted = versions.withColumn(PART, part).observe(
+            size,
+            F.count("*").alias("written"),
+            F.count_if(is_open()).alias("open"),
+            F.count_if(F.col(PART) == SETTLED).alias("settled"),
+        )
+        return self.table.write(counted.drop(IS_LATEST)), size.get

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.errors import CommitConflict
-from tierline.operators.skew import spread_join
+from tierline.operators.skew import salted_join
 from tierline.storage import Storage
 
 # Rows written with this column are stored in one folder per value and can be read apart.
@@ -47,6 +47,11 @@ class Commit:
     writer: str = ""
 
 
+def folders_of(folders: Sequence[str], part: str) -> list[str]:
+    """Those of a table's folders that hold the named part."""
+    return [folder for folder in folders if folder.endswith(f"/{PART}={part}")]
+
+
 class Table:
     """A handle on a table's newest commit at the time of opening.
 
@@ -102,15 +107,16 @@ class Table:
     def location(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
-    def folders_of(self, part: str) -> list[str]:
-        return [folder for folder in self.head.folders if folder.endswith(f"/{PART}={part}")]
-
     def read(self, part: str | None = None) -> DataFrame:
         """The table's rows, or those of one part. Later commits do not affect the frame."""
-        folders = self.head.folders if part is None else self.folders_of(part)
+        folders = self.head.folders if part is None else folders_of(self.head.folders, part)
         rows = self.read_folders(folders, self.schema)
         return self._patched(rows, self.head.patches, self.head.key)
 
+    def read_with_superseded(self) -> DataFrame:
+        """The table's rows, and possibly some that upserts have replaced. This needs no join."""
+        return self.read_folders(self.head.folders + self.head.patches, self.schema)
+
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows in written folders, committed or not."""
         if not folders:
@@ -172,8 +178,7 @@ class Table:
             rows.write.parquet(self.location(folder))
             return [folder]
         rows.write.partitionBy(PART).parquet(self.location(folder))
-        names = self._storage.names_in(self.location(folder))
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{PART}=")]
+        return self._parts_in(folder)
 
     def commit(
         self,
@@ -203,9 +208,14 @@ class Table:
 
     def stale_folders(self) -> list[str]:
         """Where the data lies that this handle's commit does not use: superseded or uncommitted."""
-        used = {folder.split("/")[0] for folder in (*self.head.folders, *self.head.patches)}
-        present = self._storage.names_in(f"{self.path}/data")
-        return [self.location(folder) for folder in present if folder not in used]
+        used = {*self.head.folders, *self.head.patches}
+        partly_used = {folder.split("/")[0] for folder in used} - used
+        present = [
+            piece
+            for folder in self._storage.names_in(f"{self.path}/data")
+            for piece in (self._parts_in(folder) if folder in partly_used else [folder])
+        ]
+        return [self.location(piece) for piece in present if piece not in used]
 
     def remove_own_stale_folders(self) -> None:
         """Delete the stale folders that this run wrote. Those of other runs are never touched."""
@@ -213,6 +223,10 @@ class Table:
             self._storage.remove(folder)
             self._written.discard(folder)
 
+    def _parts_in(self, folder: str) -> list[str]:
+        names = self._storage.names_in(self.location(folder))
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{PART}=")]
+
     def _patched(self, base: DataFrame, patches: Sequence[str], key: str | None) -> DataFrame:
         if not patches:
             return base
@@ -225,8 +239,8 @@ class Table:
             ),
         )
         newest = layers.groupBy(key).agg(F.max(_PATCH).alias(_PATCH))
-        standing = spread_join(layers.where(~F.col(_REMOVED)), newest, [key, _PATCH], "left_semi")
-        untouched = spread_join(base, newest.select(key), [key], "left_anti")
+        standing = salted_join(layers.where(~F.col(_REMOVED)), newest, [key, _PATCH], "left_semi")
+        untouched = salted_join(base, newest.select(key), [key], "left_anti")
         return untouched.unionByName(standing.select(base.columns))
 
     def _commit_folder(self, number: int) -> str:

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierline.operators.skew import find_crowd
+from tierline.operators.skew import find_hot_keys
 from tierline.scratch import scratch_folder
 from tierline.sources.table import Table
 from tierline.storage import Storage
@@ -50,13 +50,13 @@ class Warehouse:
     ) -> DataFrame:
         """As ``publish``, bucketed and sorted by ``key``, so that joins on it need no shuffle.
 
-        Each bucket is written by one task, except that a crowded key stays spread over the tasks
+        Each bucket is written by one task, except that a hot key stays spread over the tasks
         that read it.
         """
-        crowd = find_crowd(rows, [key])
-        arranged = rows.where(~crowd.holds_row()).repartition(buckets, key)
-        if crowd:
-            arranged = arranged.unionByName(rows.where(crowd.holds_row()))
+        hot = find_hot_keys(rows, [key])
+        arranged = rows.where(~hot.is_hot()).repartition(buckets, key)
+        if hot:
+            arranged = arranged.unionByName(rows.where(hot.is_hot()))
         table = self.table(name, layer)
         folder = table.new_folder()
         # Spark writes buckets only through the catalog. Dropping an external table keeps its files.

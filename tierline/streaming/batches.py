@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.skew import spread_join
+from tierline.operators.skew import salted_join
 from tierline.scratch import scratch_scope
 from tierline.sources.table import Table
 from tierline.sources.warehouse import STREAMS, Warehouse
@@ -76,7 +76,7 @@ def follow(
 
 def rows_of_keys(log: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The log's rows whose key occurs in ``keys``."""
-    return spread_join(log, keys.select(key).distinct(), [key], "left_semi")
+    return salted_join(log, keys.select(key).distinct(), [key], "left_semi")
 
 
 def revise_totals(

@@ -74,7 +74,7 @@ def stream_current_customers(
     current = warehouse.table("customers_streamed", MARTS, ddl(DELIVERED["customer_changes"]))
 
     def merge(batch: Batch) -> None:
-        newer = newer_changes(batch.rows, current.read(), CUSTOMER_LOG)
+        newer = newer_changes(batch.rows, current.read_with_superseded(), CUSTOMER_LOG)
         current.upsert(newer, "customer_id", progress=batch.progress)
 
     stream = read_stream(spark, data_dir, "customer_changes", files_per_batch)

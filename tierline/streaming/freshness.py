@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.time import EPOCH, hours_between, instant
 from tierline.operators.quality import freshness_status
-from tierline.operators.skew import spread_join
+from tierline.operators.skew import salted_join
 from tierline.plans.book import Book
 from tierline.plans.quality import ERROR_HOURS, WARN_HOURS
 from tierline.sources.delivered import read_stream
@@ -41,7 +41,7 @@ def stream_freshness_gaps(
     def merge(batch: Batch) -> None:
         both = F.array(F.min("_synced_at"), F.max("_synced_at")).alias("edges")
         edges = batch.rows.groupBy("slot").agg(both).select(F.explode("edges").alias("_synced_at"))
-        at_edges = spread_join(batch.rows, edges, ["_synced_at"], "left_semi")
+        at_edges = salted_join(batch.rows, edges, ["_synced_at"], "left_semi")
         arrivals = Batch(at_edges, batch.mark).logged_in(seen)
         gaps.replace(_gaps(arrivals, warn_hours, error_hours), progress=batch.progress)
 

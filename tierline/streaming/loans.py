@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators.attribution import side_by_side
 from tierline.operators.ranking import last_per_key
-from tierline.operators.skew import crowd_in_join
+from tierline.operators.skew import hot_join_keys
 from tierline.operators.timeline import Timeline
 from tierline.plans.book import CUSTOMER_LOG, LOAN_LOG, Book
 from tierline.plans.facts import stamp_loans
@@ -47,7 +47,7 @@ def stream_loan_attribution(
     history is read once, when the job starts.
     """
     book = Book(spark, data_dir, warehouse)
-    timeline = book.timeline().stored()
+    timeline = book.timeline("scd_id").stored()
     emitted = book.warehouse.table("attributed_loan_changes", MARTS, _STAMPED_CHANGES)
 
     def append(batch: Batch) -> None:
@@ -57,8 +57,8 @@ def stream_loan_attribution(
             lowest, highest = batch.rows.agg(F.min("change_id"), F.max("change_id")).first()
             nearby = emitted.read().where(F.col("change_id").between(lowest, highest))
             changes = changes.join(nearby.select("change_id"), "change_id", "left_anti")
-        crowd = crowd_in_join(batch.rows, timeline.spans, ["customer_id"])
-        emitted.append(stamp_loans(changes, timeline, crowd), progress=batch.progress)
+        hot = hot_join_keys(batch.rows, timeline.spans, ["customer_id"])
+        emitted.append(stamp_loans(changes, timeline, hot), progress=batch.progress)
 
     stream = (
         read_stream(spark, data_dir, "loan_changes", files_per_batch)
@@ -127,8 +127,8 @@ def _report_of(log: DataFrame) -> DataFrame:
         F.lit(None).alias("valid_to"),
     )
     tiers = Timeline.of(from_then_on, "customer_id", ["tier"], CUSTOMER_LOG.order)
-    crowd = crowd_in_join(loan_changes, tiers.spans, ["customer_id"])
-    attributed = tiers.lookup(loans.where(~LOAN_LOG.is_delete()), "origination_date", crowd)
+    hot = hot_join_keys(loan_changes, tiers.spans, ["customer_id"])
+    attributed = tiers.lookup(loans.where(~LOAN_LOG.is_delete()), "origination_date", hot)
     totals = attributed.selectExpr(
         "stack(2, 1, current.tier, 2, version.tier) AS (scd_type, risk_tier)",
         "principal_amount AS amount",
