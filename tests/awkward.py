@@ -10,6 +10,7 @@ from decimal import Decimal
 from random import Random
 
 from tests.helpers import at, write_tables
+from tests.odd_lines import CUSTOMER_LINES, LOAN_LINES, delivered
 
 RUNS = [at("2025-01-15 02:00"), at("2025-03-09 02:30"), at("2025-08-01"), at("2025-12-31 02:00")]
 HOT_CUSTOMER = 1
@@ -41,6 +42,8 @@ def awkward_tables(seed):
         "loan_changes": dice.with_copies(dice.loan_change(number) for number in range(270)),
         "tier_updates": [dice.tier_update(number) for number in range(120)],
         "deletion_requests": [dice.deletion_request(number) for number in range(16)],
+        "loan_lines": delivered(line for line, _ in LOAN_LINES),
+        "customer_lines": delivered(line for line, _ in CUSTOMER_LINES),
     }
 
 

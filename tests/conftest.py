@@ -7,10 +7,13 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_book
-from tests.helpers import settings, write_tables
-from tierline.session import HOT_KEY_ROWS, LONG_HISTORY_ROWS, session_builder
+from tests.helpers import AS_IF_HUGE, settings, write_tables
+from tierline.session import session_builder
 from tierline.sources.warehouse import Warehouse
 
+# The tests run many short plans, which the JVM's quick compiler suits best.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
         session_builder("tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")
@@ -58,11 +62,12 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths meant for huge, skewed ones."""
-    lowered = {
-        HOT_KEY_ROWS: "25",
-        LONG_HISTORY_ROWS: "6",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, lowered):
+    with settings(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture(params=["as_is", "as_if_huge"])
+def either_size(request):
+    """Run a test on the plans for small tables, and again on those for huge ones."""
+    if request.param == "as_if_huge":
+        request.getfixturevalue("as_if_huge")

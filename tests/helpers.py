@@ -8,8 +8,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.types import StructType
 
+from tierline.session import HOT_KEY_ROWS, LONG_HISTORY_ROWS, small_frame
 from tierline.sources.schemas import DELIVERED
+from tierline.sources.table import Table
 from tierline.statements import statement_of
 
 _ARROW_TYPES = {
@@ -21,9 +25,22 @@ _ARROW_TYPES = {
     "decimal(14,2)": pa.decimal128(14, 2),
 }
 
+# Settings that make small tables take the paths meant for huge, skewed ones.
+AS_IF_HUGE = {
+    HOT_KEY_ROWS: "25",
+    LONG_HISTORY_ROWS: "6",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 at = datetime.fromisoformat
 
 
+def frame(spark, schema, rows):
+    """A frame of tuples."""
+    names = StructType.fromDDL(schema).names
+    return small_frame(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
 def add_file(folder, table, rows):
     """Deliver one more file of a table. Rows are dicts; what they leave out is null."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in DELIVERED[table].items()})
@@ -66,11 +83,27 @@ def assert_as_stated(job, result, folder):
     assert bag(result.collect()) == bag(rows)
 
 
-def physical_plan(frame, capsys):
-    frame.explain()
+def physical_plan(rows, capsys):
+    rows.explain("formatted")
     return capsys.readouterr().out
 
 
+@contextmanager
+def stopping_before_commit(table_name, number):
+    """The block must fail, and does: just before the named table's commit of that number."""
+    commit = Table.commit
+
+    def stop_or_commit(table, *args, **kwargs):
+        if table.path.endswith(f"/{table_name}") and table.head.number + 1 == number:
+            raise InterruptedError("stopped for the test")
+        commit(table, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "commit", stop_or_commit)
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

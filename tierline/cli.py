@@ -1,4 +1,4 @@
-"""The command line: one command per job, and two that work on any table."""
+"""The command line: one command per job, and three that work on any table."""
 
 import argparse
 import inspect
@@ -9,10 +9,11 @@ from datetime import date, datetime
 from functools import partial
 from typing import get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tierline.errors import CheckFailed
 from tierline.jobs import Job, all_jobs
+from tierline.operators.attribution import AttributionSpec, compare_attributions
 from tierline.operators.versioning import SnapshotSpec
 from tierline.plans.source_changes import TierMove
 from tierline.scratch import scratch_scope
@@ -21,6 +22,8 @@ from tierline.sources.snapshot import Snapshot
 from tierline.sources.table import Table
 from tierline.sources.warehouse import Warehouse
 
+_OUTPUT_HELP = "new folder for the result; by default its first rows are shown"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a strict check failed."""
@@ -59,6 +62,15 @@ def _parser() -> argparse.ArgumentParser:
     strategy.add_argument("--check-columns", nargs="+", default=(), help="the columns to compare")
     snapshot.add_argument("--keep-deleted", action="store_true", help="leave deleted keys open")
 
+    compare = command("compare", _compare, _compare)
+    compare.add_argument("--facts", required=True, help="Parquet files with the facts")
+    compare.add_argument("--table", required=True, help="folder of the snapshot table")
+    compare.add_argument("--key", required=True, help="the column that both have")
+    compare.add_argument("--attribute", required=True, help="the snapshot's column to total by")
+    compare.add_argument("--fact-date", required=True, help="the column that dates a fact")
+    compare.add_argument("--measure", required=True, help="the facts' column to total")
+    compare.add_argument("--output", help=_OUTPUT_HELP)
+
     stale = command("stale_folders", _stale_folders, _stale_folders)
     stale.add_argument("--table", required=True, help="folder of the table")
 
@@ -70,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--data", required=True, help="folder of the delivered tables")
     parser.add_argument("--warehouse", help="folder that keeps tables between runs")
-    parser.add_argument("--output", help="new folder for the result; by default it is shown")
+    parser.add_argument("--output", help=_OUTPUT_HELP)
     readers = {date: date.fromisoformat, datetime: datetime.fromisoformat, TierMove: TierMove.parse}
     for option in _options(job):
         flag, declared = f"--{option.name.replace('_', '-')}", option.annotation
@@ -95,9 +107,12 @@ def _options(job: Job) -> list[inspect.Parameter]:
 def _run_job(job: Job, spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse) if args.warehouse else None
     options = {option.name: getattr(args, option.name) for option in _options(job)}
-    result = job(spark, args.data, warehouse, **options)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(job(spark, args.data, warehouse, **options), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -108,6 +123,13 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     Snapshot(Table(spark, args.table), spec).run(spark.read.parquet(args.source), args.run_at)
 
 
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Total any facts by a snapshot's attribute, as it is now and as it was on their date."""
+    spec = AttributionSpec(args.key, args.attribute, args.fact_date, args.measure)
+    facts, versions = spark.read.parquet(args.facts), Table(spark, args.table).read()
+    _deliver(compare_attributions(facts, versions, spec), args.output)
+
+
 def _stale_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the data folders that a table no longer uses, for deletion while nothing writes it."""
     for folder in Table(spark, args.table).stale_folders():
