@@ -5,8 +5,10 @@ from random import Random
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import add_file, assert_as_stated, at, stopping_before_commit, write_tables
+from tests.helpers import add_file, assert_as_stated, at, bag, stopping_before_commit, write_tables
 from tierline.plans.facts import fact_incremental_merge
+from tierline.plans.snapshots import snapshot_merge_run
+from tierline.sources.schemas import DELIVERED
 from tierline.streaming import customers, freshness, loans
 
 LOGS = ("customer_changes", "loan_changes")
@@ -55,3 +57,16 @@ def test_the_fact_merge_resumes_and_takes_in_later_arrivals(spark, warehouse, tm
 
     add_file(folder, "loan_changes", arrivals[200:])
     assert_as_stated(job, job(spark, folder, warehouse), folder)
+
+
+def test_the_fact_merge_follows_a_newer_customer_history(spark, small_book, warehouse, tmp_path):
+    before = bag(fact_incremental_merge(spark, small_book, warehouse).collect())
+    snapshot_merge_run(spark, small_book, warehouse).write.parquet(
+        str(tmp_path / "customer_versions.parquet")
+    )
+    for table in set(DELIVERED) - {"customer_versions"}:
+        (tmp_path / f"{table}.parquet").symlink_to(f"{small_book}/{table}.parquet")
+
+    after = fact_incremental_merge(spark, small_book, warehouse)
+    assert bag(after.collect()) != before
+    assert_as_stated(fact_incremental_merge, after, tmp_path)

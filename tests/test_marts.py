@@ -1,6 +1,6 @@
 """Building the marts, and the checks that guard them."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -47,6 +47,34 @@ def test_the_whole_run_resumes_without_doubling_versions(spark, awkward_book, wa
     assert warehouse.table("mart_tests", AUDIT).read().count() == 19
 
 
+def test_facts_that_have_fallen_behind_do_not_reconcile(spark, warehouse, tmp_path):
+    def delivery(name, amounts, customers):
+        since, made = at("2024-01-01"), {"origination_date": date(2024, 2, 1)}
+        return write_tables(
+            tmp_path / name,
+            raw_loans=[
+                {"loan_id": n, "customer_id": n, "principal_amount": amount, **made}
+                for n, amount in amounts.items()
+            ],
+            customer_versions=[
+                {"scd_id": f"v{n}", "customer_id": n, "valid_from": since} for n in customers
+            ],
+        )
+
+    built_from = delivery("first", {1: 10, 2: 20, 3: 30, 4: 40}, [1, 2])
+    quality.fact_reconciliation(spark, built_from, warehouse, strict=True)
+    since_then = delivery("second", {1: 10, 2: 20, 3: 35, 5: 50}, [1])
+    with pytest.warns(CheckWarning, match="do not tie"):
+        tied = quality.fact_reconciliation(spark, since_then, warehouse)
+    assert sorted(tied.where("model = 'fct_loans_type2'").drop("model").collect()) == [
+        ("altered", 1, 35, 30),
+        ("matched", 1, 10, 10),
+        ("missing", 1, 50, 0),
+        ("orphaned", 1, 20, 20),
+        ("unknown", 1, 0, 40),
+    ]
+
+
 def test_column_tests_leave_nulls_to_not_null(spark):
     values = frame(spark, "v string", [(v,) for v in ["a", "a", "a", "b", "x", "x", None, None]])
     tests = [unique("v"), not_null("v"), accepted_values("v", ["a", "b", "x"])]

@@ -1,6 +1,7 @@
 """Amounts, labels and text."""
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,19 @@ def folded(column: str) -> Column:
     return F.translate(F.trim(column), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def old_and_new(old: str, columns: Iterable[str]) -> Column:
+    """An array that sets each column, as text, beside its namesake in the struct ``old``."""
+    pairs = (
+        F.struct(
+            F.lit(name).alias("attribute_name"),
+            F.col(old)[name].cast("string").alias("old_value"),
+            F.col(name).cast("string").alias("new_value"),
+        )
+        for name in columns
+    )
+    return F.array(*pairs)
+
+
 def first_that_holds(conditions: dict[str, Column]) -> Column:
     """The name of the first true condition; null if none is."""
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.time import instant
-from tierline.functions.values import all_that_hold, differs
+from tierline.functions.values import all_that_hold, differs, old_and_new
 from tierline.functions.versions import PRECEDENCE, ends_after, has_duration, holds_at, is_open
 from tierline.operators.ordered import (
     OrderedRows,
@@ -101,20 +101,13 @@ def spells(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def attribute_changes(versions: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """One row per version and attribute that differs from the key's previous version."""
-    changes = (
-        F.struct(
-            F.lit(name).alias("attribute_name"),
-            F.col(f"before.{name}").cast("string").alias("old_value"),
-            F.col(name).cast("string").alias("new_value"),
-        )
-        for name in attributes
-    )
+    changes = old_and_new("before", attributes)
     return (
         OrderedRows.of(versions.select(key, *PRECEDENCE, *attributes), [key], PRECEDENCE)
         .scan(before=previous(*attributes))
         .rows()
         .where(F.col("before").isNotNull())
-        .select("scd_id", key, F.col("valid_from").alias("changed_at"), F.inline(F.array(*changes)))
+        .select("scd_id", key, F.col("valid_from").alias("changed_at"), F.inline(changes))
         .where(differs(F.col("old_value"), F.col("new_value")))
     )
 

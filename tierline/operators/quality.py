@@ -1,4 +1,4 @@
-"""Declared column tests, and the freshness of a source."""
+"""Declared column tests, reconciliation with a source, and the freshness of a source."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -7,7 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.functions.values import differs, first_that_holds, total
+
 UNIQUE, NOT_NULL, ACCEPTED_VALUES = "unique", "not_null", "accepted_values"
+MATCHED, ORPHANED = "matched", "orphaned"
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,51 @@ def run_tests(
     return reduce(DataFrame.unionByName, results).withColumn("status", status)
 
 
+def reconcile(
+    source: DataFrame, models: Mapping[str, DataFrame], key: str, amount: str
+) -> DataFrame:
+    """Compare tables that should hold each ``key`` of the source once, with the same ``amount``.
+
+    The tables mark rows with a broken reference in a column ``orphaned``. The result has one row
+    per ``model`` and ``outcome``, with its ``keys``, ``source_total`` and ``model_total``. All
+    tables meet in one aggregation, so the source is read once and no join can be skewed.
+    """
+    sides = [source.withColumn(ORPHANED, F.lit(False)), *models.values()]
+    rows = (t.select(key, amount, ORPHANED, F.lit(n).alias("side")) for n, t in enumerate(sides))
+
+    def tally(number: int, model: str) -> Column:
+        own = F.col("side") == number
+        return F.struct(
+            F.lit(model).alias("model"),
+            F.count_if(own).alias("copies"),
+            F.sum(F.when(own, F.col(amount))).alias("amount"),
+            F.bool_or(own & F.col(ORPHANED)).alias(ORPHANED),
+        )
+
+    outcomes = {
+        "missing": F.col("copies") == 0,
+        "unknown": F.col("source.copies") == 0,
+        "repeated": F.col("copies") > 1,
+        "altered": differs(F.col("amount"), F.col("source.amount")),
+        ORPHANED: F.col(ORPHANED),
+        MATCHED: F.lit(True),
+    }
+    tallies = F.array(*(tally(number, model) for number, model in enumerate(models, 1)))
+    return (
+        reduce(DataFrame.unionByName, rows)
+        .groupBy(key)
+        .agg(tally(0, "source").alias("source"), tallies.alias("tallies"))
+        .select("source", F.inline("tallies"))
+        .where(F.col("copies") + F.col("source.copies") > 0)
+        .groupBy("model", first_that_holds(outcomes).alias("outcome"))
+        .agg(
+            F.count("*").alias("keys"),
+            total("source.amount").alias("source_total"),
+            total("amount").alias("model_total"),
+        )
+    )
+
+
 def freshness_status(age_hours: Column, warn_hours: float, error_hours: float) -> Column:
     """``pass``, ``warn`` or ``error``. An age exactly at a limit is still within it."""
     return (

@@ -1,13 +1,18 @@
 """The changes that a periodic snapshot by change stamp fails to record."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions.values import differs, first_that_holds, total
+from tierline.functions.time import EPOCH, hours_between, instant
+from tierline.functions.values import differs, first_that_holds, old_and_new, or_label, total
+from tierline.functions.versions import PRECEDENCE, is_open
 from tierline.operators.change_log import versions_from_log
 from tierline.operators.matching import match_on_day
 from tierline.operators.ordered import OrderedRows, following, previous
-from tierline.plans.book import CUSTOMER_LOG, Book
+from tierline.operators.ranking import last_per_key
+from tierline.plans.book import CUSTOMER_LOG, UNRESOLVED, Book
 from tierline.scratch import materialize
 from tierline.session import small_frame
 from tierline.sources.delivered import run_times
@@ -96,6 +101,58 @@ def missed_changes(
     )
 
 
+def snapshot_drift(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """List the attributes in which an open version is wrong and no snapshot run will correct it.
+
+    The source holds another value, but its change stamp is missing or no later than the version's
+    start. Such a customer needs a new stamp at the source, or a snapshot that compares columns.
+    """
+    book = Book(spark, data_dir, warehouse)
+    attributes = F.struct(*CUSTOMER_ATTRIBUTES).alias("stored")
+    stored = book.versions().where(is_open()).select("customer_id", *PRECEDENCE, attributes)
+    source = book.customers().select("customer_id", "updated_at", *CUSTOMER_ATTRIBUTES)
+    return (
+        last_per_key(stored, ["customer_id"], PRECEDENCE)
+        .join(last_per_key(source, ["customer_id"], ["updated_at"]), "customer_id")
+        .where(F.isnull("updated_at") | (F.col("updated_at") <= F.col("valid_from")))
+        .select("customer_id", "scd_id", F.inline(old_and_new("stored", CUSTOMER_ATTRIBUTES)))
+        .where(differs(F.col("old_value"), F.col("new_value")))
+        .withColumnsRenamed({"old_value": "stored_value", "new_value": "source_value"})
+    )
+
+
+def snapshot_cadence_loss(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    every_hours: Sequence[int] = (1, 6, 24, 7 * 24, 30 * 24),
+) -> DataFrame:
+    """Count the tier spells that snapshots would lose at each cadence, to help choose one.
+
+    Runs are taken to fall on the multiples of ``every_hours`` since 1970. A spell that has ended
+    is missed if no run falls in it.
+    """
+    log = Book(spark, data_dir, warehouse).delivered("customer_changes")
+    first_run, run_after = (
+        F.ceil(hours_between(instant(EPOCH), F.col(bound)) / F.col("every_hours"))
+        for bound in ("valid_from", "valid_to")
+    )
+    return (
+        versions_from_log(log, CUSTOMER_LOG, ["risk_tier"])
+        .where(~is_open())
+        .withColumn("every_hours", F.explode(F.lit(sorted(set(every_hours)))))
+        .groupBy("every_hours", or_label("risk_tier", UNRESOLVED).alias("risk_tier"))
+        .agg(
+            F.count("*").alias("ended_spells"),
+            F.count_if(first_run == run_after).alias("missed_spells"),
+        )
+        .withColumn("missed_share", F.col("missed_spells") / F.col("ended_spells"))
+    )
+
+
 def _finding(run: str, kind: Column, old_tier: Column, new_tier: Column) -> Column:
     return F.struct(
         F.col(run).alias("extracted_at"),

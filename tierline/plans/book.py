@@ -1,5 +1,6 @@
 """The lender's book as a job sees it, and the vocabulary that the jobs share."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,10 @@ class Book:
         """The customer source as each snapshot run found it."""
         return self.delivered("customer_extracts")
 
+    def last_run_time(self) -> datetime | None:
+        """When the customer source was last extracted, if ever."""
+        return self.extracts.agg(F.max("extracted_at")).first()[0]
+
     def customers(self) -> DataFrame:
         """The customer source as it stands now."""
         if self.holds("customers", RAW):

@@ -1,6 +1,6 @@
 """Keeping each loan's attribution current, and the loans whose attribution needs a second look."""
 
-from datetime import date
+from datetime import date, datetime
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,15 @@ from tierline.functions.time import instant
 from tierline.functions.values import differs, or_label
 from tierline.operators.change_log import newer_changes
 from tierline.operators.ranking import last_per_key
-from tierline.operators.skew import HotKeys, hot_join_keys, salted_join
+from tierline.operators.skew import HotKeys, find_hot_keys, hot_join_keys, salted_join
 from tierline.operators.timeline import Timeline
 from tierline.plans.book import LOAN_LOG, Book
 from tierline.sources.schemas import LOAN_ATTRIBUTES
 from tierline.sources.warehouse import MARTS, Warehouse
 
 _LOAN = ("loan_id", "customer_id", "principal_amount", "origination_date")
+_TIER_SOURCE = ("customer_id", "risk_tier", "updated_at")
+_OLD_STAMPS = {"customer_snapshot_key": "old_key", "risk_tier_at_origination": "old_tier"}
 # The grounds for giving a loan a version, weakest first.
 _BASES = ["earliest", "previous", "exact"]
 
@@ -30,6 +32,12 @@ def stamp_loans(loans: DataFrame, timeline: Timeline, hot: HotKeys | None = None
     )
 
 
+def restamp_loans(stamped: DataFrame, timeline: Timeline, hot: HotKeys | None = None) -> DataFrame:
+    """The loans that another timeline stamps differently, with ``old_key`` and ``old_tier``."""
+    loans = stamp_loans(stamped.withColumnsRenamed(_OLD_STAMPS), timeline, hot)
+    return loans.where(differs(F.struct(*_OLD_STAMPS), F.struct(*_OLD_STAMPS.values())))
+
+
 def fact_incremental_merge(
     spark: SparkSession,
     data_dir: str,
@@ -42,7 +50,8 @@ def fact_incremental_merge(
     Changes are merged in order of arrival, one commit per ``period`` (day, week, month or
     quarter), and only the changed loans are written. Each row remembers the change that made it,
     and deletes stay as tombstones, so a late older change can neither overwrite nor revive a
-    loan. A later start goes on with the changes that have arrived since the last commit.
+    loan. A later start goes on with the changes that have arrived since the last commit, after
+    correcting the loans to which a newer customer history gives another version.
     """
     book = Book(spark, data_dir, warehouse)
     columns = ["loan_id", *LOAN_ATTRIBUTES]
@@ -50,10 +59,15 @@ def fact_incremental_merge(
     changes, arrival = book.delivered("loan_changes"), F.col("_synced_at")
     timeline = book.timeline("scd_id").stored()
     table = book.warehouse.table("fct_loans_merged", MARTS)
+    history = {"history_commit": book.snapshot().table.head.number}
     if not table.exists:
         no_change = changes.select(*columns, *bookkeeping).limit(0)
         loans = no_change.unionByName(book.loans().select(*columns), allowMissingColumns=True)
-        table.replace(stamp_loans(loans, timeline))
+        table.replace(stamp_loans(loans, timeline), progress=history)
+    elif table.head.progress["history_commit"] != history["history_commit"]:
+        hot = hot_join_keys(table.read_with_superseded(), timeline.spans, ["customer_id"])
+        corrected = restamp_loans(table.read(), timeline, hot).drop(*_OLD_STAMPS.values())
+        table.upsert(corrected, "loan_id", progress=table.head.progress | history)
 
     # The last merged period is read again, since it may not have been over at the time.
     if merged_period := table.head.progress.get("period"):
@@ -68,7 +82,7 @@ def fact_incremental_merge(
         newer = newer_changes(batch.select(*columns, *bookkeeping), applied, LOAN_LOG)
         hot = hot_join_keys(batch, timeline.spans, ["customer_id"])
         stamped = stamp_loans(newer, timeline, hot)
-        table.upsert(stamped, "loan_id", progress={"period": start.isoformat()})
+        table.upsert(stamped, "loan_id", progress=history | {"period": start.isoformat()})
     return table.read().where(~LOAN_LOG.is_delete()).drop(*bookkeeping)
 
 
@@ -102,6 +116,32 @@ def fact_restatement(
     )
 
 
+def snapshot_run_impact(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    run_at: datetime | None = None,
+) -> DataFrame:
+    """List the loans to which the next snapshot run would give another version, without running it.
+
+    A version starts at the source's change stamp, not at the run, so a run reaches back to the
+    loans made since. The run time defaults to the latest extract's.
+    """
+    book = Book(spark, data_dir, warehouse)
+    trial = Book(spark, data_dir).snapshot()
+    trial.table.replace(book.versions().select("scd_id", *_TIER_SOURCE, "valid_from", "valid_to"))
+    if run_at := run_at or book.last_run_time():
+        trial.run(book.customers().select(*_TIER_SOURCE), run_at)
+
+    loans, before = book.loans().select(*_LOAN), book.timeline("scd_id")
+    after = Timeline.of(trial.read(), "customer_id", ["scd_id", "risk_tier"])
+    hot = find_hot_keys(loans, ["customer_id"])
+    return restamp_loans(stamp_loans(loans, before, hot), after, hot).toDF(
+        *_LOAN, "old_key", "old_tier", "new_key", "new_tier"
+    )
+
+
 def attribution_fallback(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

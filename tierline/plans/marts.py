@@ -5,6 +5,7 @@ that the mart tests find them.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,20 @@ def report_misattribution(
     return _publish_report(book.warehouse, compared).orderBy("risk_tier")
 
 
+def attribute_misattribution(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    attribute: str = "city",
+) -> DataFrame:
+    """The headline report for another customer attribute, such as the city of a regional report."""
+    book = Book(spark, data_dir, warehouse)
+    versions = book.versions().withColumn(attribute, F.col(attribute).cast("string"))
+    spec = replace(PRINCIPAL_BY_TIER, attribute=attribute)
+    return compare_attributions(book.loans(), versions, spec).withColumnsRenamed(REPORT_COLUMNS)
+
+
 def build_marts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

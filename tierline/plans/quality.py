@@ -16,12 +16,16 @@ from tierline.functions.versions import is_open
 from tierline.operators import intervals
 from tierline.operators.attribution import UNATTRIBUTED
 from tierline.operators.quality import (
+    MATCHED,
+    ORPHANED,
     accepted_values,
     freshness_status,
     not_null,
+    reconcile,
     run_tests,
     unique,
 )
+from tierline.operators.skew import salted_join
 from tierline.plans.book import ACTIVE, TIERS, Book
 from tierline.plans.marts import REPORT, build_tables
 from tierline.sources.warehouse import AUDIT, MARTS, Warehouse
@@ -68,11 +72,7 @@ def check_marts(
 ) -> DataFrame:
     """Run all declared tests on the marts, building them first if the warehouse lacks any."""
     book = Book(spark, data_dir, warehouse)
-    if all(book.holds(model, MARTS) for model in MART_TESTS):
-        marts = {model: book.warehouse.table(model, MARTS).read() for model in MART_TESTS}
-    else:
-        marts = build_tables(book)
-    return record_tests(book.warehouse, marts, strict)
+    return record_tests(book.warehouse, _built_marts(book), strict)
 
 
 def record_tests(warehouse: Warehouse, marts: Mapping[str, DataFrame], strict: bool) -> DataFrame:
@@ -85,6 +85,35 @@ def record_tests(warehouse: Warehouse, marts: Mapping[str, DataFrame], strict: b
     return results
 
 
+def fact_reconciliation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Tie both loan facts back to the loan source, and say how much principal does not tie.
+
+    Each loan is ``matched``, ``repeated``, ``missing`` from the fact, ``unknown`` to the source,
+    ``altered`` in amount, or ``orphaned`` by a surrogate key that the history no longer has.
+    Column tests see only the repeats, and not what they cost.
+    """
+    book = Book(spark, data_dir, warehouse)
+    marts, key = _built_marts(book), "customer_snapshot_key"
+    known = book.versions().select(F.col("scd_id").alias(key), F.lit(True).alias("known"))
+    type2 = marts["fct_loans_type2"].select("loan_id", "principal_amount", key)
+    type2 = salted_join(type2, known.distinct(), [key], "left")
+    facts = {
+        "fct_loans_type1": marts["fct_loans_type1"].withColumn(ORPHANED, F.lit(False)),
+        "fct_loans_type2": type2.withColumn(ORPHANED, F.isnotnull(key) & F.isnull("known")),
+    }
+    tied = reconcile(book.loans(), facts, "loan_id", "principal_amount").withColumnsRenamed(
+        {"keys": "loan_count", "source_total": "source_principal", "model_total": "fact_principal"}
+    )
+    tied, counts = _publish_findings(
+        book.warehouse, "fact_reconciliation", tied, untied=F.col("outcome") != MATCHED
+    )
+    if counts["untied"]:
+        signal_failure("the loan facts do not tie to the loan source", strict)
+    return tied
+
+
 def source_freshness(
     spark: SparkSession,
     data_dir: str,
@@ -153,6 +182,12 @@ def ghost_customers(
     )
 
 
+def _built_marts(book: Book) -> dict[str, DataFrame]:
+    if all(book.holds(model, MARTS) for model in MART_TESTS):
+        return {model: book.warehouse.table(model, MARTS).read() for model in MART_TESTS}
+    return build_tables(book)
+
+
 def _publish_findings(
     warehouse: Warehouse, name: str, findings: DataFrame, **conditions: Column
 ) -> tuple[DataFrame, dict[str, int]]:

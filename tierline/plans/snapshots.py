@@ -58,7 +58,7 @@ def snapshot_merge_run(
     """
     book = Book(spark, data_dir, warehouse)
     snapshot = book.inherited_snapshot()
-    if run_at := run_at or _last_run_time(book):
+    if run_at := run_at or book.last_run_time():
         snapshot.run(book.customers(), run_at)
     return snapshot.read()
 
@@ -76,7 +76,7 @@ def snapshot_reset_baseline(
     """
     book = Book(spark, data_dir, warehouse)
     snapshot = book.snapshot()
-    snapshot.reset(book.customers(), run_at or _last_run_time(book) or datetime.min)
+    snapshot.reset(book.customers(), run_at or book.last_run_time() or datetime.min)
     return snapshot.read()
 
 
@@ -165,7 +165,3 @@ def snapshot_change_lifecycle(
     delete_customers(book, book.delivered("deletion_requests"))
     snapshot.run(book.customers(), baseline_at + timedelta(days=2))
     return snapshot.read().select(*_TIER_PERIODS)
-
-
-def _last_run_time(book: Book) -> datetime | None:
-    return book.extracts.agg(F.max("extracted_at")).first()[0]

@@ -1,19 +1,7 @@
-WITH turns AS (
-    SELECT *
-    FROM (SELECT *, if(op = 'D', NULL, [risk_tier]) AS state FROM $standing_customer_changes)
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY customer_id ORDER BY changed_at)
-),
-spells AS (
-    SELECT
-        customer_id, risk_tier, changed_at AS started_at,
-        lead(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at) AS ended_at
-    FROM turns
-    QUALIFY op != 'D'
-)
 SELECT
     s.*, count(loan_id) AS loan_count,
     coalesce(sum(principal_amount), 0)::DECIMAL(38, 2) AS principal
-FROM spells s
+FROM $logged_tier_spells s
 JOIN $run_pairs ON previous_run < started_at AND this_run >= ended_at
 LEFT JOIN raw_loans l
     ON l.customer_id = s.customer_id
