@@ -24,6 +24,14 @@ def test_a_result_is_written_to_a_new_folder_only(spark, small_book, tmp_path):
     assert_as_stated(dim_customers, spark.read.parquet(command[-1]), small_book)
 
 
+def test_sql_reads_what_an_earlier_command_stored(spark, small_book, tmp_path, capsys):
+    warehouse = ["--warehouse", str(tmp_path)]
+    assert main(["snapshot_reset_baseline", "--data", small_book, *warehouse]) == 0
+    query = "SELECT 'closed: ' || count(valid_to) FROM snapshots_dim_customers_snapshot"
+    assert main(["sql", *warehouse, query]) == 0
+    assert "closed: 0" in capsys.readouterr().out
+
+
 def test_options_reach_the_job_and_a_failed_check_sets_the_exit_code(spark, small_book, capsys):
     command = ["tier_change_candidates", "--data", small_book, "--strict", "--moves"]
     assert main([*command, "Premium:Platinum:1"]) == 0

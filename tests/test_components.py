@@ -1,5 +1,6 @@
 """Connected components, on graphs that need one pass and on those that need many."""
 
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -16,7 +17,7 @@ def made_up_graph():
     chain = dice.sample(range(-300, 300), 600)
     scattered = [(dice.randrange(2000, 2400), dice.randrange(2000, 2400)) for _ in range(250)]
     hub = [(1999, leaf) for leaf in range(1000, 1400)]
-    return [*zip(chain, chain[1:], strict=False), *hub, *hub, *scattered, (7000, 7000), (7001, None)]
+    return [*pairwise(chain), *hub, *hub, *scattered, (7000, 7000), (7001, None)]
 
 
 def smallest_reachable(edges):

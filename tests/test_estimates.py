@@ -80,4 +80,5 @@ def test_a_sample_of_everything_is_exact_and_the_seed_matters(spark, awkward_boo
 
 def test_no_heavy_borrower_is_lost_among_more_customers_than_the_sketch_holds(spark, large_book):
     found = estimates.approx_heavy_borrowers(spark, large_book).collect()
-    assert found and sorted(found) == sorted(run_sql(large_book, statement("approx_heavy_borrowers"))[1])
+    _, exact = run_sql(large_book, statement("approx_heavy_borrowers"))
+    assert found and sorted(found) == sorted(exact)

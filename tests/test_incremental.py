@@ -9,6 +9,7 @@ from tests.helpers import add_file, assert_as_stated, at, bag, stopping_before_c
 from tierline.plans.facts import fact_incremental_merge
 from tierline.plans.snapshots import snapshot_merge_run
 from tierline.sources.schemas import DELIVERED
+from tierline.sources.table import Table
 from tierline.streaming import customers, freshness, loans
 
 LOGS = ("customer_changes", "loan_changes")
@@ -38,6 +39,25 @@ def test_a_stream_survives_disorder_repeats_and_a_stop(spark, warehouse, tmp_pat
     assert_as_stated(job, job(spark, folder, warehouse), folder)
 
 
+@pytest.mark.parametrize("job", [customers.stream_current_customers, customers.stream_tier_moves])
+def test_a_batch_that_is_offered_again_after_its_commit_counts_once(
+    spark, warehouse, tmp_path, monkeypatch, job
+):
+    changes, commit = awkward_tables(seed=4)["customer_changes"], Table.commit
+    folder = write_tables(tmp_path, customer_changes=changes[:200])
+    add_file(folder, "customer_changes", changes[200:])
+
+    def commit_and_stop(table, *args, **kwargs):
+        commit(table, *args, **kwargs)
+        if table.path.endswith(STREAMS[job]):
+            raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(Table, "commit", commit_and_stop)
+        job(spark, folder, warehouse, files_per_batch=1)
+    assert_as_stated(job, job(spark, folder, warehouse, files_per_batch=1), folder)
+
+
 def test_a_late_change_can_remove_a_customers_only_version(spark, warehouse, tmp_path):
     change = {"customer_id": 1, "changed_at": at("2025-01-01"), "risk_tier": "Premium"}
     folder = write_tables(tmp_path, customer_changes=[change | {"change_id": 1, "op": "I"}])

@@ -72,7 +72,7 @@ def test_likely_tiers_of_other_customers_beat_the_commonest_tier(spark, large_bo
     held_out = F.xxhash64("customer_id") % 2 == 0
     scorecard = models.fit_tier_model(evidence.where(~held_out))
     known = evidence.where(held_out & F.col("true_tier").isin(*TIERS))
-    guesses = models.with_likely_tier(known, scorecard).select("true_tier", "likely_tier").toPandas()
+    guesses = models.with_likely_tier(known, scorecard)["true_tier", "likely_tier"].toPandas()
     accuracy = (guesses.likely_tier == guesses.true_tier).mean()
     assert accuracy > guesses.true_tier.value_counts(normalize=True).max() + 0.02
 

@@ -68,9 +68,7 @@ def still_open(bill):
 
 
 def pairs(matches):
-    return bag(
-        (bill.bill, key) for bill in ALL_BILLS for key in [v.scd_id for v in matches(bill)] or [None]
-    )
+    return bag((b.bill, key) for b in ALL_BILLS for key in [v.scd_id for v in matches(b)] or [None])
 
 
 @pytest.fixture
@@ -128,5 +126,6 @@ def test_a_fact_on_a_change_day_takes_the_last_version_of_that_day(spark):
         date(2024, 3, 1): None,
     }
     bills = frame(spark, BILLS, [(0, "a", day, 1) for day in expected])
-    found = match_on_day(bills, frame(spark, VERSIONS, versions), "account", "billed_on", ["scd_id"])
+    history = frame(spark, VERSIONS, versions)
+    found = match_on_day(bills, history, "account", "billed_on", ["scd_id"])
     assert bag(found.select("billed_on", "scd_id").collect()) == bag(expected.items())

@@ -30,7 +30,8 @@ def test_every_loan_line_is_loaded_superseded_or_refused(spark, awkward_book, wa
 
 
 def test_every_customer_line_is_loaded_superseded_or_refused(spark, awkward_book, warehouse):
-    lowest, resent, dated = sorted(loading.load_raw_customers(spark, awkward_book, warehouse).collect())
+    customers = loading.load_raw_customers(spark, awkward_book, warehouse)
+    lowest, resent, dated = sorted(customers.collect())
     assert (lowest.customer_id, lowest.email, lowest.city) == (-(2**63), None, "")
     assert (resent.full_name, resent.city) == (' Åsa "Å"\t', None)
     assert (dated.member_since, dated.updated_at) == (date(2024, 2, 29), at("2025-03-09 02:30"))

@@ -1,4 +1,4 @@
-"""The command line: one command per job, and three that work on any table."""
+"""The command line: one command per job, and a few that work on any table."""
 
 import argparse
 import inspect
@@ -71,6 +71,11 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--measure", required=True, help="the facts' column to total")
     compare.add_argument("--output", help=_OUTPUT_HELP)
 
+    sql = command("sql", _sql, _sql)
+    sql.add_argument("query")
+    sql.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    sql.add_argument("--output", help=_OUTPUT_HELP)
+
     stale = command("stale_folders", _stale_folders, _stale_folders)
     stale.add_argument("--table", required=True, help="folder of the table")
 
@@ -130,6 +135,11 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(compare_attributions(facts, versions, spec), args.output)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL on a warehouse, in which a table is called <layer>_<table>."""
+    _deliver(Warehouse(spark, args.warehouse).sql(args.query), args.output)
+
+
 def _stale_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the data folders that a table no longer uses, for deletion while nothing writes it."""
     for folder in Table(spark, args.table).stale_folders():

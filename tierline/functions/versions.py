@@ -27,6 +27,11 @@ def ends_after(moment: Column) -> Column:
     return is_open() | (F.col("valid_to") > moment)
 
 
+def lasts_until(moment: Column) -> Column:
+    """The version is open, or ends no earlier than ``moment``."""
+    return is_open() | (F.col("valid_to") >= moment)
+
+
 def has_duration() -> Column:
     """The version holds for some time: it is neither empty nor inverted."""
     return ends_after(F.col("valid_from"))

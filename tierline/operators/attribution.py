@@ -33,7 +33,8 @@ def compare_attributions(facts: DataFrame, versions: DataFrame, spec: Attributio
     key = spec.key
     facts = facts.select(key, spec.fact_date, F.col(spec.measure).alias("amount"))
     ranges = _ranges_of_both_types(versions, spec)
-    buckets, hot = DayBuckets.of(day_ranges(versions, key), key), hot_join_keys(facts, ranges, [key])
+    buckets = DayBuckets.of(day_ranges(versions, key), key)
+    hot = hot_join_keys(facts, ranges, [key])
 
     facts = buckets.locate(facts, spec.fact_date, hot).drop(spec.fact_date)
     facts = facts.withColumn("facts", F.lit(1))

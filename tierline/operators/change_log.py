@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.time import instant
 from tierline.functions.values import differs
-from tierline.functions.versions import surrogate_key
+from tierline.functions.versions import lasts_until, surrogate_key
 from tierline.operators.ordered import OrderedRows, following, previous
 from tierline.operators.ranking import last_per_key
+from tierline.operators.skew import salted_join
+from tierline.scratch import materialize
+
+_SINCE = "_since"
 
 
 @dataclass(frozen=True)
@@ -93,3 +97,34 @@ def newer_changes(batch: DataFrame, applied: DataFrame, spec: LogSpec) -> DataFr
     both = batch.unionByName(rivals, allowMissingColumns=True)
     last = last_per_key(both, [spec.key], [*spec.order, "_applied"])
     return last.where(F.col("_applied").isNull()).drop("_applied")
+
+
+def changes_to_replay(log: DataFrame, new: DataFrame, spec: LogSpec) -> DataFrame:
+    """Each key's changes from its earliest ``new`` one on, and the last one before them."""
+    touched = salted_join(log, _earliest(new, spec), [spec.key])
+    is_before = F.col(spec.time) < F.col(_SINCE)
+    last_before = last_per_key(touched.where(is_before), [spec.key], spec.order)
+    return materialize(touched.where(~is_before).unionByName(last_before).drop(_SINCE))
+
+
+def reopen_history(
+    history: DataFrame, log: DataFrame, new: DataFrame, spec: LogSpec
+) -> tuple[DataFrame, DataFrame]:
+    """The changes to replay on a history that lacks the ``new`` ones, and the versions to drop.
+
+    A version that was already running stands in for all its key's older changes. So the log is
+    read only as far back as the new changes reach, and Parquet skips the files before that.
+    """
+    earliest, since = _earliest(new, spec), F.col(_SINCE)
+    horizon = instant(earliest.agg(F.min(since)).first()[0] or datetime.max)
+    touched = salted_join(history.where(lasts_until(horizon)), earliest, [spec.key])
+    outdated = materialize(touched.where(lasts_until(since)))
+    running = outdated.where(F.col("valid_from") < since).withColumnRenamed("valid_from", spec.time)
+    recent = salted_join(log.where(F.col(spec.time) >= horizon), earliest, [spec.key])
+    changes = recent.where(F.col(spec.time) >= since).unionByName(running, allowMissingColumns=True)
+    return changes.select(log.columns), outdated.drop(_SINCE)
+
+
+def _earliest(changes: DataFrame, spec: LogSpec) -> DataFrame:
+    """Stored, so that Spark knows whether a batch's keys are few enough to broadcast."""
+    return materialize(changes.groupBy(spec.key).agg(F.min(spec.time).alias(_SINCE)))

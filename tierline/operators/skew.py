@@ -98,7 +98,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def hot_join_keys(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The hot keys of ``many``; none if Spark will broadcast ``few`` and leave ``many`` in place."""
+    """The hot keys of ``many``; none if Spark will broadcast ``few`` and shuffle nothing."""
     if estimated_bytes(few) <= broadcast_limit(few.sparkSession):
         return HotKeys()
     return find_hot_keys(many, keys)

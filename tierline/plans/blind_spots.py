@@ -1,11 +1,12 @@
 """The changes that a periodic snapshot by change stamp fails to record."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions.time import EPOCH, hours_between, instant
+from tierline.functions.time import EPOCH, first_not_before, hours_between, instant
 from tierline.functions.values import differs, first_that_holds, old_and_new, or_label, total
 from tierline.functions.versions import PRECEDENCE, is_open
 from tierline.operators.change_log import versions_from_log
@@ -78,13 +79,11 @@ def missed_changes(
     No run saw them, so the loans made during them, which are counted here, get another tier.
     """
     book = Book(spark, data_dir, warehouse)
-    times = [time.isoformat() for time in run_times(book.extracts)]
-    runs = F.lit(times).cast("array<timestamp_ntz>")
-    runs_before = F.size(F.filter(runs, lambda run: run < F.col("valid_from")))
+    runs = run_times(book.extracts)
     missed = materialize(
         versions_from_log(book.delivered("customer_changes"), CUSTOMER_LOG, ["risk_tier"])
-        .where(F.col("valid_from") > F.get(runs, 0))
-        .where(F.col("valid_to") <= F.get(runs, runs_before))
+        .where(F.col("valid_from") > instant(min(runs, default=datetime.max)))
+        .where(F.col("valid_to") <= first_not_before(runs, F.col("valid_from")))
         .drop("scd_id")
     )
     loans = book.loans().select("customer_id", "origination_date", "principal_amount")

@@ -1,4 +1,4 @@
--- The report on the enclosing query's "type1" and "type2", which hold a tier and an amount per loan.
+-- The report on the enclosing query's "type1" and "type2", with a tier and an amount per loan.
 SELECT
     risk_tier,
     coalesce(sum(principal_amount) FILTER (side = 1), 0)::DECIMAL(38, 2) AS total_principal_type1,

@@ -14,6 +14,7 @@ HOT_KEY_ROWS = "spark.tierline.hotKeyRows"
 LONG_HISTORY_ROWS = "spark.tierline.longHistoryRows"
 
 _DEFAULTS = {HOT_KEY_ROWS: 200_000, LONG_HISTORY_ROWS: 128}
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 T = TypeVar("T")
 
@@ -28,6 +29,7 @@ def session_builder(app_name: str = "tierline") -> SparkSession.Builder:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # Joins to a dimension whose partitions turn out small then need not sort the facts.
         .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

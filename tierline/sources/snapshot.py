@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tierline.errors import CheckFailed, CommitConflict
 from tierline.functions.versions import is_open
-from tierline.operators.skew import hot_join_keys
 from tierline.operators.versioning import (
     EARLIER_END,
     EVENT,

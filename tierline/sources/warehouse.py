@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tierline.operators.skew import find_hot_keys
 from tierline.scratch import scratch_folder
+from tierline.sources.schemas import ddl
 from tierline.sources.table import Table
 from tierline.storage import Storage
 
@@ -38,6 +39,15 @@ class Warehouse:
     def table(self, name: str, layer: str | None = None, schema: str | None = None) -> Table:
         return Table(self.spark, self.path(name, layer), schema, self._written)
 
+    def sql(self, query: str) -> DataFrame:
+        """Query the stored tables under the names ``<layer>_<table>``, without a metastore."""
+        storage = Storage(self.spark, self.root)
+        for layer in storage.names_in(self.root):
+            for name in storage.names_in(f"{self.root}/{layer}"):
+                if f"{layer}_{name}".lower() in query.lower() and self.table(name, layer).exists:
+                    self.table(name, layer).read().createOrReplaceTempView(f"`{layer}_{name}`")
+        return self.spark.sql(query)
+
     def publish(self, name: str, rows: DataFrame, layer: str | None = None) -> DataFrame:
         """Replace a table in full, point the catalog at it, and return the stored rows."""
         table = self.table(name, layer)
@@ -79,7 +89,7 @@ class Warehouse:
     def catalog_name(self, name: str, layer: str | None = None) -> str:
         """The name under which SQL finds an object; the layer's database is made if need be."""
         database = f"`{self.prefix}{self.layer(layer)}`"
-        location = _quoted(f"{self.root}/{self.layer(layer)}")
+        location = _literal(f"{self.root}/{self.layer(layer)}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
         return f"{database}.`{name}`"
 
@@ -93,13 +103,19 @@ class Warehouse:
     ) -> str:
         """Make Parquet files known to SQL as an external table, and return its name."""
         qualified = self.catalog_name(name, layer)
+        location = _literal(Storage(self.spark, path).absolute(path))
+        columns = ddl({column.name: column.dataType.simpleString() for column in schema})
         if self.spark.catalog.tableExists(qualified):
             # Dropping any other kind of table would delete someone's files.
             if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
                 raise ValueError(f"{qualified} exists and is not an external table")
+            known = self.spark.catalog.listColumns(qualified)
+            is_plain = not layout and not any(column.isBucket for column in known)
+            if is_plain and ddl({column.name: column.dataType for column in known}) == columns:
+                # One step, so that readers never find the table missing.
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {location}")
+                return qualified
             self.spark.sql(f"DROP TABLE {qualified}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-        location = _quoted(Storage(self.spark, path).absolute(path))
         self.spark.sql(
             f"CREATE TABLE {qualified} ({columns}) USING parquet {layout} LOCATION {location}"
         )
@@ -131,5 +147,5 @@ class ScratchWarehouse(Warehouse):
         return qualified
 
 
-def _quoted(text: str) -> str:
+def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,6 +4,7 @@ They are called like the batch jobs. Each works through the files that have arri
 micro-batches, and then returns its table; with ``every_seconds`` it keeps polling instead. On
 the same warehouse, a later start goes on where the last one stopped.
 
-Their state lives in warehouse tables rather than in Spark's state store. No watermark is needed,
-so no change is ever too late, and a key with a huge history is not tied to one task.
+No job has a watermark, so no change is ever too late. State of one row per key lives in Spark's
+state store. Longer state lives in warehouse tables, where a key with a huge history is not tied
+to one task.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators.skew import salted_join
-from tierline.scratch import scratch_scope
+from tierline.scratch import materialize, scratch_scope
 from tierline.sources.table import Table
 from tierline.sources.warehouse import STREAMS, Warehouse
 
@@ -59,13 +59,15 @@ def follow(
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = Batch(rows, f"{query_id}/{number}")
         if batch.is_in(tables[-1]):
+            # Spark advances a stream's state only as its batch is computed.
+            rows.write.format("noop").mode("append").save()
             return
         for table in tables:
             table.remove_own_stale_folders()
         with scratch_scope(warehouse.spark):
             apply(batch)
 
-    writer = stream.writeStream.foreachBatch(process)
+    writer = stream.writeStream.outputMode("update").foreachBatch(process)
     writer = writer.option("checkpointLocation", warehouse.path(f"{name}_position", STREAMS))
     if every_seconds is None:
         writer = writer.trigger(availableNow=True)
@@ -75,8 +77,12 @@ def follow(
 
 
 def rows_of_keys(log: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The log's rows whose key occurs in ``keys``."""
-    return salted_join(log, keys.select(key).distinct(), [key], "left_semi")
+    """The log's rows whose key occurs in ``keys``.
+
+    The keys are stored first. Spark then knows their size, and spares the log a shuffle if they
+    are few enough to broadcast.
+    """
+    return salted_join(log, materialize(keys.select(key).distinct()), [key], "left_semi")
 
 
 def revise_totals(

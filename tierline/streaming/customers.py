@@ -4,20 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.values import or_label
-from tierline.operators.change_log import newer_changes, versions_from_log
+from tierline.operators.change_log import changes_to_replay, reopen_history, versions_from_log
 from tierline.operators.ordered import OrderedRows, previous
+from tierline.operators.ranking import last_per_key
 from tierline.plans.book import CUSTOMER_LOG, UNRESOLVED, Book
 from tierline.sources.delivered import read_stream
 from tierline.sources.schemas import CUSTOMER_ATTRIBUTES, DELIVERED, ddl
 from tierline.sources.warehouse import MARTS, SNAPSHOTS, STREAMS, Warehouse
-from tierline.streaming.batches import (
-    FILES_PER_BATCH,
-    IS_NEW,
-    Batch,
-    follow,
-    revise_totals,
-    rows_of_keys,
-)
+from tierline.streaming.batches import FILES_PER_BATCH, IS_NEW, Batch, follow, revise_totals
 
 _HISTORY = (
     f"scd_id string, customer_id bigint, {ddl(CUSTOMER_ATTRIBUTES)}, "
@@ -39,19 +33,21 @@ def stream_customer_history(
 ) -> DataFrame:
     """Keep the versioned history ``snapshots.customers_streamed`` current.
 
-    A late change can split or merge versions that are already stored, so each batch rebuilds the
-    versions of the customers it touches from all their changes, and replaces only those.
+    A late change can split or merge versions that are already stored. So a batch replays each
+    customer's changes from the earliest new one on, and replaces the versions that reach that far.
     """
     warehouse = Book(spark, data_dir, warehouse).warehouse
     seen = warehouse.table("customer_history_log", STREAMS)
     history = warehouse.table("customers_streamed", SNAPSHOTS, _HISTORY)
 
     def merge(batch: Batch) -> None:
-        log = batch.logged_in(seen)
-        touched = log.where(IS_NEW).select("customer_id").distinct()
-        changes = rows_of_keys(log, touched, "customer_id") if history.exists else log
+        changes, outdated = batch.logged_in(seen), None
+        if history.exists:
+            changes, outdated = reopen_history(
+                history.read(), changes, changes.where(IS_NEW), CUSTOMER_LOG
+            )
         versions = versions_from_log(changes, CUSTOMER_LOG, list(CUSTOMER_ATTRIBUTES))
-        history.upsert(versions, "customer_id", removed=touched, progress=batch.progress)
+        history.upsert(versions, "scd_id", removed=outdated, progress=batch.progress)
 
     stream = read_stream(spark, data_dir, "customer_changes", files_per_batch).drop("_synced_at")
     follow(stream, warehouse, "customer_history", merge, [seen, history], every_seconds)
@@ -68,17 +64,18 @@ def stream_current_customers(
 ) -> DataFrame:
     """Keep each customer's latest state in ``marts.customers_streamed``; return the live ones.
 
-    Deletes stay in the table as tombstones, so that a late older change cannot revive a customer.
+    A streaming aggregation remembers each customer's last change, deletes included, so a late
+    older change can neither overwrite nor revive anyone. A batch writes only its own customers.
     """
     warehouse = Book(spark, data_dir, warehouse).warehouse
     current = warehouse.table("customers_streamed", MARTS, ddl(DELIVERED["customer_changes"]))
 
     def merge(batch: Batch) -> None:
-        newer = newer_changes(batch.rows, current.read_with_superseded(), CUSTOMER_LOG)
-        current.upsert(newer, "customer_id", progress=batch.progress)
+        current.upsert(batch.rows, "customer_id", progress=batch.progress)
 
     stream = read_stream(spark, data_dir, "customer_changes", files_per_batch)
-    follow(stream, warehouse, "current_customers", merge, [current], every_seconds)
+    last_changes = last_per_key(stream, ["customer_id"], CUSTOMER_LOG.order)
+    follow(last_changes, warehouse, "current_customers", merge, [current], every_seconds)
     return (
         current.read()
         .where(~CUSTOMER_LOG.is_delete())
@@ -104,7 +101,7 @@ def stream_tier_moves(
 
     def merge(batch: Batch) -> None:
         log = batch.logged_in(seen)
-        changes = rows_of_keys(log, log.where(IS_NEW), "customer_id") if counts.exists else log
+        changes = changes_to_replay(log, log.where(IS_NEW), CUSTOMER_LOG) if counts.exists else log
         revise_totals(counts, batch, changes, _count_moves, _MOVE)
 
     stream = read_stream(spark, data_dir, "customer_changes", files_per_batch)
