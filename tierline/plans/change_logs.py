@@ -129,23 +129,28 @@ def month_end_exposure(
     changed = states_before(book.delivered("loan_changes"), LOAN_LOG, columns, cutoffs)
     tiers = states_before(book.delivered("customer_changes"), CUSTOMER_LOG, ["risk_tier"], cutoffs)
 
-    last_change = F.col("last_changes")[F.col("month")]
+    month, last_changes = F.col("month"), F.col("last_changes")
+    months = F.lit(list(range(len(days))))
+    last_change = last_changes[month]
     loan = F.when(last_change.isNull(), F.col("loaded")).otherwise(last_change["state"])
+    # Most loans never change. They are totalled once, under a null month, and only their
+    # customer's total is spread over the months.
     per_customer = (
         loaded.select("loan_id", F.struct(*columns).alias("loaded"))
         .join(changed, "loan_id", "full")
-        .withColumn("month", F.explode(F.lit(list(range(len(days))))))
+        .withColumn("month", F.explode_outer(F.when(last_changes.isNotNull(), months)))
         .select("month", loan.alias("loan"))
         .where(F.col("loan.status") == ACTIVE)
         .groupBy("loan.customer_id", "month")
         .agg(F.count("*").alias("loans"), F.sum("loan.principal_amount").alias("amount"))
     )
+    tier = or_label(last_change["state"]["risk_tier"], UNATTRIBUTED)
     return (
         per_customer.join(tiers, "customer_id", "left")
-        .groupBy(
-            F.lit(days)[F.col("month")].alias("month_end"),
-            or_label(last_change["state"]["risk_tier"], UNATTRIBUTED).alias("risk_tier"),
-        )
+        .withColumn("month", F.explode(F.when(month.isNull(), months).otherwise(F.array(month))))
+        .groupBy("customer_id", "month", tier.alias("risk_tier"))
+        .agg(F.sum("loans").alias("loans"), F.sum("amount").alias("amount"))
+        .groupBy(F.lit(days)[month].alias("month_end"), "risk_tier")
         .agg(
             F.sum("loans").alias("loan_count"),
             F.count("customer_id").alias("borrower_count"),

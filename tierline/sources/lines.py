@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.values import first_that_holds
+from tierline.functions.values import differs, first_that_holds, quoted
 from tierline.operators.ranking import last_per_key
 
 # The only spellings of typed values that are accepted in text.
@@ -32,15 +32,15 @@ def read_delimited(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     ``reason`` is ``field_count`` or the name of the leftmost field that does not fit its type.
     """
-    fields = F.col("_fields")
-    texts = (F.btrim(F.get(fields, position), F.lit(" \r")) for position in range(len(columns)))
+    texts = {
+        name: F.nullif(F.btrim(F.get("_fields", position), F.lit(" \r")), F.lit(""))
+        for position, name in enumerate(columns)
+    }
+    fields = lines.withColumn("_fields", F.split("raw_line", ",", len(columns) + 1))
     return _judged(
-        lines.withColumn("_fields", F.split("raw_line", ",", len(columns) + 1)),
-        ("field_count", F.size(fields) == len(columns)),
-        {
-            name: (text != "", _from_text(F.nullif(text, F.lit("")), kind))
-            for (name, kind), text in zip(columns.items(), texts, strict=True)
-        },
+        fields.withColumns(texts),
+        {"field_count": differs(F.size("_fields"), F.lit(len(columns)))},
+        {name: _from_text(F.col(name), kind) for name, kind in columns.items()},
     )
 
 
@@ -53,21 +53,20 @@ def read_json(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     # checksum shows whether anything followed that value.
     checksum = F.xxhash64("raw_line")
     wrapped = F.concat(F.lit("["), "raw_line", F.lit(","), checksum.cast("string"), F.lit("]"))
-    is_one_value = F.try_variant_get("_parsed", "$[1]", "bigint") == checksum
+    is_one_value = F.try_variant_get("_parsed", "$[1]", "bigint").eqNullSafe(checksum)
+    as_struct = f"struct<{', '.join(f'{quoted(name)}: variant' for name in columns)}>"
 
-    def member(name: str, kind: str) -> tuple[Column, Column]:
-        value = F.try_variant_get("_parsed", f"$[0]['{name}']", "variant")
-        json_type = F.schema_of_variant(value)
-        if kind in _JSON_TYPES:
-            typed = F.when(json_type == _JSON_TYPES[kind], value.cast(kind))
-        else:
-            typed = _from_text(F.when(json_type == "STRING", value.cast("string")), kind)
-        return json_type != "VOID", typed
+    def member(name: str) -> Column:
+        value = F.col("_members")[name]
+        return F.when(~F.is_variant_null(value), value)
 
+    members = lines.withColumn("_parsed", F.try_parse_json(wrapped)).withColumn(
+        "_members", F.try_variant_get("_parsed", "$[0]", as_struct)
+    )
     return _judged(
-        lines.withColumn("_parsed", F.try_parse_json(wrapped)),
-        ("not_an_object", is_one_value & F.col("raw_line").rlike(r"\A\s*\{")),
-        {name: member(name, kind) for name, kind in columns.items()},
+        members.withColumns({name: member(name) for name in columns}),
+        {"not_an_object": F.isnull("_members") | ~is_one_value},
+        {name: _from_json(F.col(name), kind) for name, kind in columns.items()},
     )
 
 
@@ -90,20 +89,26 @@ def _from_text(text: Column, kind: str) -> Column:
     return F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))
 
 
+def _from_json(value: Column, kind: str) -> Column:
+    json_type = F.schema_of_variant(value)
+    if kind in _JSON_TYPES:
+        return F.when(json_type == _JSON_TYPES[kind], value.cast(kind))
+    return _from_text(F.when(json_type == "STRING", value.cast("string")), kind)
+
+
 def _judged(
-    lines: DataFrame, shape: tuple[str, Column], fields: Mapping[str, tuple[Column, Column]]
+    fields: DataFrame, shape_faults: Mapping[str, Column], typed: Mapping[str, Column]
 ) -> DataFrame:
-    """``shape`` names and tests a line's form; ``fields`` say if each is given, and its value."""
-    shape_fault, has_shape = shape
-    record = F.struct(
-        F.coalesce(has_shape, F.lit(False)).alias("_has_shape"),
-        *(is_given.alias(f"_has_{name}") for name, (is_given, _) in fields.items()),
-        *(value.alias(name) for name, (_, value) in fields.items()),
-    )
-    key, *optional = fields
-    faults = {shape_fault: ~F.col("_has_shape"), key: F.col(key).isNull()}
-    faults |= {name: F.col(f"_has_{name}") & F.col(name).isNull() for name in optional}
-    # Filters are not pushed through a generator, so each line is parsed once and not per use.
-    return lines.select("line_id", "file_name", "raw_line", F.inline(F.array(record))).select(
-        "line_id", "file_name", "raw_line", *fields, first_that_holds(faults).alias("reason")
+    """Replace the given ``fields`` by their ``typed`` values; one that gives none does not fit."""
+    key, *optional = typed
+    value = {name: F.col(f"_typed_{name}") for name in typed}
+    faults = {**shape_faults, key: value[key].isNull()}
+    faults |= {name: F.isnotnull(name) & value[name].isNull() for name in optional}
+    return fields.withColumns({f"_typed_{name}": typed[name] for name in typed}).select(
+        "line_id",
+        "file_name",
+        "raw_line",
+        *(value[name].alias(name) for name in typed),
+        # A filter is not pushed through a generator, where it would repeat all the parsing.
+        F.explode(F.array(first_that_holds(faults))).alias("reason"),
     )
