@@ -79,6 +79,13 @@ def test_the_history_follows_a_source_that_gains_and_loses_columns(spark, employ
     assert bag(versions) == bag([("a", None, day(1)), (None, 7, day(15))])
 
 
+def test_a_history_cannot_be_continued_under_another_key(spark, employees):
+    source = frame(spark, EMPLOYEES, [("e1", "a", day(1))])
+    employees.run(source, day(10))
+    with pytest.raises(ValueError, match="versioned by badge"):
+        Snapshot(employees.table, SnapshotSpec("grade", "edited")).run(source, day(20))
+
+
 def test_a_spec_needs_exactly_one_strategy():
     with pytest.raises(ValueError):
         SnapshotSpec("badge")

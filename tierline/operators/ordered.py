@@ -77,7 +77,10 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in order within each key. A chain of scans and filters costs ordinary keys one sort."""
+    """Rows in order within each key: ``sliced`` for hot keys, if any, else ``ordinary``.
+
+    A chain of scans and filters costs the ordinary keys one shuffle and one sort.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -92,8 +95,9 @@ class OrderedRows:
         order: Sequence[str],
         tiebreak: Sequence[str] = (),
     ) -> "OrderedRows":
-        """Order the rows. Of those equal in ``keys`` and ``order``, only the last by ``tiebreak``
-        is kept, so copies count once.
+        """Order the rows of each key.
+
+        Of those equal in ``order``, only the last by ``tiebreak`` is kept, so copies count once.
         """
         hot, sliced = find_hot_keys(rows, keys), None
         if hot:

@@ -19,7 +19,7 @@ TIERS = ("Standard", "Premium", "High-Risk")
 LOAN_TYPES = ("Personal", "SMB", "Home", "Auto")
 LOAN_STATUSES = ("active", "closed", "defaulted")
 STANDARD, PREMIUM, HIGH_RISK = TIERS
-ACTIVE, CLOSED, DEFAULTED = LOAN_STATUSES
+ACTIVE, _, DEFAULTED = LOAN_STATUSES
 
 # What reports show for a version without a tier, and for a customer without a version.
 UNRESOLVED, EXITED = "Unresolved", "Exited"

@@ -1,5 +1,6 @@
 """What the change logs show that periodic snapshots cannot."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,17 +34,22 @@ def history_from_changes(
 
 
 def loan_status_history(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    tracked: Sequence[str] = ("status",),
 ) -> DataFrame:
-    """Build ``snapshots.loan_statuses``: the periods that each loan spent in each status.
+    """Build ``snapshots.loans_by_status``: the periods that each loan spent in each status.
 
     A loaded loan counts as a change at its load time, ahead of any logged change of that instant.
+    Other ``tracked`` columns give a table named after them.
     """
     book = Book(spark, data_dir, warehouse)
-    loaded = book.loans().select("loan_id", "status", F.col("_synced_at").alias(LOAN_LOG.time))
+    loaded = book.loans().select("loan_id", *tracked, F.col("_synced_at").alias(LOAN_LOG.time))
     log = book.delivered("loan_changes").unionByName(loaded, allowMissingColumns=True)
-    history = versions_from_log(log, LOAN_LOG, ["status"]).drop("scd_id")
-    return book.warehouse.publish("loan_statuses", history, SNAPSHOTS)
+    history = versions_from_log(log, LOAN_LOG, tracked).drop("scd_id")
+    return book.warehouse.publish("_".join(["loans_by", *tracked]), history, SNAPSHOTS)
 
 
 def status_tier_timeline(

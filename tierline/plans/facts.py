@@ -74,6 +74,7 @@ def fact_incremental_merge(
         changes = changes.where(arrival >= instant(date.fromisoformat(merged_period)))
     day = arrival.cast("date")
     periods = changes.select(day if period == "day" else F.trunc(day, period)).distinct()
+    # One row per period, so this grows with the calendar and not with the log.
     starts = sorted(start for (start,) in periods.collect())
     for start, end in zip_longest(starts, starts[1:]):
         batch = changes.where(arrival >= instant(start))

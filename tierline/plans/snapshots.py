@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.versions import is_open
 from tierline.operators.versioning import SnapshotSpec
-from tierline.plans.book import BY_CHANGE_STAMP, Book
+from tierline.plans.book import BY_CHANGE_STAMP, SNAPSHOT, Book
 from tierline.plans.source_changes import delete_customers, stored_customers, update_tiers
 from tierline.plans.staging import NOT_SOFT_DELETED
 from tierline.session import concurrently, small_frame
@@ -34,15 +34,23 @@ def catch_up(snapshot: Snapshot, extracts: DataFrame, *, staged: bool = False) -
 
 
 def snapshot_customers(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    table: str = SNAPSHOT,
+    close_deleted: bool = True,
+    staged: bool = False,
 ) -> DataFrame:
     """Build the customer history from the extracts, one committed run per extract.
 
-    A later ``updated_at`` ends the open version and starts the next. A customer who leaves the
-    source is closed at the run time and may return. A stopped job resumes at the next run.
+    A later ``updated_at`` ends the open version and starts the next. With ``close_deleted``, a
+    customer who leaves the source is closed at the run time and may return; with ``staged``, a
+    soft delete counts as leaving. A stopped job resumes at the next run.
     """
     book = Book(spark, data_dir, warehouse)
-    return catch_up(book.snapshot(), book.extracts)
+    snapshot = book.snapshot(table, replace(BY_CHANGE_STAMP, close_deleted=close_deleted))
+    return catch_up(snapshot, book.extracts, staged=staged)
 
 
 def snapshot_merge_run(
@@ -87,10 +95,10 @@ def snapshot_keep_deleted(
 
     A ghost is a version that is still open although its customer has left the source.
     """
-    book = Book(spark, data_dir, warehouse)
-    spec = replace(BY_CHANGE_STAMP, close_deleted=False)
-    versions = catch_up(book.snapshot("customers_never_closed", spec), book.extracts)
-    present = latest_extract(book.extracts).select("customer_id").distinct()
+    versions = snapshot_customers(
+        spark, data_dir, warehouse, table="customers_never_closed", close_deleted=False
+    )
+    present = latest_extract(Book(spark, data_dir).extracts).select("customer_id").distinct()
     return versions.join(present.withColumn("present", F.lit(True)), "customer_id", "left").select(
         *_TIER_PERIODS, (is_open() & F.col("present").isNull()).alias("is_ghost")
     )
@@ -119,8 +127,7 @@ def snapshot_staged_source(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build a history from the staged source, in which a soft delete closes a version too."""
-    book = Book(spark, data_dir, warehouse)
-    versions = catch_up(book.snapshot("staged_customers"), book.extracts, staged=True)
+    versions = snapshot_customers(spark, data_dir, warehouse, table="staged_customers", staged=True)
     return versions.select(*_TIER_PERIODS)
 
 

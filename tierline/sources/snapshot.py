@@ -49,6 +49,13 @@ class RunReport:
     settled_versions: int
     total_versions: int
 
+    def __str__(self) -> str:
+        return (
+            f"run of {self.run_at}: {self.new} new, {self.returned} returned, "
+            f"{self.changed} changed, {self.deleted} deleted, {self.unstamped} without a stamp; "
+            f"{self.open_versions} versions open, {self.total_versions - self.open_versions} closed"
+        )
+
 
 class Snapshot:
     """A versioned history of one source, kept in ``table`` as ``spec`` describes."""
@@ -117,14 +124,14 @@ class Snapshot:
             total_versions=settled + size["written"],
             **found,
         )
-        progress = {"run_at": run.at.isoformat()}
+        run_at = {"run_at": run.at.isoformat()}
         self.table.commit(
             folders_of(stored, SETTLED) + written,
             versions.drop(IS_LATEST).schema,
-            progress=progress,
-            summary=asdict(report) | progress,
+            progress=run_at | {"key": self.spec.key},
+            summary=asdict(report) | run_at,
         )
-        log.log(logging.WARNING if report.unstamped else logging.INFO, "committed %s", report)
+        log.log(logging.WARNING if report.unstamped else logging.INFO, "%s", report)
         return report
 
     def _stored_parts(self) -> tuple[list[str], int]:
@@ -133,6 +140,8 @@ class Snapshot:
         A history that was stored whole, rather than by a run, is sorted into parts first.
         """
         head = self.table.head
+        if head.progress.get("key", self.spec.key) != self.spec.key:
+            raise ValueError(f"{self.table.path} is versioned by {head.progress['key']}")
         if head.summary:
             return head.folders, head.summary["settled_versions"]
         folders, size = self._write_parts(mark_latest(self.table.read(), self.spec.key))
