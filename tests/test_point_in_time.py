@@ -129,3 +129,15 @@ def test_a_fact_on_a_change_day_takes_the_last_version_of_that_day(spark):
     history = frame(spark, VERSIONS, versions)
     found = match_on_day(bills, history, "account", "billed_on", ["scd_id"])
     assert bag(found.select("billed_on", "scd_id").collect()) == bag(expected.items())
+
+
+def test_the_compared_attribute_may_have_any_type_and_name(spark):
+    grades = [(1, 7, date(2024, 1, 1), date(2024, 6, 1))]
+    history = frame(spark, "id int, amount int, valid_from date, valid_to date", grades)
+    payments = frame(spark, "id int, paid_on date, key double", [(1, date(2024, 2, 1), 2.5)])
+    spec = AttributionSpec(key="id", attribute="amount", fact_date="paid_on", measure="key")
+    found = compare_attributions(payments, history, spec)
+    assert sorted(found.select("amount", "misattribution_amount").collect()) == [
+        ("7", 2.5),
+        ("Deleted / Unresolved", -2.5),
+    ]

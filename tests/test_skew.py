@@ -15,7 +15,7 @@ from tierline.operators.ordered import (
     greatest_before,
     previous,
 )
-from tierline.operators.skew import find_hot_keys, salted_join
+from tierline.operators.skew import find_hot_keys, narrowed, salted_join
 from tierline.plans import reports, serving
 from tierline.session import HOT_KEY_ROWS
 
@@ -60,6 +60,13 @@ def test_salting_does_not_change_a_join(spark, skewed, how):
     assert bag(salted.collect()) == bag(skewed.join(few, "k", how).collect())
 
 
+def test_a_small_batch_does_not_have_a_large_table_shuffled(spark, capsys):
+    table, batch = spark.range(5_000_000), spark.range(3)
+    assert ") Exchange" not in physical_plan(narrowed(table, batch, "id"), capsys)
+    assert narrowed(table, batch, "id").count() == 3
+    assert narrowed(table, table, "id") is table
+
+
 def test_scans_over_a_sliced_key_equal_plain_windows(skewed):
     rows = skewed.withColumn("v", F.nullif(F.xxhash64("id") % 100_000, F.lit(0)))
     kept, positive = ~F.col("id").between(4_000, 15_000), F.col("v") > 0

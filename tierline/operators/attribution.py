@@ -27,17 +27,20 @@ def compare_attributions(facts: DataFrame, versions: DataFrame, spec: Attributio
     """Total the facts under both attributions, in the form of ``side_by_side``.
 
     A fact counts once for each open version of its key, and once for each version that covers
-    its date. One join serves both sides. The pairs of a heavy key are never formed: its facts
-    are totalled per day, its versions counted per range, and the two multiplied.
+    its date. The attribute is shown as text, and totals have two decimals.
+
+    One join serves both sides. The pairs of a heavy key are never formed: its facts are totalled
+    per day, its versions counted per range, and the two multiplied.
     """
-    key = spec.key
-    facts = facts.select(key, spec.fact_date, F.col(spec.measure).alias("amount"))
-    ranges = _ranges_of_both_types(versions, spec)
-    buckets = DayBuckets.of(day_ranges(versions, key), key)
-    hot = hot_join_keys(facts, ranges, [key])
-
-    facts = buckets.locate(facts, spec.fact_date, hot).drop(spec.fact_date)
-    facts = facts.withColumn("facts", F.lit(1))
+    facts = facts.select(spec.key, spec.fact_date, spec.measure, F.lit(1))
+    facts = facts.toDF("key", "date", "amount", "facts")
+    value = F.col(spec.attribute).cast("string").alias("value")
+    versions = versions.select(F.col(spec.key).alias("key"), value, "valid_from", "valid_to")
+    ranges = _ranges_of_both_types(versions)
+    buckets = DayBuckets.of(day_ranges(versions, "key"), "key")
+    hot = hot_join_keys(facts, ranges, ["key"])
+
+    facts = buckets.locate(facts, "date", hot).drop("date")
     sums = F.sum("amount").alias("amount"), F.sum("facts").alias("facts")
     if buckets or hot:
         heavy = buckets.is_long() | hot.is_hot()
@@ -48,11 +51,11 @@ def compare_attributions(facts: DataFrame, versions: DataFrame, spec: Attributio
     totals = (
         buckets.join(facts, buckets.cut(ranges, _counted), "left", HotKeys())
         .fillna({"scd_type": 1, "copies": 1})
-        .groupBy(spec.attribute, "scd_type", "copies")
+        .groupBy("value", "scd_type", "copies")
         .agg(*sums)
         .withColumns({"amount": F.col("amount") * copies, "facts": F.col("facts") * copies})
     )
-    return side_by_side(totals, spec.attribute)
+    return side_by_side(totals, "value").withColumnRenamed("value", spec.attribute)
 
 
 def side_by_side(totals: DataFrame, attribute: str) -> DataFrame:
@@ -80,15 +83,14 @@ def side_by_side(totals: DataFrame, attribute: str) -> DataFrame:
     )
 
 
-def _ranges_of_both_types(versions: DataFrame, spec: AttributionSpec) -> DataFrame:
-    """Every key with versions gets a Type 1 range, with a null attribute if none is open."""
-    key, attribute = spec.key, spec.attribute
+def _ranges_of_both_types(versions: DataFrame) -> DataFrame:
+    """Every key with versions gets a Type 1 range, with a null value if none is open."""
     type1, type2 = F.lit(1).alias("scd_type"), F.lit(2).alias("scd_type")
-    closed_keys = versions.groupBy(key).agg(F.bool_or(is_open()).alias("open")).where("NOT open")
+    closed_keys = versions.groupBy("key").agg(F.bool_or(is_open()).alias("open")).where("NOT open")
     return (
-        day_ranges(versions, key, attribute, type2)
-        .unionByName(timeless_ranges(versions.where(is_open()), key, attribute, type1))
-        .unionByName(timeless_ranges(closed_keys, key, type1), allowMissingColumns=True)
+        day_ranges(versions, "key", "value", type2)
+        .unionByName(timeless_ranges(versions.where(is_open()), "key", "value", type1))
+        .unionByName(timeless_ranges(closed_keys, "key", type1), allowMissingColumns=True)
         .withColumn("copies", F.lit(1))
     )
 

@@ -12,7 +12,7 @@ from tierline.functions.values import differs
 from tierline.functions.versions import lasts_until, surrogate_key
 from tierline.operators.ordered import OrderedRows, following, previous
 from tierline.operators.ranking import last_per_key
-from tierline.operators.skew import salted_join
+from tierline.operators.skew import narrowed, salted_join
 from tierline.scratch import materialize
 
 _SINCE = "_since"
@@ -91,10 +91,8 @@ def states_before(
 
 def newer_changes(batch: DataFrame, applied: DataFrame, spec: LogSpec) -> DataFrame:
     """Each key's last change in the batch, if it comes after all of the key's in ``applied``."""
-    # The semi join spares the table a shuffle when the batch's keys are few enough to broadcast.
-    rivals = applied.join(batch.select(spec.key).distinct(), spec.key, "left_semi")
-    rivals = rivals.select(spec.key, *spec.order, F.lit(True).alias("_applied"))
-    both = batch.unionByName(rivals, allowMissingColumns=True)
+    rivals = applied.select(spec.key, *spec.order, F.lit(True).alias("_applied"))
+    both = batch.unionByName(narrowed(rivals, batch, spec.key), allowMissingColumns=True)
     last = last_per_key(both, [spec.key], [*spec.order, "_applied"])
     return last.where(F.col("_applied").isNull()).drop("_applied")
 

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task, and salting joins on them."""
+"""Lopsided joins: on keys with too many rows for one task, or of a small batch to a big table."""
 
 import math
 from collections.abc import Sequence
@@ -130,3 +130,15 @@ def salted_join(
     if condition is not None:
         on.append(condition)
     return many.join(few.withColumnsRenamed(other), on, how).drop(_SALT, *other.values())
+
+
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The table's rows for the batch's keys, and possibly others, to join the batch with.
+
+    Spark cannot broadcast the preserved side of an outer join, so even a tiny batch would have a
+    large table shuffled whole. A semi join avoids that if the batch's keys can be broadcast.
+    """
+    keys = batch.select(key)
+    if estimated_bytes(keys) <= broadcast_limit(table.sparkSession) < estimated_bytes(table):
+        return table.join(keys, key, "left_semi")
+    return table

@@ -24,7 +24,7 @@ from tierline.operators.day_ranges import (
     timeless_ranges,
 )
 from tierline.operators.ranking import last_per_key
-from tierline.operators.skew import HotKeys, hot_join_keys
+from tierline.operators.skew import HotKeys, hot_join_keys, narrowed
 from tierline.scratch import materialize
 
 VERSION, CURRENT = "version", "current"
@@ -77,6 +77,10 @@ class Timeline:
         """The same timeline computed once, for looking up several batches of facts."""
         return replace(self, spans=materialize(self.spans))
 
+    def for_batch(self, facts: DataFrame) -> "Timeline":
+        """As much of the timeline as is needed to look up these facts, or some of them."""
+        return replace(self, spans=narrowed(self.spans, facts, self.key))
+
     def with_neighbours(self) -> "Timeline":
         """Add the structs ``earlier`` and ``later``: the nearest other versions on either side."""
         spans = self.spans

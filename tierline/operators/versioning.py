@@ -13,7 +13,7 @@ from tierline.functions.values import quoted
 from tierline.functions.versions import is_open, surrogate_key
 from tierline.operators.ordered import OrderedRows, following, greatest_before
 from tierline.operators.ranking import last_per_key
-from tierline.operators.skew import HotKeys, salted_join
+from tierline.operators.skew import salted_join
 
 # What a run finds for a key. The first three open a version; the last two mark unusable rows.
 EVENTS = ("new", "returned", "changed", "deleted", "unstamped", "keyless")
@@ -95,12 +95,12 @@ class Run:
             .selectExpr(*columns)
         )
 
-    def close_outdated(self, versions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    def close_outdated(self, versions: DataFrame) -> DataFrame:
         """Apply the run to open versions that are not their key's latest, without opening any.
 
         Clashing runs can leave such versions in any number.
         """
-        compared = salted_join(self._old(versions), self._new(), [self.spec.key], "left", hot=hot)
+        compared = salted_join(self._old(versions), self._new(), [self.spec.key], "left")
         kept = self._afterwards(compared) | {IS_LATEST: "false"}
         return compared.withColumn(EVENT, self._event()).selectExpr(
             *(f"{value} AS {quoted(name)}" for name, value in kept.items())

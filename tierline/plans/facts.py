@@ -1,5 +1,6 @@
 """Keeping each loan's attribution current, and the loans whose attribution needs a second look."""
 
+from collections.abc import Iterator
 from datetime import date, datetime
 from itertools import zip_longest
 
@@ -17,6 +18,7 @@ from tierline.sources.schemas import LOAN_ATTRIBUTES
 from tierline.sources.warehouse import MARTS, Warehouse
 
 _LOAN = ("loan_id", "customer_id", "principal_amount", "origination_date")
+_PERIODS = ("day", "week", "month", "quarter")
 _TIER_SOURCE = ("customer_id", "risk_tier", "updated_at")
 _OLD_STAMPS = {"customer_snapshot_key": "old_key", "risk_tier_at_origination": "old_tier"}
 # The grounds for giving a loan a version, weakest first.
@@ -54,36 +56,29 @@ def fact_incremental_merge(
     correcting the loans to which a newer customer history gives another version.
     """
     book = Book(spark, data_dir, warehouse)
-    columns = ["loan_id", *LOAN_ATTRIBUTES]
-    bookkeeping = [LOAN_LOG.op, *LOAN_LOG.order]
-    changes, arrival = book.delivered("loan_changes"), F.col("_synced_at")
-    timeline = book.timeline("scd_id").stored()
+    columns, bookkeeping = ["loan_id", *LOAN_ATTRIBUTES], [LOAN_LOG.op, *LOAN_LOG.order]
+    changes, timeline = book.delivered("loan_changes"), book.timeline("scd_id").stored()
     table = book.warehouse.table("fct_loans_merged", MARTS)
-    history = {"history_commit": book.snapshot().table.head.number}
+    progress = table.head.progress | {"history_commit": book.snapshot().table.head.number}
     if not table.exists:
         no_change = changes.select(*columns, *bookkeeping).limit(0)
         loans = no_change.unionByName(book.loans().select(*columns), allowMissingColumns=True)
-        table.replace(stamp_loans(loans, timeline), progress=history)
-    elif table.head.progress["history_commit"] != history["history_commit"]:
+        table.replace(stamp_loans(loans, timeline), progress=progress)
+    elif progress != table.head.progress:
         hot = hot_join_keys(table.read_with_superseded(), timeline.spans, ["customer_id"])
         corrected = restamp_loans(table.read(), timeline, hot).drop(*_OLD_STAMPS.values())
-        table.upsert(corrected, "loan_id", progress=table.head.progress | history)
+        table.upsert(corrected, "loan_id", progress=progress)
 
     # The last merged period is read again, since it may not have been over at the time.
-    if merged_period := table.head.progress.get("period"):
-        changes = changes.where(arrival >= instant(date.fromisoformat(merged_period)))
-    day = arrival.cast("date")
-    periods = changes.select(day if period == "day" else F.trunc(day, period)).distinct()
-    # One row per period, so this grows with the calendar and not with the log.
-    starts = sorted(start for (start,) in periods.collect())
-    for start, end in zip_longest(starts, starts[1:]):
-        batch = changes.where(arrival >= instant(start))
-        batch = batch.where(arrival < instant(end)) if end else batch
+    if "period" in progress:
+        merged_from = instant(date.fromisoformat(progress["period"]))
+        changes = changes.where(F.col("_synced_at") >= merged_from)
+    for start, batch in _by_arrival(changes, period):
         applied = table.read_with_superseded().where(F.col(LOAN_LOG.time).isNotNull())
         newer = newer_changes(batch.select(*columns, *bookkeeping), applied, LOAN_LOG)
         hot = hot_join_keys(batch, timeline.spans, ["customer_id"])
-        stamped = stamp_loans(newer, timeline, hot)
-        table.upsert(stamped, "loan_id", progress=history | {"period": start.isoformat()})
+        stamped = stamp_loans(newer, timeline.for_batch(batch), hot)
+        table.upsert(stamped, "loan_id", progress=progress | {"period": start.isoformat()})
     return table.read().where(~LOAN_LOG.is_delete()).drop(*bookkeeping)
 
 
@@ -209,3 +204,16 @@ def change_day_loans(
     )
     loans = book.loans().select("loan_id", "customer_id", "origination_date", "principal_amount")
     return salted_join(loans, change_days, ["customer_id", "origination_date"])
+
+
+def _by_arrival(changes: DataFrame, period: str) -> Iterator[tuple[date, DataFrame]]:
+    """The first day of each period in which changes arrived, in order, with those changes."""
+    if period not in _PERIODS:
+        raise ValueError(f"period must be one of {_PERIODS}")
+    arrival = F.col("_synced_at")
+    first_day = arrival.cast("date") if period == "day" else F.trunc(arrival.cast("date"), period)
+    # One row per period, so this grows with the calendar and not with the log.
+    starts = sorted(start for (start,) in changes.select(first_day).distinct().collect())
+    for start, end in zip_longest(starts, starts[1:]):
+        batch = changes.where(arrival >= instant(start))
+        yield start, batch.where(arrival < instant(end)) if end else batch

@@ -105,9 +105,9 @@ def attribute_misattribution(
 ) -> DataFrame:
     """The headline report for another customer attribute, such as the city of a regional report."""
     book = Book(spark, data_dir, warehouse)
-    versions = book.versions().withColumn(attribute, F.col(attribute).cast("string"))
     spec = replace(PRINCIPAL_BY_TIER, attribute=attribute)
-    return compare_attributions(book.loans(), versions, spec).withColumnsRenamed(REPORT_COLUMNS)
+    compared = compare_attributions(book.loans(), book.versions(), spec)
+    return compared.withColumnsRenamed(REPORT_COLUMNS)
 
 
 def build_marts(

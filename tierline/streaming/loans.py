@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators.attribution import side_by_side
 from tierline.operators.ranking import last_per_key
-from tierline.operators.skew import hot_join_keys
+from tierline.operators.skew import hot_join_keys, narrowed
 from tierline.operators.timeline import Timeline
 from tierline.plans.book import CUSTOMER_LOG, LOAN_LOG, Book
 from tierline.plans.facts import stamp_loans
@@ -56,9 +56,11 @@ def stream_loan_attribution(
             # Log positions grow, so this range lets Parquet skip most of what was emitted.
             lowest, highest = batch.rows.agg(F.min("change_id"), F.max("change_id")).first()
             nearby = emitted.read().where(F.col("change_id").between(lowest, highest))
-            changes = changes.join(nearby.select("change_id"), "change_id", "left_anti")
+            repeats = narrowed(nearby.select("change_id"), batch.rows, "change_id")
+            changes = changes.join(repeats, "change_id", "left_anti")
         hot = hot_join_keys(batch.rows, timeline.spans, ["customer_id"])
-        emitted.append(stamp_loans(changes, timeline, hot), progress=batch.progress)
+        stamped = stamp_loans(changes, timeline.for_batch(batch.rows), hot)
+        emitted.append(stamped, progress=batch.progress)
 
     stream = (
         read_stream(spark, data_dir, "loan_changes", files_per_batch)
