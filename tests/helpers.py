@@ -47,7 +47,8 @@ def add_file(folder, table, rows):
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f"{number:04d}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / "_unfinished")
+    (target / "_unfinished").rename(target / f"{number:04d}.parquet")
 
 
 def write_tables(folder, **tables):

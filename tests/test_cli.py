@@ -33,13 +33,21 @@ def test_sql_reads_what_an_earlier_command_stored(spark, small_book, tmp_path, c
 
 
 def test_options_reach_the_job_and_a_failed_check_sets_the_exit_code(spark, small_book, capsys):
-    command = ["tier_change_candidates", "--data", small_book, "--strict", "--moves"]
+    command = ["tier_change_candidates", "--data", small_book, "--moves"]
     assert main([*command, "Premium:Platinum:1"]) == 0
     assert "Platinum" in capsys.readouterr().out
     assert main([*command, "Platinum:Premium:1"]) == 1
     assert "too few customers" in capsys.readouterr().err
 
 
+def test_a_warning_is_shown_but_is_no_failure(spark, awkward_book, capsys):
+    command = ["source_freshness", "--data", awkward_book]
+    assert main([*command, "--error-hours", "100"]) == 0
+    assert "warning: the source was stale" in capsys.readouterr().err
+    assert main(command) == 1
+    assert "error" in capsys.readouterr().out
+
+
 def test_any_dimension_can_be_versioned_and_compared(spark, tmp_path, capsys):
     table, sales, report = (str(tmp_path / name) for name in ("history", "sales", "report"))
     for day, shelf in [("2025-01-01", "Toys"), ("2025-02-01", "Clearance")]:

@@ -1,5 +1,7 @@
 """Jobs that take changes in batches end up the same however the changes are delivered."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -10,6 +12,7 @@ from tierline.plans.facts import fact_incremental_merge
 from tierline.plans.snapshots import snapshot_merge_run
 from tierline.sources.schemas import DELIVERED
 from tierline.sources.table import Table
+from tierline.sources.warehouse import AUDIT
 from tierline.streaming import customers, freshness, loans
 
 LOGS = ("customer_changes", "loan_changes")
@@ -66,6 +69,25 @@ def test_a_late_change_can_remove_a_customers_only_version(spark, warehouse, tmp
     assert customers.stream_customer_history(spark, folder, warehouse).count() == 0
 
 
+def test_a_polling_stream_takes_in_files_as_they_arrive(spark, warehouse, tmp_path):
+    changes, job = awkward_tables(seed=5)["customer_changes"], freshness.stream_freshness_gaps
+    folder = write_tables(tmp_path, customer_changes=changes[:100])
+    with ThreadPoolExecutor(1) as pool:
+        polling = pool.submit(job, spark, folder, warehouse, every_seconds=0.2)
+        while not (spark.streams.active or polling.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(folder, "customer_changes", changes[100:])
+            while not (polling.done() or warehouse.table(STREAMS[job], AUDIT).head.number == 2):
+                time.sleep(0.1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_as_stated(job, polling.result(), folder)
+
+
 def test_the_fact_merge_resumes_and_takes_in_later_arrivals(spark, warehouse, tmp_path):
     tables = awkward_tables(seed=3)
     arrivals = sorted(tables["loan_changes"], key=lambda change: change["_synced_at"])

@@ -4,14 +4,15 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+import warnings
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.errors import CheckFailed
+from tierline.errors import CheckFailed, CheckFailedWarning, CheckWarning
 from tierline.jobs import Job, all_jobs
 from tierline.operators.attribution import AttributionSpec, compare_attributions
 from tierline.operators.versioning import SnapshotSpec
@@ -22,22 +23,62 @@ from tierline.sources.snapshot import Snapshot
 from tierline.sources.table import Table
 from tierline.sources.warehouse import Warehouse
 
-_OUTPUT_HELP = "new folder for the result; by default its first rows are shown"
+_SHOWN_ROWS = 50
+_OUTPUT_HELP = f"new folder for the result; by default its first {_SHOWN_ROWS} rows are shown"
+_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, TierMove: TierMove.parse}
+
+# A job's keyword arguments become its options.
+_OPTION_HELP = {
+    "attribute": "the customer attribute to total by",
+    "baseline_at": "time of the first of the three runs",
+    "buckets": "number of buckets",
+    "check_columns": "the columns to compare",
+    "close_deleted": "close the versions of customers who have left the source",
+    "end": "last day of the reported period",
+    "error_hours": "age beyond which the status is error",
+    "every_hours": "the cadences to compare",
+    "every_seconds": "keep running, and look for new files this often",
+    "files_per_batch": "most files in one micro-batch",
+    "horizon_days": "how far ahead to predict",
+    "loaded_at": "the column that holds the load time",
+    "moment": "the instant to reconstruct",
+    "moves": "each written as tier:new_tier:customers",
+    "per_stratum": "loans to draw from each pair of tiers",
+    "per_tier": "customers to list for each tier",
+    "period": "day, week, month or quarter",
+    "quarters": "how far ahead to project",
+    "rows": "rows to show",
+    "run_at": "time of the snapshot run",
+    "score_from": "first origination day to score; earlier loans are learnt from",
+    "score_on": "the day on which customers are scored",
+    "seed": "seed of the sample",
+    "share": "a fraction of all loans",
+    "staged": "treat soft-deleted customers as gone",
+    "start": "first day of the reported period",
+    "submitters": "simultaneous submissions of each run",
+    "table": "name of the snapshot table",
+    "tracked": "the columns whose change starts a version",
+    "warn_hours": "age beyond which the status is warn",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a strict check failed."""
+    """Run one command. If a check fails, its findings are delivered and the exit code is 1."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tierline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder(args.command).getOrCreate()
-    try:
-        with scratch_scope(spark):
+    with warnings.catch_warnings(record=True) as concerns, scratch_scope(spark):
+        warnings.simplefilter("always", CheckWarning)
+        try:
             args.run(spark, args)
-    except CheckFailed as failure:
-        print(f"check failed: {failure}", file=sys.stderr)
-        return 1
-    return 0
+        except CheckFailed as failure:
+            print(f"check failed: {failure}", file=sys.stderr)
+            return 1
+    for concern in concerns:
+        label = "check failed" if concern.category is CheckFailedWarning else "warning"
+        print(f"{label}: {concern.message}", file=sys.stderr)
+    return int(any(concern.category is CheckFailedWarning for concern in concerns))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,23 +87,23 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run, described) -> argparse.ArgumentParser:
-        text = inspect.getdoc(described).replace("``", "")
+    def command(name: str, run: Callable, job: Job | None = None) -> argparse.ArgumentParser:
+        text = inspect.getdoc(job or run).replace("``", "")
         added = commands.add_parser(name, help=text.splitlines()[0], description=text)
         added.set_defaults(run=run)
         return added
 
-    snapshot = command("snapshot", _snapshot, _snapshot)
+    snapshot = command("snapshot", _snapshot)
     snapshot.add_argument("--source", required=True, help="Parquet files with the whole source")
     snapshot.add_argument("--table", required=True, help="folder of the snapshot table")
-    snapshot.add_argument("--run-at", required=True, type=datetime.fromisoformat)
-    snapshot.add_argument("--key", required=True)
+    snapshot.add_argument("--run-at", required=True, type=datetime.fromisoformat, help="run time")
+    snapshot.add_argument("--key", required=True, help="the column that identifies a row")
     strategy = snapshot.add_mutually_exclusive_group(required=True)
     strategy.add_argument("--updated-at", help="the column that stamps a change")
     strategy.add_argument("--check-columns", nargs="+", default=(), help="the columns to compare")
     snapshot.add_argument("--keep-deleted", action="store_true", help="leave deleted keys open")
 
-    compare = command("compare", _compare, _compare)
+    compare = command("compare", _compare)
     compare.add_argument("--facts", required=True, help="Parquet files with the facts")
     compare.add_argument("--table", required=True, help="folder of the snapshot table")
     compare.add_argument("--key", required=True, help="the column that both have")
@@ -71,12 +112,12 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--measure", required=True, help="the facts' column to total")
     compare.add_argument("--output", help=_OUTPUT_HELP)
 
-    sql = command("sql", _sql, _sql)
+    sql = command("sql", _sql)
     sql.add_argument("query")
     sql.add_argument("--warehouse", required=True, help="folder of the warehouse")
     sql.add_argument("--output", help=_OUTPUT_HELP)
 
-    stale = command("stale_folders", _stale_folders, _stale_folders)
+    stale = command("stale_folders", _stale_folders)
     stale.add_argument("--table", required=True, help="folder of the table")
 
     for name, job in sorted(all_jobs().items()):
@@ -88,25 +129,26 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--data", required=True, help="folder of the delivered tables")
     parser.add_argument("--warehouse", help="folder that keeps tables between runs")
     parser.add_argument("--output", help=_OUTPUT_HELP)
-    readers = {date: date.fromisoformat, datetime: datetime.fromisoformat, TierMove: TierMove.parse}
     for option in _options(job):
-        flag, declared = f"--{option.name.replace('_', '-')}", option.annotation
-        if declared is bool:
-            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
-            continue
+        declared, text = option.annotation, _OPTION_HELP[option.name]
         kind = get_args(declared)[0] if get_args(declared) else declared
+        if kind is bool:
+            form = {"action": argparse.BooleanOptionalAction}
+        else:
+            several = get_origin(declared) is Sequence
+            form = {"type": _READERS.get(kind, kind), "nargs": "+" if several else None}
         parser.add_argument(
-            flag,
-            type=readers.get(kind, kind),
-            nargs="+" if get_origin(declared) is Sequence else None,
+            f"--{option.name.replace('_', '-')}",
             default=option.default,
-            help="default: %(default)s",
+            help=text if option.default is None else f"{text} (default: %(default)s)",
+            **form,
         )
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
+    """The exit code takes the place of ``strict``."""
     parameters = inspect.signature(job).parameters.values()
-    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+    return [p for p in parameters if p.kind is p.KEYWORD_ONLY and p.name != "strict"]
 
 
 def _run_job(job: Job, spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,7 +161,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(truncate=40)
+        result.show(_SHOWN_ROWS, truncate=40)
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:

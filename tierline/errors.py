@@ -8,15 +8,19 @@ class CommitConflict(RuntimeError):
 
 
 class CheckFailed(RuntimeError):
-    """The data broke a rule that the job was asked to enforce."""
+    """The data broke a rule, and the job stopped."""
 
 
 class CheckWarning(UserWarning):
-    """The data broke a rule, and the job went on."""
+    """The data gives cause for concern."""
+
+
+class CheckFailedWarning(CheckWarning):
+    """The data broke a rule, and the job went on so that it could return its findings."""
 
 
 def signal_failure(message: str, strict: bool) -> None:
-    """Raise ``CheckFailed`` for a strict caller; issue a ``CheckWarning`` for any other."""
+    """Raise ``CheckFailed`` for a strict caller; issue a ``CheckFailedWarning`` for any other."""
     if strict:
         raise CheckFailed(message)
-    warnings.warn(message, CheckWarning, stacklevel=2)
+    warnings.warn(message, CheckFailedWarning, stacklevel=2)

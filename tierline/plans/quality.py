@@ -1,15 +1,16 @@
 """Checks on the marts, the history and the source.
 
-Each check returns its findings. When something is wrong it also issues a ``CheckWarning``, or
-raises ``CheckFailed`` if called with ``strict``, after the findings have been stored.
+Each check stores and returns its findings. A failed check also issues a ``CheckFailedWarning``,
+or raises ``CheckFailed`` if called with ``strict``.
 """
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.errors import signal_failure
+from tierline.errors import CheckWarning, signal_failure
 from tierline.functions.time import hours_between
 from tierline.functions.values import first_that_holds, total
 from tierline.functions.versions import is_open
@@ -126,7 +127,7 @@ def source_freshness(
 ) -> DataFrame:
     """Measure how long before each run the customer source had last been synced.
 
-    A stale source makes a snapshot miss changes. Only the status ``error`` stops a strict caller.
+    A stale source makes a snapshot miss changes. Only the status ``error`` fails the check.
     """
     book = Book(spark, data_dir, warehouse)
     ages = (
@@ -139,9 +140,11 @@ def source_freshness(
     ages, counts = _publish_findings(
         book.warehouse, "source_freshness", ages, warn=status == "warn", error=status == "error"
     )
-    if counts["warn"] or counts["error"]:
-        message = "the source was stale: {warn} runs with a warning, {error} with an error"
-        signal_failure(message.format(**counts), strict and counts["error"] > 0)
+    message = "the source was stale: {warn} runs with a warning, {error} with an error"
+    if counts["error"]:
+        signal_failure(message.format(**counts), strict)
+    elif counts["warn"]:
+        warnings.warn(message.format(**counts), CheckWarning, stacklevel=2)
     return ages
 
 
