@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame
 from tierline.errors import CommitConflict
-from tierline.scratch import materialize, scratch_scope
+from tierline.scratch import MAX_INLINE_ROWS, materialize, materialize_if_any, scratch_scope
 from tierline.session import concurrently
 from tierline.sources import table as tables
 from tierline.sources.table import PART, Table
@@ -125,3 +125,10 @@ def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert file.is_relative_to(shared)
     assert shared.exists() and not file.exists()
+
+
+def test_rows_are_kept_whole_whether_they_are_few_or_many(spark):
+    assert materialize_if_any(spark.range(0)) is None
+    for count, is_written in [(MAX_INLINE_ROWS, False), (MAX_INLINE_ROWS + 2, True)]:
+        kept = materialize_if_any(spark.range(count))
+        assert (kept.count(), bool(kept.inputFiles())) == (count, is_written)

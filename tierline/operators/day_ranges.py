@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.time import day_number
 from tierline.operators.skew import HotKeys, hot_join_keys, salted_join
-from tierline.scratch import materialize
+from tierline.scratch import materialize_if_any
 from tierline.session import LONG_HISTORY_ROWS, setting
 
 FIRST_DAY, END_DAY, DAY, BUCKET = "_first_day", "_end_day", "_day", "_bucket"
@@ -74,8 +74,9 @@ class DayBuckets:
                 F.least(F.max(start), middle + _BUCKET_REACH).cast("int").alias(_LAST_BUCKET),
             )
             .where(F.col("versions") > setting(ranges.sparkSession, LONG_HISTORY_ROWS))
+            .drop("versions")
         )
-        return cls(key, None if layout.isEmpty() else materialize(layout.drop("versions")))
+        return cls(key, materialize_if_any(layout))
 
     def __bool__(self) -> bool:
         return self.layout is not None

@@ -102,7 +102,7 @@ class OrderedRows:
         hot, sliced = find_hot_keys(rows, keys), None
         if hot:
             slices = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-            sliced = materialize(
+            sliced = (
                 last_per_key(rows.where(hot.is_hot()), [*keys, *order], tiebreak)
                 .repartitionByRange(min(slices, sum(hot.salts.values())), *keys, *order)
                 .withColumn(_SLICE, F.spark_partition_id())
@@ -137,11 +137,12 @@ class OrderedRows:
         return rows.withColumns({name: s.over(s.value, window) for name, s in scans.items()})
 
     def _scanned_in_slices(self, scans: dict[str, Scan]) -> DataFrame:
-        slice_keys = [*self.keys, _SLICE]
+        # Stored, because both uses below must see the same slices, and ranges come from a sample.
+        stored, slice_keys = materialize(self.sliced), [*self.keys, _SLICE]
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = {name: f"_carried_{name}" for name in scans}
         summaries = (
-            self.sliced.groupBy(*slice_keys)
+            stored.groupBy(*slice_keys)
             .agg(*(s.summarize(s.value, F.struct(*self.order)).alias(n) for n, s in scans.items()))
             .select(
                 F.struct(*slice_keys).alias(_SLICE_KEY),
@@ -149,8 +150,8 @@ class OrderedRows:
             )
         )
         # Slices are ranges, so there are at most MAX_HOT_KEYS more summaries than slices.
-        return materialize(
-            self._scanned(self.sliced, slice_keys, scans)
+        return (
+            self._scanned(stored, slice_keys, scans)
             .join(F.broadcast(summaries), F.struct(*slice_keys) == F.col(_SLICE_KEY))
             .withColumns({n: s.combine(F.col(n), F.col(carried[n])) for n, s in scans.items()})
             .drop(_SLICE_KEY, *carried.values())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierline.functions.versions import ends_after, is_open
 from tierline.operators.ordered import OrderedRows, count_before, following
 from tierline.operators.skew import HotKeys, salted_join
-from tierline.scratch import materialize
+from tierline.scratch import materialize, materialize_if_any
 from tierline.session import LONG_HISTORY_ROWS, setting, shuffle_partitions
 
 _STEPS_PER_BLOCK = 65_536
@@ -33,8 +33,8 @@ def overlay(
     """
     steps = materialize(_steps(changes, key))
     limit = setting(steps.sparkSession, LONG_HISTORY_ROWS)
-    long_keys = steps.where(F.col("step") == limit + 1).select(key)
-    if long_keys.isEmpty():
+    long_keys = materialize_if_any(steps.where(F.col("step") == limit + 1).select(key))
+    if long_keys is None:
         pairs = _paired_by_key(intervals, steps, key, hot)
     else:
         intervals = materialize(intervals)

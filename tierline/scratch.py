@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierline.storage import Storage
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+MAX_INLINE_ROWS = 1_000
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -31,6 +32,17 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """As ``materialize`` for rows that are usually few, or ``None`` if there are none.
+
+    Up to ``MAX_INLINE_ROWS`` become part of the plan, which spares a write and a second pass.
+    """
+    first = rows.limit(MAX_INLINE_ROWS + 1).toArrow()
+    if len(first) > MAX_INLINE_ROWS:
+        return materialize(rows)
+    return rows.sparkSession.createDataFrame(first, rows.schema) if len(first) else None
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends.
