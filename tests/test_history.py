@@ -1,5 +1,6 @@
 """Repairing, correcting and purging the stored history."""
 
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,7 +11,7 @@ from tests.helpers import assert_as_stated, at, run_sql, stopping_before_commit,
 from tierline.errors import CheckFailed
 from tierline.plans import erasure, history, quality, serving
 from tierline.plans.book import SNAPSHOT, Book
-from tierline.sources.warehouse import AUDIT
+from tierline.sources.warehouse import AUDIT, Warehouse
 from tierline.statements import statement
 
 
@@ -78,9 +79,14 @@ def test_a_stopped_purge_can_be_run_again(spark, awkward_book, warehouse):
     assert_as_stated(erasure.history_purge, purged, awkward_book)
 
 
-def test_a_purge_names_the_files_of_earlier_runs_and_keeps_them(spark, awkward_book, warehouse):
+def test_a_purge_fails_until_the_files_of_earlier_runs_are_gone(spark, awkward_book, warehouse):
     copy = Book(spark, awkward_book, warehouse).inherited_snapshot().table
-    later_run = type(warehouse)(spark, warehouse.root, prefix=warehouse.prefix)
+    later_run = Warehouse(spark, warehouse.root, prefix=warehouse.prefix)
     with pytest.raises(CheckFailed, match=copy.head.folders[0]):
         erasure.history_purge(spark, awkward_book, later_run, strict=True)
     assert not copy.read().isEmpty()
+
+    shutil.rmtree(urlparse(copy.location(*copy.head.folders)).path)
+    after_cleaning = Warehouse(spark, warehouse.root, prefix=warehouse.prefix)
+    purged = erasure.history_purge(spark, awkward_book, after_cleaning, strict=True)
+    assert_as_stated(erasure.history_purge, purged, awkward_book)

@@ -81,7 +81,7 @@ def _local_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame
             a, b = root[a], root[b]
         return pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def roots_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
             chunk.append(batch)
@@ -94,4 +94,4 @@ def _local_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame
     chosen_end = F.least(F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
     # Rebalancing splits the edges of a hub among tasks, and merges partitions that are small.
     dealt = edges.withColumn("chosen_end", chosen_end).hint("rebalance", "chosen_end")
-    return dealt.select("a", "b").mapInArrow(contract, "node bigint, root bigint")
+    return dealt.select("a", "b").mapInArrow(roots_by_chunk, "node bigint, root bigint")

@@ -62,7 +62,7 @@ def reconcile(
 ) -> DataFrame:
     """Compare tables that should hold each ``key`` of the source once, with the same ``amount``.
 
-    The tables mark rows with a broken reference in a column ``orphaned``. The result has one row
+    The tables mark rows whose foreign key dangles in a column ``orphaned``. The result has one row
     per ``model`` and ``outcome``, with its ``keys``, ``source_total`` and ``model_total``. All
     tables meet in one aggregation, so the source is read once and no join can be skewed.
     """

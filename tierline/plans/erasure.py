@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tierline.errors import signal_failure
 from tierline.functions.values import folded, or_label, total
 from tierline.operators.components import groups_sharing_values
-from tierline.operators.skew import salted_join
+from tierline.operators.skew import hot_join_keys, salted_join
 from tierline.plans.book import UNRESOLVED, Book
 from tierline.scratch import materialize
-from tierline.session import concurrently
 from tierline.sources.table import Table
 from tierline.sources.warehouse import Warehouse
 
@@ -25,7 +24,8 @@ def history_purge(
 
     Closing a version keeps its personal data; this job rewrites the snapshot without it. The
     superseded files that this run wrote are deleted. Files from earlier runs are never deleted
-    here: the job names them, and keeps signalling failure until they are gone.
+    here: the job names them, and keeps signalling failure until they are gone. Delete the
+    customers from the source first, or the next snapshot run brings them back.
     """
     book = Book(spark, data_dir, warehouse)
     table = book.inherited_snapshot().table
@@ -37,14 +37,16 @@ def history_purge(
 
 
 def purge(table: Table, erased: DataFrame, key: str) -> tuple[int, int]:
-    """Commit the table without the erased keys; return how many keys and rows that removed."""
+    """Commit the table without the erased keys; return how many keys and rows that removed.
+
+    A table that holds none of them is left as it is, so purging again makes no new stale files.
+    """
     stored = table.read()
-    removed = salted_join(stored.select(key), erased, [key], "left_semi")
-    (keys, rows), _ = concurrently(
-        table.spark,
-        removed.agg(F.count_distinct(key), F.count("*")).first,
-        lambda: table.replace(salted_join(stored, erased, [key], "left_anti")),
-    )
+    hot = hot_join_keys(stored, erased, [key])
+    removed = salted_join(stored.select(key), erased, [key], "left_semi", hot=hot)
+    keys, rows = removed.agg(F.count_distinct(key), F.count("*")).first()
+    if rows:
+        table.replace(salted_join(stored, erased, [key], "left_anti", hot=hot))
     table.remove_own_stale_folders()
     return keys, rows
 

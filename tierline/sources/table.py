@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.errors import CommitConflict
-from tierline.operators.skew import salted_join
 from tierline.storage import Storage
 
 # Rows written with this column are stored in one folder per value and can be read apart.
@@ -149,7 +148,7 @@ class Table:
         """Replace all rows of the keys in ``rows`` or ``removed`` by ``rows``.
 
         Only the difference is written. Every ``MERGE_EVERY`` upserts, the differences are folded
-        into the table.
+        into the table. Until then readers join on ``key``, so it should have few rows per value.
         """
         if not self.exists:
             self.replace(rows, progress=progress)
@@ -239,9 +238,9 @@ class Table:
             ),
         )
         newest = layers.groupBy(key).agg(F.max(_PATCH).alias(_PATCH))
-        standing = salted_join(layers.where(~F.col(_REMOVED)), newest, [key, _PATCH], "left_semi")
-        untouched = salted_join(base, newest.select(key), [key], "left_anti")
-        return untouched.unionByName(standing.select(base.columns))
+        standing = layers.where(~F.col(_REMOVED)).join(newest, [key, _PATCH], "left_semi")
+        untouched = base.join(newest, key, "left_anti")
+        return untouched.select(base.columns).union(standing.select(base.columns))
 
     def _commit_folder(self, number: int) -> str:
         return f"{self.path}/commits/{number:010d}"
