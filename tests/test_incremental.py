@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from random import Random
 
 import pytest
@@ -61,6 +62,21 @@ def test_a_batch_that_is_offered_again_after_its_commit_counts_once(
     assert_as_stated(job, job(spark, folder, warehouse, files_per_batch=1), folder)
 
 
+def test_a_loan_moved_to_another_customer_counts_once_after_a_stop(spark, warehouse, tmp_path):
+    job, change = loans.stream_misattribution_report, {"op": "U", "changed_at": at("2025-01-01")}
+    loan = change | {"loan_id": 1, "principal_amount": 70, "origination_date": date(2025, 2, 1)}
+    folder = write_tables(
+        tmp_path,
+        customer_changes=[change | {"change_id": 1, "customer_id": 5, "risk_tier": "Premium"}],
+        loan_changes=[loan | {"change_id": 1, "customer_id": None}],
+    )
+    assert job(spark, folder, warehouse).collect() == [("Deleted / Unresolved", 70, 0, -70, 1, 0)]
+    add_file(folder, "loan_changes", [loan | {"change_id": 2, "customer_id": 5}])
+    with stopping_before_commit("report_loans", 2):
+        job(spark, folder, warehouse)
+    assert job(spark, folder, warehouse).collect() == [("Premium", 70, 70, 0, 1, 1)]
+
+
 def test_a_late_change_can_remove_a_customers_only_version(spark, warehouse, tmp_path):
     change = {"customer_id": 1, "changed_at": at("2025-01-01"), "risk_tier": "Premium"}
     folder = write_tables(tmp_path, customer_changes=[change | {"change_id": 1, "op": "I"}])

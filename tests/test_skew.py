@@ -62,7 +62,7 @@ def test_salting_does_not_change_a_join(spark, skewed, how):
 
 def test_a_small_batch_does_not_have_a_large_table_shuffled(spark, capsys):
     table, batch = spark.range(5_000_000), spark.range(3)
-    assert ") Exchange" not in physical_plan(narrowed(table, batch, "id"), capsys)
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(narrowed(table, batch, "id"), capsys)
     assert narrowed(table, batch, "id").count() == 3
     assert narrowed(table, table, "id") is table
 

@@ -20,8 +20,12 @@ MAX_HOT_KEYS = 1_000
 # Salts land on tasks by hash, so it takes several per task to load the tasks evenly.
 SALTS_PER_TASK = 4
 
+# A key at the limit shows up this often in the sample, which tells its size to within about 7%.
 _SAMPLED_ROWS_PER_KEY = 200
+# A low guess at a row's size in Parquet, to tell from file sizes that no key can be hot.
 _STORED_BYTES_PER_ROW = 16
+# A table is narrowed to a batch's keys only if it is this many times their size.
+_WORTH_NARROWING = 20
 _SALT = "_salt"
 
 
@@ -138,7 +142,8 @@ def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     Spark cannot broadcast the preserved side of an outer join, so even a tiny batch would have a
     large table shuffled whole. A semi join avoids that if the batch's keys can be broadcast.
     """
-    keys = batch.select(key)
-    if estimated_bytes(keys) <= broadcast_limit(table.sparkSession) < estimated_bytes(table):
+    keys, limit = batch.select(key).distinct(), broadcast_limit(table.sparkSession)
+    size = estimated_bytes(table)
+    if size > limit and estimated_bytes(keys) <= min(limit, size // _WORTH_NARROWING):
         return table.join(keys, key, "left_semi")
     return table

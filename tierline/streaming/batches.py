@@ -34,10 +34,13 @@ class Batch:
     def is_in(self, table: Table) -> bool:
         return table.head.progress == self.progress
 
-    def logged_in(self, log: Table) -> DataFrame:
-        """Add the batch to a log of all batches; return the log with ``_is_new`` on its rows."""
+    def append(self, log: Table, rows: DataFrame) -> None:
+        """Add rows to a log as this batch's, unless the log already has the batch."""
         if not self.is_in(log):
-            log.append(self.rows.withColumn(_BATCH, F.lit(self.mark)), progress=self.progress)
+            log.append(rows.withColumn(_BATCH, F.lit(self.mark)), progress=self.progress)
+
+    def read(self, log: Table) -> DataFrame:
+        """The whole log, with ``_is_new`` true on this batch's rows."""
         return log.read().withColumn(IS_NEW, F.col(_BATCH) == self.mark).drop(_BATCH)
 
 
@@ -76,13 +79,16 @@ def follow(
     writer.start().awaitTermination()
 
 
-def rows_of_keys(log: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The log's rows whose key occurs in ``keys``.
+def rows_of_touched_keys(log: DataFrame, key: str) -> DataFrame:
+    """The log's new rows, and its earlier rows for the same keys.
 
     The keys are stored first. Spark then knows their size, and spares the log a shuffle if they
     are few enough to broadcast.
     """
-    return salted_join(log, materialize(keys.select(key).distinct()), [key], "left_semi")
+    new = log.where(IS_NEW)
+    touched = materialize(new.select(key).distinct())
+    earlier = salted_join(log.where(~F.col(IS_NEW)), touched, [key], "left_semi")
+    return materialize(earlier).unionByName(new)
 
 
 def revise_totals(

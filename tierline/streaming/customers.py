@@ -41,7 +41,8 @@ def stream_customer_history(
     history = warehouse.table("customers_streamed", SNAPSHOTS, _HISTORY)
 
     def merge(batch: Batch) -> None:
-        changes, outdated = batch.logged_in(seen), None
+        batch.append(seen, batch.rows)
+        changes, outdated = batch.read(seen), None
         if history.exists:
             changes, outdated = reopen_history(
                 history.read(), changes, changes.where(IS_NEW), CUSTOMER_LOG
@@ -100,7 +101,8 @@ def stream_tier_moves(
     counts = warehouse.table("tier_moves", MARTS, _MOVE_COUNTS)
 
     def merge(batch: Batch) -> None:
-        log = batch.logged_in(seen)
+        batch.append(seen, batch.rows)
+        log = batch.read(seen)
         changes = changes_to_replay(log, log.where(IS_NEW), CUSTOMER_LOG) if counts.exists else log
         revise_totals(counts, batch, changes, _count_moves, _MOVE)
 

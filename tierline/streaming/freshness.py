@@ -41,9 +41,8 @@ def stream_freshness_gaps(
     def merge(batch: Batch) -> None:
         both = F.array(F.min("_synced_at"), F.max("_synced_at")).alias("edges")
         edges = batch.rows.groupBy("slot").agg(both).select(F.explode("edges").alias("_synced_at"))
-        at_edges = salted_join(batch.rows, edges, ["_synced_at"], "left_semi")
-        arrivals = Batch(at_edges, batch.mark).logged_in(seen)
-        gaps.replace(_gaps(arrivals, warn_hours, error_hours), progress=batch.progress)
+        batch.append(seen, salted_join(batch.rows, edges, ["_synced_at"], "left_semi"))
+        gaps.replace(_gaps(batch.read(seen), warn_hours, error_hours), progress=batch.progress)
 
     slot = F.floor(hours_between(instant(EPOCH), F.col("_synced_at")) / warn_hours)
     stream = read_stream(spark, data_dir, "customer_changes", files_per_batch)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators.attribution import side_by_side
+from tierline.operators.change_log import newer_changes
 from tierline.operators.ranking import last_per_key
 from tierline.operators.skew import hot_join_keys, narrowed
 from tierline.operators.timeline import Timeline
@@ -12,21 +13,25 @@ from tierline.plans.facts import stamp_loans
 from tierline.plans.marts import REPORT_COLUMNS
 from tierline.scratch import materialize
 from tierline.sources.delivered import read_stream
-from tierline.sources.schemas import LOAN_ATTRIBUTES, ddl
+from tierline.sources.schemas import DELIVERED, LOAN_ATTRIBUTES, ddl
 from tierline.sources.warehouse import MARTS, STREAMS, Warehouse
 from tierline.streaming.batches import (
     FILES_PER_BATCH,
-    IS_NEW,
     Batch,
     follow,
     revise_totals,
-    rows_of_keys,
+    rows_of_touched_keys,
 )
 
 _STAMPED_CHANGES = (
     f"change_id bigint, loan_id bigint, {ddl(LOAN_ATTRIBUTES)}, "
     "customer_snapshot_key string, risk_tier_at_origination string"
 )
+_LOAN_STATE = {
+    name: kind
+    for name, kind in DELIVERED["loan_changes"].items()
+    if name not in ("loan_type", "status", "_synced_at")
+}
 _REPORT = (
     "risk_tier string, total_principal_type1 decimal(38,2), total_principal_type2 decimal(38,2), "
     "misattribution_amount decimal(38,2), loan_count_type1 bigint, loan_count_type2 bigint"
@@ -81,59 +86,69 @@ def stream_misattribution_report(
 ) -> DataFrame:
     """Keep ``marts.report_streamed`` current from the loan and the customer change stream.
 
-    Each batch re-attributes only the loans that it changes, or whose customer it changes, and
-    corrects the report by the difference.
+    A ledger records, per customer and day, the principal gained or lost and the day's last tier.
+    Each batch re-attributes the entries of the customers it touches and corrects the report by
+    the difference. So a customer's change costs a row per day, however many loans they hold.
     """
     warehouse = Book(spark, data_dir, warehouse).warehouse
-    seen = warehouse.table("report_log", STREAMS)
+    ledger = warehouse.table("report_ledger", STREAMS)
+    loans = warehouse.table("report_loans", STREAMS, ddl(_LOAN_STATE))
     report = warehouse.table("report_streamed", MARTS, _REPORT)
 
+    def record(batch: Batch) -> None:
+        of_loan = F.col("loan_id").isNotNull()
+        arrived = batch.rows.where(of_loan).select(*_LOAN_STATE)
+        newer = materialize(newer_changes(arrived, loans.read_with_superseded(), LOAN_LOG))
+        replaced = loans.read().join(newer, "loan_id", "left_semi")
+        exposure = _exposure_entries(newer, replaced)
+        tiers = _tier_entries(batch.rows.where(~of_loan))
+        batch.append(ledger, exposure.unionByName(tiers, allowMissingColumns=True))
+        loans.upsert(newer, "loan_id", progress=batch.progress)
+
     def merge(batch: Batch) -> None:
-        log = batch.logged_in(seen)
-        changes = _changes_to_revisit(log) if report.exists else log
-        revise_totals(report, batch, changes, _report_of, ["risk_tier"])
-
-    shared = ["customer_id", "op", "changed_at", "change_id"]
-    loans = read_stream(spark, data_dir, "loan_changes", files_per_batch)
-    customers = read_stream(spark, data_dir, "customer_changes", files_per_batch)
-    stream = loans.select(*shared, "loan_id", "principal_amount", "origination_date").unionByName(
-        customers.select(*shared, "risk_tier"), allowMissingColumns=True
+        if not batch.is_in(loans):
+            record(batch)
+        entries = batch.read(ledger)
+        entries = rows_of_touched_keys(entries, "customer_id") if report.exists else entries
+        revise_totals(report, batch, entries, _report_of, ["risk_tier"])
+
+    loan_changes = read_stream(spark, data_dir, "loan_changes", files_per_batch)[list(_LOAN_STATE)]
+    customer_changes = read_stream(spark, data_dir, "customer_changes", files_per_batch).select(
+        "customer_id", *CUSTOMER_LOG.order, CUSTOMER_LOG.value("risk_tier").alias("tier")
     )
-    follow(stream, warehouse, "report", merge, [seen, report], every_seconds)
+    stream = loan_changes.unionByName(customer_changes, allowMissingColumns=True)
+    follow(stream, warehouse, "report", merge, [ledger, loans, report], every_seconds)
     return report.read()
 
 
-def _by_source(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The loan changes and the customer changes in the combined log."""
-    of_loan = F.col("loan_id").isNotNull()
-    return log.where(of_loan), log.where(~of_loan)
+def _exposure_entries(newer: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The ``amount`` and number of ``facts`` that a batch adds per customer and origination day."""
+    signed = newer.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+    amount = F.col("sign") * F.col("principal_amount")
+    return (
+        signed.where(~LOAN_LOG.is_delete())
+        .groupBy("customer_id", F.col("origination_date").alias("day"))
+        .agg(F.sum(amount).alias("amount"), F.sum("sign").alias("facts"))
+        .where("amount != 0 OR facts != 0")
+    )
 
 
-def _changes_to_revisit(log: DataFrame) -> DataFrame:
-    """All changes of the loans that the new rows may affect, and of those loans' customers."""
-    loans, customers = _by_source(log)
-    of_changed_customers = rows_of_keys(loans, customers.where(IS_NEW), "customer_id")
-    affected = of_changed_customers.unionByName(loans.where(IS_NEW))
-    loans = materialize(rows_of_keys(loans, affected, "loan_id"))
-    return loans.unionByName(materialize(rows_of_keys(customers, loans, "customer_id")))
+def _tier_entries(changes: DataFrame) -> DataFrame:
+    """Each customer's last change of each day, as no other can decide a loan's tier."""
+    day = F.col("changed_at").cast("date").alias("day")
+    changes = changes.select("customer_id", day, *CUSTOMER_LOG.order, "tier")
+    return last_per_key(changes, ["customer_id", "day"], CUSTOMER_LOG.order)
 
 
-def _report_of(log: DataFrame) -> DataFrame:
-    loan_changes, customer_changes = _by_source(log)
-    loans = last_per_key(loan_changes.drop("risk_tier", IS_NEW), ["loan_id"], LOAN_LOG.order)
-    from_then_on = customer_changes.select(
-        "customer_id",
-        *CUSTOMER_LOG.order,
-        CUSTOMER_LOG.value("risk_tier").alias("tier"),
-        F.col("changed_at").alias("valid_from"),
-        F.lit(None).alias("valid_to"),
-    )
-    tiers = Timeline.of(from_then_on, "customer_id", ["tier"], CUSTOMER_LOG.order)
-    hot = hot_join_keys(loan_changes, tiers.spans, ["customer_id"])
-    attributed = tiers.lookup(loans.where(~LOAN_LOG.is_delete()), "origination_date", hot)
-    totals = attributed.selectExpr(
-        "stack(2, 1, current.tier, 2, version.tier) AS (scd_type, risk_tier)",
-        "principal_amount AS amount",
-        "1L AS facts",
+def _report_of(entries: DataFrame) -> DataFrame:
+    is_exposure = F.col("facts").isNotNull()
+    from_then_on = {"valid_from": F.col("day"), "valid_to": F.lit(None)}
+    tiers = entries.where(~is_exposure).withColumns(from_then_on)
+    exposure = entries.where(is_exposure).select("customer_id", "day", "amount", "facts")
+    both_types = "stack(2, 1, current.tier, 2, version.tier) AS (scd_type, risk_tier)"
+    totals = (
+        Timeline.of(tiers, "customer_id", ["tier"], CUSTOMER_LOG.order)
+        .lookup(exposure, "day")
+        .selectExpr(both_types, "amount", "facts")
     )
     return side_by_side(totals, "risk_tier").withColumnsRenamed(REPORT_COLUMNS)
