@@ -12,7 +12,7 @@ from tierline.operators.versioning import SnapshotSpec
 from tierline.plans import snapshots
 from tierline.plans.book import SNAPSHOT, TIERS, Book
 from tierline.sources.delivered import LONG_BACKLOG_RUNS
-from tierline.sources.snapshot import Snapshot
+from tierline.sources.snapshot import Snapshot, compact
 
 EMPLOYEES = "badge string, grade string, edited timestamp_ntz"
 BY_STAMP = SnapshotSpec(key="badge", updated_at="edited")
@@ -79,6 +79,19 @@ def test_the_history_follows_a_source_that_gains_and_loses_columns(spark, employ
     assert bag(versions) == bag([("a", None, day(1)), (None, 7, day(15))])
 
 
+def test_compaction_keeps_every_version_and_runs_go_on_after_it(spark, employees):
+    def run(number):
+        return employees.run(frame(spark, EMPLOYEES, [("e1", "a", day(number))]), day(number))
+
+    reports = [run(number) for number in (1, 2, 3)]
+    before = bag(employees.read().collect())
+    compact(employees.table)
+    assert len(employees.table.head.folders) == 2
+    assert bag(employees.read().collect()) == before
+    assert employees.runs() == reports
+    assert run(4).total_versions == employees.read().count() == 4
+
+
 def test_a_history_cannot_be_continued_under_another_key(spark, employees):
     source = frame(spark, EMPLOYEES, [("e1", "a", day(1))])
     employees.run(source, day(10))

@@ -19,7 +19,7 @@ from tierline.operators.versioning import SnapshotSpec
 from tierline.plans.source_changes import TierMove
 from tierline.scratch import scratch_scope
 from tierline.session import session_builder
-from tierline.sources.snapshot import Snapshot
+from tierline.sources.snapshot import Snapshot, compact
 from tierline.sources.table import Table
 from tierline.sources.warehouse import Warehouse
 
@@ -117,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--warehouse", required=True, help="folder of the warehouse")
     sql.add_argument("--output", help=_OUTPUT_HELP)
 
+    compaction = command("compact", _compact)
+    compaction.add_argument("--table", required=True, help="folder of the snapshot table")
+
     stale = command("stale_folders", _stale_folders)
     stale.add_argument("--table", required=True, help="folder of the table")
 
@@ -182,6 +185,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(Warehouse(spark, args.warehouse).sql(args.query), args.output)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that runs have added to a snapshot table."""
+    compact(Table(spark, args.table))
+
+
 def _stale_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the data folders that a table no longer uses, for deletion while nothing writes it."""
     for folder in Table(spark, args.table).stale_folders():

@@ -93,10 +93,11 @@ class Snapshot:
 
     def runs(self) -> list[RunReport]:
         """The record of committed runs, oldest first."""
-        summaries = (commit.summary for commit in self.table.commits() if commit.summary)
+        summaries = (commit.summary for commit in self.table.commits())
         return [
             RunReport(**summary | {"run_at": datetime.fromisoformat(summary["run_at"])})
             for summary in summaries
+            if "run_at" in summary
         ]
 
     def _merge(self, run: Run, fresh: bool) -> RunReport:
@@ -157,3 +158,14 @@ class Snapshot:
             F.count_if(F.col(PART) == SETTLED).alias("settled"),
         )
         return self.table.write(counted.drop(IS_LATEST)), size.get
+
+
+def compact(table: Table) -> None:
+    """Merge a snapshot's settled versions, to which every run adds small files, into large ones."""
+    head = table.head
+    settled = folders_of(head.folders, SETTLED)
+    if len(settled) > 1:
+        merged = table.write(table.read(SETTLED).hint("rebalance").withColumn(PART, F.lit(SETTLED)))
+        others = [folder for folder in head.folders if folder not in settled]
+        size = {"settled_versions": head.summary["settled_versions"]}
+        table.commit(merged + others, table.schema, summary=size)
