@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.awkward import HOT_CUSTOMER
 from tests.helpers import bag, physical_plan, settings
 from tierline.operators.ordered import (
     OrderedRows,
@@ -17,6 +18,7 @@ from tierline.operators.ordered import (
 )
 from tierline.operators.skew import find_hot_keys, narrowed, salted_join
 from tierline.plans import reports, serving
+from tierline.plans.book import Book
 from tierline.session import HOT_KEY_ROWS
 
 ROWS = 30_000
@@ -53,6 +55,12 @@ def test_a_salted_join_leaves_no_task_with_a_hot_key(spark, skewed, columns):
     assert largest_share(salted_join(many, few, ["k"])) < 1 / 7
 
 
+def test_a_retried_task_salts_its_rows_as_before_in_whatever_order_they_come(skewed):
+    salt = find_hot_keys(skewed, ["k"]).salt(skewed.columns)
+    reordered = skewed.sortWithinPartitions(F.desc("id"))
+    assert bag(skewed.select("id", salt).collect()) == bag(reordered.select("id", salt).collect())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, skewed, how):
     few = spark.range(ROWS).selectExpr("CAST(id % 9000 AS INT) AS k", "-id AS v")
@@ -108,6 +116,16 @@ def test_the_clustered_history_is_joined_without_a_shuffle(spark, small_book, ca
         assert (shuffles(serving.asof_join_inner), shuffles(serving.clustered_asof_join)) == (2, 1)
 
 
+def test_a_huge_history_is_kept_out_of_the_buckets(spark, awkward_book, warehouse, as_if_huge):
+    serving.clustered_asof_join(spark, awkward_book, warehouse, buckets=3)
+    clustered, overflow = (
+        [row.customer_id for row in spark.table(f"{warehouse.prefix}snapshots.{name}").collect()]
+        for name in ("customers_clustered", "customers_overflow")
+    )
+    assert HOT_CUSTOMER in overflow and set(overflow).isdisjoint(clustered)
+    assert len(clustered + overflow) == Book(spark, awkward_book).versions().count()
+
+
 def test_rankings_are_thinned_before_their_shuffle(spark, small_book, capsys):
     plan = physical_plan(reports.top_misattributed_customers(spark, small_book), capsys)
     assert "row_number(), 100, Partial" in plan

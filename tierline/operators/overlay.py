@@ -81,6 +81,7 @@ def _paired_by_key(
 
 
 def _paired_by_number(intervals: DataFrame, steps: DataFrame, key: str) -> DataFrame:
+    """An interval's steps are listed in blocks, so that a very long one is shared among tasks."""
     first, last = F.col("first_step"), F.col("last_step")
     block_start = F.explode(F.sequence(first, last, F.lit(_STEPS_PER_BLOCK)))
     block_end = F.least(last, F.col("block") + (_STEPS_PER_BLOCK - 1))

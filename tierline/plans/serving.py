@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators import intervals
 from tierline.operators.matching import match_on_day
-from tierline.operators.skew import salted_join
+from tierline.operators.skew import find_hot_keys, salted_join
 from tierline.plans.book import Book
 from tierline.plans.marts import type2_fact
 from tierline.scratch import materialize
@@ -90,18 +90,24 @@ def clustered_asof_join(
 ) -> DataFrame:
     """Store the history clustered by customer, and answer ``asof_join_inner`` from that table.
 
-    Joins to the table do not shuffle it, and a lookup of one customer reads one bucket. There
-    are as many buckets as shuffle partitions, unless given.
+    Joins to ``snapshots.customers_clustered`` do not shuffle it, and a lookup of one customer
+    reads one bucket. There are as many buckets as shuffle partitions, unless given. Customers
+    with too many versions for one bucket go to ``snapshots.customers_overflow`` instead.
     """
     book = Book(spark, data_dir, warehouse)
+    loans, versions = book.loans(), book.versions()
+    oversized = find_hot_keys(versions, ["customer_id"])
+    overflows = oversized.is_hot()
     clustered = book.warehouse.publish_clustered(
         "customers_clustered",
-        book.versions(),
+        versions.where(~overflows),
         "customer_id",
         buckets or shuffle_partitions(spark),
         SNAPSHOTS,
     )
-    return _covered_loans(book.loans(), clustered, clustered=True)
+    overflow = book.warehouse.publish("customers_overflow", versions.where(overflows), SNAPSHOTS)
+    pairs = _covered_loans(loans.where(~overflows), clustered, clustered=True)
+    return pairs.union(_covered_loans(loans.where(overflows), overflow)) if oversized else pairs
 
 
 def dimension_as_of(

@@ -5,7 +5,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierline.operators.skew import find_hot_keys
 from tierline.scratch import scratch_folder
 from tierline.sources.schemas import ddl
 from tierline.sources.table import Table
@@ -60,18 +59,13 @@ class Warehouse:
     ) -> DataFrame:
         """As ``publish``, bucketed and sorted by ``key``, so that joins on it need no shuffle.
 
-        Each bucket is written by one task, except that a hot key stays spread over the tasks
-        that read it.
+        Each bucket is written and read by one task, so the rows should have no hot key.
         """
-        hot = find_hot_keys(rows, [key])
-        arranged = rows.where(~hot.is_hot()).repartition(buckets, key)
-        if hot:
-            arranged = arranged.unionByName(rows.where(hot.is_hot()))
         table = self.table(name, layer)
         folder = table.new_folder()
         # Spark writes buckets only through the catalog. Dropping an external table keeps its files.
         draft = self.catalog_name(f"{name}_{folder}", layer)
-        writer = arranged.write.bucketBy(buckets, key).sortBy(key)
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(draft, format="parquet", path=table.location(folder))
         stored = self.spark.table(draft)
         self.spark.sql(f"DROP TABLE {draft}")
