@@ -33,7 +33,8 @@ def smallest_reachable(edges):
 def test_each_node_is_labelled_with_the_smallest_that_it_reaches(spark, in_one_task):
     edges = made_up_graph()
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": str(in_one_task)}):
-        found = connected_components(frame(spark, EDGES, edges)).collect()
+        chunk = len(edges) if in_one_task else 200
+        found = connected_components(frame(spark, EDGES, edges), chunk).collect()
     assert bag(found) == bag(smallest_reachable(edges).items())
 
 

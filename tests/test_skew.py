@@ -48,6 +48,18 @@ def test_only_the_heavy_key_is_hot_even_if_it_is_null(skewed):
     assert bag(hot.groupBy("k").count().collect()) == bag([(None, ROWS // 3)])
 
 
+def test_thousands_of_hot_keys_are_all_split(spark):
+    rows = spark.range(3_000 * 30).selectExpr("id % 3000 AS k")
+    with settings(spark, {HOT_KEY_ROWS: "25"}):
+        assert rows.where(~find_hot_keys(rows, ["k"]).is_hot()).isEmpty()
+
+
+def test_salting_tolerates_maps_and_columns_named_like_its_own(spark, skewed):
+    many = skewed.selectExpr("k", "id AS _salt", "map(1, id) AS `a.b`", "1 AS _other_k")
+    joined = salted_join(many, spark.range(ROWS).toDF("k"), ["k"])
+    assert (joined.columns, joined.count()) == (many.columns, ROWS)
+
+
 @pytest.mark.parametrize("columns", [["k", "id"], ["k"]], ids=["distinct_rows", "exact_copies"])
 def test_a_salted_join_leaves_no_task_with_a_hot_key(spark, skewed, columns):
     many, few = skewed.select(columns), spark.range(ROWS).selectExpr("id AS k", "-id AS v")

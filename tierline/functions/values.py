@@ -14,6 +14,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(stem: str, taken: Iterable[str]) -> str:
+    """A name for a working column that clashes with none of the names taken."""
+    folded_names = {name.lower() for name in taken}
+    while stem.lower() in folded_names:
+        stem += "_"
+    return stem
+
+
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """The exact sum of the amounts (of rows meeting ``where``); 0 if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount

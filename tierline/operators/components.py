@@ -3,7 +3,7 @@
 In each pass, every task merges the nodes that its own edges connect. Only the nodes that several
 tasks have seen still join anything, and they make up the next, smaller graph. Edges are dealt to
 tasks by a randomly chosen end, so neighbouring edges meet and even a long chain loses about a
-third of its length per pass.
+third of its length per pass. The last pass is the one whose edges fit into a single chunk.
 """
 
 from collections.abc import Iterator
@@ -41,20 +41,18 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
     ``edges`` has two ``bigint`` columns, the ends of an undirected edge.
     """
-    edges, passes = edges.toDF("a", "b").where("a != b"), []
-    while True:
-        roots = materialize(_local_roots(edges, len(passes), edges_per_chunk))
+    edges, passes = materialize(edges.toDF("a", "b").where("a != b")), []
+    while edges.count() > edges_per_chunk:
+        roots = materialize(_local_roots(_dealt(edges, len(passes)), edges_per_chunk))
         leaders = roots.groupBy("node").agg(
             F.min("root").alias("leader"), F.max("root").alias("rival")
         )
-        contested = leaders.where("leader < rival")
         passes.append(leaders.drop("rival"))
-        if contested.isEmpty():
-            break
-        edges = salted_join(roots, contested, ["node"]).where("root != leader")
-        edges = edges.select(F.col("root").alias("a"), F.col("leader").alias("b"))
+        contested = salted_join(roots, leaders.where("leader < rival"), ["node"])
+        edges = materialize(contested.where("root != leader").selectExpr("root a", "leader b"))
 
-    components = passes.pop().toDF("node", "component")
+    last_roots = _local_roots(edges.coalesce(1), edges_per_chunk)
+    components = materialize(last_roots.toDF("node", "component"))
     for leaders in reversed(passes):
         merged = salted_join(leaders, components.toDF("leader", "component"), ["leader"], "left")
         component = F.coalesce("component", "leader").alias("component")
@@ -62,7 +60,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return components
 
 
-def _local_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+def _dealt(edges: DataFrame, seed: int) -> DataFrame:
+    chosen_end = F.least(F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
+    # Rebalancing splits the edges of a hub among tasks, and merges partitions that are small.
+    dealt = edges.withColumn("chosen_end", chosen_end).hint("rebalance", "chosen_end")
+    return dealt.sortWithinPartitions("chosen_end").select("a", "b")
+
+
+def _local_roots(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
     """For each ``node`` in each chunk of edges, the smallest node it reaches there: its ``root``.
 
     The functions are nested so that Spark sends them along, and executors need not import them.
@@ -91,7 +96,4 @@ def _local_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame
         if chunk:
             yield roots_of(chunk)
 
-    chosen_end = F.least(F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
-    # Rebalancing splits the edges of a hub among tasks, and merges partitions that are small.
-    dealt = edges.withColumn("chosen_end", chosen_end).hint("rebalance", "chosen_end")
-    return dealt.select("a", "b").mapInArrow(roots_by_chunk, "node bigint, root bigint")
+    return edges.mapInArrow(roots_by_chunk, "node bigint, root bigint")

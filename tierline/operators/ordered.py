@@ -149,10 +149,9 @@ class OrderedRows:
                 *(s.over(F.col(n), across).alias(carried[n]) for n, s in scans.items()),
             )
         )
-        # Slices are ranges, so there are at most MAX_HOT_KEYS more summaries than slices.
         return (
             self._scanned(stored, slice_keys, scans)
-            .join(F.broadcast(summaries), F.struct(*slice_keys) == F.col(_SLICE_KEY))
+            .join(materialize(summaries), F.struct(*slice_keys) == F.col(_SLICE_KEY))
             .withColumns({n: s.combine(F.col(n), F.col(carried[n])) for n, s in scans.items()})
             .drop(_SLICE_KEY, *carried.values())
         )

@@ -1,12 +1,15 @@
 """Lopsided joins: on keys with too many rows for one task, or of a small batch to a big table."""
 
 import math
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.functions.values import quoted, spare_name
 from tierline.session import (
     HOT_KEY_ROWS,
     broadcast_limit,
@@ -15,8 +18,8 @@ from tierline.session import (
     shuffle_partitions,
 )
 
-# Any key beyond the heaviest thousand holds under a thousandth of the rows, and is joined unsalted.
-MAX_HOT_KEYS = 1_000
+# Keys are hashed into this many slots, so any number of hot keys has a bounded description.
+KEY_SLOTS = 1 << 18
 # Salts land on tasks by hash, so it takes several per task to load the tasks evenly.
 SALTS_PER_TASK = 4
 
@@ -26,15 +29,15 @@ _SAMPLED_ROWS_PER_KEY = 200
 _STORED_BYTES_PER_ROW = 16
 # A table is narrowed to a batch's keys only if it is this many times their size.
 _WORTH_NARROWING = 20
-_SALT = "_salt"
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table: for the hash of each, the number of salts to spread it over.
+    """The hot keys of a table: for the slot of each, the number of salts to spread it over.
 
-    They only decide where rows are processed. Missing a key, or taking in another with the same
-    hash, never changes a result.
+    They only decide where rows are processed. Taking in an ordinary key that shares a slot with a
+    hot one never changes a result.
     """
 
     key_types: dict[str, str] = field(default_factory=dict)
@@ -47,7 +50,7 @@ class HotKeys:
         """Whether the row's key is hot; never null."""
         if not self:
             return F.lit(False)
-        return self._hash().isin(list(self.salts))
+        return self._in_slots(list(self.salts))
 
     def salt(self, columns: Sequence[str]) -> Column:
         """The row's salt, which is 0 unless its key is hot.
@@ -55,7 +58,7 @@ class HotKeys:
         It follows from the row and the partition that holds it, not from the order of rows. So
         even exact copies are spread, and a retried task sends each row where it went before.
         """
-        draw = F.xxhash64(F.spark_partition_id(), *columns)
+        draw = F.xxhash64(F.spark_partition_id(), *map(quoted, columns))
         return F.when(self.is_hot(), F.pmod(draw, self._salt_count())).otherwise(0)
 
     def all_salts(self) -> Column:
@@ -63,11 +66,15 @@ class HotKeys:
         return F.sequence(F.lit(0), F.when(self.is_hot(), self._salt_count() - 1).otherwise(0))
 
     def _salt_count(self) -> Column:
-        entries = ", ".join(f"{key}L, {count}L" for key, count in self.salts.items())
-        return F.expr(f"map({entries})")[self._hash()]
+        slots = defaultdict(list)
+        for slot, count in self.salts.items():
+            slots[count].append(slot)
+        counts = (F.when(self._in_slots(some), count) for count, some in slots.items())
+        return F.coalesce(*counts, F.lit(1)).cast("bigint")
 
-    def _hash(self) -> Column:
-        return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self.key_types.items()))
+    def _in_slots(self, slots: Sequence[int]) -> Column:
+        keys = ", ".join(f"try_cast({quoted(k)} AS {kind})" for k, kind in self.key_types.items())
+        return F.expr(f"pmod(xxhash64({keys}), {KEY_SLOTS}) IN ({', '.join(map(str, slots))})")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -81,26 +88,30 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     if estimated_bytes(rows) < limit * _STORED_BYTES_PER_ROW:
         return HotKeys()
     fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / limit)
-    heaviest = (
+    hot_slots = (
         rows.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys))
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .count()
         .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .groupBy(F.pmod("key_hash", F.lit(KEY_SLOTS)))
+        .max("count")
         .collect()
     )
     most_tasks = shuffle_partitions(spark)
     return HotKeys(
         {key: rows.schema[key].dataType.simpleString() for key in keys},
         {
-            key_hash: SALTS_PER_TASK * min(math.ceil(sampled / fraction / limit), most_tasks)
-            for key_hash, sampled in heaviest
+            slot: SALTS_PER_TASK * min(_power_of_two(sampled / fraction / limit), most_tasks)
+            for slot, sampled in hot_slots
         },
     )
 
 
+def _power_of_two(at_least: float) -> int:
+    return 2 ** math.ceil(math.log2(at_least))
+
+
 def hot_join_keys(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The hot keys of ``many``; none if Spark will broadcast ``few`` and shuffle nothing."""
     if estimated_bytes(few) <= broadcast_limit(few.sparkSession):
@@ -125,15 +136,18 @@ def salted_join(
     """
     if hot is None:
         hot = hot_join_keys(many, few, keys)
+    taken = [*many.columns, *few.columns]
+    salt = spare_name("_salt", taken)
     if hot:
-        many = many.withColumn(_SALT, hot.salt(many.columns))
-        few = few.withColumn(_SALT, F.explode(hot.all_salts()))
-        keys = [*keys, _SALT]
-    other = {key: f"_other_{key}" for key in keys}
+        hashable = [name for name, kind in many.dtypes if not _UNHASHABLE.search(kind)]
+        many = many.withColumn(salt, hot.salt(hashable))
+        few = few.withColumn(salt, F.explode(hot.all_salts()))
+        keys = [*keys, salt]
+    other = {key: spare_name(f"_other_{key}", taken) for key in keys}
     on = [F.col(key) == F.col(renamed) for key, renamed in other.items()]
     if condition is not None:
         on.append(condition)
-    return many.join(few.withColumnsRenamed(other), on, how).drop(_SALT, *other.values())
+    return many.join(few.withColumnsRenamed(other), on, how).drop(salt, *other.values())
 
 
 def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
