@@ -92,7 +92,7 @@ def embedding_groups(
     of_copies = points.select(
         "digest", (F.col("copies") - 1).alias("links"), F.col("vec_id").alias("original")
     )
-    totals = (
+    totals = materialize(
         of_copies.unionByName(found.select("digest", "links"), allowMissingColumns=True)
         .groupBy("digest")
         .agg(F.sum("links").alias("n_links"), F.min("original").alias("original"))

@@ -120,7 +120,7 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     field = F.when(2 * support > F.col("bar"), F.col("token")).otherwise(WILDCARD)
     in_order = F.sort_array(F.collect_list(F.struct("place", "field")))["field"]
     return (
-        salted_join(tokens, votes, ["vote"], "left")
+        salted_join(tokens, materialize(votes), ["vote"], "left")
         .fillna(1, "support")
         .withColumn("completes_bulk", completes_bulk)
         .withColumn("bar", F.max(F.when(F.col("completes_bulk"), support)).over(whole))

@@ -103,7 +103,7 @@ def _in_units(rows: DataFrame, most_bytes: float) -> DataFrame:
     A unit is a ``group`` of equal texts, or one ``piece`` for each row of a group that is too
     heavy. All rows of a group take its least point, so they stay side by side.
     """
-    groups = (
+    groups = materialize(
         rows.groupBy("group")
         .agg(F.count("*").alias("n"), F.sum("bytes").alias("total"), F.min("point").alias("least"))
         .where("n > 1")
