@@ -29,6 +29,9 @@ from tierline.operators.components import connected_components
 from tierline.operators.skew import salted_join
 from tierline.scratch import materialize
 
+# The shingles of crowded buckets are counted in so many counters, which every task can hold.
+_COUNTERS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -143,7 +146,7 @@ def _with_hubs(keyed: DataFrame) -> DataFrame:
         )
         .where("bucket < last")
     )
-    return salted_join(keyed, hubs.drop("last"), ["key"])
+    return salted_join(keyed, materialize(hubs.drop("last")), ["key"])
 
 
 def _prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,27 +155,19 @@ def _prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     With shingles ordered from rare to common, the overlap of two sets is at most what is ``left``
     of either from their first shared shingle on. So a document enters the bucket of a shingle
     only if enough of it is left there to reach the threshold with the bucket's smallest set.
+    This holds for any fixed order, so shingles that share a counter cost time but never a link.
     """
-    schema = "doc_id bigint, version bigint, shingles array<bigint>"
-    sets = materialize(texts.mapInArrow(partial(_list_shingles, similarity), schema))
-    shingles = sets.select(
-        "doc_id",
-        "version",
-        F.size("shingles").cast("bigint").alias("n_shingles"),
-        F.explode("shingles").alias("key"),
-    )
-    holders = shingles.groupBy("key").count().where("count > 1")
-    from_last = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "key")
-    percent, left, size = similarity.percent, F.col("left"), F.col("n_shingles")
-    prefixes = (
-        salted_join(shingles, holders, ["key"])
-        .withColumn("left", F.row_number().over(from_last).cast("bigint"))
-        .where(100 * left >= percent * size)
-        .select("doc_id", "n_shingles", "key", "left")
-    )
+    counted = texts.mapInArrow(partial(_count_shingles, similarity), "counter bigint, n bigint")
+    counters, totals = counted.groupBy("counter").sum("n").toArrow().columns
+    frequencies = np.zeros(_COUNTERS, np.float32)
+    frequencies[counters.to_numpy()] = totals.to_numpy()
+
+    schema = "doc_id bigint, n_shingles bigint, key bigint, left bigint"
+    prefixes = materialize(texts.mapInArrow(partial(_prefixes, similarity, frequencies), schema))
+    needed = similarity.percent * (F.col("n_shingles") + F.col("smallest"))
     return (
-        _with_hubs(materialize(prefixes))
-        .where((100 + percent) * left >= percent * (size + F.col("smallest")))
+        _with_hubs(prefixes)
+        .where((100 + similarity.percent) * F.col("left") >= needed)
         .select("bucket", "doc_id", similarity.load().alias("load"))
         .distinct()
     )
@@ -208,15 +203,31 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch(columns)
 
 
-def _list_shingles(
+def _count_shingles(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(_COUNTERS, np.int64)
+    for batch in batches:
+        for _, texts in text_slices(batch["text"]):
+            np.add.at(counts, shingle_sets(texts, similarity.shingle_words).values % _COUNTERS, 1)
+    used = np.flatnonzero(counts)
+    yield pa.record_batch({"counter": used, "n": counts[used]})
+
+
+def _prefixes(
+    similarity: Similarity, frequencies: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each document's rarest shingles, of which a similar document must share at least one."""
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
             sets = shingle_sets(texts, similarity.shingle_words)
+            owners, sizes = sets.owners, sets.sizes[sets.owners]
+            rare_first = np.lexsort((frequencies[sets.values % _COUNTERS], owners))
+            left = sets.offsets[owners + 1] - np.arange(len(owners))
             columns = {
-                "doc_id": batch["doc_id"][rows],
-                "version": [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts],
-                "shingles": pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64)),
+                "doc_id": batch["doc_id"][rows].take(owners),
+                "n_shingles": sizes,
+                "key": sets.values[rare_first].view(np.int64),
+                "left": left,
             }
-            yield pa.record_batch(columns)
+            yield pa.record_batch(columns).filter(100 * left >= similarity.percent * sizes)
