@@ -9,19 +9,20 @@ import re
 from collections.abc import Callable
 from importlib.resources import files
 
-_PACKAGES = ("tierline.plans", "tierline.streaming")
+# Statements that several packages build on lie here.
+_SHARED = "tierline.plans"
 
 
 def statement_of(job: Callable) -> str | None:
     """The statement of a job; ``None`` for estimates and models, which have no exact result."""
-    return statement(job.__name__)
+    return statement(job.__name__, job.__module__.rpartition(".")[0] or _SHARED)
 
 
-def statement(name: str) -> str | None:
-    """The named statement, with those that it refers to filled in."""
-    for package in _PACKAGES:
-        file = files(package) / "sql" / f"{name}.sql"
+def statement(name: str, package: str = _SHARED) -> str | None:
+    """The named statement of a package, with those that it refers to filled in."""
+    for place in (package, _SHARED):
+        file = files(place) / "sql" / f"{name}.sql"
         if file.is_file():
             text = file.read_text(encoding="utf-8")
-            return re.sub(r"\$([a-z_0-9]+)", lambda used: f"(\n{statement(used[1])})", text)
+            return re.sub(r"\$([a-z_0-9]+)", lambda use: f"(\n{statement(use[1], package)})", text)
     return None
