@@ -48,7 +48,8 @@ def shingle_hashes(words: Ragged, width: int) -> Ragged:
     short = words.offsets[:-1][(sizes > 0) & (sizes < width)]
     padded = np.concatenate([words.values, np.zeros(width, np.uint64)])
     hashes = np.zeros(count, np.uint64)
-    for step in range(width):
+    # From the last word back, so that a short text hashes as the same words do at their own width.
+    for step in reversed(range(width)):
         hashes *= GOLDEN
         hashes += padded[step : step + count]
         overrun = short[remaining[short] <= step]
