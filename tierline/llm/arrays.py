@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -74,11 +75,11 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     """Runs of whole texts, small enough for their working arrays to stay in the CPU's cache."""
-    encoded, start, held = utf8(texts), 0, 0
-    for end, text in enumerate(encoded, 1):
-        held += len(text)
-        if held >= _SLICE_BYTES or end - start == _SLICE_ROWS or end == len(encoded):
-            yield slice(start, end), encoded[start:end]
+    start, held = 0, 0
+    for end, size in enumerate(pc.binary_length(texts).fill_null(0).to_pylist(), 1):
+        held += size
+        if held >= _SLICE_BYTES or end - start == _SLICE_ROWS or end == len(texts):
+            yield slice(start, end), utf8(texts[start:end])
             start, held = end, 0
 
 
