@@ -14,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A string as it is written in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def spare_name(stem: str, taken: Iterable[str]) -> str:
     """A name for a working column that clashes with none of the names taken."""
     folded_names = {name.lower() for name in taken}

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from tierline.functions.values import or_label, total
 from tierline.functions.versions import is_open
-from tierline.operators.day_ranges import DAY, DayBuckets, day_ranges, timeless_ranges
+from tierline.operators.day_ranges import (
+    DAY,
+    END_DAY,
+    FIRST_DAY,
+    FOREVER,
+    UNDATED,
+    DayBuckets,
+    day_ranges,
+    timeless_ranges,
+)
 from tierline.operators.skew import HotKeys, hot_join_keys
 
 UNATTRIBUTED = "Deleted / Unresolved"
@@ -85,11 +94,12 @@ def side_by_side(totals: DataFrame, attribute: str) -> DataFrame:
 
 def _ranges_of_both_types(versions: DataFrame) -> DataFrame:
     """Every key with versions gets a Type 1 range, with a null value if none is open."""
-    type1, type2 = F.lit(1).alias("scd_type"), F.lit(2).alias("scd_type")
+    type1, open_now = F.lit(1).alias("scd_type"), F.col(END_DAY) == FOREVER
     closed_keys = versions.groupBy("key").agg(F.bool_or(is_open()).alias("open")).where("NOT open")
     return (
-        day_ranges(versions, "key", "value", type2)
-        .unionByName(timeless_ranges(versions.where(is_open()), "key", "value", type1))
+        day_ranges(versions, "key", "value")
+        .withColumn("scd_type", F.explode(F.when(open_now, F.lit([1, 2])).otherwise(F.lit([2]))))
+        .withColumn(FIRST_DAY, F.when(F.col("scd_type") == 1, UNDATED).otherwise(F.col(FIRST_DAY)))
         .unionByName(timeless_ranges(closed_keys, "key", type1), allowMissingColumns=True)
         .withColumn("copies", F.lit(1))
     )

@@ -12,7 +12,7 @@ cut into buckets that become part of the join key, so a fact only meets the rang
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.time import day_number
@@ -25,8 +25,9 @@ FIRST_DAY, END_DAY, DAY, BUCKET = "_first_day", "_end_day", "_day", "_bucket"
 # Day numbers beyond any date. Facts without a date are looked up on a day before every version.
 UNDATED, DAWN, FOREVER = -1_000_000_001, -1_000_000_000, 1_000_000_000
 
-# A bucket has this many days, and a key has at most this many on either side of its middle one.
-_BUCKET_DAYS, _BUCKET_REACH = 32, 256
+_BUCKET_DAYS = 32
+# A key's buckets reach this far to either side of its middle one, and one more per so many dates.
+_BUCKET_REACH, _DATES_PER_BUCKET = 256, 8
 _NO_BUCKET = FOREVER
 _FIRST_BUCKET, _LAST_BUCKET = _LAYOUT = "_first_bucket", "_last_bucket"
 
@@ -60,23 +61,31 @@ class DayBuckets:
 
     @classmethod
     def of(cls, ranges: DataFrame, key: str) -> "DayBuckets":
-        """Lay buckets over the days on which the versions of a long history start.
+        """Lay buckets over the dates on which the versions of a long history start and end.
 
-        The outermost buckets reach to the ends of time, so that stray dates add no more.
+        They surround the median of the key's distinct dates, so a sentinel such as 9999-12-31
+        counts once however many versions carry it. The outermost buckets reach to the ends of
+        time, so that stray dates add no more.
         """
-        start = F.floor(F.nullif(F.col(FIRST_DAY), F.lit(DAWN)) / _BUCKET_DAYS)
-        middle = F.coalesce(F.floor(F.avg(start)), F.lit(0))
+        limit = setting(ranges.sparkSession, LONG_HISTORY_ROWS)
+        counts = ranges.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(DAY))
+        long_keys = materialize_if_any(counts.where(F.col(DAY) > limit).select(key))
+        if long_keys is None:
+            return cls(key)
+
+        day, bucket, of_key = F.col(DAY), F.col(BUCKET), Window.partitionBy(key)
+        middle = F.percentile_approx(bucket, 0.5).over(of_key)
+        reach = _BUCKET_REACH + F.count("*").over(of_key) / _DATES_PER_BUCKET
         layout = (
-            ranges.groupBy(key)
-            .agg(
-                F.count("*").alias("versions"),
-                F.greatest(F.min(start), middle - _BUCKET_REACH).cast("int").alias(_FIRST_BUCKET),
-                F.least(F.max(start), middle + _BUCKET_REACH).cast("int").alias(_LAST_BUCKET),
-            )
-            .where(F.col("versions") > setting(ranges.sparkSession, LONG_HISTORY_ROWS))
-            .drop("versions")
+            salted_join(ranges.select(key, FIRST_DAY, END_DAY), long_keys, [key], "left_semi")
+            .select(key, F.explode(F.array(FIRST_DAY, END_DAY)).alias(DAY))
+            .distinct()
+            .withColumn(BUCKET, F.when(F.abs(day) < FOREVER, F.floor(day / _BUCKET_DAYS)))
+            .withColumn(BUCKET, F.when(F.abs(bucket - middle) <= reach, bucket.cast("int")))
+            .groupBy(key)
+            .agg(F.zeroifnull(F.min(bucket)), F.zeroifnull(F.max(bucket)))
         )
-        return cls(key, materialize_if_any(layout))
+        return cls(key, materialize_if_any(layout.toDF(key, *_LAYOUT)))
 
     def __bool__(self) -> bool:
         return self.layout is not None
@@ -109,22 +118,34 @@ class DayBuckets:
         """
         if not self:
             return ranges
+        short, long = self.split(ranges)
+        return self.unite(short, condense(self.pieces(condense(long))))
+
+    def split(self, ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ranges of the short histories, and those of the long ones."""
         hot = hot_join_keys(ranges, self.layout, [self.key])
-        short = salted_join(ranges, self.layout, [self.key], "left_anti", hot=hot)
-        long = salted_join(ranges, self.layout, [self.key], hot=hot)
+        sides = ("left_anti", "left_semi")
+        return tuple(salted_join(ranges, self.layout, [self.key], how, hot=hot) for how in sides)
+
+    def pieces(self, long: DataFrame) -> DataFrame:
+        """Ranges of long histories, once for each bucket that they reach into and cut to it."""
         bucket, first, end = F.col(BUCKET), F.col(FIRST_DAY), F.col(END_DAY)
         start = bucket * _BUCKET_DAYS
         borders = {
             FIRST_DAY: F.greatest(first, F.when(bucket > F.col(_FIRST_BUCKET), start)),
             END_DAY: F.least(end, F.when(bucket < F.col(_LAST_BUCKET), start + _BUCKET_DAYS)),
         }
-        pieces = (
-            condense(long)
+        return (
+            salted_join(long, self.layout, [self.key])
             .withColumn(BUCKET, F.explode(F.sequence(_bucket_of(first), _bucket_of(end - 1))))
             .withColumns(borders)
             .drop(*_LAYOUT)
         )
-        return short.withColumn(BUCKET, F.lit(_NO_BUCKET)).unionByName(condense(pieces))
+
+    @staticmethod
+    def unite(short: DataFrame, pieces: DataFrame) -> DataFrame:
+        """Whole ranges of short histories and pieces of long ones, ready for ``join``."""
+        return short.withColumn(BUCKET, F.lit(_NO_BUCKET)).unionByName(pieces)
 
     def join(self, facts: DataFrame, ranges: DataFrame, how: str, hot: HotKeys) -> DataFrame:
         """Join located facts with the cut ranges that cover their day."""

@@ -8,6 +8,7 @@ versions, such as copies left by clashing runs, has its versions salted instead.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
@@ -39,26 +40,25 @@ def match_on_day(
 
     ``how`` is ``left`` or ``inner``. Say ``clustered`` if the versions are a table bucketed by
     the key: ordinary keys then get a join of their own, unsalted, which does not shuffle it.
+    Long histories are always joined apart, so they never change the plan for the other keys.
     """
     columns = [*facts.columns, *versions.select(*values).columns]
     ranges = day_ranges(versions, key, *values)
     buckets, hot = DayBuckets.of(ranges, key), hot_join_keys(facts, ranges, [key])
     piles = find_hot_keys(ranges, [key]) if buckets else HotKeys()
-    facts, pieces = buckets.locate(facts, day, hot), buckets.cut(ranges)
+    facts = buckets.locate(facts, day, hot)
+    short, long = buckets.split(ranges) if buckets else (ranges, None)
+    ordinary, branches = facts.where(~buckets.is_long()), []
+    if clustered and hot:
+        cold, ordinary = ordinary.where(~hot.is_hot()), ordinary.where(hot.is_hot())
+        branches.append(salted_join(cold, short, [key], how, covers_day(), HotKeys()))
+        short = short.where(hot.is_hot())
+    branches.append(salted_join(ordinary, short, [key], how, covers_day(), hot))
     if buckets:
         # Spark's estimate misses that cutting multiplies the ranges, so it must not broadcast them.
-        pieces = pieces.hint("merge")
-
-    def pairs(facts: DataFrame, pieces: DataFrame) -> DataFrame:
-        paired = _pairs(facts, pieces, buckets.join_keys, how, covers_day(), hot, piles)
-        return paired.select(columns)
-
-    if not (clustered and (buckets or hot)):
-        return pairs(facts, pieces)
-    skewed = buckets.is_long() | hot.is_hot()
-    short = salted_join(ranges, buckets.layout, [key], "left_anti") if buckets else ranges
-    ordinary = salted_join(facts.where(~skewed), short, [key], how, covers_day(), HotKeys())
-    return ordinary.select(columns).unionByName(pairs(facts.where(skewed), pieces.where(skewed)))
+        of_long, pieces = facts.where(buckets.is_long()), buckets.pieces(long).hint("merge")
+        branches.append(_pairs(of_long, pieces, buckets.join_keys, how, covers_day(), hot, piles))
+    return reduce(DataFrame.union, (branch.select(columns) for branch in branches))
 
 
 def _pairs(

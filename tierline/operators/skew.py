@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.values import quoted, spare_name
+from tierline.scratch import MAX_INLINE_ROWS, materialize
 from tierline.session import (
     HOT_KEY_ROWS,
     broadcast_limit,
@@ -18,7 +19,7 @@ from tierline.session import (
     shuffle_partitions,
 )
 
-# Keys are hashed into this many slots, so any number of hot keys has a bounded description.
+# Hot keys that fall into the same of so many slots are listed as that slot, which bounds the list.
 KEY_SLOTS = 1 << 18
 # Salts land on tasks by hash, so it takes several per task to load the tasks evenly.
 SALTS_PER_TASK = 4
@@ -34,10 +35,10 @@ _UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table: for the slot of each, the number of salts to spread it over.
+    """The hot keys of a table: for the hash or slot of each, the salts to spread it over.
 
-    They only decide where rows are processed. Taking in an ordinary key that shares a slot with a
-    hot one never changes a result.
+    They only decide where rows are processed. Taking in an ordinary key that falls into a listed
+    slot never changes a result.
     """
 
     key_types: dict[str, str] = field(default_factory=dict)
@@ -50,7 +51,7 @@ class HotKeys:
         """Whether the row's key is hot; never null."""
         if not self:
             return F.lit(False)
-        return self._in_slots(list(self.salts))
+        return self._is_among(list(self.salts))
 
     def salt(self, columns: Sequence[str]) -> Column:
         """The row's salt, which is 0 unless its key is hot.
@@ -66,15 +67,17 @@ class HotKeys:
         return F.sequence(F.lit(0), F.when(self.is_hot(), self._salt_count() - 1).otherwise(0))
 
     def _salt_count(self) -> Column:
-        slots = defaultdict(list)
-        for slot, count in self.salts.items():
-            slots[count].append(slot)
-        counts = (F.when(self._in_slots(some), count) for count, some in slots.items())
+        by_count = defaultdict(list)
+        for listed, count in self.salts.items():
+            by_count[count].append(listed)
+        counts = (F.when(self._is_among(some), count) for count, some in by_count.items())
         return F.coalesce(*counts, F.lit(1)).cast("bigint")
 
-    def _in_slots(self, slots: Sequence[int]) -> Column:
+    def _is_among(self, listed: Sequence[int]) -> Column:
         keys = ", ".join(f"try_cast({quoted(k)} AS {kind})" for k, kind in self.key_types.items())
-        return F.expr(f"pmod(xxhash64({keys}), {KEY_SLOTS}) IN ({', '.join(map(str, slots))})")
+        values = ", ".join(f"{value}L" for value in listed)
+        own, slot = f"xxhash64({keys})", f"pmod(xxhash64({keys}), {KEY_SLOTS})"
+        return F.expr(f"{own} IN ({values}) OR {slot} IN ({values})")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -95,23 +98,21 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .count()
         .where(F.col("count") > limit * fraction)
         .groupBy(F.pmod("key_hash", F.lit(KEY_SLOTS)))
-        .max("count")
+        .agg(F.min("key_hash"), F.count("*"), F.max("count"))
         .collect()
     )
     most_tasks = shuffle_partitions(spark)
+
+    def salts(sampled: int) -> int:
+        tasks = 2 ** math.ceil(math.log2(sampled / fraction / limit))
+        return SALTS_PER_TASK * min(tasks, most_tasks)
+
     return HotKeys(
         {key: rows.schema[key].dataType.simpleString() for key in keys},
-        {
-            slot: SALTS_PER_TASK * min(_power_of_two(sampled / fraction / limit), most_tasks)
-            for slot, sampled in hot_slots
-        },
+        {(own if held == 1 else slot): salts(sampled) for slot, own, held, sampled in hot_slots},
     )
 
 
-def _power_of_two(at_least: float) -> int:
-    return 2 ** math.ceil(math.log2(at_least))
-
-
 def hot_join_keys(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The hot keys of ``many``; none if Spark will broadcast ``few`` and shuffle nothing."""
     if estimated_bytes(few) <= broadcast_limit(few.sparkSession):
@@ -150,6 +151,18 @@ def salted_join(
     return many.join(few.withColumnsRenamed(other), on, how).drop(salt, *other.values())
 
 
+def rows_for_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The table's rows for the batch's keys.
+
+    A few keys become a filter of the scan, so Parquet skips the row groups and pages without them.
+    """
+    keys = batch.select(key).distinct()
+    few = keys.limit(MAX_INLINE_ROWS + 1).toArrow()[key].to_pylist()
+    if len(few) <= MAX_INLINE_ROWS:
+        return table.where(F.col(key).isin(few))
+    return salted_join(table, materialize(keys), [key], "left_semi")
+
+
 def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The table's rows for the batch's keys, and possibly others, to join the batch with.
 

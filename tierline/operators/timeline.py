@@ -23,6 +23,7 @@ from tierline.operators.day_ranges import (
     day_ranges,
     timeless_ranges,
 )
+from tierline.operators.range_maxima import greatest_covering
 from tierline.operators.ranking import last_per_key
 from tierline.operators.skew import HotKeys, hot_join_keys, narrowed
 from tierline.scratch import materialize
@@ -55,19 +56,13 @@ class Timeline:
         The structs hold the given ``columns``.
         """
         ranges = day_ranges(versions, key, *precedence, F.struct(*columns).alias(VERSION))
+        ranges = ranges.where(F.col(key).isNotNull())
         buckets = DayBuckets.of(ranges, key)
         if not buckets:
-            return cls(_flattened(ranges, buckets, precedence), buckets)
-
-        def winners(rivals: DataFrame) -> DataFrame:
-            same_days = rivals.drop(*precedence, VERSION).columns
-            return last_per_key(rivals, same_days, precedence)
-
-        backdrop = timeless_ranges(buckets.layout, key)
-        ranges = buckets.cut(ranges.unionByName(backdrop, allowMissingColumns=True), winners)
-        # Only a key's last bucket knows which version is open.
-        current = F.first(CURRENT, ignorenulls=True).over(Window.partitionBy(key))
-        return cls(_flattened(ranges, buckets, precedence).withColumn(CURRENT, current), buckets)
+            return cls(_short_spans(ranges, key, precedence), buckets)
+        short, long = buckets.split(ranges)
+        pieces = materialize(buckets.pieces(_long_spans(long, key, precedence)))
+        return cls(buckets.unite(_short_spans(short, key, precedence), pieces), buckets)
 
     @property
     def key(self) -> str:
@@ -147,17 +142,33 @@ def _count_before(days: Sequence[date], bound: str) -> Column:
     return F.expr(f"CASE {' '.join(cases)} ELSE {len(days)} END")
 
 
-def _flattened(ranges: DataFrame, buckets: DayBuckets, precedence: Sequence[str]) -> DataFrame:
-    """Cut each group's time wherever a range starts or ends, and keep the winner of each piece.
+def _long_spans(ranges: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
+    """The spans of histories of any length, whose versions meet in aggregates only."""
+    ranges = materialize(last_per_key(ranges, [key, FIRST_DAY, END_DAY], precedence))
+    rank = F.struct(*precedence, VERSION)
+    still_open = ranges.where(F.col(END_DAY) == FOREVER)
+    current = still_open.groupBy(key).agg(F.max(rank)[VERSION].alias(CURRENT))
+    # By now a key has one row per date, however many versions it had.
+    by_date, winner = Window.partitionBy(key).orderBy(FIRST_DAY), F.col("greatest")
+    return (
+        greatest_covering(ranges, key, rank)
+        .withColumn("is_turn", differs(winner, F.lag(winner).over(by_date)))
+        .where(F.col("is_turn") | (F.col(FIRST_DAY) == UNDATED))
+        .withColumn(END_DAY, F.lead(FIRST_DAY, 1, FOREVER).over(by_date))
+        .join(current, key, "left")
+        .select(key, FIRST_DAY, END_DAY, winner[VERSION].alias(VERSION), CURRENT)
+    )
 
-    A group is collected, and is known to be small: it is either a history that ``DayBuckets``
-    counted as short, or one bucket with at most one range per pair of days.
+
+def _short_spans(ranges: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
+    """Cut each key's time wherever a range starts or ends, and keep the winner of each piece.
+
+    A key's ranges are collected, so there must be at most ``spark.tierline.longHistoryRows``.
     """
-    best_first = Window.partitionBy(*buckets.join_keys).orderBy(*map(F.desc, precedence))
+    best_first = Window.partitionBy(key).orderBy(*map(F.desc, precedence))
     group = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stack, edges = F.col("stack"), F.col("edges")
-    bounds = F.concat(stack[FIRST_DAY], stack[END_DAY])
-    all_time = F.concat(bounds, F.lit([UNDATED, FOREVER]))
+    bounds = F.concat(stack[FIRST_DAY], stack[END_DAY], F.lit([UNDATED, FOREVER]))
 
     def winner_on(day: Column) -> Column:
         covering = F.filter(stack, lambda r: (r[FIRST_DAY] <= day) & (day < r[END_DAY]))
@@ -168,18 +179,16 @@ def _flattened(ranges: DataFrame, buckets: DayBuckets, precedence: Sequence[str]
 
     count = F.size(edges) - 1
     return (
-        ranges.repartition(buckets.key)
-        .select(
-            *buckets.join_keys,
+        ranges.select(
+            key,
             F.collect_list(F.struct(FIRST_DAY, END_DAY, VERSION)).over(group).alias("stack"),
             F.lag(FIRST_DAY).over(best_first).isNull().alias("heads_group"),
         )
         .where("heads_group")
-        .withColumn("edges", F.when(buckets.is_long(), bounds).otherwise(all_time))
-        .withColumn("edges", F.sort_array(F.array_distinct(edges)))
+        .withColumn("edges", F.sort_array(F.array_distinct(bounds)))
         .withColumn(CURRENT, winner_on(F.lit(FOREVER - 1)))
         .select(
-            *buckets.join_keys,
+            key,
             F.inline(F.zip_with(F.slice(edges, 1, count), F.slice(edges, 2, count), piece)),
             CURRENT,
         )
