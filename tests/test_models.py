@@ -102,6 +102,15 @@ def test_a_model_is_saved_even_with_nothing_to_learn_from(spark, empty_book, war
     assert list(models.load_model(warehouse, "default_risk").points) == ["default"]
 
 
+def test_a_scorecard_learns_every_one_of_600_values(spark):
+    examples = spark.range(600 * 20).selectExpr(
+        "id % 600 AS kind", "id div 600 < if(id % 2 = 0, 18, 2) AS hit"
+    )
+    scorecard = Scorecard.fit(examples, ["kind"], {"hit": F.col("hit")})
+    learned = dict(examples.select("kind", scorecard.probability("hit")).distinct().collect())
+    assert learned == pytest.approx({kind: (0.9, 0.1)[kind % 2] for kind in range(600)}, abs=0.1)
+
+
 def test_a_scorecard_recovers_rates_and_survives_a_round_trip(spark):
     rates = {"a": 0.1, "b": 0.7, None: 0.4}
     rows = [(kind, n < 100 * rate) for kind, rate in rates.items() for n in range(100)]

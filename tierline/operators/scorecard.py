@@ -4,12 +4,13 @@ Equal examples are counted first, which is the only pass over the data. MLlib th
 the counts and reaches the same fit as it would from the examples. Scoring is a column expression.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,6 @@ from tierline.functions.values import or_label
 from tierline.scratch import materialize
 from tierline.session import concurrently, small_frame
 
-# The commonest traits get points of their own; any rarer one counts as average.
-MAX_TRAITS = 500
 BASE = "(base)"
 
 _RIDGE = 1e-3
@@ -31,7 +30,7 @@ class Scorecard:
     """For each outcome, the log-odds that each trait adds to it.
 
     A trait is written ``feature=value``. Null is a value like any other, and every row has the
-    trait ``(base)``.
+    trait ``(base)``. Every trait seen in training has points of its own; any other has none.
     """
 
     points: dict[str, dict[str, float]]
@@ -52,13 +51,14 @@ class Scorecard:
             *map(F.lit, [[BASE], _PRIOR_WEIGHT, *(0.5 for _ in outcomes)])
         )
         counts = materialize(counts.union(prior).hint("rebalance"))
-        traits = _commonest_traits(counts)
-        encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
+        seen = counts.select(F.explode("traits")).distinct()
+        traits = sorted(trait for (trait,) in seen.collect())
+        encoded = CountVectorizerModel.from_vocabulary(traits, "traits", "features").transform(counts)
 
         def points_for(label: str) -> dict[str, float]:
-            model = GeneralizedLinearRegression(
-                family="binomial", labelCol=label, weightCol="weight", regParam=_RIDGE, tol=1e-3
-            ).fit(encoder.transform(counts))
+            both = f"stack(2, 1, weight * {label}, 0, weight * (1 - {label})) AS (label, weight)"
+            regression = LogisticRegression(weightCol="weight", regParam=_RIDGE, family="binomial")
+            model = regression.fit(encoded.selectExpr("features", both).where("weight > 0"))
             points = dict(zip(traits, model.coefficients.tolist(), strict=True))
             return points | {BASE: model.intercept}
 
@@ -89,20 +89,10 @@ class Scorecard:
             by_feature.setdefault(trait.partition("=")[0], {})[trait] = points
         log_odds = F.lit(by_feature.pop(BASE)[BASE])
         for feature, own in by_feature.items():
-            table = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))
+            table = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
             log_odds += F.coalesce(F.try_element_at(table, _trait(feature)), F.lit(0))
         return 1 / (1 + F.exp(-log_odds))
 
 
 def _trait(feature: str) -> Column:
     return F.concat(F.lit(f"{feature}="), or_label(F.col(feature).cast("string"), "(missing)"))
-
-
-def _commonest_traits(counts: DataFrame) -> list[str]:
-    commonest = (
-        counts.withColumn("trait", F.explode("traits"))
-        .groupBy("trait")
-        .agg(F.sum("weight").alias("examples"))
-        .orderBy(F.desc("examples"), "trait")
-    )
-    return [row.trait for row in commonest.take(MAX_TRAITS)]
