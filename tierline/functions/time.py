@@ -1,7 +1,6 @@
 """Days and instants. Instants are ``timestamp_ntz``, so no time zone setting affects them."""
 
 import calendar
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -38,18 +37,6 @@ def instant_text(column: Column) -> Column:
     return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
 
 
-def first_not_before(instants: Sequence[datetime], moment: Column) -> Column:
-    """The first of the ascending instants at or after ``moment``, by binary search; else null."""
-    listed = ",".join(value.isoformat() for value in instants)
-    ordered = F.split(F.lit(listed), ",").try_cast("array<timestamp_ntz>")
-    steps = F.lit([1 << bit for bit in range(len(instants).bit_length(), -1, -1)])
-
-    def skip(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ordered, passed + step - 1) < moment, passed + step).otherwise(passed)
-
-    return F.get(ordered, F.aggregate(steps, F.lit(0), skip))
-
-
 def month_ends(first: date, last: date, every: int = 1) -> list[date]:
     """The last day of every ``every``-th month from ``first``'s month to ``last``'s."""
     months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month, every)

@@ -1,22 +1,20 @@
 """The changes that a periodic snapshot by change stamp fails to record."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions.time import EPOCH, first_not_before, hours_between, instant
+from tierline.functions.time import EPOCH, hours_between, instant
 from tierline.functions.values import differs, first_that_holds, old_and_new, or_label, total
 from tierline.functions.versions import PRECEDENCE, is_open
 from tierline.operators.change_log import versions_from_log
 from tierline.operators.matching import match_on_day
-from tierline.operators.ordered import OrderedRows, following, previous
+from tierline.operators.ordered import OrderedRows, following, greatest_before, previous
 from tierline.operators.ranking import last_per_key
+from tierline.operators.skew import hot_join_keys, salted_join
 from tierline.plans.book import CUSTOMER_LOG, UNRESOLVED, Book
 from tierline.scratch import materialize
-from tierline.session import small_frame
-from tierline.sources.delivered import run_times
 from tierline.sources.schemas import CUSTOMER_ATTRIBUTES
 from tierline.sources.warehouse import Warehouse
 
@@ -31,14 +29,12 @@ def extract_change_audit(
     later stamp on the same content, for which it opens a needless version.
     """
     extracts = Book(spark, data_dir, warehouse).extracts
-    times = run_times(extracts)
-    calendar = small_frame(
-        spark,
-        [
-            {"previous_run": before, "extracted_at": time, "next_run": after}
-            for before, time, after in zip([None, *times], times, [*times[1:], None], strict=False)
-        ],
-        "previous_run timestamp_ntz, extracted_at timestamp_ntz, next_run timestamp_ntz",
+    calendar = materialize(
+        _in_one_order(extracts.select("extracted_at").distinct(), ["extracted_at"])
+        .scan(before=previous("extracted_at"), after=following("extracted_at"))
+        .rows()
+        .select("before.extracted_at", "extracted_at", "after.extracted_at")
+        .toDF("previous_run", "extracted_at", "next_run")
     )
     content = F.struct(*CUSTOMER_ATTRIBUTES, "_is_deleted").alias("content")
     states = extracts.select("customer_id", "extracted_at", "updated_at", content)
@@ -61,10 +57,9 @@ def extract_change_audit(
         _finding("extracted_at", first_that_holds(kinds), old_tier, tier),
         _finding("next_run", F.when(will_be_absent, "removed"), tier, F.lit(None)),
     )
-    # The calendar has at most MAX_RUNS rows, which run_times has checked.
+    hot = hot_join_keys(extracts, calendar, ["extracted_at"])
     return (
-        in_order.rows()
-        .join(F.broadcast(calendar), "extracted_at")
+        salted_join(in_order.rows(), calendar, ["extracted_at"], hot=hot)
         .select("customer_id", F.inline(findings))
         .where(F.col("change_kind").isNotNull())
         .select("extracted_at", "customer_id", "change_kind", "old_tier", "new_tier")
@@ -79,12 +74,17 @@ def missed_changes(
     No run saw them, so the loans made during them, which are counted here, get another tier.
     """
     book = Book(spark, data_dir, warehouse)
-    runs = run_times(book.extracts)
+    spells = versions_from_log(book.delivered("customer_changes"), CUSTOMER_LOG, ["risk_tier"])
+    ended = spells.where(F.col("valid_to") <= book.extracts.agg(F.max("extracted_at")).scalar())
+    runs = book.extracts.selectExpr("extracted_at AS valid_to", "extracted_at AS run").distinct()
+    # Spells are placed among the runs by their end, ahead of a run at that very instant.
+    both = ended.drop("scd_id").unionByName(runs, allowMissingColumns=True)
     missed = materialize(
-        versions_from_log(book.delivered("customer_changes"), CUSTOMER_LOG, ["risk_tier"])
-        .where(F.col("valid_from") > instant(min(runs, default=datetime.max)))
-        .where(F.col("valid_to") <= first_not_before(runs, F.col("valid_from")))
-        .drop("scd_id")
+        _in_one_order(both, ["valid_to", "run", "customer_id"])
+        .scan(last_run=greatest_before(F.col("run")))
+        .rows()
+        .where(F.col("last_run") < F.col("valid_from"))
+        .drop("run", "last_run")
     )
     loans = book.loans().select("customer_id", "origination_date", "principal_amount")
     made_in_spell = (
@@ -152,6 +152,11 @@ def snapshot_cadence_loss(
     )
 
 
+def _in_one_order(rows: DataFrame, order: Sequence[str]) -> OrderedRows:
+    """All rows under one key, which is shared among tasks like any hot key if they are many."""
+    return OrderedRows.of(materialize(rows.withColumn("_all", F.lit(0))), ["_all"], order)
+
+
 def _finding(run: str, kind: Column, old_tier: Column, new_tier: Column) -> Column:
     return F.struct(
         F.col(run).alias("extracted_at"),

@@ -10,8 +10,6 @@ from tierline.functions.time import instant
 from tierline.scratch import materialize
 from tierline.sources.schemas import CUSTOMERS, DELIVERED, ddl
 
-# Run times steer jobs and are held in memory. This many is a run every hour for eleven years.
-MAX_RUNS = 100_000
 # Rewriting the extracts costs about as much as scanning them this many times.
 LONG_BACKLOG_RUNS = 10
 
@@ -34,11 +32,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def run_times(extracts: DataFrame) -> list[datetime]:
-    """The times at which the customer source was extracted, in order."""
-    times = extracts.select("extracted_at").distinct().take(MAX_RUNS + 1)
-    if len(times) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} extracts; all rows of one must share extracted_at")
-    return sorted(time for (time,) in times)
+    """The times at which the customer source was extracted, for jobs that take the runs in turn."""
+    return sorted(time for (time,) in extracts.select("extracted_at").distinct().collect())
 
 
 def extracts_by_run(
