@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tierline.session import HOT_KEY_ROWS, LONG_HISTORY_ROWS, small_frame
 from tierline.sources.schemas import DELIVERED
 from tierline.sources.table import Table
+from tierline.sources.warehouse import Warehouse
 from tierline.statements import statement_of
 
 _ARROW_TYPES = {
@@ -24,6 +25,13 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(14,2)": pa.decimal128(14, 2),
 }
+# DuckDB's types that Spark calls otherwise; DuckDB sums integers in 128 bits.
+_SPARK_TYPES = {
+    "varchar": "string",
+    "integer": "int",
+    "hugeint": "bigint",
+    "timestamp": "timestamp_ntz",
+}
 
 # Settings that make small tables take the paths meant for huge, skewed ones.
 AS_IF_HUGE = {
@@ -60,13 +68,19 @@ def write_tables(folder, **tables):
 
 def run_sql(folder, sql):
     """The column names and rows that DuckDB gives for a query over a book."""
+    columns, rows = _run_typed_sql(folder, sql)
+    return [name for name, _ in columns], rows
+
+
+def _run_typed_sql(folder, sql):
     with duckdb.connect() as connection:
         for table in DELIVERED:
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
         result = connection.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+        kinds = [(name, str(kind).lower()) for name, kind, *_ in result.description]
+        return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in kinds], result.fetchall()
 
 
 def bag(rows):
@@ -78,12 +92,22 @@ def bag(rows):
 
 
 def assert_as_stated(job, result, folder):
-    """The result has exactly the columns and rows of the job's SQL statement."""
-    columns, rows = run_sql(folder, statement_of(job))
-    assert result.columns == columns
+    """The result has exactly the columns, types and rows of the job's SQL statement."""
+    columns, rows = _run_typed_sql(folder, statement_of(job))
+    assert result.dtypes == columns
     assert bag(result.collect()) == bag(rows)
 
 
+def reopened(warehouse):
+    """The warehouse as a later run finds it, with no memory of this one."""
+    return Warehouse(warehouse.spark, warehouse.root, prefix=warehouse.prefix)
+
+
+def by_name(warehouse, name):
+    """What plain SQL finds under a catalog name, in a session that has never seen the library."""
+    return warehouse.spark.newSession().sql(f"SELECT * FROM {warehouse.prefix}{name}")
+
+
 def physical_plan(rows, capsys):
     rows.explain("formatted")
     return capsys.readouterr().out

@@ -3,12 +3,23 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import add_file, assert_as_stated, at, bag, stopping_before_commit, write_tables
+from tests.helpers import (
+    add_file,
+    assert_as_stated,
+    at,
+    bag,
+    by_name,
+    reopened,
+    stopping_before_commit,
+    write_tables,
+)
 from tierline.plans.facts import fact_incremental_merge
 from tierline.plans.snapshots import snapshot_merge_run
 from tierline.sources.schemas import DELIVERED
@@ -17,7 +28,7 @@ from tierline.sources.warehouse import AUDIT
 from tierline.streaming import customers, freshness, loans
 
 LOGS = ("customer_changes", "loan_changes")
-# Each stream job, and the table that it commits last in a batch.
+# Each stream job, and the table that holds its result.
 STREAMS = {
     customers.stream_customer_history: "customers_streamed",
     customers.stream_current_customers: "customers_streamed",
@@ -41,6 +52,40 @@ def test_a_stream_survives_disorder_repeats_and_a_stop(spark, warehouse, tmp_pat
         add_file(folder, log, tables[log][-8:] + Random(0).sample(tables[log], 4))
     assert_as_stated(job, job(spark, folder, warehouse, files_per_batch=1), folder)
     assert_as_stated(job, job(spark, folder, warehouse), folder)
+    layers = {customers.stream_customer_history: "snapshots", freshness.stream_freshness_gaps: AUDIT}
+    assert_as_stated(job, by_name(warehouse, f"{layers.get(job, 'marts')}.{STREAMS[job]}"), folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [
+        (customers.stream_customer_history, "customer_history_log"),
+        (customers.stream_tier_moves, "tier_moves_log"),
+    ],
+)
+def test_a_batch_that_comes_in_time_does_not_read_the_old_log(spark, warehouse, tmp_path, job, log):
+    folder = write_tables(tmp_path, customer_changes=awkward_tables(seed=6)["customer_changes"])
+    job(spark, folder, warehouse)
+    # The stored pages are deliberately corrupted for the test, so that reading one fails.
+    for file in Path(urlparse(warehouse.path(log, "streams")).path).rglob("*.parquet"):
+        content = file.read_bytes()
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4].ljust(len(content) - footer, b"\0") + content[-footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+
+    change = {"op": "U", "changed_at": at("2030-01-01"), "risk_tier": "Watchlist"}
+    later = [change | {"change_id": 90_000 + n, "customer_id": n} for n in (*range(1, 9), 999)]
+    add_file(folder, "customer_changes", later)
+    assert_as_stated(job, job(spark, folder, reopened(warehouse)), folder)
+
+
+def test_the_ledger_does_not_grow_with_corrections(spark, warehouse, tmp_path):
+    loan = {"op": "U", "loan_id": 1, "customer_id": 5, "changed_at": at("2025-01-01")}
+    folder = write_tables(tmp_path, loan_changes=[loan | {"change_id": 1, "principal_amount": 1}])
+    for number in (2, 3):
+        add_file(folder, "loan_changes", [loan | {"change_id": number, "principal_amount": number}])
+    loans.stream_misattribution_report(spark, folder, warehouse, files_per_batch=1)
+    assert by_name(warehouse, "streams.report_ledger")["amount", "facts"].collect() == [(3, 1)]
 
 
 @pytest.mark.parametrize("job", [customers.stream_current_customers, customers.stream_tier_moves])
@@ -117,6 +162,22 @@ def test_the_fact_merge_resumes_and_takes_in_later_arrivals(spark, warehouse, tm
     assert_as_stated(job, job(spark, folder, warehouse), folder)
 
 
+def test_the_fact_merge_takes_in_a_late_file_of_an_earlier_period(spark, warehouse, tmp_path):
+    def change(loan_id, op, synced):
+        times = {"changed_at": at(synced), "_synced_at": at(synced)}
+        return {"change_id": loan_id, "loan_id": loan_id, "op": op, **times}
+
+    october, september = change(2, "I", "2025-10-01 00:01"), change(1, "D", "2025-09-30 23:59")
+    folder = write_tables(tmp_path, raw_loans=[{"loan_id": 1}], loan_changes=[october])
+    assert fact_incremental_merge(spark, folder, warehouse).count() == 2
+    add_file(folder, "loan_changes", [september])
+    for _ in range(2):
+        merged = fact_incremental_merge(spark, folder, reopened(warehouse))
+        assert [loan.loan_id for loan in merged.collect()] == [2]
+        assert warehouse.table("fct_loans_merged", "marts").head.number == 3
+    assert_as_stated(fact_incremental_merge, by_name(warehouse, "marts.fct_loans_merged"), folder)
+
+
 def test_the_fact_merge_follows_a_newer_customer_history(spark, small_book, warehouse, tmp_path):
     before = bag(fact_incremental_merge(spark, small_book, warehouse).collect())
     snapshot_merge_run(spark, small_book, warehouse).write.parquet(

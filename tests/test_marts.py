@@ -8,7 +8,9 @@ from tests.helpers import assert_as_stated, at, bag, frame, stopping_before_comm
 from tierline.errors import CheckFailed, CheckWarning
 from tierline.operators.quality import accepted_values, not_null, run_tests, unique
 from tierline.plans import marts, quality, staging
+from tierline.plans.book import Book
 from tierline.plans.end_to_end import misattribution_end_to_end
+from tierline.plans.snapshots import snapshot_merge_run
 from tierline.sources.warehouse import AUDIT, MARTS, STAGING
 
 MODELS = {
@@ -37,6 +39,23 @@ def test_a_build_run_again_after_a_stop_publishes_all_models(spark, awkward_book
     assert warehouse.table(marts.REPORT, MARTS).head.number == 1
 
 
+def test_a_build_shows_one_commit_although_a_run_commits_meanwhile(
+    spark, awkward_book, warehouse, monkeypatch
+):
+    Book(spark, awkward_book, warehouse).inherited_snapshot()
+    versions = Book.versions
+
+    def versions_before_a_rival_run(book):
+        opened = versions(book)
+        snapshot_merge_run(spark, awkward_book, warehouse)
+        return opened
+
+    monkeypatch.setattr(Book, "versions", versions_before_a_rival_run)
+    marts.build_marts(spark, awkward_book, warehouse)
+    for model in (model for model, layer in MODELS.items() if layer == MARTS):
+        assert_as_stated(model, warehouse.table(model.__name__, MARTS).read(), awkward_book)
+
+
 def test_the_whole_run_resumes_without_doubling_versions(spark, awkward_book, warehouse):
     with stopping_before_commit(marts.REPORT, 1):
         misattribution_end_to_end(spark, awkward_book, warehouse)

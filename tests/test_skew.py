@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.awkward import HOT_CUSTOMER
 from tests.helpers import bag, physical_plan, settings
+from tierline.operators.day_ranges import BUCKET, day_ranges
+from tierline.operators.matching import match_on_day
 from tierline.operators.ordered import (
     OrderedRows,
     count_all,
@@ -16,7 +18,9 @@ from tierline.operators.ordered import (
     greatest_before,
     previous,
 )
+from tierline.operators.range_maxima import node_maxima
 from tierline.operators.skew import find_hot_keys, narrowed, salted_join
+from tierline.operators.timeline import Timeline
 from tierline.plans import reports, serving
 from tierline.plans.book import Book
 from tierline.session import HOT_KEY_ROWS
@@ -128,14 +132,48 @@ def test_the_clustered_history_is_joined_without_a_shuffle(spark, small_book, ca
         assert (shuffles(serving.asof_join_inner), shuffles(serving.clustered_asof_join)) == (2, 1)
 
 
-def test_a_huge_history_is_kept_out_of_the_buckets(spark, awkward_book, warehouse, as_if_huge):
-    serving.clustered_asof_join(spark, awkward_book, warehouse, buckets=3)
-    clustered, overflow = (
-        [row.customer_id for row in spark.table(f"{warehouse.prefix}snapshots.{name}").collect()]
-        for name in ("customers_clustered", "customers_overflow")
+def test_the_clustered_table_holds_a_huge_history_in_several_files(
+    spark, awkward_book, warehouse, as_if_huge
+):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        serving.clustered_asof_join(spark, awkward_book, warehouse, buckets=3)
+    clustered = spark.table(f"{warehouse.prefix}snapshots.customers_clustered")
+    assert bag(clustered.collect()) == bag(Book(spark, awkward_book).versions().collect())
+    files = clustered.where(F.col("customer_id") == HOT_CUSTOMER).select(F.input_file_name())
+    assert files.distinct().count() > 1
+
+
+def overlapping_versions(spark, sentinels):
+    """One key with 30 starts times 2,000 ends; with ``sentinels``, a third start in the year 1."""
+    start = f"if({sentinels} AND id % 3 = 0, DATE'0001-01-02', DATE'2020-01-01' + int(id % 30))"
+    end = f"if({sentinels} AND id = 0, DATE'9999-12-31', DATE'2020-03-01' + int(id div 30))"
+    return spark.range(60_000).selectExpr(
+        "1 AS k", "-id AS scd_id", f"{start} AS valid_from", f"{end} AS valid_to"
+    )
+
+
+@pytest.mark.parametrize("sentinels", [False, True])
+def test_the_overlaps_of_one_key_are_settled_by_many_tasks(spark, skewed, sentinels):
+    versions = overlapping_versions(spark, sentinels)
+    ranges = day_ranges(versions, "k", "scd_id")
+    assert largest_share(node_maxima(ranges, "k", F.col("scd_id"))) < 1 / 10
+
+    timeline = Timeline.of(versions, "k", ["scd_id"])
+    assert timeline.spans.groupBy(BUCKET).count().agg(F.max("count")).first()[0] <= 35
+    facts = spark.range(2_000).selectExpr("1 AS k", "id", "DATE'2020-02-29' + int(id) AS day")
+    found = timeline.lookup(facts, "day").select("id", "version.scd_id").collect()
+    assert bag(found) == bag((number, -30 * number - 29) for number in range(2_000))
+
+
+def test_one_long_history_leaves_the_other_keys_their_broadcast(spark, capsys):
+    day = "DATE'2020-01-01' + int(id)"
+    versions = spark.range(300).selectExpr(
+        "if(id < 200, 0, id) AS k", "id AS v", f"{day} AS valid_from", f"{day} + 1 AS valid_to"
     )
-    assert HOT_CUSTOMER in overflow and set(overflow).isdisjoint(clustered)
-    assert len(clustered + overflow) == Book(spark, awkward_book).versions().count()
+    facts = spark.range(300).selectExpr("id AS k", f"{day} AS day")
+    plan = physical_plan(match_on_day(facts, versions, "k", "day", ["v"]), capsys)
+    by_day = re.findall(r"^\(\d+\) (\w+Join).*\n(?:.+\n)*?Join condition: .*_day", plan, re.MULTILINE)
+    assert sorted(by_day) == ["BroadcastHashJoin", "SortMergeJoin"]
 
 
 def test_rankings_are_thinned_before_their_shuffle(spark, small_book, capsys):

@@ -6,11 +6,22 @@ from hashlib import md5
 import pytest
 
 from tests.awkward import RUNS
-from tests.helpers import assert_as_stated, at, bag, frame, stopping_before_commit, write_tables
-from tierline.errors import CheckFailed
+from tests.helpers import (
+    add_file,
+    assert_as_stated,
+    at,
+    bag,
+    by_name,
+    frame,
+    reopened,
+    stopping_before_commit,
+    write_tables,
+)
+from tierline.errors import CheckFailed, CheckFailedWarning
 from tierline.operators.versioning import SnapshotSpec
 from tierline.plans import snapshots
 from tierline.plans.book import SNAPSHOT, TIERS, Book
+from tierline.plans.source_changes import apply_hard_deletes, apply_tier_changes
 from tierline.sources.delivered import LONG_BACKLOG_RUNS
 from tierline.sources.snapshot import Snapshot, compact
 
@@ -106,10 +117,12 @@ def test_a_spec_needs_exactly_one_strategy():
         SnapshotSpec("badge", "edited", ("grade",))
 
 
-def test_five_changes_and_two_deletes_among_fifty_customers(spark, warehouse, tmp_path):
+@pytest.fixture
+def fifty(tmp_path):
+    """Fifty customers, with five tier changes and two deletes pending."""
     loaded = {"extracted_at": day(9), "_synced_at": day(9), "updated_at": day(1)}
     decided = {"new_tier": "Premium", "updated_at": day(50)}
-    folder = write_tables(
+    return write_tables(
         tmp_path,
         customer_extracts=[
             {"customer_id": n, "risk_tier": TIERS[n % 3], **loaded} for n in range(1, 51)
@@ -117,11 +130,54 @@ def test_five_changes_and_two_deletes_among_fifty_customers(spark, warehouse, tm
         tier_updates=[{"update_id": n, "customer_id": 3 * n, **decided} for n in range(1, 6)],
         deletion_requests=[{"request_id": n, "customer_id": n} for n in (40, 41)],
     )
-    snapshots.snapshot_change_lifecycle(spark, folder, warehouse)
-    runs = Book(spark, folder, warehouse).snapshot().runs()
+
+
+def test_five_changes_and_two_deletes_among_fifty_customers(spark, warehouse, fifty):
+    snapshots.snapshot_change_lifecycle(spark, fifty, warehouse)
+    runs = Book(spark, fifty, warehouse).snapshot().runs()
     assert [(r.total_versions, r.open_versions) for r in runs] == [(50, 50), (55, 50), (55, 48)]
 
 
+def test_separate_runs_merge_each_change_of_the_source_once(spark, warehouse, fifty):
+    sizes = []
+    for change in (None, apply_tier_changes, apply_hard_deletes, None):
+        if change:
+            change(spark, fifty, reopened(warehouse))
+        snapshots.snapshot_merge_run(spark, fifty, reopened(warehouse))
+        versions = by_name(warehouse, f"snapshots.{SNAPSHOT}")
+        sizes.append((versions.count(), versions.where("valid_to IS NULL").count()))
+    assert sizes == [(50, 50), (55, 50), (55, 48), (55, 48)]
+    assert len(Book(spark, fifty, warehouse).snapshot().runs()) == 3
+
+
+def test_a_new_extract_takes_the_place_of_an_amended_source(spark, warehouse, fifty):
+    apply_tier_changes(spark, fifty, warehouse)
+    snapshots.snapshot_merge_run(spark, fifty, reopened(warehouse))
+    moved = {"customer_id": 1, "risk_tier": "High-Risk", "updated_at": day(55)}
+    add_file(fifty, "customer_extracts", [moved | {"extracted_at": day(60)}])
+    versions = snapshots.snapshot_merge_run(spark, fifty, reopened(warehouse))
+    assert versions.where("valid_to IS NULL").select(*moved).collect() == [tuple(moved.values())]
+
+
+def test_no_changed_source_is_passed_over_in_silence(spark, warehouse, fifty):
+    snapshots.snapshot_merge_run(spark, fifty, warehouse, run_at=day(90))
+    apply_tier_changes(spark, fifty, warehouse)
+    with pytest.raises(CheckFailed, match="source has changed"):
+        snapshots.snapshot_merge_run(spark, fifty, warehouse)
+    add_file(fifty, "customer_extracts", [{"customer_id": 1, "extracted_at": day(60)}])
+    with pytest.warns(CheckFailedWarning, match="run past"):
+        snapshots.snapshot_customers(spark, fifty, warehouse)
+
+
+def test_no_later_run_opens_a_version_inside_an_inherited_one(spark, employees):
+    schema = f"scd_id string, {EMPLOYEES}, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    inherited = [("long", "e1", "a", None, day(1), day(300)), ("open", "e1", "a", None, day(2), None)]
+    employees.adopt(frame(spark, schema, inherited))
+    for run, rows in enumerate([[("e1", "a", day(2))], [("e1", "b", day(150))]], 400):
+        employees.run(frame(spark, EMPLOYEES, rows), day(run))
+    assert employees.read().where("grade = 'b'").first().valid_from == day(300)
+
+
 def test_a_stopped_job_resumes_after_its_last_committed_run(spark, awkward_book, warehouse):
     job = snapshots.snapshot_customers
     with stopping_before_commit(SNAPSHOT, 3):

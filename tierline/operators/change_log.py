@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tierline.functions.time import instant
 from tierline.functions.values import differs
-from tierline.functions.versions import lasts_until, surrogate_key
+from tierline.functions.versions import is_open, lasts_until, surrogate_key
 from tierline.operators.ordered import OrderedRows, following, previous
 from tierline.operators.ranking import last_per_key
-from tierline.operators.skew import narrowed, salted_join
+from tierline.operators.skew import narrowed, rows_for_keys, salted_join
 from tierline.scratch import materialize
 
 _SINCE = "_since"
@@ -97,29 +97,47 @@ def newer_changes(batch: DataFrame, applied: DataFrame, spec: LogSpec) -> DataFr
     return last.where(F.col("_applied").isNull()).drop("_applied")
 
 
-def changes_to_replay(log: DataFrame, new: DataFrame, spec: LogSpec) -> DataFrame:
-    """Each key's changes from its earliest ``new`` one on, and the last one before them."""
-    touched = salted_join(log, _earliest(new, spec), [spec.key])
+def changes_to_replay(log: DataFrame, new: DataFrame, last: DataFrame, spec: LogSpec) -> DataFrame:
+    """Each key's changes from its earliest ``new`` one on, and the last one before them.
+
+    ``last`` has the key's last change before the batch. That is all that a key needs whose changes
+    come in time, so the log is read only if some key's do not, and only for those keys.
+    """
+    previous_time = last.select(spec.key, spec.time)
+    late = _earliest(new, spec).join(previous_time, spec.key).where(f"{_SINCE} <= {spec.time}")
+    late, changes = materialize(late.drop(spec.time)), new.unionByName(last)
+    if late.isEmpty():
+        return changes
+    touched = salted_join(rows_for_keys(log, late, spec.key), late, [spec.key])
     is_before = F.col(spec.time) < F.col(_SINCE)
     last_before = last_per_key(touched.where(is_before), [spec.key], spec.order)
-    return materialize(touched.where(~is_before).unionByName(last_before).drop(_SINCE))
+    replayed = touched.where(~is_before).unionByName(last_before).drop(_SINCE)
+    return materialize(replayed.unionByName(salted_join(changes, late, [spec.key], "left_anti")))
 
 
 def reopen_history(
-    history: DataFrame, log: DataFrame, new: DataFrame, spec: LogSpec
+    history: DataFrame, log: DataFrame, new: DataFrame, logged_until: datetime, spec: LogSpec
 ) -> tuple[DataFrame, DataFrame]:
     """The changes to replay on a history that lacks the ``new`` ones, and the versions to drop.
 
-    A version that was already running stands in for all its key's older changes. So the log is
-    read only as far back as the new changes reach, and Parquet skips the files before that.
+    A version that was already running stands in for all its key's older changes. A key whose new
+    changes all come after ``logged_until`` thus needs only its open version. The other keys are
+    late, and for them alone the log and the closed versions are read, as far as they reach back.
     """
     earliest, since = _earliest(new, spec), F.col(_SINCE)
-    horizon = instant(earliest.agg(F.min(since)).first()[0] or datetime.max)
-    touched = salted_join(history.where(lasts_until(horizon)), earliest, [spec.key])
-    outdated = materialize(touched.where(lasts_until(since)))
+    is_late = since <= instant(logged_until)
+    prompt, late = earliest.where(~is_late), earliest.where(is_late)
+    versions = rows_for_keys(history.where(is_open()), prompt, spec.key)
+    if reach := late.agg(F.min(since)).first()[0]:
+        lasting = history.where(lasts_until(instant(reach)))
+        versions = versions.unionByName(rows_for_keys(lasting, late, spec.key))
+        logged = log.where(F.col(spec.time) >= instant(reach))
+        new = new.unionByName(rows_for_keys(logged, late, spec.key))
+
+    outdated = materialize(salted_join(versions, earliest, [spec.key]).where(lasts_until(since)))
     running = outdated.where(F.col("valid_from") < since).withColumnRenamed("valid_from", spec.time)
-    recent = salted_join(log.where(F.col(spec.time) >= horizon), earliest, [spec.key])
-    changes = recent.where(F.col(spec.time) >= since).unionByName(running, allowMissingColumns=True)
+    recent = salted_join(new, earliest, [spec.key]).where(F.col(spec.time) >= since)
+    changes = recent.unionByName(running, allowMissingColumns=True)
     return changes.select(log.columns), outdated.drop(_SINCE)
 
 

@@ -75,8 +75,9 @@ class Run:
     def apply(self, compared: DataFrame) -> DataFrame:
         """The compared versions after the run, and those it opens; ``_is_latest`` marks one a key.
 
-        A version never starts before the key's last one ended, even if its stamp is older. A
-        column that the source has gained or lost is null in the versions that lack it.
+        A version never starts before the key's last one ended, even if its stamp is older. Nor
+        does it start before ``_earlier_end``, which passes from version to version if they have
+        it. A column that the source has gained or lost is null in the versions that lack it.
         """
         opens = f"({EVENT} IN ('{NEW}', '{RETURNED}', '{CHANGED}')) IS TRUE"
         ends = [end for end in ("_old_valid_to", f"_old_{EARLIER_END}") if end in compared.columns]
@@ -84,6 +85,8 @@ class Run:
         kept = self._afterwards(compared) | {IS_LATEST: f"NOT {opens}"}
         opened = {name: quoted(name) for name in self.source.columns}
         opened |= {"scd_id": "_new_id", "valid_from": start, IS_LATEST: "true"}
+        if EARLIER_END in kept:
+            opened[EARLIER_END] = f"greatest({kept[EARLIER_END]}, {kept['valid_to']})"
         columns = (
             f"if(_is_new, {opened.get(name, 'NULL')}, {value}) AS {quoted(name)}"
             for name, value in kept.items()
@@ -148,7 +151,6 @@ class Run:
         """For each column of a compared version, the SQL for its value after the run."""
         old = [name for name in compared.columns if name.startswith("_old_")]
         values = {name.removeprefix("_old_"): quoted(name) for name in old}
-        values.pop(EARLIER_END, None)
         values["valid_to"] = f"""
             CASE {EVENT}
                 WHEN '{CHANGED}' THEN {self._stamp()}

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tierline.operators.change_log import LogSpec
 from tierline.operators.timeline import Timeline
 from tierline.operators.versioning import SnapshotSpec
-from tierline.sources.delivered import latest_extract, read_table
+from tierline.sources.delivered import latest_extract, read_table, table_path
 from tierline.sources.schemas import CUSTOMER_VERSIONS, ddl
-from tierline.sources.snapshot import Snapshot
+from tierline.sources.snapshot import Origin, Snapshot
 from tierline.sources.warehouse import RAW, SNAPSHOTS, ScratchWarehouse, Warehouse
+from tierline.storage import Storage
 
 # The values that the lender recognises for a customer's tier and a loan's type and status.
 TIERS = ("Standard", "Premium", "High-Risk")
@@ -33,7 +34,8 @@ class Book:
     """The delivered tables, and a warehouse whose own tables take their place once it has them.
 
     So jobs can be chained on one warehouse: after a load, a batch of changes or a snapshot run,
-    the next job works on what that one stored.
+    the next job works on what that one stored. The stored customer source remembers the extract
+    that it goes back to, and gives way to any extract that is delivered later.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None):
@@ -60,14 +62,35 @@ class Book:
 
     def last_run_time(self) -> datetime | None:
         """When the customer source was last extracted, if ever."""
+        path = table_path(self.data_dir, "customer_extracts")
+        if not Storage(self.spark, path).exists(path):
+            return None
         return self.extracts.agg(F.max("extracted_at")).first()[0]
 
+    def origin(self) -> Origin:
+        """Where ``customers`` comes from: the latest extract, and which stored revision of it."""
+        origin = Origin(self.last_run_time())
+        if not self.holds("customers", RAW):
+            return origin
+        head = self.warehouse.table("customers", RAW).head
+        is_superseded = head.progress.get("origin", origin.recorded()) < origin.recorded()
+        return origin if is_superseded else origin._replace(revision=head.number)
+
+    def stores_customers(self) -> bool:
+        """Whether the warehouse holds a customer source that no later extract has superseded."""
+        return self.holds("customers", RAW) and self.origin().revision > 0
+
     def customers(self) -> DataFrame:
         """The customer source as it stands now."""
-        if self.holds("customers", RAW):
+        if self.stores_customers():
             return self.warehouse.table("customers", RAW).read()
         return latest_extract(self.extracts)
 
+    def store_customers(self, rows: DataFrame) -> DataFrame:
+        """Make the rows the customer source, until the next extract is delivered."""
+        progress = {"origin": Origin(self.last_run_time()).recorded()}
+        return self.warehouse.publish("customers", rows, RAW, progress)
+
     def loans(self) -> DataFrame:
         """The loan source."""
         if self.holds("loans", RAW):
@@ -77,12 +100,13 @@ class Book:
     def versions(self) -> DataFrame:
         """The customer history."""
         if self.holds(SNAPSHOT, SNAPSHOTS):
-            return self.snapshot().read().select(*CUSTOMER_VERSIONS)
+            stored = Snapshot(self.warehouse.table(SNAPSHOT, SNAPSHOTS), BY_CHANGE_STAMP)
+            return stored.read().select(*CUSTOMER_VERSIONS)
         return self.delivered("customer_versions")
 
     def snapshot(self, name: str = SNAPSHOT, spec: SnapshotSpec = BY_CHANGE_STAMP) -> Snapshot:
         """One of the warehouse's customer snapshots, which is empty before its first run."""
-        return Snapshot(self.warehouse.table(name, SNAPSHOTS, ddl(CUSTOMER_VERSIONS)), spec)
+        return Snapshot(self.warehouse.kept_table(name, SNAPSHOTS, ddl(CUSTOMER_VERSIONS)), spec)
 
     def inherited_snapshot(self) -> Snapshot:
         """The warehouse's snapshot, begun as a copy of the delivered history if there is none."""
@@ -91,6 +115,13 @@ class Book:
             snapshot.table.replace(self.delivered("customer_versions"))
         return snapshot
 
+    def running_snapshot(self, *, with_repeats: bool = False) -> Snapshot:
+        """As ``inherited_snapshot``, but the copy is written in the parts that runs work on."""
+        snapshot = self.snapshot()
+        if not snapshot.table.exists:
+            snapshot.adopt(self.delivered("customer_versions"), with_repeats=with_repeats)
+        return snapshot
+
     def timeline(self, *columns: str) -> Timeline:
         """The customer version in force on each day, with its tier and the given columns."""
         return Timeline.of(self.versions(), "customer_id", ["risk_tier", *columns])

@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 
 from tierline.functions.time import instant
 from tierline.functions.values import differs, or_label
+from tierline.functions.versions import is_open
 from tierline.operators.change_log import newer_changes
 from tierline.operators.ranking import last_per_key
 from tierline.operators.skew import HotKeys, find_hot_keys, hot_join_keys, salted_join
 from tierline.operators.timeline import Timeline
-from tierline.plans.book import LOAN_LOG, Book
+from tierline.plans.book import LOAN_LOG, SNAPSHOT, Book
+from tierline.scratch import materialize
 from tierline.sources.schemas import LOAN_ATTRIBUTES
-from tierline.sources.warehouse import MARTS, Warehouse
+from tierline.sources.table import Table
+from tierline.sources.warehouse import MARTS, SNAPSHOTS, STREAMS, Warehouse
 
+MERGED_FACT = "fct_loans_merged"
+
+_FACT, _LAST_CHANGE = ("loan_id", *LOAN_ATTRIBUTES), (LOAN_LOG.op, *LOAN_LOG.order)
+_FILES = "file_path string, file_size bigint, file_modification_time timestamp"
 _LOAN = ("loan_id", "customer_id", "principal_amount", "origination_date")
 _PERIODS = ("day", "week", "month", "quarter")
 _TIER_SOURCE = ("customer_id", "risk_tier", "updated_at")
@@ -52,34 +59,45 @@ def fact_incremental_merge(
     Changes are merged in order of arrival, one commit per ``period`` (day, week, month or
     quarter), and only the changed loans are written. Each row remembers the change that made it,
     and deletes stay as tombstones, so a late older change can neither overwrite nor revive a
-    loan. A later start goes on with the changes that have arrived since the last commit, after
-    correcting the loans to which a newer customer history gives another version.
+    loan. A later start corrects the loans to which a newer customer history gives another version.
+    It then merges every file that it has not finished, whatever times the changes in it bear.
     """
     book = Book(spark, data_dir, warehouse)
-    columns, bookkeeping = ["loan_id", *LOAN_ATTRIBUTES], [LOAN_LOG.op, *LOAN_LOG.order]
-    changes, timeline = book.delivered("loan_changes"), book.timeline("scd_id").stored()
-    table = book.warehouse.table("fct_loans_merged", MARTS)
-    progress = table.head.progress | {"history_commit": book.snapshot().table.head.number}
+    table, timeline = open_merged_fact(book)
+    changes = book.delivered("loan_changes")
+    merged_files = book.warehouse.table("fct_loans_merged_files", STREAMS, _FILES)
+    delivered = changes.select(*(f"_metadata.{name}" for name in merged_files.schema.names))
+    new_files = materialize(delivered.distinct().subtract(merged_files.read()))
+    # Spark holds the list of a table's files anyway, and with this filter opens only the new ones.
+    paths = [path for (path,) in new_files.select("file_path").collect()]
+    for batch in _by_arrival(changes.where(F.col("_metadata.file_path").isin(paths)), period):
+        applied = table.read_with_superseded().where(F.col(LOAN_LOG.time).isNotNull())
+        newer = newer_changes(batch.select(*_FACT, *_LAST_CHANGE), applied, LOAN_LOG)
+        hot = hot_join_keys(batch, timeline.spans, ["customer_id"])
+        table.upsert(stamp_loans(newer, timeline.for_batch(batch), hot), "loan_id")
+    if paths:
+        merged_files.append(new_files)
+    return table.read().where(~LOAN_LOG.is_delete()).drop(*_LAST_CHANGE)
+
+
+def open_merged_fact(book: Book) -> tuple[Table, Timeline]:
+    """The merged fact, begun from the loan source if need be, and the history that it agrees with.
+
+    Its name in the catalog shows neither the tombstones nor the columns of the last change.
+    """
+    live = f"SELECT * EXCEPT ({', '.join(_LAST_CHANGE)}) FROM stored WHERE op IS DISTINCT FROM 'D'"
+    table = book.warehouse.kept_table(MERGED_FACT, MARTS, shown=live)
+    progress = {"history_commit": book.warehouse.table(SNAPSHOT, SNAPSHOTS).head.number}
+    timeline = book.timeline("scd_id").stored()
     if not table.exists:
-        no_change = changes.select(*columns, *bookkeeping).limit(0)
-        loans = no_change.unionByName(book.loans().select(*columns), allowMissingColumns=True)
+        no_change = book.delivered("loan_changes").select(*_FACT, *_LAST_CHANGE).limit(0)
+        loans = no_change.unionByName(book.loans().select(*_FACT), allowMissingColumns=True)
         table.replace(stamp_loans(loans, timeline), progress=progress)
     elif progress != table.head.progress:
         hot = hot_join_keys(table.read_with_superseded(), timeline.spans, ["customer_id"])
         corrected = restamp_loans(table.read(), timeline, hot).drop(*_OLD_STAMPS.values())
         table.upsert(corrected, "loan_id", progress=progress)
-
-    # The last merged period is read again, since it may not have been over at the time.
-    if "period" in progress:
-        merged_from = instant(date.fromisoformat(progress["period"]))
-        changes = changes.where(F.col("_synced_at") >= merged_from)
-    for start, batch in _by_arrival(changes, period):
-        applied = table.read_with_superseded().where(F.col(LOAN_LOG.time).isNotNull())
-        newer = newer_changes(batch.select(*columns, *bookkeeping), applied, LOAN_LOG)
-        hot = hot_join_keys(batch, timeline.spans, ["customer_id"])
-        stamped = stamp_loans(newer, timeline.for_batch(batch), hot)
-        table.upsert(stamped, "loan_id", progress=progress | {"period": start.isoformat()})
-    return table.read().where(~LOAN_LOG.is_delete()).drop(*bookkeeping)
+    return table, timeline
 
 
 def fact_restatement(
@@ -125,14 +143,20 @@ def snapshot_run_impact(
     loans made since. The run time defaults to the latest extract's.
     """
     book = Book(spark, data_dir, warehouse)
+    history = book.versions().select("scd_id", *_TIER_SOURCE, "valid_from", "valid_to")
+    source, loans = book.customers().select(*_TIER_SOURCE), book.loans().select(*_LOAN)
+    changing = materialize(_customers_due_to_change(history, source))
+    history, source, loans = (
+        salted_join(rows, changing, ["customer_id"], "left_semi") for rows in (history, source, loans)
+    )
+
     trial = Book(spark, data_dir).snapshot()
-    trial.table.replace(book.versions().select("scd_id", *_TIER_SOURCE, "valid_from", "valid_to"))
+    trial.adopt(history)
+    before = Timeline.of(trial.read(), "customer_id", ["scd_id", "risk_tier"])
     if run_at := run_at or book.last_run_time():
-        trial.run(book.customers().select(*_TIER_SOURCE), run_at)
-
-    loans, before = book.loans().select(*_LOAN), book.timeline("scd_id")
+        trial.run(source, run_at)
     after = Timeline.of(trial.read(), "customer_id", ["scd_id", "risk_tier"])
-    hot = find_hot_keys(loans, ["customer_id"])
+    hot = find_hot_keys(book.loans(), ["customer_id"])
     return restamp_loans(stamp_loans(loans, before, hot), after, hot).toDF(
         *_LOAN, "old_key", "old_tier", "new_key", "new_tier"
     )
@@ -206,8 +230,22 @@ def change_day_loans(
     return salted_join(loans, change_days, ["customer_id", "origination_date"])
 
 
-def _by_arrival(changes: DataFrame, period: str) -> Iterator[tuple[date, DataFrame]]:
-    """The first day of each period in which changes arrived, in order, with those changes."""
+def _customers_due_to_change(history: DataFrame, source: DataFrame) -> DataFrame:
+    """Those who are open or in the source but not both, or whose stamp passes an open version."""
+    opened = history.where(is_open()).select("customer_id", "valid_from")
+    stamped = source.select("customer_id", "updated_at")
+    is_settled = F.max("updated_at") <= F.min("valid_from")
+    return (
+        opened.unionByName(stamped, allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(is_settled.alias("is_settled"))
+        .where("is_settled IS NOT TRUE")
+        .select("customer_id")
+    )
+
+
+def _by_arrival(changes: DataFrame, period: str) -> Iterator[DataFrame]:
+    """The changes of each period in which some arrived, in order."""
     if period not in _PERIODS:
         raise ValueError(f"period must be one of {_PERIODS}")
     arrival = F.col("_synced_at")
@@ -216,4 +254,4 @@ def _by_arrival(changes: DataFrame, period: str) -> Iterator[tuple[date, DataFra
     starts = sorted(start for (start,) in changes.select(first_day).distinct().collect())
     for start, end in zip_longest(starts, starts[1:]):
         batch = changes.where(arrival >= instant(start))
-        yield start, batch.where(arrival < instant(end)) if end else batch
+        yield batch.where(arrival < instant(end)) if end else batch

@@ -13,7 +13,7 @@ from tierline.operators.ranking import last_per_key
 from tierline.operators.skew import hot_join_keys, salted_join
 from tierline.plans.book import Book
 from tierline.sources.schemas import CUSTOMER_ATTRIBUTES
-from tierline.sources.warehouse import AUDIT, SNAPSHOTS, Warehouse
+from tierline.sources.warehouse import AUDIT, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -78,11 +78,14 @@ def history_backfill(
     """Work backdated tier decisions into the history by splitting the versions they fall in.
 
     A decision holds from its instant to the end of that version or the next decision. The pieces
-    are committed as ``snapshots.backfilled_tiers``, and the decisions that fall in no version
-    are listed in ``audit.unplaced_tier_updates``.
+    replace the snapshot's versions in one commit, so the next build of the marts shows them. A
+    version's first piece keeps its surrogate key. ``audit.backfilled_tiers`` traces each piece to
+    its version and decision, and ``audit.unplaced_tier_updates`` lists the decisions that fall in
+    no version.
     """
     book = Book(spark, data_dir, warehouse)
-    stored = book.versions().select("customer_id", *_TIER_VERSION)
+    table, history = book.snapshot().table, book.versions()
+    stored = history.select("customer_id", *_TIER_VERSION)
     updates = book.delivered("tier_updates").drop("reason")
     changes = updates.select(
         "customer_id",
@@ -104,14 +107,31 @@ def history_backfill(
         "valid_to",
         F.when(decided, F.col("state.update_id")).alias("update_id"),
     )
-    corrected = book.warehouse.publish("backfilled_tiers", corrected, SNAPSHOTS)
+    corrected = book.warehouse.publish("backfilled_tiers", corrected, AUDIT)
 
     standing = last_per_key(updates, ["customer_id", "updated_at"], ["update_id"])
     unplaced = standing.join(corrected.select("update_id").distinct(), "update_id", "left_anti")
     book.warehouse.publish("unplaced_tier_updates", unplaced, AUDIT)
+    table.replace(_as_versions(corrected, history))
     return corrected
 
 
+def _as_versions(pieces: DataFrame, history: DataFrame) -> DataFrame:
+    """Pieces with all other columns of the version that they were cut from.
+
+    A later piece's key derives from the version's, since a decision may cut several versions.
+    """
+    whole = history.withColumnsRenamed({"scd_id": "source_scd_id", "valid_from": "version_from"})
+    details = whole.drop("customer_id", "risk_tier", "valid_to").distinct()
+    source, start = F.col("source_scd_id"), F.col("valid_from")
+    is_first = start == F.col("version_from")
+    stamps = {
+        "scd_id": F.when(is_first, source).otherwise(surrogate_key(source, start)),
+        "updated_at": F.when(is_first, F.col("updated_at")).otherwise(start),
+    }
+    return salted_join(pieces, details, ["source_scd_id"]).withColumns(stamps)[history.columns]
+
+
 def surrogate_key_remap(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loading delivered files into the raw layer, and keeping bad records out of the marts."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tierline.functions.values import all_that_hold
 from tierline.operators.skew import salted_join
 from tierline.plans.book import LOAN_STATUSES, LOAN_TYPES, Book
+from tierline.scratch import materialize, scratch_scope
 from tierline.session import concurrently
 from tierline.sources import lines
 from tierline.sources.schemas import CUSTOMERS, LOAN_ATTRIBUTES, LOANS
@@ -27,7 +29,7 @@ def load_raw_customers(
     """
     book = Book(spark, data_dir, warehouse)
     judged = lines.read_json(book.delivered("customer_lines"), CUSTOMERS)
-    return _load(book.warehouse, "customers", judged, CUSTOMERS)
+    return _load(book.warehouse, "customers", judged, CUSTOMERS, book.store_customers)
 
 
 def load_raw_loans(
@@ -40,7 +42,8 @@ def load_raw_loans(
     """
     book = Book(spark, data_dir, warehouse)
     judged = lines.read_delimited(book.delivered("loan_lines"), LOANS)
-    return _load(book.warehouse, "loans", judged, LOANS)
+    store = partial(book.warehouse.publish, "loans", layer=RAW)
+    return _load(book.warehouse, "loans", judged, LOANS, store)
 
 
 def loan_load_rejects(
@@ -87,11 +90,19 @@ def loan_quarantine(
 
 
 def _load(
-    warehouse: Warehouse, name: str, judged: DataFrame, columns: Mapping[str, str]
+    warehouse: Warehouse,
+    name: str,
+    judged: DataFrame,
+    columns: Mapping[str, str],
+    store: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    records, _ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.publish(name, lines.loaded(judged, columns), RAW),
-        lambda: warehouse.publish(f"rejected_{name}", lines.rejected(judged), AUDIT),
-    )
+    """Parse the lines once, then store the records and the rejects side by side."""
+    with scratch_scope(warehouse.spark):
+        text_if_bad = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
+        judged = materialize(judged.withColumn("raw_line", text_if_bad))
+        records, _ = concurrently(
+            warehouse.spark,
+            lambda: store(lines.loaded(judged, columns)),
+            lambda: warehouse.publish(f"rejected_{name}", lines.rejected(judged), AUDIT),
+        )
     return records

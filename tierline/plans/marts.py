@@ -43,8 +43,7 @@ def dim_customers(
 ) -> DataFrame:
     """Replace ``marts.dim_customers``: the open versions, for reports on the present."""
     book = Book(spark, data_dir, warehouse)
-    current = book.versions().where(is_open()).select(*_DIMENSION)
-    return book.warehouse.publish("dim_customers", current, MARTS)
+    return book.warehouse.publish("dim_customers", current_dimension(book.versions()), MARTS)
 
 
 def dim_customers_history(
@@ -52,9 +51,7 @@ def dim_customers_history(
 ) -> DataFrame:
     """Replace ``marts.dim_customers_history``: every version, under its surrogate key."""
     book = Book(spark, data_dir, warehouse)
-    history = book.versions().select(
-        F.col("scd_id").alias("customer_snapshot_key"), *_DIMENSION, "valid_to"
-    )
+    history = history_dimension(book.versions())
     return book.warehouse.publish("dim_customers_history", history, MARTS)
 
 
@@ -67,9 +64,7 @@ def fct_loans_type1(
     tier of a deleted customer's loans; it is kept to measure that error.
     """
     book = Book(spark, data_dir, warehouse)
-    loans = book.loans().select("loan_id", *LOAN_ATTRIBUTES)
-    values = [F.col("risk_tier").alias("risk_tier_current"), "full_name"]
-    fact = match_current(loans, book.versions(), "customer_id", values)
+    fact = type1_fact(book.loans(), current_dimension(book.versions()))
     return book.warehouse.publish("fct_loans_type1", fact, MARTS)
 
 
@@ -115,7 +110,10 @@ def build_marts(
 ) -> DataFrame:
     """Build both staging views and all five marts, and list their rows and principal."""
     book = Book(spark, data_dir, warehouse)
-    built = {STAGING: _build_each(book, stg_customers, stg_loans), MARTS: build_tables(book)}
+    views = {
+        view.__name__: view(spark, data_dir, book.warehouse) for view in (stg_customers, stg_loans)
+    }
+    built = {STAGING: views, MARTS: build_tables(book, views["stg_loans"])}
 
     def summary(layer: str, model: str, rows: DataFrame) -> DataFrame:
         has_principal = "principal_amount" in rows.columns
@@ -131,10 +129,30 @@ def build_marts(
     return reduce(DataFrame.unionByName, summaries)
 
 
-def build_tables(book: Book) -> dict[str, DataFrame]:
-    """Replace the dimensions and facts side by side, then the report from the stored facts."""
-    models = dim_customers, dim_customers_history, fct_loans_type1, fct_loans_type2
-    marts = _build_each(book, *models)
+def build_tables(book: Book, staged_loans: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Replace the marts, each from the stored models before it: dimensions, facts, the report.
+
+    The snapshot is opened once, so all of them show the same commit even if a run goes on.
+    """
+    if staged_loans is None:
+        staged_loans = stg_loans(book.spark, book.data_dir, book.warehouse)
+    versions = book.versions()
+    marts = _publish_each(
+        book.warehouse,
+        dim_customers=partial(current_dimension, versions),
+        dim_customers_history=partial(history_dimension, versions),
+    )
+    history = marts["dim_customers_history"].withColumnRenamed("customer_snapshot_key", "scd_id")
+    marts |= _publish_each(
+        book.warehouse,
+        fct_loans_type1=partial(type1_fact, staged_loans, marts["dim_customers"]),
+        fct_loans_type2=partial(type2_fact, staged_loans, history),
+    )
+    return marts | {REPORT: _publish_report(book.warehouse, compare_facts(marts))}
+
+
+def compare_facts(marts: dict[str, DataFrame]) -> DataFrame:
+    """The totals per tier of both loan facts, side by side."""
 
     def totals(scd_type: int, tier: str) -> DataFrame:
         return (
@@ -145,7 +163,24 @@ def build_tables(book: Book) -> dict[str, DataFrame]:
         )
 
     both = totals(1, "risk_tier_current").unionByName(totals(2, "risk_tier_at_origination"))
-    return marts | {REPORT: _publish_report(book.warehouse, side_by_side(both, "risk_tier"))}
+    return side_by_side(both, "risk_tier")
+
+
+def current_dimension(versions: DataFrame) -> DataFrame:
+    """The open versions, without the columns that only the snapshot needs."""
+    return versions.where(is_open()).select(*_DIMENSION)
+
+
+def history_dimension(versions: DataFrame) -> DataFrame:
+    """Every version under its surrogate key, without the columns that only the snapshot needs."""
+    return versions.select(F.col("scd_id").alias("customer_snapshot_key"), *_DIMENSION, "valid_to")
+
+
+def type1_fact(loans: DataFrame, current: DataFrame) -> DataFrame:
+    """Loans with the tier and name of each row that the current dimension has for the customer."""
+    values = [F.col("risk_tier").alias("risk_tier_current"), "full_name"]
+    loans = loans.select("loan_id", *LOAN_ATTRIBUTES)
+    return match_current(loans, current.withColumn("valid_to", F.lit(None)), "customer_id", values)
 
 
 def type2_fact(loans: DataFrame, versions: DataFrame) -> DataFrame:
@@ -161,10 +196,12 @@ def type2_fact(loans: DataFrame, versions: DataFrame) -> DataFrame:
     return match_on_day(loans, versions, "customer_id", "origination_date", values)
 
 
-def _build_each(book: Book, *models: Callable[..., DataFrame]) -> dict[str, DataFrame]:
-    builds = (partial(model, book.spark, book.data_dir, book.warehouse) for model in models)
-    names = (model.__name__ for model in models)
-    return dict(zip(names, concurrently(book.spark, *builds), strict=True))
+def _publish_each(warehouse: Warehouse, **models: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    def publish(name: str) -> DataFrame:
+        return warehouse.publish(name, models[name](), MARTS)
+
+    stored = concurrently(warehouse.spark, *(partial(publish, name) for name in models))
+    return dict(zip(models, stored, strict=True))
 
 
 def _publish_report(warehouse: Warehouse, compared: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from tierline.plans.book import Book
 from tierline.plans.marts import type2_fact
 from tierline.scratch import materialize
 from tierline.session import shuffle_partitions
+from tierline.sources.buckets import Buckets
 from tierline.sources.schemas import CUSTOMER_ATTRIBUTES
-from tierline.sources.warehouse import MARTS, SNAPSHOTS, Warehouse
+from tierline.sources.warehouse import MARTS, OVERSIZED, SNAPSHOTS, Warehouse
 
 _LOAN = ("loan_id", "customer_id", "principal_amount", "origination_date")
 _SURROGATE_KEY = "customer_snapshot_key"
@@ -78,7 +79,7 @@ def asof_join_inner(
 ) -> DataFrame:
     """Pair loans with the versions that cover their origination day, dropping loans with none."""
     book = Book(spark, data_dir, warehouse)
-    return _covered_loans(book.loans(), book.versions())
+    return covered_loans(book.loans(), book.versions())
 
 
 def clustered_asof_join(
@@ -91,23 +92,18 @@ def clustered_asof_join(
     """Store the history clustered by customer, and answer ``asof_join_inner`` from that table.
 
     Joins to ``snapshots.customers_clustered`` do not shuffle it, and a lookup of one customer
-    reads one bucket. There are as many buckets as shuffle partitions, unless given. Customers
-    with too many versions for one bucket go to ``snapshots.customers_overflow`` instead.
+    reads one bucket. There are as many buckets as shuffle partitions, unless given. The table holds
+    every version; a customer with too many for one task fills several files of their bucket.
     """
     book = Book(spark, data_dir, warehouse)
     loans, versions = book.loans(), book.versions()
-    oversized = find_hot_keys(versions, ["customer_id"])
-    overflows = oversized.is_hot()
-    clustered = book.warehouse.publish_clustered(
-        "customers_clustered",
-        versions.where(~overflows),
-        "customer_id",
-        buckets or shuffle_partitions(spark),
-        SNAPSHOTS,
-    )
-    overflow = book.warehouse.publish("customers_overflow", versions.where(overflows), SNAPSHOTS)
-    pairs = _covered_loans(loans.where(~overflows), clustered, clustered=True)
-    return pairs.union(_covered_loans(loans.where(overflows), overflow)) if oversized else pairs
+    layout = Buckets("customer_id", buckets or shuffle_partitions(spark))
+    hot = find_hot_keys(versions, ["customer_id"])
+    table = book.warehouse.publish_clustered("customers_clustered", versions, layout, hot, SNAPSHOTS)
+    pairs = covered_loans(loans.where(~hot.is_hot()), table.where(~F.col(OVERSIZED)), clustered=True)
+    if not hot:
+        return pairs
+    return pairs.union(covered_loans(loans.where(hot.is_hot()), table.where(OVERSIZED)))
 
 
 def dimension_as_of(
@@ -124,7 +120,8 @@ def dimension_as_of(
     return in_force.withColumnRenamed("scd_id", _SURROGATE_KEY)
 
 
-def _covered_loans(loans: DataFrame, versions: DataFrame, clustered: bool = False) -> DataFrame:
+def covered_loans(loans: DataFrame, versions: DataFrame, clustered: bool = False) -> DataFrame:
+    """Each pair of a loan and a version that covers its origination day."""
     values = ["risk_tier", "valid_from", "valid_to"]
     loans = loans.select(*_LOAN)
     return match_on_day(

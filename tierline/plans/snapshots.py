@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.errors import signal_failure
 from tierline.functions.versions import is_open
 from tierline.operators.versioning import SnapshotSpec
 from tierline.plans.book import BY_CHANGE_STAMP, SNAPSHOT, Book
@@ -16,7 +17,7 @@ from tierline.plans.staging import NOT_SOFT_DELETED
 from tierline.session import concurrently, small_frame
 from tierline.sources.delivered import extracts_by_run, latest_extract, run_times
 from tierline.sources.schemas import CUSTOMER_ATTRIBUTES
-from tierline.sources.snapshot import Snapshot
+from tierline.sources.snapshot import Origin, Snapshot
 from tierline.sources.warehouse import Warehouse
 
 _TIER_PERIODS = ("customer_id", "risk_tier", "valid_from", "valid_to")
@@ -25,11 +26,15 @@ _TIER_PERIODS = ("customer_id", "risk_tier", "valid_from", "valid_to")
 def catch_up(snapshot: Snapshot, extracts: DataFrame, *, staged: bool = False) -> DataFrame:
     """Commit one run for each extract that the snapshot has not seen, and return its versions.
 
-    With ``staged``, each run sees the source as staging shows it, without soft-deleted rows.
+    With ``staged``, each run sees the source as staging shows it, without soft-deleted rows. An
+    unseen extract from before the last run cannot be merged any more, which signals failure.
     """
-    pending = [run_at for run_at in run_times(extracts) if not snapshot.has_run(run_at)]
+    times = run_times(extracts)
+    pending = [run_at for run_at in times if not snapshot.has_run(run_at)]
+    if passed := [str(at) for at in times if snapshot.has_run(at) and snapshot.lacks(Origin(at))]:
+        signal_failure(f"the snapshot has run past the extracts of {passed}", strict=False)
     for run_at, source in extracts_by_run(extracts, pending):
-        snapshot.run(source.where(NOT_SOFT_DELETED) if staged else source, run_at)
+        snapshot.run(source.where(NOT_SOFT_DELETED) if staged else source, run_at, Origin(run_at))
     return snapshot.read()
 
 
@@ -62,12 +67,16 @@ def snapshot_merge_run(
 ) -> DataFrame:
     """Merge the current customer source into the long-lived history, in one commit.
 
-    Stored versions keep their surrogate keys. The run time defaults to the latest extract's.
+    Stored versions keep their surrogate keys. The run time defaults to that of the extract which
+    the source goes back to. A source that has changed since the last run is always merged, or
+    refused with an error if the run time lies before that run's.
     """
     book = Book(spark, data_dir, warehouse)
-    snapshot = book.inherited_snapshot()
-    if run_at := run_at or book.last_run_time():
-        snapshot.run(book.customers(), run_at)
+    snapshot, origin = book.running_snapshot(with_repeats=True), book.origin()
+    if run_at := run_at or origin.extracted_at:
+        snapshot.run(book.customers(), run_at, origin)
+    elif origin.revision:
+        raise ValueError("the source goes back to no extract, so give the time of the run")
     return snapshot.read()
 
 
@@ -83,8 +92,8 @@ def snapshot_reset_baseline(
     Facts that hold the old surrogate keys are orphaned; ``surrogate_key_remap`` shows how many.
     """
     book = Book(spark, data_dir, warehouse)
-    snapshot = book.snapshot()
-    snapshot.reset(book.customers(), run_at or book.last_run_time() or datetime.min)
+    snapshot, origin = book.snapshot(), book.origin()
+    snapshot.reset(book.customers(), run_at or origin.extracted_at or datetime.min, origin)
     return snapshot.read()
 
 
@@ -166,9 +175,13 @@ def snapshot_change_lifecycle(
     """
     book = Book(spark, data_dir, warehouse)
     snapshot = book.snapshot()
-    snapshot.run(stored_customers(book), baseline_at)
-    update_tiers(book, book.delivered("tier_updates"))
-    snapshot.run(book.customers(), baseline_at + timedelta(days=1))
-    delete_customers(book, book.delivered("deletion_requests"))
-    snapshot.run(book.customers(), baseline_at + timedelta(days=2))
+    steps = (
+        partial(stored_customers, book),
+        partial(update_tiers, book, book.delivered("tier_updates")),
+        partial(delete_customers, book, book.delivered("deletion_requests")),
+    )
+    for days, change_source in enumerate(steps):
+        if not snapshot.has_run(run_at := baseline_at + timedelta(days=days)):
+            change_source()
+            snapshot.run(book.customers(), run_at, book.origin())
     return snapshot.read().select(*_TIER_PERIODS)

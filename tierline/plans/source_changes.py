@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tierline.errors import signal_failure
 from tierline.plans.book import HIGH_RISK, PREMIUM, STANDARD, Book
 from tierline.scratch import materialize
+from tierline.sources.delivered import latest_extract
 from tierline.sources.warehouse import RAW, Warehouse
 
 log = logging.getLogger(__name__)
@@ -72,7 +73,7 @@ def apply_tier_changes(
     """Apply the pending tier decisions to the customer source, and return it afterwards."""
     book = Book(spark, data_dir, warehouse)
     update_tiers(book, book.delivered("tier_updates"))
-    return book.customers()
+    return book.warehouse.table("customers", RAW).read()
 
 
 def apply_hard_deletes(
@@ -81,14 +82,14 @@ def apply_hard_deletes(
     """Remove every customer with a deletion request from the source, and return it afterwards."""
     book = Book(spark, data_dir, warehouse)
     delete_customers(book, book.delivered("deletion_requests"))
-    return book.customers()
+    return book.warehouse.table("customers", RAW).read()
 
 
 def stored_customers(book: Book) -> DataFrame:
-    """``raw.customers``, begun as a copy of the latest extract if the warehouse has none."""
-    if book.holds("customers", RAW):
-        return book.customers()
-    return book.warehouse.publish("customers", book.customers().distinct(), RAW)
+    """``raw.customers``, copied from the latest extract if it is missing or older than that."""
+    if book.stores_customers():
+        return book.warehouse.table("customers", RAW).read()
+    return book.store_customers(latest_extract(book.extracts).distinct())
 
 
 def update_tiers(book: Book, updates: DataFrame) -> int:

@@ -16,8 +16,9 @@ def stg_customers(
 ) -> DataFrame:
     """Publish the view ``staging.stg_customers``: the current source without soft deletes."""
     book = Book(spark, data_dir, warehouse)
-    source = _register_stored(book, "customers")
-    if source is None:
+    if book.stores_customers():
+        source = _register_stored(book, "customers")
+    else:
         extracts = _register_delivered(book, "customer_extracts")
         last_run = f"(SELECT max(extracted_at) FROM {extracts})"
         source = f"(SELECT * FROM {extracts} WHERE extracted_at = {last_run})"

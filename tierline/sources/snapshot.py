@@ -4,17 +4,23 @@ The table is stored in parts, so that a run costs the source plus one version pe
 long the history is. ``latest`` holds each key's latest version and is rewritten by every run.
 ``settled`` holds the versions that no run can change, and only ever gains folders. ``stray``
 holds the surplus open versions of an inherited history until runs have closed them.
+
+A snapshot can be clustered by its key. ``latest`` is then bucketed, so runs do not shuffle it. The
+other parts are sorted into ranges, so a key with very many versions simply fills more files.
 """
 
 import logging
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierline.errors import CheckFailed, CommitConflict
 from tierline.functions.versions import is_open
+from tierline.operators.skew import rows_for_keys
 from tierline.operators.versioning import (
     EARLIER_END,
     EVENT,
@@ -25,11 +31,13 @@ from tierline.operators.versioning import (
     SnapshotSpec,
     mark_latest,
 )
+from tierline.scratch import materialize
+from tierline.sources.buckets import Buckets
 from tierline.sources.table import PART, Table, folders_of
 
 log = logging.getLogger(__name__)
 
-LATEST, SETTLED, STRAY = "latest", "settled", "stray"
+LATEST, SETTLED, STRAY, REPEATS = "latest", "settled", "stray", "repeats"
 
 
 @dataclass(frozen=True)
@@ -57,6 +65,16 @@ class RunReport:
         )
 
 
+class Origin(NamedTuple):
+    """Which state of a source a run saw: when it was extracted, and its revision since then."""
+
+    extracted_at: datetime | None
+    revision: int = 0
+
+    def recorded(self) -> list:
+        return [(self.extracted_at or datetime.min).isoformat(), self.revision]
+
+
 class Snapshot:
     """A versioned history of one source, kept in ``table`` as ``spec`` describes."""
 
@@ -66,30 +84,75 @@ class Snapshot:
 
     def read(self) -> DataFrame:
         """Every version: ``scd_id``, the source's columns, ``valid_from`` and ``valid_to``."""
-        return self.table.read()
+        head, schema = self.table.head, self.table.schema
+        if not (self.buckets and head.summary):
+            return self.table.read()
+        others = folders_of(head.folders, SETTLED) + folders_of(head.folders, STRAY)
+        return self._read_latest(head.folders, schema).union(self.table.read_folders(others, schema))
+
+    @property
+    def buckets(self) -> Buckets | None:
+        """The layout of the latest versions, if the snapshot is clustered."""
+        count = self.table.head.progress.get("buckets")
+        return count and Buckets(self.spec.key, count)
 
     def has_run(self, run_at: datetime) -> bool:
-        """Whether this run, or a later one, is already committed."""
+        """Whether a run at this time, or a later one, is already committed."""
         last = self.table.head.progress.get("run_at")
         return last is not None and run_at <= datetime.fromisoformat(last)
 
-    def run(self, source: DataFrame, run_at: datetime) -> RunReport | None:
+    def lacks(self, origin: Origin | None) -> bool:
+        """Whether this state of the source is known to be newer than the one merged last."""
+        last = self.table.head.progress.get("origin")
+        return origin is not None and last is not None and origin.recorded() > last
+
+    def run(
+        self, source: DataFrame, run_at: datetime, origin: Origin | None = None
+    ) -> RunReport | None:
         """Merge a full copy of the source as it stood at ``run_at``.
 
         The run is committed whole or not at all. It is safe to submit again or twice at once:
-        only one submission commits, and the others return ``None``.
+        only one submission commits, and the others return ``None``. A source with a newer
+        ``origin`` is a new run even at the last run's time; at an earlier time it is refused.
         """
-        while not self.has_run(run_at):
+        while not self.has_run(run_at) or self.lacks(origin):
+            last = self.table.head.progress.get("run_at")
+            if last and run_at < datetime.fromisoformat(last):
+                raise CheckFailed(f"the source has changed; give a run time from {last} on")
             try:
-                return self._merge(Run(source, self.spec, run_at), fresh=not self.table.exists)
+                return self._merge(Run(source, self.spec, run_at), origin, not self.table.exists)
             except CommitConflict:
                 self.table.refresh()
         log.info("%s already holds the run of %s or a later one", self.table.path, run_at)
         return None
 
-    def reset(self, source: DataFrame, run_at: datetime) -> RunReport:
+    def reset(self, source: DataFrame, run_at: datetime, origin: Origin | None = None) -> RunReport:
         """Drop the whole history and start again from the source, in one commit."""
-        return self._merge(Run(source, self.spec, run_at), fresh=True)
+        return self._merge(Run(source, self.spec, run_at), origin, fresh=True)
+
+    def adopt(self, history: DataFrame, *, with_repeats: bool = False) -> None:
+        """Commit a history from elsewhere, already laid out for runs.
+
+        Exact repeats are left out, or, ``with_repeats``, kept in a part that the first run drops.
+        """
+        folders, size = self._write_parts(mark_latest(history, self.spec.key), self.buckets)
+        if with_repeats:
+            repeated = history.groupBy("scd_id").count().where("count > 1")
+            copies = rows_for_keys(history, repeated, "scd_id")
+            surplus = copies.exceptAll(copies.distinct())
+            folders += self.table.write(surplus.withColumn(PART, F.lit(REPEATS)))
+        self._commit_layout(folders, history.schema, size["settled"], inherited=True)
+
+    def cluster(self, buckets: int) -> None:
+        """Rewrite the history clustered by its key, in one commit. Later runs keep it so."""
+        stored, _, inherited = self._stored_parts()
+        others = folders_of(stored, SETTLED) + folders_of(stored, STRAY)
+        latest = self._latest(stored, inherited).withColumn(IS_LATEST, F.lit(True))
+        earlier = self.table.read_folders(others, self.table.schema)
+        versions = latest.unionByName(earlier, allowMissingColumns=True)
+        folders, size = self._write_parts(versions, Buckets(self.spec.key, buckets))
+        layout = {"inherited": inherited, "buckets": buckets}
+        self._commit_layout(folders, self.table.schema, size["settled"], **layout)
 
     def runs(self) -> list[RunReport]:
         """The record of committed runs, oldest first."""
@@ -100,20 +163,16 @@ class Snapshot:
             if "run_at" in summary
         ]
 
-    def _merge(self, run: Run, fresh: bool) -> RunReport:
-        stored, settled = ([], 0) if fresh else self._stored_parts()
-        latest = run.no_versions()
-        if not fresh:
-            schema = self.table.schema.add(EARLIER_END, "timestamp_ntz")
-            latest = self.table.read_folders(folders_of(stored, LATEST), schema)
-
+    def _merge(self, run: Run, origin: Origin | None, fresh: bool) -> RunReport:
+        stored, settled, inherited = ([], 0, False) if fresh else self._stored_parts()
+        latest = run.no_versions() if fresh else self._latest(stored, inherited)
         events = Observation()
         counts = (F.expr(f"count_if({EVENT} = '{event}') AS {event}") for event in EVENTS)
         versions = run.apply(run.compare(latest).observe(events, *counts))
         if strays := folders_of(stored, STRAY):
             closed = run.close_outdated(self.table.read_folders(strays, self.table.schema))
             versions = versions.unionByName(closed, allowMissingColumns=True)
-        written, size = self._write_parts(versions)
+        written, size = self._write_parts(versions, self.buckets)
 
         found = events.get
         if found.pop(KEYLESS):
@@ -126,29 +185,52 @@ class Snapshot:
             **found,
         )
         run_at = {"run_at": run.at.isoformat()}
+        seen = (origin or Origin(None)).recorded()
+        progress = run_at | {"key": self.spec.key, "origin": seen, "inherited": inherited}
         self.table.commit(
             folders_of(stored, SETTLED) + written,
-            versions.drop(IS_LATEST).schema,
-            progress=run_at | {"key": self.spec.key},
+            versions.drop(IS_LATEST, EARLIER_END).schema,
+            progress=self.table.head.progress | progress,
             summary=asdict(report) | run_at,
         )
         log.log(logging.WARNING if report.unstamped else logging.INFO, "%s", report)
         return report
 
-    def _stored_parts(self) -> tuple[list[str], int]:
-        """The folders of the history's parts, and the number of settled versions in them.
+    def _commit_layout(self, folders: list[str], schema: StructType, settled: int, **layout) -> None:
+        progress = self.table.head.progress | layout | {"key": self.spec.key}
+        self.table.commit(folders, schema, progress=progress, summary={"settled_versions": settled})
 
-        A history that was stored whole, rather than by a run, is sorted into parts first.
+    def _stored_parts(self) -> tuple[list[str], int, bool]:
+        """The folders of the parts, their settled versions, and whether the history is inherited.
+
+        A history that was stored whole, rather than by a run, is sorted into parts first. It
+        counts as inherited, since its versions may end in any order.
         """
         head = self.table.head
         if head.progress.get("key", self.spec.key) != self.spec.key:
             raise ValueError(f"{self.table.path} is versioned by {head.progress['key']}")
         if head.summary:
-            return head.folders, head.summary["settled_versions"]
-        folders, size = self._write_parts(mark_latest(self.table.read(), self.spec.key))
-        return folders, size["settled"]
+            inherited = head.progress.get("inherited", False)
+            return head.folders, head.summary["settled_versions"], inherited
+        marked = mark_latest(self.table.read(), self.spec.key)
+        folders, size = self._write_parts(marked, self.buckets)
+        return folders, size["settled"], True
+
+    def _latest(self, stored: list[str], inherited: bool) -> DataFrame:
+        schema = self.table.schema
+        if inherited:
+            schema = schema.add(EARLIER_END, "timestamp_ntz")
+        return self._read_latest(stored, schema)
 
-    def _write_parts(self, versions: DataFrame) -> tuple[list[str], dict[str, int]]:
+    def _read_latest(self, stored: list[str], schema: StructType) -> DataFrame:
+        folders = folders_of(stored, LATEST)
+        if self.buckets and folders:
+            return self.buckets.read(self.table.spark, self.table.location(*folders), schema)
+        return self.table.read_folders(folders, schema)
+
+    def _write_parts(
+        self, versions: DataFrame, buckets: Buckets | None
+    ) -> tuple[list[str], dict[str, int]]:
         part = F.when(F.col(IS_LATEST), LATEST).when(is_open(), STRAY).otherwise(SETTLED)
         size = Observation()
         counted = versions.withColumn(PART, part).observe(
@@ -157,7 +239,21 @@ class Snapshot:
             F.count_if(is_open()).alias("open"),
             F.count_if(F.col(PART) == SETTLED).alias("settled"),
         )
-        return self.table.write(counted.drop(IS_LATEST)), size.get
+        if not buckets:
+            return self.table.write(counted.drop(IS_LATEST)), size.get
+
+        parts, is_latest = materialize(counted.drop(IS_LATEST), PART), F.col(PART) == LATEST
+        if not size.get["written"]:
+            return [], size.get
+        folder = f"{self.table.new_folder()}/{PART}={LATEST}"
+        buckets.write(parts.where(is_latest).drop(PART), self.table.location(folder))
+        others = self.table.write(_in_ranges(parts.where(~is_latest), self.spec.key))
+        return [folder, *others], size.get
+
+
+def _in_ranges(versions: DataFrame, key: str) -> DataFrame:
+    order = (PART, key, "valid_from", "scd_id")
+    return versions.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def compact(table: Table) -> None:
@@ -165,7 +261,10 @@ def compact(table: Table) -> None:
     head = table.head
     settled = folders_of(head.folders, SETTLED)
     if len(settled) > 1:
-        merged = table.write(table.read(SETTLED).hint("rebalance").withColumn(PART, F.lit(SETTLED)))
+        rows = table.read(SETTLED).withColumn(PART, F.lit(SETTLED))
+        is_clustered = "buckets" in head.progress
+        rows = _in_ranges(rows, head.progress["key"]) if is_clustered else rows.hint("rebalance")
+        merged = table.write(rows)
         others = [folder for folder in head.folders if folder not in settled]
         size = {"settled_versions": head.summary["settled_versions"]}
         table.commit(merged + others, table.schema, summary=size)

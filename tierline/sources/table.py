@@ -20,11 +20,13 @@ from tierline.storage import Storage
 
 # Rows written with this column are stored in one folder per value and can be read apart.
 PART = "_part"
+# In a folder of upserts, this column marks the keys that were deleted.
+REMOVED = "_removed"
 # The number of appends or upserts that are merged into one folder.
 MERGE_EVERY = 16
 
 _COMMIT_FILE = "commit.json"
-_REMOVED, _PATCH = "_removed", "_patch"
+_PATCH = "_patch"
 
 
 @dataclass(frozen=True)
@@ -153,9 +155,9 @@ class Table:
         if not self.exists:
             self.replace(rows, progress=progress)
             return
-        patch = rows.withColumn(_REMOVED, F.lit(False))
+        patch = rows.withColumn(REMOVED, F.lit(False))
         if removed is not None:
-            gone = removed.select(key, F.lit(True).alias(_REMOVED))
+            gone = removed.select(key, F.lit(True).alias(REMOVED))
             patch = patch.unionByName(gone, allowMissingColumns=True)
         patches = self.head.patches + self.write(patch)
         if len(patches) < MERGE_EVERY:
@@ -229,7 +231,7 @@ class Table:
     def _patched(self, base: DataFrame, patches: Sequence[str], key: str | None) -> DataFrame:
         if not patches:
             return base
-        schema = StructType(list(base.schema)).add(_REMOVED, "boolean")
+        schema = StructType(list(base.schema)).add(REMOVED, "boolean")
         layers = reduce(
             DataFrame.unionByName,
             (
@@ -238,7 +240,7 @@ class Table:
             ),
         )
         newest = layers.groupBy(key).agg(F.max(_PATCH).alias(_PATCH))
-        standing = layers.where(~F.col(_REMOVED)).join(newest, [key, _PATCH], "left_semi")
+        standing = layers.where(~F.col(REMOVED)).join(newest, [key, _PATCH], "left_semi")
         untouched = base.join(newest, key, "left_anti")
         return untouched.select(base.columns).union(standing.select(base.columns))
 

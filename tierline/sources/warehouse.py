@@ -1,17 +1,38 @@
 """A warehouse: layers of tables under one folder, each layer a database in Spark's catalog."""
 
+import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierline.functions.values import literal
+from tierline.operators.skew import HotKeys
 from tierline.scratch import scratch_folder
+from tierline.sources.buckets import Buckets
 from tierline.sources.schemas import ddl
 from tierline.sources.table import Table
+from tierline.sources.views import select_committed
 from tierline.storage import Storage
 
 RAW, STAGING, SNAPSHOTS, MARTS = "raw", "staging", "snapshots", "marts"
 AUDIT, MODELS, STREAMS = "audit", "models", "streams"
+# In the files of a clustered table, this column marks the rows of keys too large for one task.
+OVERSIZED = "_oversized"
+
+_catalog_lock = threading.Lock()
+
+
+class NamedTable(Table):
+    """A table whose name in the catalog is moved on after each of its commits."""
+
+    announce: Callable[[], None]
+
+    def commit(self, *args, **kwargs) -> None:
+        super().commit(*args, **kwargs)
+        self.announce()
 
 
 class Warehouse:
@@ -38,6 +59,32 @@ class Warehouse:
     def table(self, name: str, layer: str | None = None, schema: str | None = None) -> Table:
         return Table(self.spark, self.path(name, layer), schema, self._written)
 
+    def kept_table(
+        self,
+        name: str,
+        layer: str | None = None,
+        schema: str | None = None,
+        shown: str = "SELECT * FROM stored",
+    ) -> Table:
+        """A table that is changed in steps, and that plain SQL finds as ``<layer>.<name>``.
+
+        The name is a view of the files in the last commit. It is replaced in one step after every
+        commit, and when the table is opened, in case an earlier run stopped between the two.
+        ``shown`` is the view's query over the ``stored`` rows.
+        """
+
+        def announce() -> None:
+            with _catalog_lock:
+                newest = self.table(name, layer, schema)
+                if newest.exists or schema:
+                    query = f"WITH stored AS ({select_committed(newest)}) {shown}"
+                    self._replace_view(self.catalog_name(name, layer), query)
+
+        table = NamedTable(self.spark, self.path(name, layer), schema, self._written)
+        table.announce = announce
+        announce()
+        return table
+
     def sql(self, query: str) -> DataFrame:
         """Query the stored tables under the names ``<layer>_<table>``, without a metastore."""
         storage = Storage(self.spark, self.root)
@@ -47,43 +94,43 @@ class Warehouse:
                     self.table(name, layer).read().createOrReplaceTempView(f"`{layer}_{name}`")
         return self.spark.sql(query)
 
-    def publish(self, name: str, rows: DataFrame, layer: str | None = None) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, layer: str | None = None, progress: dict | None = None
+    ) -> DataFrame:
         """Replace a table in full, point the catalog at it, and return the stored rows."""
         table = self.table(name, layer)
-        table.replace(rows)
+        table.replace(rows, progress=progress)
         self.register_table(name, table, layer)
         return table.read()
 
     def publish_clustered(
-        self, name: str, rows: DataFrame, key: str, buckets: int, layer: str | None = None
+        self, name: str, rows: DataFrame, buckets: Buckets, hot: HotKeys, layer: str | None = None
     ) -> DataFrame:
-        """As ``publish``, bucketed and sorted by ``key``, so that joins on it need no shuffle.
+        """As ``publish``, in sorted buckets, so that joins on their key need no shuffle.
 
-        Each bucket is written and read by one task, so the rows should have no hot key.
+        The table holds every row. Those of ``hot`` keys are written by many tasks, to files of
+        their own within their bucket. The returned frame marks them as ``_oversized``, and a
+        filter on that column skips the other kind of file.
         """
         table = self.table(name, layer)
         folder = table.new_folder()
-        # Spark writes buckets only through the catalog. Dropping an external table keeps its files.
-        draft = self.catalog_name(f"{name}_{folder}", layer)
-        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(draft, format="parquet", path=table.location(folder))
-        stored = self.spark.table(draft)
-        self.spark.sql(f"DROP TABLE {draft}")
+        marked, location = rows.withColumn(OVERSIZED, hot.is_hot()), table.location(folder)
+        spread = marked.where(OVERSIZED).repartition(buckets.key, hot.salt(rows.columns))
+        buckets.write(marked.where(~F.col(OVERSIZED)), location, as_they_lie=spread)
         table.commit([folder], rows.schema)
-        layout = f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS"
-        self.register_files(name, table.location(folder), rows.schema, layer, layout)
-        return stored
+        self.register_files(name, location, rows.schema, layer, buckets.clause)
+        return buckets.read(self.spark, location, marked.schema)
 
     def publish_view(self, name: str, query: str, layer: str | None = None) -> DataFrame:
         """Create or replace a view, which stores no rows, and return them."""
         qualified = self.catalog_name(name, layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
+        self._replace_view(qualified, query)
         return self.spark.table(qualified)
 
     def catalog_name(self, name: str, layer: str | None = None) -> str:
         """The name under which SQL finds an object; the layer's database is made if need be."""
         database = f"`{self.prefix}{self.layer(layer)}`"
-        location = _literal(f"{self.root}/{self.layer(layer)}")
+        location = literal(f"{self.root}/{self.layer(layer)}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
         return f"{database}.`{name}`"
 
@@ -97,7 +144,7 @@ class Warehouse:
     ) -> str:
         """Make Parquet files known to SQL as an external table, and return its name."""
         qualified = self.catalog_name(name, layer)
-        location = _literal(Storage(self.spark, path).absolute(path))
+        location = literal(Storage(self.spark, path).absolute(path))
         columns = ddl({column.name: column.dataType.simpleString() for column in schema})
         if self.spark.catalog.tableExists(qualified):
             # Dropping any other kind of table would delete someone's files.
@@ -115,6 +162,9 @@ class Warehouse:
         )
         return qualified
 
+    def _replace_view(self, qualified: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
+
 
 class ScratchWarehouse(Warehouse):
     """A new, empty warehouse in the cluster's shared folder, for a run that keeps no state.
@@ -125,10 +175,8 @@ class ScratchWarehouse(Warehouse):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, scratch_folder(spark), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
-    def publish_view(self, name: str, query: str, layer: str | None = None) -> DataFrame:
-        qualified = self.catalog_name(name, layer)
+    def _replace_view(self, qualified: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {qualified} AS {query}")
-        return self.spark.table(qualified)
 
     def catalog_name(self, name: str, layer: str | None = None) -> str:
         return f"`{self.prefix}{self.layer(layer)}_{name}`"
@@ -139,7 +187,3 @@ class ScratchWarehouse(Warehouse):
         qualified = self.catalog_name(name, layer)
         self.spark.read.schema(schema).parquet(path).createOrReplaceTempView(qualified)
         return qualified
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

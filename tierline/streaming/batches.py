@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.skew import salted_join
-from tierline.scratch import materialize, scratch_scope
+from tierline.scratch import scratch_scope
 from tierline.sources.table import Table
 from tierline.sources.warehouse import STREAMS, Warehouse
 
@@ -32,7 +31,7 @@ class Batch:
         return {"batch": self.mark}
 
     def is_in(self, table: Table) -> bool:
-        return table.head.progress == self.progress
+        return table.head.progress.get("batch") == self.mark
 
     def append(self, log: Table, rows: DataFrame) -> None:
         """Add rows to a log as this batch's, unless the log already has the batch."""
@@ -79,18 +78,6 @@ def follow(
     writer.start().awaitTermination()
 
 
-def rows_of_touched_keys(log: DataFrame, key: str) -> DataFrame:
-    """The log's new rows, and its earlier rows for the same keys.
-
-    The keys are stored first. Spark then knows their size, and spares the log a shuffle if they
-    are few enough to broadcast.
-    """
-    new = log.where(IS_NEW)
-    touched = materialize(new.select(key).distinct())
-    earlier = salted_join(log.where(~F.col(IS_NEW)), touched, [key], "left_semi")
-    return materialize(earlier).unionByName(new)
-
-
 def revise_totals(
     table: Table,
     batch: Batch,

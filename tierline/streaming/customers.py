@@ -1,5 +1,7 @@
 """Tables kept current from the customer change stream."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +9,22 @@ from tierline.functions.values import or_label
 from tierline.operators.change_log import changes_to_replay, reopen_history, versions_from_log
 from tierline.operators.ordered import OrderedRows, previous
 from tierline.operators.ranking import last_per_key
+from tierline.operators.skew import rows_for_keys
 from tierline.plans.book import CUSTOMER_LOG, UNRESOLVED, Book
+from tierline.scratch import materialize
 from tierline.sources.delivered import read_stream
-from tierline.sources.schemas import CUSTOMER_ATTRIBUTES, DELIVERED, ddl
+from tierline.sources.schemas import CUSTOMER_ATTRIBUTES, ddl
+from tierline.sources.table import Table
 from tierline.sources.warehouse import MARTS, SNAPSHOTS, STREAMS, Warehouse
 from tierline.streaming.batches import FILES_PER_BATCH, IS_NEW, Batch, follow, revise_totals
 
+STREAMED = "customers_streamed"
+
 _HISTORY = (
     f"scd_id string, customer_id bigint, {ddl(CUSTOMER_ATTRIBUTES)}, "
     "valid_from timestamp_ntz, valid_to timestamp_ntz"
 )
+_CURRENT = f"customer_id bigint, {ddl(CUSTOMER_ATTRIBUTES)}, updated_at timestamp_ntz"
 _MOVE = ["move_date", "from_tier", "to_tier"]
 _MOVE_COUNTS = (
     "move_date date, from_tier string, to_tier string, move_count bigint, customer_count bigint"
@@ -37,18 +45,21 @@ def stream_customer_history(
     customer's changes from the earliest new one on, and replaces the versions that reach that far.
     """
     warehouse = Book(spark, data_dir, warehouse).warehouse
-    seen = warehouse.table("customer_history_log", STREAMS)
-    history = warehouse.table("customers_streamed", SNAPSHOTS, _HISTORY)
+    seen = warehouse.kept_table("customer_history_log", STREAMS)
+    history = warehouse.kept_table(STREAMED, SNAPSHOTS, _HISTORY)
 
     def merge(batch: Batch) -> None:
         batch.append(seen, batch.rows)
         changes, outdated = batch.read(seen), None
+        logged_until = _logged_until(history, changes.where(~F.col(IS_NEW)))
         if history.exists:
             changes, outdated = reopen_history(
-                history.read(), changes, changes.where(IS_NEW), CUSTOMER_LOG
+                history.read(), changes, changes.where(IS_NEW), logged_until, CUSTOMER_LOG
             )
         versions = versions_from_log(changes, CUSTOMER_LOG, list(CUSTOMER_ATTRIBUTES))
-        history.upsert(versions, "scd_id", removed=outdated, progress=batch.progress)
+        newest = batch.rows.agg(F.max(CUSTOMER_LOG.time)).first()[0] or logged_until
+        progress = batch.progress | {"until": max(newest, logged_until).isoformat()}
+        history.upsert(versions, "scd_id", removed=outdated, progress=progress)
 
     stream = read_stream(spark, data_dir, "customer_changes", files_per_batch).drop("_synced_at")
     follow(stream, warehouse, "customer_history", merge, [seen, history], every_seconds)
@@ -63,25 +74,30 @@ def stream_current_customers(
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: float | None = None,
 ) -> DataFrame:
-    """Keep each customer's latest state in ``marts.customers_streamed``; return the live ones.
+    """Keep ``marts.customers_streamed`` current: the latest state of each customer who exists.
 
     A streaming aggregation remembers each customer's last change, deletes included, so a late
-    older change can neither overwrite nor revive anyone. A batch writes only its own customers.
+    older change can neither overwrite nor revive anyone. A batch upserts and deletes only its own
+    customers.
     """
     warehouse = Book(spark, data_dir, warehouse).warehouse
-    current = warehouse.table("customers_streamed", MARTS, ddl(DELIVERED["customer_changes"]))
+    current = open_streamed_dimension(warehouse)
 
     def merge(batch: Batch) -> None:
-        current.upsert(batch.rows, "customer_id", progress=batch.progress)
+        changes, is_delete = materialize(batch.rows), CUSTOMER_LOG.is_delete()
+        live = changes.where(~is_delete).withColumnRenamed("changed_at", "updated_at")
+        live, gone = live.select(current.schema.names), changes.where(is_delete)
+        current.upsert(live, "customer_id", removed=gone, progress=batch.progress)
 
     stream = read_stream(spark, data_dir, "customer_changes", files_per_batch)
     last_changes = last_per_key(stream, ["customer_id"], CUSTOMER_LOG.order)
     follow(last_changes, warehouse, "current_customers", merge, [current], every_seconds)
-    return (
-        current.read()
-        .where(~CUSTOMER_LOG.is_delete())
-        .select("customer_id", *CUSTOMER_ATTRIBUTES, F.col("changed_at").alias("updated_at"))
-    )
+    return current.read()
+
+
+def open_streamed_dimension(warehouse: Warehouse) -> Table:
+    """The table of ``stream_current_customers``, which is empty before its first batch."""
+    return warehouse.kept_table(STREAMED, MARTS, _CURRENT)
 
 
 def stream_tier_moves(
@@ -94,25 +110,44 @@ def stream_tier_moves(
 ) -> DataFrame:
     """Keep ``marts.tier_moves`` current: the moves and movers per day and pair of tiers.
 
-    A late change corrects the days that it affects, however long ago they were.
+    A change that comes in time meets only its customer's last one. A late change is replayed from
+    the log and corrects the days that it affects, however long ago they were.
     """
     warehouse = Book(spark, data_dir, warehouse).warehouse
-    seen = warehouse.table("tier_moves_log", STREAMS)
-    counts = warehouse.table("tier_moves", MARTS, _MOVE_COUNTS)
+    seen = warehouse.kept_table("tier_moves_log", STREAMS)
+    counts = warehouse.kept_table("tier_moves", MARTS, _MOVE_COUNTS)
+    latest = warehouse.kept_table("tier_moves_latest", STREAMS)
+
+    def last_of(changes: DataFrame) -> DataFrame:
+        last = last_per_key(changes.drop(IS_NEW), ["customer_id"], CUSTOMER_LOG.order)
+        return last.sortWithinPartitions("customer_id")
 
     def merge(batch: Batch) -> None:
-        batch.append(seen, batch.rows)
-        log = batch.read(seen)
-        changes = changes_to_replay(log, log.where(IS_NEW), CUSTOMER_LOG) if counts.exists else log
-        revise_totals(counts, batch, changes, _count_moves, _MOVE)
+        batch.append(seen, batch.rows.sortWithinPartitions("customer_id"))
+        changes = known = log = batch.read(seen)
+        if latest.exists:
+            new = batch.rows.withColumn(IS_NEW, F.lit(True))
+            last = last_of(rows_for_keys(latest.read_with_superseded(), new, "customer_id"))
+            last = materialize(last).withColumn(IS_NEW, F.lit(False))
+            changes, known = changes_to_replay(log, new, last, CUSTOMER_LOG), new.unionByName(last)
+        if not batch.is_in(counts):
+            revise_totals(counts, batch, changes, _count_moves, _MOVE)
+        latest.upsert(last_of(known), "customer_id", progress=batch.progress)
 
     stream = read_stream(spark, data_dir, "customer_changes", files_per_batch)
     tier = F.when(~CUSTOMER_LOG.is_delete(), or_label("risk_tier", UNRESOLVED))
     stream = stream.select("customer_id", *CUSTOMER_LOG.order, tier.alias("tier"))
-    follow(stream, warehouse, "tier_moves", merge, [seen, counts], every_seconds)
+    follow(stream, warehouse, "tier_moves", merge, [seen, counts, latest], every_seconds)
     return counts.read()
 
 
+def _logged_until(history: Table, earlier_changes: DataFrame) -> datetime:
+    """The time of the latest change that the history has taken in."""
+    if until := history.head.progress.get("until"):
+        return datetime.fromisoformat(until)
+    return earlier_changes.agg(F.max(CUSTOMER_LOG.time)).first()[0] or datetime.min
+
+
 def _count_moves(changes: DataFrame) -> DataFrame:
     return (
         OrderedRows.of(changes, ["customer_id"], CUSTOMER_LOG.order)

@@ -35,8 +35,8 @@ def stream_freshness_gaps(
     the arrivals at each slot's first and last instant are remembered.
     """
     warehouse = Book(spark, data_dir, warehouse).warehouse
-    seen = warehouse.table("freshness_log", STREAMS)
-    gaps = warehouse.table("freshness_gaps", AUDIT, _GAPS)
+    seen = warehouse.kept_table("freshness_log", STREAMS)
+    gaps = warehouse.kept_table("freshness_gaps", AUDIT, _GAPS)
 
     def merge(batch: Batch) -> None:
         both = F.array(F.min("_synced_at"), F.max("_synced_at")).alias("edges")

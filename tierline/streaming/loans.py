@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions.values import or_label, total
 from tierline.operators.attribution import side_by_side
 from tierline.operators.change_log import newer_changes
 from tierline.operators.ranking import last_per_key
-from tierline.operators.skew import hot_join_keys, narrowed
+from tierline.operators.skew import hot_join_keys, narrowed, rows_for_keys
 from tierline.operators.timeline import Timeline
 from tierline.plans.book import CUSTOMER_LOG, LOAN_LOG, Book
 from tierline.plans.facts import stamp_loans
@@ -15,13 +16,7 @@ from tierline.scratch import materialize
 from tierline.sources.delivered import read_stream
 from tierline.sources.schemas import DELIVERED, LOAN_ATTRIBUTES, ddl
 from tierline.sources.warehouse import MARTS, STREAMS, Warehouse
-from tierline.streaming.batches import (
-    FILES_PER_BATCH,
-    Batch,
-    follow,
-    revise_totals,
-    rows_of_touched_keys,
-)
+from tierline.streaming.batches import FILES_PER_BATCH, IS_NEW, Batch, follow, revise_totals
 
 _STAMPED_CHANGES = (
     f"change_id bigint, loan_id bigint, {ddl(LOAN_ATTRIBUTES)}, "
@@ -32,6 +27,11 @@ _LOAN_STATE = {
     for name, kind in DELIVERED["loan_changes"].items()
     if name not in ("loan_type", "status", "_synced_at")
 }
+# ``account`` is the customer as a key that is never null, so loans without one are kept too.
+_LEDGER = (
+    "account string, customer_id bigint, day date, amount decimal(38,2), facts bigint, "
+    "changed_at timestamp_ntz, change_id bigint, tier string"
+)
 _REPORT = (
     "risk_tier string, total_principal_type1 decimal(38,2), total_principal_type2 decimal(38,2), "
     "misattribution_amount decimal(38,2), loan_count_type1 bigint, loan_count_type2 bigint"
@@ -53,7 +53,7 @@ def stream_loan_attribution(
     """
     book = Book(spark, data_dir, warehouse)
     timeline = book.timeline("scd_id").stored()
-    emitted = book.warehouse.table("attributed_loan_changes", MARTS, _STAMPED_CHANGES)
+    emitted = book.warehouse.kept_table("attributed_loan_changes", MARTS, _STAMPED_CHANGES)
 
     def append(batch: Batch) -> None:
         changes = batch.rows.distinct()
@@ -86,64 +86,75 @@ def stream_misattribution_report(
 ) -> DataFrame:
     """Keep ``marts.report_streamed`` current from the loan and the customer change stream.
 
-    A ledger records, per customer and day, the principal gained or lost and the day's last tier.
-    Each batch re-attributes the entries of the customers it touches and corrects the report by
-    the difference. So a customer's change costs a row per day, however many loans they hold.
+    A ledger has one row per customer and day, with the net principal and the day's last tier. Each
+    batch re-attributes the rows of the customers it touches and corrects the report by the
+    difference. So a customer's change costs a row per day, however many loans they hold.
     """
     warehouse = Book(spark, data_dir, warehouse).warehouse
-    ledger = warehouse.table("report_ledger", STREAMS)
-    loans = warehouse.table("report_loans", STREAMS, ddl(_LOAN_STATE))
-    report = warehouse.table("report_streamed", MARTS, _REPORT)
+    report = warehouse.kept_table("report_streamed", MARTS, _REPORT)
+    ledger = warehouse.kept_table("report_ledger", STREAMS, _LEDGER)
+    loans = warehouse.kept_table("report_loans", STREAMS, ddl(_LOAN_STATE))
 
-    def record(batch: Batch) -> None:
+    def merge(batch: Batch) -> None:
+        """Each table is committed before those that it is computed from, so a stop harms none."""
         of_loan = F.col("loan_id").isNotNull()
         arrived = batch.rows.where(of_loan).select(*_LOAN_STATE)
-        newer = materialize(newer_changes(arrived, loans.read_with_superseded(), LOAN_LOG))
-        replaced = loans.read().join(newer, "loan_id", "left_semi")
-        exposure = _exposure_entries(newer, replaced)
-        tiers = _tier_entries(batch.rows.where(~of_loan))
-        batch.append(ledger, exposure.unionByName(tiers, allowMissingColumns=True))
-        loans.upsert(newer, "loan_id", progress=batch.progress)
-
-    def merge(batch: Batch) -> None:
-        if not batch.is_in(loans):
-            record(batch)
-        entries = batch.read(ledger)
-        entries = rows_of_touched_keys(entries, "customer_id") if report.exists else entries
-        revise_totals(report, batch, entries, _report_of, ["risk_tier"])
+        held = rows_for_keys(loans.read_with_superseded(), arrived, "loan_id")
+        held = materialize(last_per_key(held, ["loan_id"], LOAN_LOG.order))
+        newer = materialize(newer_changes(arrived, held, LOAN_LOG))
+        if not batch.is_in(ledger):
+            exposure = _exposure_entries(newer, held.join(newer, "loan_id", "left_semi"))
+            tiers = _tier_entries(batch.rows.where(~of_loan))
+            new = materialize(_netted(exposure.unionByName(tiers, allowMissingColumns=True)))
+            old = materialize(rows_for_keys(ledger.read(), new, "account"))
+            entries = new.withColumn(IS_NEW, F.lit(True)).union(old.withColumn(IS_NEW, F.lit(False)))
+            if not batch.is_in(report):
+                revise_totals(report, batch, entries, _report_of, ["risk_tier"])
+            netted = _netted(entries).sortWithinPartitions("account")
+            ledger.upsert(netted, "account", removed=new, progress=batch.progress)
+        loans.upsert(newer.sortWithinPartitions("loan_id"), "loan_id", progress=batch.progress)
 
     loan_changes = read_stream(spark, data_dir, "loan_changes", files_per_batch)[list(_LOAN_STATE)]
     customer_changes = read_stream(spark, data_dir, "customer_changes", files_per_batch).select(
         "customer_id", *CUSTOMER_LOG.order, CUSTOMER_LOG.value("risk_tier").alias("tier")
     )
     stream = loan_changes.unionByName(customer_changes, allowMissingColumns=True)
-    follow(stream, warehouse, "report", merge, [ledger, loans, report], every_seconds)
+    follow(stream, warehouse, "report", merge, [report, ledger, loans], every_seconds)
     return report.read()
 
 
 def _exposure_entries(newer: DataFrame, replaced: DataFrame) -> DataFrame:
-    """The ``amount`` and number of ``facts`` that a batch adds per customer and origination day."""
+    """The ``amount`` and number of ``facts`` that each loan adds or takes on its ``day``."""
     signed = newer.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
-    amount = F.col("sign") * F.col("principal_amount")
-    return (
-        signed.where(~LOAN_LOG.is_delete())
-        .groupBy("customer_id", F.col("origination_date").alias("day"))
-        .agg(F.sum(amount).alias("amount"), F.sum("sign").alias("facts"))
-        .where("amount != 0 OR facts != 0")
+    return signed.where(~LOAN_LOG.is_delete()).selectExpr(
+        "customer_id", "origination_date AS day", "sign * principal_amount AS amount", "sign AS facts"
     )
 
 
 def _tier_entries(changes: DataFrame) -> DataFrame:
-    """Each customer's last change of each day, as no other can decide a loan's tier."""
     day = F.col("changed_at").cast("date").alias("day")
-    changes = changes.select("customer_id", day, *CUSTOMER_LOG.order, "tier")
-    return last_per_key(changes, ["customer_id", "day"], CUSTOMER_LOG.order)
+    return changes.select("customer_id", day, *CUSTOMER_LOG.order, "tier")
+
+
+def _netted(entries: DataFrame) -> DataFrame:
+    """One ledger row per customer and day. Only a day's last change can decide a loan's tier."""
+    return (
+        entries.groupBy("customer_id", "day")
+        .agg(
+            total("amount").alias("amount"),
+            F.zeroifnull(F.sum("facts")).alias("facts"),
+            F.max(F.struct(*CUSTOMER_LOG.order, "tier")).alias("last"),
+        )
+        .where("amount != 0 OR facts != 0 OR last.change_id IS NOT NULL")
+        .withColumn("account", or_label(F.col("customer_id").cast("string"), ""))
+        .select("account", "customer_id", "day", "amount", "facts", "last.*")
+    )
 
 
 def _report_of(entries: DataFrame) -> DataFrame:
-    is_exposure = F.col("facts").isNotNull()
+    is_exposure = (F.col("amount") != 0) | (F.col("facts") != 0)
     from_then_on = {"valid_from": F.col("day"), "valid_to": F.lit(None)}
-    tiers = entries.where(~is_exposure).withColumns(from_then_on)
+    tiers = entries.where("change_id IS NOT NULL").withColumns(from_then_on)
     exposure = entries.where(is_exposure).select("customer_id", "day", "amount", "facts")
     both_types = "stack(2, 1, current.tier, 2, version.tier) AS (scd_type, risk_tier)"
     totals = (
