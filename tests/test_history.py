@@ -7,9 +7,18 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_as_stated, at, run_sql, stopping_before_commit, write_tables
+from tests.helpers import (
+    assert_as_stated,
+    at,
+    bag,
+    by_name,
+    reopened,
+    run_sql,
+    stopping_before_commit,
+    write_tables,
+)
 from tierline.errors import CheckFailed
-from tierline.plans import erasure, history, quality, serving
+from tierline.plans import erasure, history, marts, quality, serving
 from tierline.plans.book import SNAPSHOT, Book
 from tierline.sources.warehouse import AUDIT, Warehouse
 from tierline.statements import statement
@@ -56,6 +65,22 @@ def test_a_backfill_splits_versions_and_lists_decisions_outside_them(spark, ware
     assert in_force == [1, 0]
 
 
+def test_the_marts_show_a_backfill_and_a_second_one_changes_nothing(spark, awkward_book, warehouse):
+    with stopping_before_commit(SNAPSHOT, 1):
+        history.history_backfill(spark, awkward_book, warehouse)
+    pieces = history.history_backfill(spark, awkward_book, reopened(warehouse))
+    shown = marts.dim_customers_history(spark, awkward_book, reopened(warehouse))
+    periods = ["customer_id", "risk_tier", "valid_from", "valid_to"]
+    assert bag(shown.select(periods).collect()) == bag(pieces.select(periods).collect())
+
+    stored = by_name(warehouse, f"snapshots.{SNAPSHOT}").collect()
+    starts = {version.scd_id: version.valid_from for version in stored}
+    inherited = dict(Book(spark, awkward_book).versions()["scd_id", "valid_from"].collect())
+    assert len(starts) == len(stored) and inherited.items() < starts.items()
+    history.history_backfill(spark, awkward_book, reopened(warehouse))
+    assert bag(by_name(warehouse, f"snapshots.{SNAPSHOT}").collect()) == bag(stored)
+
+
 def test_the_listing_is_delivered_in_order(spark, awkward_book, either_size):
     positions = [row[:2] for row in history.history_listing(spark, awkward_book).collect()]
     assert positions == sorted(positions)
@@ -79,6 +104,35 @@ def test_a_stopped_purge_can_be_run_again(spark, awkward_book, warehouse):
     assert_as_stated(erasure.history_purge, purged, awkward_book)
 
 
+def test_a_purge_restarted_by_another_run_commits_and_names_the_old_files(
+    spark, awkward_book, warehouse
+):
+    with stopping_before_commit(SNAPSHOT, 2):
+        erasure.history_purge(spark, awkward_book, warehouse)
+    with pytest.raises(CheckFailed, match="erased rows may remain"):
+        erasure.history_purge(spark, awkward_book, reopened(warehouse), strict=True)
+    purged = by_name(warehouse, f"snapshots.{SNAPSHOT}")
+    assert_as_stated(erasure.history_purge, purged, awkward_book)
+
+
+def test_an_erasure_clears_every_file_and_keeps_its_record(spark, awkward_book, warehouse):
+    job = erasure.warehouse_erasure
+    with stopping_before_commit("fct_loans_type2", 2):
+        job(spark, awkward_book, warehouse)
+    record = job(spark, awkward_book, warehouse, strict=True)
+    assert_as_stated(job, record, awkward_book)
+    erased = {row.customer_id for row in record.collect()}
+    files = sorted(Path(urlparse(warehouse.root).path).rglob("*.parquet"))
+    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+    theirs = [row for row in rows if row.get("customer_id") in erased]
+    assert theirs and all(row.get(name) is None for row in theirs for name in erasure.PERSONAL)
+
+    assert_as_stated(job, job(spark, awkward_book, reopened(warehouse), strict=True), awkward_book)
+    assert sorted(Path(urlparse(warehouse.root).path).rglob("*.parquet")) == files
+    report = marts.report_misattribution
+    assert_as_stated(report, report(spark, awkward_book, warehouse), awkward_book)
+
+
 def test_a_purge_fails_until_the_files_of_earlier_runs_are_gone(spark, awkward_book, warehouse):
     copy = Book(spark, awkward_book, warehouse).inherited_snapshot().table
     later_run = Warehouse(spark, warehouse.root, prefix=warehouse.prefix)

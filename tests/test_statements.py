@@ -43,8 +43,9 @@ def test_job_returns_what_its_statement_does(comparisons, name):
     comparisons[name].result()
 
 
-def test_only_estimates_and_models_lack_a_statement():
+def test_only_jobs_that_are_tested_otherwise_lack_a_statement():
     assert set(all_jobs()) - set(STATED) == {
+        "cluster_live_snapshot",
         "approx_borrowers_by_tier",
         "approx_principal_quantiles",
         "sampled_misattribution",

@@ -1,21 +1,39 @@
 """The right to erasure: removing a customer's history, and what that touches."""
 
 import logging
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.errors import signal_failure
 from tierline.functions.values import folded, or_label, total
 from tierline.operators.components import groups_sharing_values
 from tierline.operators.skew import hot_join_keys, salted_join
-from tierline.plans.book import UNRESOLVED, Book
+from tierline.plans.book import SNAPSHOT, UNRESOLVED, Book
+from tierline.plans.marts import build_tables, compare_facts
 from tierline.scratch import materialize
+from tierline.session import concurrently
 from tierline.sources.table import Table
-from tierline.sources.warehouse import Warehouse
+from tierline.sources.warehouse import AUDIT, MARTS, RAW, SNAPSHOTS, Warehouse
 
 log = logging.getLogger(__name__)
 
+PERSONAL = ("full_name", "email", "city")
+
+_RAW_COPIES = ("customer_extracts", "customer_changes")
+_MARTS = ("dim_customers", "dim_customers_history", "fct_loans_type1", "fct_loans_type2")
+# Where the warehouse keeps each table that an erasure reaches.
+_PLACES = {
+    **{name: (name, RAW) for name in _RAW_COPIES},
+    "customer_versions": (SNAPSHOT, SNAPSHOTS),
+    **{name: (name, MARTS) for name in _MARTS},
+}
+_RECORD = (
+    "customer_id bigint, table_name string, rows_before bigint, rows_after bigint, "
+    "values_removed bigint"
+)
+
 
 def history_purge(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, strict: bool = False
@@ -51,6 +69,90 @@ def purge(table: Table, erased: DataFrame, key: str) -> tuple[int, int]:
     return keys, rows
 
 
+def warehouse_erasure(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Remove the personal details of erased customers from every layer, keeping their attribution.
+
+    Their rows leave the warehouse's copies of the extracts and the change log. In the snapshot and
+    the marts their rows stay, without name, email and city. The job verifies that no such value is
+    left and that the report is unchanged. It deletes the superseded files that it wrote itself,
+    and signals failure while files of earlier runs remain.
+
+    The result is ``audit.erasures``: per customer and table, the rows before and after and the
+    values removed. It is committed before any table changes, so a stopped job loses no evidence.
+    """
+    book = Book(spark, data_dir, warehouse)
+    erased, tables = materialize(_erased_customers(book)), _stored_copies(book)
+
+    def tallies() -> DataFrame:
+        return reduce(DataFrame.union, (_tally(n, t.read(), erased) for n, t in tables.items()))
+
+    def report() -> DataFrame:
+        return materialize(compare_facts({name: tables[name].read() for name in _MARTS}))
+
+    found, report_before = materialize(tallies()), report()
+    record = book.warehouse.kept_table("erasures", AUDIT, _RECORD)
+    unrecorded = found.join(record.read(), ["customer_id", "table_name"], "left_anti")
+    if not unrecorded.isEmpty():
+        record.append(unrecorded)
+
+    is_due = (F.col("rows_after") < F.col("rows_before")) | (F.col("values_removed") > 0)
+    if due := [name for (name,) in found.where(is_due).select("table_name").distinct().collect()]:
+        concurrently(spark, *(partial(_erase, book, name, tables[name], erased) for name in due))
+
+    if not tallies().where(is_due).isEmpty():
+        signal_failure("personal values of erased customers are still stored", strict)
+    either = report_before.union(report())
+    if not either.groupBy(*either.columns).count().where("count = 1").isEmpty():
+        signal_failure("the erasure has changed the misattribution report", strict)
+    for table in tables.values():
+        table.remove_own_stale_folders()
+    if leftovers := [folder for table in tables.values() for folder in table.stale_folders()]:
+        signal_failure(f"erased values may remain until these are deleted: {leftovers}", strict)
+    return record.read()
+
+
+def _stored_copies(book: Book) -> dict[str, Table]:
+    """The tables that an erasure reaches; those that the warehouse lacks are built first."""
+    snapshot = book.inherited_snapshot().table
+    for name in _RAW_COPIES:
+        if not book.holds(name, RAW):
+            book.warehouse.publish(name, book.delivered(name), RAW)
+    if not all(book.holds(name, MARTS) for name in _MARTS):
+        build_tables(book)
+    tables = {name: book.warehouse.table(*place) for name, place in _PLACES.items()}
+    return tables | {"customer_versions": snapshot}
+
+
+def _tally(name: str, rows: DataFrame, erased: DataFrame) -> DataFrame:
+    """What erasing would do to each erased customer's rows of one table."""
+    held = rows.select("customer_id", _personal_values(rows).alias("held"))
+    return (
+        salted_join(held, erased, ["customer_id"], "left_semi")
+        .groupBy("customer_id", F.lit(name).alias("table_name"))
+        .agg(
+            F.count("*").alias("rows_before"),
+            F.count_if(F.lit(name not in _RAW_COPIES)).alias("rows_after"),
+            F.sum("held").alias("values_removed"),
+        )
+    )
+
+
+def _personal_values(rows: DataFrame) -> Column:
+    return sum(F.col(name).isNotNull().cast("int") for name in PERSONAL if name in rows.columns)
+
+
+def _erase(book: Book, name: str, table: Table, erased: DataFrame) -> None:
+    rows, stays = table.read(), F.col("_erased").isNull()
+    marked = salted_join(rows, erased.withColumn("_erased", F.lit(True)), ["customer_id"], "left")
+    blanked = {column: F.when(stays, F.col(column)) for column in PERSONAL if column in rows.columns}
+    cleared = marked.where(stays) if name in _RAW_COPIES else marked.withColumns(blanked)
+    table.replace(cleared.drop("_erased"))
+    if name != "customer_versions":
+        book.warehouse.register_table(name, table, _PLACES[name][1])
+
+
 def purge_fact_impact(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

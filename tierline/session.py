@@ -55,6 +55,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan that ``explain()`` prints. No job runs."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     in_session = inheritable_thread_target(spark)
