@@ -11,10 +11,11 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.guess_cost import COMMON_PASSWORDS, LONGEST_WORD, SHORTEST_WORD, guess_bits
+from tierline.scratch import materialize
 
 # The fixed formats: kind, pattern, the group that holds the value, and the value's least length.
 FORMATS = (
@@ -50,16 +51,24 @@ _SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "guess_bit
 
 
 def frequent_words(docs: DataFrame, count: int = 30_000) -> list[str]:
-    """The words that an attacker who knows this corpus would try first, counted over all of it."""
-    totals = (
+    """The words that an attacker who knows this corpus would try first, counted over all of it.
+
+    There are at most ``count``. Equally frequent words are in or out together, and a word that is
+    used only once is always out, since it may be a secret itself.
+    """
+    totals = materialize(
         docs.select(F.make_valid_utf8("text").alias("text"))
         .mapInArrow(_count_words, "word string, uses bigint")
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
+        .where("uses > 1")
     )
-    # A word that is used once may be a secret itself.
-    ranked = totals.where("uses > 1").orderBy(F.desc("uses"), "word").limit(count)
-    return [row.word for row in ranked.collect()]
+    # A corpus of n words has at most sqrt(2n) different frequencies, which bounds this window.
+    as_frequent = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy(F.desc("uses")))
+    fitting = totals.groupBy("uses").count().withColumn("words", as_frequent)
+    least = fitting.where(F.col("words") <= count).agg(F.min("uses")).first()[0]
+    top = totals.where(F.col("uses") >= F.lit(least)).collect()
+    return [row.word for row in sorted(top, key=lambda row: (-row.uses, row.word))]
 
 
 def find_secrets(docs: DataFrame, words: Sequence[str] = (), min_bits: float = 27.0) -> DataFrame:
