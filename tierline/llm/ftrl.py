@@ -49,12 +49,12 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits that gives the labels the greatest likelihood.
 
-    Labels are softened by the rule of succession, so a set without errors does not make the
-    model infinitely sure.
+    The labels are softened by one imagined example of unknown class, so a set without errors
+    does not make the model infinitely sure.
     """
     count, classes = logits.shape
-    targets = np.full(logits.shape, 1 / (count + classes))
-    targets[np.arange(count), labels] = (count + 1) / (count + classes)
+    targets = np.full(logits.shape, 1 / classes / (count + 1))
+    targets[np.arange(count), labels] += count / (count + 1)
     shifted = logits - logits.max(axis=1, keepdims=True)
 
     def loss(temperature: float) -> float:
