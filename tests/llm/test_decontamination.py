@@ -9,8 +9,12 @@ import pytest
 from tests.helpers import bag, frame
 from tests.llm import corpus
 from tierline.llm import jobs
-from tierline.llm.decontamination import Containment, drop_contaminated, find_leaks
-from tierline.llm.decontamination import flag_contaminated
+from tierline.llm.decontamination import (
+    Containment,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 
 ITEMS = "item_id bigint, text string"
 WORD = rf"[^ \t-\r{re.escape(string.punctuation)}]+"

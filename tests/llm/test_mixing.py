@@ -51,12 +51,14 @@ def test_a_sample_has_a_fixed_size_and_follows_the_priorities(spark):
     planned = plan_mix(docs, frame(spark, WEIGHTS, [("a", 1.0)]), mix)
     copies = dict(planned.groupBy("quality").sum("copies").collect())
     assert sum(copies.values()) == 25_000
-    assert [copies[q] / 5_000 for q in (1, 2, 3, 4)] == pytest.approx([1.1, 1.2, 1.3, 1.4], abs=0.02)
+    rates = [copies[quality] / 5_000 for quality in (1, 2, 3, 4)]
+    assert rates == pytest.approx([1.1, 1.2, 1.3, 1.4], abs=0.02)
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
     docs = frame(spark, "source string", [(s,) for s in ["é", None, "b", "B", "a", "a"]])
-    assert dict(cycled_weights(docs, [3, 1, 2]).collect()) == {"B": 3, "a": 1, "b": 2, "é": 3, None: 1}
+    weights = dict(cycled_weights(docs, [3, 1, 2]).collect())
+    assert weights == {"B": 3, "a": 1, "b": 2, "é": 3, None: 1}
 
 
 def test_odd_rows_have_defined_results(spark):
@@ -64,9 +66,9 @@ def test_odd_rows_have_defined_results(spark):
     docs = corpus.with_clashes(frame(spark, SOURCED, [*rows, (4, "w " * 300_000, "unweighted")]))
     weights = frame(spark, WEIGHTS, [("a", 1.0), ("empty", 1.0), (None, 1.0), ("absent", 9.0)])
     planned = plan_mix(docs.withColumn("size", docs.text), weights).collect()
-    assert bag((row.doc_id, row.size, row.target, row.copies) for row in planned) == bag(
-        [(1, 0, 8, 2), (2, 0, 0, 0), (3, 2, 8, 2), (3, 2, 8, 2), (None, 1, 2, 2), (4, 300_000, 0, 0)]
-    )
+    taken = [(1, 0, 8, 2), (3, 2, 8, 2), (3, 2, 8, 2), (None, 1, 2, 2)]
+    left_out = [(2, 0, 0, 0), (4, 300_000, 0, 0)]
+    assert bag((r.doc_id, r.size, r.target, r.copies) for r in planned) == bag(taken + left_out)
     corpus.assert_clashes_survive(planned)
     assert mix_sources(docs.limit(0), weights).isEmpty()
 

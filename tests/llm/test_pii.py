@@ -65,7 +65,8 @@ def test_the_classifier_adds_personal_spans_and_leaves_lookalikes(spark):
         "My card 3782 822463 10005 expired": ("card", "3782 822463 10005"),
     }
     harmless = ["Released on 2021-05-04", "See version 300.1.2.3", "Our order 1234567890123456"]
-    harmless += ["The General Public License applies", "Across the Great Plains", "Part 000-12-3456"]
+    harmless += ["The General Public License applies", "Across the Great Plains"]
+    harmless += ["Part 000-12-3456"]
     for row in find_personal_data(corpus.documents(spark, [*personal, *harmless])).collect():
         found = [(span.kind, row.text[span.start : span.end]) for span in row.personal]
         assert found == ([personal[row.text]] if row.text in personal else [])

@@ -17,14 +17,15 @@ from tierline.llm.secret_scan import find_secrets, frequent_words
 from tierline.llm.spans import redacted
 
 RANKS = {word: rank for rank, word in enumerate(guess_cost.COMMON_PASSWORDS, 1)}
+PASSWORD_PIECES = ["love", "Adm1n", "1999", "asdf", "aa", "x", "7", "!"]
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+RULES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 
 def plain_scan(text):
-    rules = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
         (kind, *match.span())
-        for kind, pattern, group, least in rules
+        for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
     ]
@@ -45,7 +46,8 @@ def test_only_values_that_are_hard_to_guess_are_credentials(spark):
     hard = [f"pwd: {secret}", f"The password is {secret}.", f"run --passphrase '{secret}' now"]
     hard += [f"db://app:{secret}@host/db", f"Bearer {secret}", f'"secret_key_id": "{secret}",']
     easy = ["pwd: changeme", "pwd=xxxxxxxxxxxxxxxx", "pwd = qwertyuiop", "pwd=${DB_PWD_7X}"]
-    easy += ["pwd: Summer2024", "The secret is perseverance.", "Perseverance, perseverance!", secret]
+    easy += ["pwd: Summer2024", "The secret is perseverance.", "Perseverance, perseverance!"]
+    easy += [secret]
     docs = corpus.documents(spark, hard + easy)
     for row in find_secrets(docs, frequent_words(docs)).collect():
         assert [row.text[s.start : s.end] for s in row.secrets] == [secret] * (row.text in hard)
@@ -77,7 +79,7 @@ def test_values_fall_into_their_natural_segments(value, patterns):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(["love", "Adm1n", "1999", "asdf", "aa", "x", "7", "!"]), max_size=7))
+@given(st.lists(st.sampled_from(PASSWORD_PIECES), max_size=7))
 def test_the_segmentation_is_the_cheapest_of_all(pieces):
     value = "".join(pieces)
     patterns, each = list(guess_cost.patterns_by_start(value, RANKS)), guess_cost.brute_force_bits

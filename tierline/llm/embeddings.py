@@ -22,8 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.arrays import first_reachable, pack_bits, scramble, to_lists, to_matrix
-from tierline.llm.arrays import unpack_bits
+from tierline.llm.arrays import (
+    first_reachable,
+    pack_bits,
+    scramble,
+    to_lists,
+    to_matrix,
+    unpack_bits,
+)
 from tierline.llm.binary_codes import Quantizer, may_reach, unit_rows
 from tierline.llm.frames import among
 from tierline.llm.tiles import TILE, deal_tiles
@@ -32,6 +38,7 @@ from tierline.operators.skew import salted_join
 from tierline.scratch import materialize
 
 _SIDES = ("left", "right")
+_POINT = ("digest", "vec_id", "copies", "scope", "dimension")
 _ROWS_AT_ONCE = 1024
 _SAMPLED_PER_CLIQUE = 4
 _CODES = (
@@ -39,7 +46,8 @@ _CODES = (
     "cells array<int>, left_code binary, left_factor double, right_code binary, right_factor double"
 )
 _SUSPECTS = (
-    "bucket bigint, low_block bigint, high_block bigint, digest binary, seat bigint, partners binary"
+    "bucket bigint, low_block bigint, high_block bigint, "
+    "digest binary, seat bigint, partners binary"
 )
 
 
@@ -188,7 +196,7 @@ def _encode(index: _Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 points = alike.slice(first, _ROWS_AT_ONCE)
                 units = unit_rows(to_matrix(points["embedding"]))
                 scopes = points["scope"].to_numpy()
-                columns = {n: points[n] for n in ("digest", "vec_id", "copies", "scope", "dimension")}
+                columns = {name: points[name] for name in _POINT}
                 columns["clan"] = index.cliques_of(units, scopes)
                 columns["cells"] = to_lists(index.cells_of(units, scopes))
                 for side in _SIDES:
@@ -200,7 +208,9 @@ def _encode(index: _Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 def _links_in_cliques(codes: DataFrame) -> DataFrame:
     """For each member of a clique, its ``links`` to the others, and one of them as ``root``."""
     members = codes.where("clan IS NOT NULL")
-    cliques = members.groupBy("clan").agg(F.sum("copies").alias("all"), F.min("vec_id").alias("root"))
+    cliques = members.groupBy("clan").agg(
+        F.sum("copies").alias("all"), F.min("vec_id").alias("root")
+    )
     links = (F.col("all") - F.col("copies")).alias("links")
     # There are fewer cliques than sampled rows.
     return members.join(F.broadcast(cliques), "clan").select("digest", "vec_id", "root", links)
