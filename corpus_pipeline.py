@@ -16,7 +16,7 @@ from tierline.scratch import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those whose likeliest language is less likely than not."""
+    """Drop documents without a letter, and those that are not probably in one language."""
     return keep_identified(docs, fit_language_model(docs.where(~jobs.is_held_out())))
 
 
