@@ -11,6 +11,7 @@ from tests.helpers import at, frame, run_sql, write_tables
 from tierline.operators.scorecard import Scorecard
 from tierline.plans import models
 from tierline.plans.book import TIERS, Book
+from tierline.plans.facts import attribution_fallback
 from tierline.statements import statement
 
 
@@ -77,6 +78,26 @@ def test_likely_tiers_of_other_customers_beat_the_commonest_tier(spark, large_bo
     assert accuracy > guesses.true_tier.value_counts(normalize=True).max() + 0.02
 
 
+def test_likely_tiers_hold_up_where_the_early_history_is_masked(spark, large_book, warehouse):
+    whole, masked = Book(spark, large_book), Book(spark, large_book, warehouse)
+    is_masked = (F.xxhash64("customer_id") % 2 == 0) & (F.col("valid_to") < "2024-01-01")
+    masked.snapshot().table.replace(whole.versions().where(~is_masked.eqNullSafe(True)))
+    truth = whole.attributed_loans("loan_id").where(F.col("origination_tier").isin(*TIERS))
+    guesses = (
+        models.unresolved_tier_model(spark, large_book, warehouse)
+        .join(attribution_fallback(spark, large_book, warehouse), "loan_id")
+        .join(truth, "loan_id")
+        .toPandas()
+    )
+
+    def accuracy_per_customer(guess):
+        return (guess == guesses.origination_tier).groupby(guesses.customer_id).mean().mean()
+
+    nearest, commonest = guesses.risk_tier, guesses.origination_tier.mode()[0]
+    rules = max(map(accuracy_per_customer, (nearest, commonest)))
+    assert accuracy_per_customer(guesses.likely_tier) > rules + 0.02
+
+
 def test_exactly_the_uncovered_loans_get_a_likely_tier(spark, awkward_book):
     rows = models.unresolved_tier_model(spark, awkward_book).collect()
     uncovered = f"SELECT loan_id AS id FROM ({statement('loan_versions')}) WHERE scd_id IS NULL"

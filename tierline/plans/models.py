@@ -118,10 +118,14 @@ def loans_with_tier_evidence(book: Book) -> DataFrame:
 
 
 def fit_tier_model(evidence: DataFrame) -> Scorecard:
-    """Learn each tier against the others, from the loans whose true tier is a recognised one."""
+    """Learn each tier against the others, from the loans whose true tier is a recognised one.
+
+    A customer's loans with the same evidence count once, so no large borrower sets the rules.
+    """
     tier = F.col("true_tier")
     outcomes = {name: tier == name for name in TIERS}
-    return Scorecard.fit(evidence.where(tier.isin(*TIERS)), _TIER_EVIDENCE, outcomes)
+    examples = evidence.where(tier.isin(*TIERS)).select("customer_id", tier, *_TIER_EVIDENCE)
+    return Scorecard.fit(examples.distinct(), _TIER_EVIDENCE, outcomes)
 
 
 def with_likely_tier(evidence: DataFrame, scorecard: Scorecard) -> DataFrame:
