@@ -37,6 +37,7 @@ STREAMS = {
     loans.stream_misattribution_report: "report_streamed",
     freshness.stream_freshness_gaps: "freshness_gaps",
 }
+LAYERS = {customers.stream_customer_history: "snapshots", freshness.stream_freshness_gaps: AUDIT}
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -52,8 +53,7 @@ def test_a_stream_survives_disorder_repeats_and_a_stop(spark, warehouse, tmp_pat
         add_file(folder, log, tables[log][-8:] + Random(0).sample(tables[log], 4))
     assert_as_stated(job, job(spark, folder, warehouse, files_per_batch=1), folder)
     assert_as_stated(job, job(spark, folder, warehouse), folder)
-    layers = {customers.stream_customer_history: "snapshots", freshness.stream_freshness_gaps: AUDIT}
-    assert_as_stated(job, by_name(warehouse, f"{layers.get(job, 'marts')}.{STREAMS[job]}"), folder)
+    assert_as_stated(job, by_name(warehouse, f"{LAYERS.get(job, 'marts')}.{STREAMS[job]}"), folder)
 
 
 @pytest.mark.parametrize(

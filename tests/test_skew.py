@@ -172,7 +172,7 @@ def test_one_long_history_leaves_the_other_keys_their_broadcast(spark, capsys):
     )
     facts = spark.range(300).selectExpr("id AS k", f"{day} AS day")
     plan = physical_plan(match_on_day(facts, versions, "k", "day", ["v"]), capsys)
-    by_day = re.findall(r"^\(\d+\) (\w+Join).*\n(?:.+\n)*?Join condition: .*_day", plan, re.MULTILINE)
+    by_day = re.findall(r"(?m)^\(\d+\) (\w+Join).*\n(?:.+\n)*?Join condition: .*_day", plan)
     assert sorted(by_day) == ["BroadcastHashJoin", "SortMergeJoin"]
 
 

@@ -171,7 +171,7 @@ def test_no_changed_source_is_passed_over_in_silence(spark, warehouse, fifty):
 
 def test_no_later_run_opens_a_version_inside_an_inherited_one(spark, employees):
     schema = f"scd_id string, {EMPLOYEES}, valid_from timestamp_ntz, valid_to timestamp_ntz"
-    inherited = [("long", "e1", "a", None, day(1), day(300)), ("open", "e1", "a", None, day(2), None)]
+    inherited = [("v1", "e1", "a", None, day(1), day(300)), ("v2", "e1", "a", None, day(2), None)]
     employees.adopt(frame(spark, schema, inherited))
     for run, rows in enumerate([[("e1", "a", day(2))], [("e1", "b", day(150))]], 400):
         employees.run(frame(spark, EMPLOYEES, rows), day(run))

@@ -60,7 +60,8 @@ def test_an_empty_book_can_be_clustered(spark, empty_book):
 
 
 def test_runs_keep_the_layout_and_do_not_shuffle_it(spark, warehouse, monkeypatch, capsys):
-    snapshot, plans, compare = Snapshot(warehouse.table("t"), SnapshotSpec("id", "day")), [], Run.compare
+    snapshot = Snapshot(warehouse.table("numbers"), SnapshotSpec("id", "day"))
+    plans, compare = [], Run.compare
 
     def run(day):
         source = spark.range(4_000).selectExpr("id % 2000 AS id", f"DATE'2025-01-{day}' AS day")

@@ -27,8 +27,9 @@ def greatest_covering(ranges: DataFrame, key: str, value: Column) -> DataFrame:
     days = ranges.select(key, bounds).where(F.col(FIRST_DAY) < FOREVER).distinct()
     return (
         _at_each_level(days)
-        .select(key, FIRST_DAY, _node_above(F.col(FIRST_DAY)).alias(NODE))
+        .withColumn(NODE, _node_above(F.col(FIRST_DAY)))
         .join(node_maxima(ranges, key, value), [key, NODE], "left")
+        .where("greatest IS NOT NULL OR _level = 0")
         .groupBy(key, FIRST_DAY)
         .agg(F.max("greatest").alias("greatest"))
     )

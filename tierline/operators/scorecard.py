@@ -53,7 +53,8 @@ class Scorecard:
         counts = materialize(counts.union(prior).hint("rebalance"))
         seen = counts.select(F.explode("traits")).distinct()
         traits = sorted(trait for (trait,) in seen.collect())
-        encoded = CountVectorizerModel.from_vocabulary(traits, "traits", "features").transform(counts)
+        encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
+        encoded = encoder.transform(counts)
 
         def points_for(label: str) -> dict[str, float]:
             both = f"stack(2, 1, weight * {label}, 0, weight * (1 - {label})) AS (label, weight)"

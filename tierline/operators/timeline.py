@@ -21,7 +21,6 @@ from tierline.operators.day_ranges import (
     UNDATED,
     DayBuckets,
     day_ranges,
-    timeless_ranges,
 )
 from tierline.operators.range_maxima import greatest_covering
 from tierline.operators.ranking import last_per_key

@@ -146,7 +146,7 @@ def _personal_values(rows: DataFrame) -> Column:
 def _erase(book: Book, name: str, table: Table, erased: DataFrame) -> None:
     rows, stays = table.read(), F.col("_erased").isNull()
     marked = salted_join(rows, erased.withColumn("_erased", F.lit(True)), ["customer_id"], "left")
-    blanked = {column: F.when(stays, F.col(column)) for column in PERSONAL if column in rows.columns}
+    blanked = {each: F.when(stays, F.col(each)) for each in PERSONAL if each in rows.columns}
     cleared = marked.where(stays) if name in _RAW_COPIES else marked.withColumns(blanked)
     table.replace(cleared.drop("_erased"))
     if name != "customer_versions":

@@ -147,7 +147,8 @@ def snapshot_run_impact(
     source, loans = book.customers().select(*_TIER_SOURCE), book.loans().select(*_LOAN)
     changing = materialize(_customers_due_to_change(history, source))
     history, source, loans = (
-        salted_join(rows, changing, ["customer_id"], "left_semi") for rows in (history, source, loans)
+        salted_join(rows, changing, ["customer_id"], "left_semi")
+        for rows in (history, source, loans)
     )
 
     trial = Book(spark, data_dir).snapshot()

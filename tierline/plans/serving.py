@@ -16,6 +16,8 @@ from tierline.sources.buckets import Buckets
 from tierline.sources.schemas import CUSTOMER_ATTRIBUTES
 from tierline.sources.warehouse import MARTS, OVERSIZED, SNAPSHOTS, Warehouse
 
+CLUSTERED = "customers_clustered"
+
 _LOAN = ("loan_id", "customer_id", "principal_amount", "origination_date")
 _SURROGATE_KEY = "customer_snapshot_key"
 
@@ -99,8 +101,9 @@ def clustered_asof_join(
     loans, versions = book.loans(), book.versions()
     layout = Buckets("customer_id", buckets or shuffle_partitions(spark))
     hot = find_hot_keys(versions, ["customer_id"])
-    table = book.warehouse.publish_clustered("customers_clustered", versions, layout, hot, SNAPSHOTS)
-    pairs = covered_loans(loans.where(~hot.is_hot()), table.where(~F.col(OVERSIZED)), clustered=True)
+    table = book.warehouse.publish_clustered(CLUSTERED, versions, layout, hot, SNAPSHOTS)
+    ordinary = table.where(~F.col(OVERSIZED))
+    pairs = covered_loans(loans.where(~hot.is_hot()), ordinary, clustered=True)
     if not hot:
         return pairs
     return pairs.union(covered_loans(loans.where(hot.is_hot()), table.where(OVERSIZED)))

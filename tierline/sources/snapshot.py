@@ -87,8 +87,7 @@ class Snapshot:
         head, schema = self.table.head, self.table.schema
         if not (self.buckets and head.summary):
             return self.table.read()
-        others = folders_of(head.folders, SETTLED) + folders_of(head.folders, STRAY)
-        return self._read_latest(head.folders, schema).union(self.table.read_folders(others, schema))
+        return self._read_latest(head.folders, schema).union(self._read_earlier(head.folders))
 
     @property
     def buckets(self) -> Buckets | None:
@@ -146,10 +145,8 @@ class Snapshot:
     def cluster(self, buckets: int) -> None:
         """Rewrite the history clustered by its key, in one commit. Later runs keep it so."""
         stored, _, inherited = self._stored_parts()
-        others = folders_of(stored, SETTLED) + folders_of(stored, STRAY)
         latest = self._latest(stored, inherited).withColumn(IS_LATEST, F.lit(True))
-        earlier = self.table.read_folders(others, self.table.schema)
-        versions = latest.unionByName(earlier, allowMissingColumns=True)
+        versions = latest.unionByName(self._read_earlier(stored), allowMissingColumns=True)
         folders, size = self._write_parts(versions, Buckets(self.spec.key, buckets))
         layout = {"inherited": inherited, "buckets": buckets}
         self._commit_layout(folders, self.table.schema, size["settled"], **layout)
@@ -196,7 +193,9 @@ class Snapshot:
         log.log(logging.WARNING if report.unstamped else logging.INFO, "%s", report)
         return report
 
-    def _commit_layout(self, folders: list[str], schema: StructType, settled: int, **layout) -> None:
+    def _commit_layout(
+        self, folders: list[str], schema: StructType, settled: int, **layout
+    ) -> None:
         progress = self.table.head.progress | layout | {"key": self.spec.key}
         self.table.commit(folders, schema, progress=progress, summary={"settled_versions": settled})
 
@@ -228,6 +227,10 @@ class Snapshot:
             return self.buckets.read(self.table.spark, self.table.location(*folders), schema)
         return self.table.read_folders(folders, schema)
 
+    def _read_earlier(self, stored: list[str]) -> DataFrame:
+        folders = folders_of(stored, SETTLED) + folders_of(stored, STRAY)
+        return self.table.read_folders(folders, self.table.schema)
+
     def _write_parts(
         self, versions: DataFrame, buckets: Buckets | None
     ) -> tuple[list[str], dict[str, int]]:

@@ -107,7 +107,8 @@ def stream_misattribution_report(
             tiers = _tier_entries(batch.rows.where(~of_loan))
             new = materialize(_netted(exposure.unionByName(tiers, allowMissingColumns=True)))
             old = materialize(rows_for_keys(ledger.read(), new, "account"))
-            entries = new.withColumn(IS_NEW, F.lit(True)).union(old.withColumn(IS_NEW, F.lit(False)))
+            earlier = old.withColumn(IS_NEW, F.lit(False))
+            entries = new.withColumn(IS_NEW, F.lit(True)).unionByName(earlier)
             if not batch.is_in(report):
                 revise_totals(report, batch, entries, _report_of, ["risk_tier"])
             netted = _netted(entries).sortWithinPartitions("account")
@@ -127,7 +128,10 @@ def _exposure_entries(newer: DataFrame, replaced: DataFrame) -> DataFrame:
     """The ``amount`` and number of ``facts`` that each loan adds or takes on its ``day``."""
     signed = newer.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
     return signed.where(~LOAN_LOG.is_delete()).selectExpr(
-        "customer_id", "origination_date AS day", "sign * principal_amount AS amount", "sign AS facts"
+        "customer_id",
+        "origination_date AS day",
+        "sign * principal_amount AS amount",
+        "sign AS facts",
     )
 
 
