@@ -16,7 +16,6 @@ from pyspark.sql.types import NumericType
 
 from tierline.functions.values import quoted, spare_name
 from tierline.llm.frames import lookup, with_total_before
-from tierline.operators.skew import salted_join
 from tierline.scratch import materialize
 
 # Copies of a text stay in one shard, unless together they exceed this share of it.
@@ -110,7 +109,7 @@ def _in_units(rows: DataFrame, most_bytes: float) -> DataFrame:
     )
     piece = F.when(F.col("total") > most_bytes, F.col("row")).otherwise(0)
     return materialize(
-        salted_join(rows, groups, ["group"], "left")
+        lookup(rows, groups, ["group"], "left")
         .groupBy("group", "row", piece.alias("piece"), F.coalesce("least", "point").alias("point"))
         .agg(F.sum("bytes").alias("bytes"), F.count("*").alias("repeats"))
     )
