@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, physical_plan
 from tests.llm import corpus
 from tierline.llm import jobs
 from tierline.llm.ftrl import Ftrl, fit_temperature, softmax
@@ -37,6 +37,11 @@ def test_unseen_texts_get_their_language(spark, model):
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in found)
 
 
+def test_filtering_predicts_each_text_once_and_shuffles_nothing(spark, model, capsys):
+    plan = physical_plan(keep_identified(corpus.documents(spark, ["a text"]), model), capsys)
+    assert plan.count("predict(") == 1 and "Exchange" not in plan
+
+
 def test_the_model_does_not_depend_on_partitioning(labelled, model):
     again = fit_language_model(labelled.repartition(3), Training(sample_rows=240))
     assert np.array_equal(again.weights, model.weights) and again.temperature == model.temperature
