@@ -37,12 +37,13 @@ _UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 class HotKeys:
     """The hot keys of a table: for the hash or slot of each, the salts to spread it over.
 
-    They only decide where rows are processed. Taking in an ordinary key that falls into a listed
-    slot never changes a result.
+    They only decide where rows are processed. Taking in an ordinary key that falls into one of the
+    listed ``slots`` never changes a result.
     """
 
     key_types: dict[str, str] = field(default_factory=dict)
     salts: dict[int, int] = field(default_factory=dict)
+    slots: frozenset[int] = frozenset()
 
     def __bool__(self) -> bool:
         return bool(self.salts)
@@ -75,9 +76,12 @@ class HotKeys:
 
     def _is_among(self, listed: Sequence[int]) -> Column:
         keys = ", ".join(f"try_cast({quoted(k)} AS {kind})" for k, kind in self.key_types.items())
-        values = ", ".join(f"{value}L" for value in listed)
-        own, slot = f"xxhash64({keys})", f"pmod(xxhash64({keys}), {KEY_SLOTS})"
-        return F.expr(f"{own} IN ({values}) OR {slot} IN ({values})")
+        sought = {
+            f"xxhash64({keys})": [value for value in listed if value not in self.slots],
+            f"pmod(xxhash64({keys}), {KEY_SLOTS})": sorted(self.slots.intersection(listed)),
+        }
+        tests = (f"{of} IN ({'L, '.join(map(str, some))}L)" for of, some in sought.items() if some)
+        return F.expr(" OR ".join(tests))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -110,6 +114,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(
         {key: rows.schema[key].dataType.simpleString() for key in keys},
         {(own if held == 1 else slot): salts(sampled) for slot, own, held, sampled in hot_slots},
+        frozenset(slot for slot, _, held, _ in hot_slots if held > 1),
     )
 
 
