@@ -4,9 +4,8 @@ The marts show the history as it is stored. Its repeats and overlaps are not hid
 that the mart tests find them.
 """
 
-from collections.abc import Callable
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,18 +135,22 @@ def build_tables(book: Book, staged_loans: DataFrame | None = None) -> dict[str,
     """
     if staged_loans is None:
         staged_loans = stg_loans(book.spark, book.data_dir, book.warehouse)
-    versions = book.versions()
-    marts = _publish_each(
-        book.warehouse,
-        dim_customers=partial(current_dimension, versions),
-        dim_customers_history=partial(history_dimension, versions),
-    )
-    history = marts["dim_customers_history"].withColumnRenamed("customer_snapshot_key", "scd_id")
-    marts |= _publish_each(
-        book.warehouse,
-        fct_loans_type1=partial(type1_fact, staged_loans, marts["dim_customers"]),
-        fct_loans_type2=partial(type2_fact, staged_loans, history),
-    )
+    versions, marts = book.versions(), {}
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        marts[name] = book.warehouse.publish(name, rows, MARTS)
+        return marts[name]
+
+    def type1_side() -> None:
+        current = publish("dim_customers", current_dimension(versions))
+        publish("fct_loans_type1", type1_fact(staged_loans, current))
+
+    def type2_side() -> None:
+        history = publish("dim_customers_history", history_dimension(versions))
+        history = history.withColumnRenamed("customer_snapshot_key", "scd_id")
+        publish("fct_loans_type2", type2_fact(staged_loans, history))
+
+    concurrently(book.spark, type1_side, type2_side)
     return marts | {REPORT: _publish_report(book.warehouse, compare_facts(marts))}
 
 
@@ -196,13 +199,5 @@ def type2_fact(loans: DataFrame, versions: DataFrame) -> DataFrame:
     return match_on_day(loans, versions, "customer_id", "origination_date", values)
 
 
-def _publish_each(warehouse: Warehouse, **models: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-    def publish(name: str) -> DataFrame:
-        return warehouse.publish(name, models[name](), MARTS)
-
-    stored = concurrently(warehouse.spark, *(partial(publish, name) for name in models))
-    return dict(zip(models, stored, strict=True))
-
-
 def _publish_report(warehouse: Warehouse, compared: DataFrame) -> DataFrame:
     return warehouse.publish(REPORT, compared.withColumnsRenamed(REPORT_COLUMNS), MARTS)

@@ -32,6 +32,7 @@ from tierline.operators.versioning import (
     mark_latest,
 )
 from tierline.scratch import materialize
+from tierline.session import concurrently
 from tierline.sources.buckets import Buckets
 from tierline.sources.table import PART, Table, folders_of
 
@@ -134,13 +135,19 @@ class Snapshot:
 
         Exact repeats are left out, or, ``with_repeats``, kept in a part that the first run drops.
         """
-        folders, size = self._write_parts(mark_latest(history, self.spec.key), self.buckets)
-        if with_repeats:
+
+        def write_versions() -> tuple[list[str], dict[str, int]]:
+            return self._write_parts(mark_latest(history, self.spec.key), self.buckets)
+
+        def write_repeats() -> list[str]:
             repeated = history.groupBy("scd_id").count().where("count > 1")
             copies = rows_for_keys(history, repeated, "scd_id")
             surplus = copies.exceptAll(copies.distinct())
-            folders += self.table.write(surplus.withColumn(PART, F.lit(REPEATS)))
-        self._commit_layout(folders, history.schema, size["settled"], inherited=True)
+            return self.table.write(surplus.withColumn(PART, F.lit(REPEATS)))
+
+        writes = write_versions, write_repeats if with_repeats else list
+        (folders, size), repeats = concurrently(self.table.spark, *writes)
+        self._commit_layout(folders + repeats, history.schema, size["settled"], inherited=True)
 
     def cluster(self, buckets: int) -> None:
         """Rewrite the history clustered by its key, in one commit. Later runs keep it so."""

@@ -3,6 +3,7 @@
 import threading
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +82,8 @@ class Warehouse:
                     self._replace_view(self.catalog_name(name, layer), query)
 
         table = NamedTable(self.spark, self.path(name, layer), schema, self._written)
-        table.announce = announce
-        announce()
+        table.announce = partial(self._keep_name, self.path(name, layer), announce)
+        table.announce()
         return table
 
     def sql(self, query: str) -> DataFrame:
@@ -162,6 +163,9 @@ class Warehouse:
         )
         return qualified
 
+    def _keep_name(self, path: str, announce: Callable[[], None]) -> None:
+        announce()
+
     def _replace_view(self, qualified: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
 
@@ -169,16 +173,19 @@ class Warehouse:
 class ScratchWarehouse(Warehouse):
     """A new, empty warehouse in the cluster's shared folder, for a run that keeps no state.
 
-    Its objects are views of the session, so nothing is left behind in a shared catalog.
+    Its objects are views of the session, so nothing is left behind in a shared catalog. Nobody can
+    guess their names, so the view of a kept table is made only once its name has been asked for.
     """
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, scratch_folder(spark), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
-
-    def _replace_view(self, qualified: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {qualified} AS {query}")
+        self._asked_for: set[str] = set()
+        self._put_off: dict[str, Callable[[], None]] = {}
 
     def catalog_name(self, name: str, layer: str | None = None) -> str:
+        self._asked_for.add(path := self.path(name, layer))
+        if announce := self._put_off.pop(path, None):
+            announce()
         return f"`{self.prefix}{self.layer(layer)}_{name}`"
 
     def register_files(
@@ -187,3 +194,12 @@ class ScratchWarehouse(Warehouse):
         qualified = self.catalog_name(name, layer)
         self.spark.read.schema(schema).parquet(path).createOrReplaceTempView(qualified)
         return qualified
+
+    def _keep_name(self, path: str, announce: Callable[[], None]) -> None:
+        if path in self._asked_for:
+            announce()
+        else:
+            self._put_off[path] = announce
+
+    def _replace_view(self, qualified: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {qualified} AS {query}")
