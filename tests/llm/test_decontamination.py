@@ -15,6 +15,7 @@ from tierline.llm.decontamination import (
     find_leaks,
     flag_contaminated,
 )
+from tierline.session import plan_text
 
 ITEMS = "item_id bigint, text string"
 WORD = rf"[^ \t-\r{re.escape(string.punctuation)}]+"
@@ -54,18 +55,41 @@ def test_leaks_equal_those_of_all_pairs(spark, block_bytes):
     assert bag(found) == bag(all_pairs(docs, items))
 
 
-def test_rows_are_judged_by_their_own_text_whatever_their_id(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 400], ids=["one_block", "several_blocks"])
+def test_rows_are_judged_by_their_own_text_whatever_their_id(spark, block_bytes):
+    rule = Containment(block_bytes=block_bytes)
     item, clean = corpus.prose(20, 1), corpus.prose(30, 2)
     rows = [(1, item), (1, clean), (None, item), (None, clean), (2, item), (2, item), (3, None)]
     docs = corpus.with_clashes(frame(spark, corpus.DOCS, rows))
     items = frame(spark, ITEMS, [(8, item), (None, item)])
-    flags = flag_contaminated(docs, items).select("doc_id", "contaminated").collect()
-    kept = drop_contaminated(docs, items).collect()
+    flags = flag_contaminated(docs, items, rule).select("doc_id", "contaminated").collect()
+    kept = drop_contaminated(docs, items, rule).collect()
     assert bag(flags) == bag((doc_id, text == item) for doc_id, text in rows)
     assert bag(row[:2] for row in kept) == bag(row for row in rows if row[1] != item)
     corpus.assert_clashes_survive(kept)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 300], ids=["one_block", "several_blocks"])
+def test_a_document_names_each_of_its_items_once(spark, block_bytes):
+    first, second = corpus.prose(14, 1), corpus.words(14, 2)
+    named = [("quiz/2", first), ("quiz/2", first.upper()), ("quiz/1", " ".join(second))]
+    docs = corpus.documents(spark, [" ".join([first, *second[1:]]), " ".join(second[1:]), "clean"])
+    items = frame(spark, "item_id string, text string", named)
+    flags = flag_contaminated(docs, items, Containment(block_bytes=block_bytes))
+    assert sorted(flags.collect()) == [
+        (0, True, ["quiz/1", "quiz/2"], 1.0),
+        (1, True, ["quiz/1"], 0.9),
+        (2, False, [], 0.0),
+    ]
+
+
+@pytest.mark.parametrize("operator", [find_leaks, flag_contaminated, drop_contaminated])
+def test_the_corpus_is_searched_once_and_joined_with_nothing(spark, small_book, operator):
+    docs, items = (jobs.read_table(spark, small_book, name) for name in ("documents", "benchmark"))
+    plan = plan_text(operator(docs, items))
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython"), plan.count("Join")) == (1, 1, 0)
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = corpus.documents(spark, ["a b c"]), frame(spark, ITEMS, [(1, "a b c")])
     assert flag_contaminated(docs, items.limit(0)).collect() == [(0, False, [], 0.0)]

@@ -9,23 +9,25 @@ hash function, the item's least shingle is in the document with probability ``t`
 least of its window of ``w`` with probability at least ``q / (q + w)``. Each partition uses as many
 hash functions as its smallest item needs for some coordinate to collide almost surely.
 
-Every collision is verified on the full shingle sets. The items travel to the documents, so the
-corpus is never shuffled, and a passage that millions of documents quote makes no hot key.
+Every collision is verified on the full shingle sets. The items travel to the documents, and each
+row is judged where it is read. So the corpus is scanned once and never shuffled, however many
+documents leak. Only items beyond one block take further passes, whose findings are joined back.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.functions.values import spare_name
 from tierline.llm.arrays import Ragged, counting, text_slices, utf8
-from tierline.llm.frames import with_total_before, without
+from tierline.llm.frames import lookup, with_total_before
 from tierline.llm.shingles import SPLIT_AT_PUNCTUATION, shingle_hashes, word_hashes
 from tierline.scratch import materialize
 
@@ -33,7 +35,6 @@ _SMALLEST_WINDOW = 8
 _FILTER_MASK = np.uint32((1 << 20) - 1)
 # What an item's signature adds to an index, in terms of bytes of text.
 _SIGNATURE_BYTES = 256
-_LEAKS = "doc_id bigint, text_hash bigint, item int, shared bigint, item_shingles bigint"
 
 
 @dataclass(frozen=True)
@@ -66,20 +67,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containmen
     Documents and items that are null or have no words match nothing, repeated rows on either side
     count once, and an empty table on either side gives no rows. Texts are searched whole.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text"
+    # A plain explode would add a filter for empty arrays, and with it a second search.
+    return (
+        _with_leaks(docs.select("doc_id", "text"), items, rule, "leaks")
+        .select(_row().alias("row"), F.explode_outer("leaks").alias("leak"))
+        .where("leak IS NOT NULL")
+        .select("row.*", "leak.*")
+        .distinct()
     )
-    found = []
-    for block in _item_blocks(items, rule.block_bytes):
-        listed = block.toArrow()
-        search = partial(_search, ItemIndex.of(utf8(listed["text"]), rule))
-        numbered = listed.select(["item_id"]).append_column("item", [np.arange(len(listed))])
-        # As many rows as the block has items, which ``block_bytes`` bounds.
-        names = F.broadcast(docs.sparkSession.createDataFrame(numbered))
-        found.append(materialize(texts.mapInArrow(search, _LEAKS).join(names, "item")))
-    containment = (F.col("shared") / F.col("item_shingles")).alias("containment")
-    columns = ["doc_id", "text_hash", "item_id", "shared", "item_shingles", containment]
-    return reduce(DataFrame.union, found).select(*columns).distinct()
 
 
 def flag_contaminated(
@@ -90,21 +85,11 @@ def flag_contaminated(
     The columns are ``doc_id``, ``contaminated``, the sorted ``item_ids``, and the greatest
     ``containment`` among them, which is 0 for a clean document.
     """
-    row = F.struct(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"))
-    leaks = (
-        find_leaks(docs, items, rule)
-        .groupBy(F.struct("doc_id", "text_hash").alias("row"))
-        .agg(F.collect_set("item_id").alias("item_ids"), F.max("containment").alias("containment"))
-    )
-    return (
-        docs.select("doc_id", row.alias("row"))
-        .join(leaks, "row", "left")
-        .select(
-            "doc_id",
-            F.col("containment").isNotNull().alias("contaminated"),
-            F.sort_array(F.coalesce("item_ids", F.array())).alias("item_ids"),
-            F.zeroifnull("containment").alias("containment"),
-        )
+    return _with_leaks(docs.select("doc_id", "text"), items, rule, "leaks").select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.sort_array(F.array_distinct(F.array_compact("leaks.item_id"))).alias("item_ids"),
+        F.zeroifnull(F.array_max("leaks.containment")).alias("containment"),
     )
 
 
@@ -112,9 +97,26 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, rule: Containment = Containment()
 ) -> DataFrame:
     """The rows, with all their columns, in whose own text ``find_leaks`` finds no item."""
-    leaks = find_leaks(docs, items, rule).select(F.struct("doc_id", "text_hash"))
-    row = F.struct(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"))
-    return without(docs, row, leaks)
+    name = spare_name("leaks", docs.columns)
+    return _with_leaks(docs, items, rule, name).where(F.size(name) == 0).drop(name)
+
+
+def _with_leaks(docs: DataFrame, items: DataFrame, rule: Containment, name: str) -> DataFrame:
+    """Add, under ``name``, the array of the leaks in each row's text."""
+    blocks = _item_blocks(items, rule.block_bytes)
+    if len(blocks) == 1:
+        return docs.withColumn(name, _search(blocks[0], rule))
+    key = spare_name("row", docs.columns)
+    keyed = docs.withColumn(key, _row())
+    # Each pass is stored before the next block is indexed, so a task holds one block at a time.
+    passes = (materialize(keyed.select(key, F.explode(_search(each, rule)))) for each in blocks)
+    found = reduce(DataFrame.union, passes).groupBy(key).agg(F.collect_set("col").alias(name))
+    joined = lookup(keyed, materialize(found), [key], "left")
+    return joined.withColumn(name, F.coalesce(name, F.array())).drop(key)
+
+
+def _row() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def _item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -210,16 +212,27 @@ class ItemIndex:
                         yield doc, item, shared, len(sought)
 
 
-def _search(index: ItemIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, texts in text_slices(batch["text"]):
-            if leaks := list(index.leaks(texts)):
-                docs, items, shared, sizes = np.array(leaks, np.int64).T
-                columns = {
-                    "doc_id": batch["doc_id"][rows].take(docs),
-                    "text_hash": batch["text_hash"][rows].take(docs),
-                    "item": items.astype(np.int32),
-                    "shared": shared,
-                    "item_shingles": sizes,
-                }
-                yield pa.record_batch(columns)
+def _search(block: DataFrame, rule: Containment) -> Column:
+    """An array with an element for each of the block's items that a row's ``text`` leaks."""
+    listed = block.toArrow()
+    index, item_ids = ItemIndex.of(utf8(listed["text"]), rule), listed["item_id"].combine_chunks()
+    fields = {
+        "item_id": block.schema["item_id"].dataType.simpleString(),
+        "shared": "bigint",
+        "item_shingles": "bigint",
+        "containment": "double",
+    }
+
+    @F.arrow_udf(f"array<struct<{', '.join(map(': '.join, fields.items()))}>>")
+    def search(texts: pa.Array) -> pa.Array:
+        found = sorted(
+            (rows.start + text, *leak)
+            for rows, some in text_slices(texts)
+            for text, *leak in index.leaks(some)
+        )
+        owners, items, shared, sizes = np.array(found, np.int64).reshape(-1, 4).T
+        columns = [item_ids.take(items), shared, sizes, shared / sizes]
+        offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, list(fields)))
+
+    return search("text")
