@@ -20,10 +20,14 @@ from tests.helpers import (
 )
 from tierline.errors import CheckFailed, CheckFailedWarning
 from tierline.operators.versioning import Run, SnapshotSpec
-from tierline.plans.book import SNAPSHOT
+from tierline.plans.book import SNAPSHOT, Book
+from tierline.plans.erasure import history_purge, warehouse_erasure
+from tierline.plans.history import history_backfill, history_repair
 from tierline.plans.log_audit import change_log_reconciliation
 from tierline.plans.upkeep import cluster_live_snapshot
+from tierline.session import plan_text
 from tierline.sources.snapshot import SETTLED, Snapshot, compact
+from tierline.sources.warehouse import ScratchWarehouse
 from tierline.statements import statement
 
 
@@ -55,6 +59,24 @@ def test_clustering_and_a_stop_change_no_figure(spark, awkward_book, warehouse,
     assert sorted(cost.stage for cost in costs.collect()) == ["after", "before"]
 
 
+@pytest.mark.parametrize(
+    "job", [history_repair, history_backfill, history_purge, warehouse_erasure]
+)
+def test_a_correction_keeps_the_snapshot_clustered(spark, awkward_book, warehouse, job):
+    plain, clustered = (Book(spark, awkward_book, w) for w in (ScratchWarehouse(spark), warehouse))
+    before = bag(plain.running_snapshot().read().collect())
+    clustered.running_snapshot().cluster(3)
+    for book in (plain, clustered):
+        job(spark, awkward_book, book.warehouse)
+
+    stored = bag(by_name(warehouse, f"snapshots.{SNAPSHOT}").collect())
+    assert stored == bag(clustered.versions().collect()) == bag(plain.versions().collect())
+    assert stored != before
+    # Left to itself, Spark uses buckets only for joins and aggregates.
+    with settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+        assert "1 out of 3" in plan_text(clustered.versions().where("customer_id = 7"))
+
+
 def test_an_empty_book_can_be_clustered(spark, empty_book):
     assert cluster_live_snapshot(spark, empty_book).isEmpty()
 

@@ -10,10 +10,11 @@ from tierline.errors import signal_failure
 from tierline.functions.values import folded, or_label, total
 from tierline.operators.components import groups_sharing_values
 from tierline.operators.skew import hot_join_keys, salted_join
-from tierline.plans.book import SNAPSHOT, UNRESOLVED, Book
+from tierline.plans.book import BY_CHANGE_STAMP, SNAPSHOT, UNRESOLVED, Book
 from tierline.plans.marts import build_tables, compare_facts
 from tierline.scratch import materialize
 from tierline.session import concurrently
+from tierline.sources.snapshot import Snapshot
 from tierline.sources.table import Table
 from tierline.sources.warehouse import AUDIT, MARTS, RAW, SNAPSHOTS, Warehouse
 
@@ -46,26 +47,26 @@ def history_purge(
     customers from the source first, or the next snapshot run brings them back.
     """
     book = Book(spark, data_dir, warehouse)
-    table = book.inherited_snapshot().table
-    customers, rows = purge(table, _erased_customers(book), "customer_id")
+    snapshot = book.inherited_snapshot()
+    customers, rows = purge(snapshot, _erased_customers(book))
     log.info("purged %d rows of %d customers", rows, customers)
-    if leftovers := table.stale_folders():
+    if leftovers := snapshot.table.stale_folders():
         signal_failure(f"erased rows may remain until these are deleted: {leftovers}", strict)
     return book.versions()
 
 
-def purge(table: Table, erased: DataFrame, key: str) -> tuple[int, int]:
-    """Commit the table without the erased keys; return how many keys and rows that removed.
+def purge(snapshot: Snapshot, erased: DataFrame) -> tuple[int, int]:
+    """Commit the snapshot without the erased keys; return how many keys and rows that removed.
 
-    A table that holds none of them is left as it is, so purging again makes no new stale files.
+    One that holds none of them is left as it is, so purging again makes no new stale files.
     """
-    stored = table.read()
+    stored, key = snapshot.table.read(), snapshot.spec.key
     hot = hot_join_keys(stored, erased, [key])
     removed = salted_join(stored.select(key), erased, [key], "left_semi", hot=hot)
     keys, rows = removed.agg(F.count_distinct(key), F.count("*")).first()
     if rows:
-        table.replace(salted_join(stored, erased, [key], "left_anti", hot=hot))
-    table.remove_own_stale_folders()
+        snapshot.replace(salted_join(stored, erased, [key], "left_anti", hot=hot))
+    snapshot.table.remove_own_stale_folders()
     return keys, rows
 
 
@@ -148,8 +149,10 @@ def _erase(book: Book, name: str, table: Table, erased: DataFrame) -> None:
     marked = salted_join(rows, erased.withColumn("_erased", F.lit(True)), ["customer_id"], "left")
     blanked = {each: F.when(stays, F.col(each)) for each in PERSONAL if each in rows.columns}
     cleared = marked.where(stays) if name in _RAW_COPIES else marked.withColumns(blanked)
-    table.replace(cleared.drop("_erased"))
-    if name != "customer_versions":
+    if name == "customer_versions":
+        Snapshot(table, BY_CHANGE_STAMP).replace(cleared.drop("_erased"))
+    else:
+        table.replace(cleared.drop("_erased"))
         book.warehouse.register_table(name, table, _PLACES[name][1])
 
 

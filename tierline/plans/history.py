@@ -58,8 +58,8 @@ def history_repair(
     a stop loses none.
     """
     book = Book(spark, data_dir, warehouse)
-    table = book.inherited_snapshot().table
-    damaged = table.read()
+    snapshot = book.inherited_snapshot()
+    table, damaged = snapshot.table, snapshot.table.read()
     repaired = intervals.repaired(damaged, "customer_id")
     folders = table.write(repaired)
 
@@ -67,7 +67,10 @@ def history_repair(
     dropped = salted_join(damaged, survivors.select("scd_id"), ["scd_id"], "left_anti").distinct()
     audit, seen = book.warehouse.table("dropped_versions", AUDIT), Observation()
     audit.upsert(dropped.observe(seen, F.count("*").alias("dropped")), "scd_id")
-    table.commit(folders, damaged.schema)
+    if snapshot.buckets:
+        snapshot.replace(survivors.select(damaged.columns))
+    else:
+        table.commit(folders, damaged.schema)
     log.info("the repair dropped %d versions", seen.get["dropped"])
     return survivors
 
@@ -84,7 +87,7 @@ def history_backfill(
     no version.
     """
     book = Book(spark, data_dir, warehouse)
-    table, history = book.snapshot().table, book.versions()
+    snapshot, history = book.snapshot(), book.versions()
     stored = history.select("customer_id", *_TIER_VERSION)
     updates = book.delivered("tier_updates").drop("reason")
     changes = updates.select(
@@ -112,7 +115,7 @@ def history_backfill(
     standing = last_per_key(updates, ["customer_id", "updated_at"], ["update_id"])
     unplaced = standing.join(corrected.select("update_id").distinct(), "update_id", "left_anti")
     book.warehouse.publish("unplaced_tier_updates", unplaced, AUDIT)
-    table.replace(_as_versions(corrected, history))
+    snapshot.replace(_as_versions(corrected, history))
     return corrected
 
 

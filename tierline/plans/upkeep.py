@@ -44,7 +44,7 @@ def cluster_live_snapshot(
     """Cluster the permanent snapshot by customer, then merge every extract that it has not seen.
 
     Runs keep the layout and do not shuffle the stored versions, and a read for a few customers
-    skips the files of the others. ``audit.clustering`` gets the plan of the loan match and the
+    skips the row groups of the others. ``audit.clustering`` gets the plan of the loan match and the
     history files that it reads, before and after. The result, kept as ``audit.clustered_runs``,
     has for each run the versions, the open ones, and the loans that they cover.
     """

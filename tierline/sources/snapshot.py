@@ -149,6 +149,13 @@ class Snapshot:
         (folders, size), repeats = concurrently(self.table.spark, *writes)
         self._commit_layout(folders + repeats, history.schema, size["settled"], inherited=True)
 
+    def replace(self, history: DataFrame) -> None:
+        """Commit a corrected history in place of the stored one. A clustered snapshot stays so."""
+        if self.buckets:
+            self.adopt(history)
+        else:
+            self.table.replace(history)
+
     def cluster(self, buckets: int) -> None:
         """Rewrite the history clustered by its key, in one commit. Later runs keep it so."""
         stored, _, inherited = self._stored_parts()
