@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -56,27 +57,58 @@ def test_a_stream_survives_disorder_repeats_and_a_stop(spark, warehouse, tmp_pat
     assert_as_stated(job, by_name(warehouse, f"{LAYERS.get(job, 'marts')}.{STREAMS[job]}"), folder)
 
 
+@contextmanager
+def unreadable(warehouse, tables):
+    """The tables' stored pages are deliberately corrupted for the test, so reading one fails."""
+    root = Path(urlparse(warehouse.root).path)
+    files = [file for table in tables for file in (root / table).rglob("*.parquet")]
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4].ljust(len(content) - footer, b"\0") + content[-footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 @pytest.mark.parametrize(
-    ("job", "log"),
+    ("job", "past"),
     [
-        (customers.stream_customer_history, "customer_history_log"),
-        (customers.stream_tier_moves, "tier_moves_log"),
+        (customers.stream_customer_history, ["streams/customer_history_log", "snapshots"]),
+        (customers.stream_tier_moves, ["streams/tier_moves_log"]),
     ],
 )
-def test_a_batch_that_comes_in_time_does_not_read_the_old_log(spark, warehouse, tmp_path, job, log):
+def test_a_batch_that_comes_in_time_does_not_read_the_past(spark, warehouse, tmp_path, job, past):
     folder = write_tables(tmp_path, customer_changes=awkward_tables(seed=6)["customer_changes"])
     job(spark, folder, warehouse)
-    # The stored pages are deliberately corrupted for the test, so that reading one fails.
-    for file in Path(urlparse(warehouse.path(log, "streams")).path).rglob("*.parquet"):
-        content = file.read_bytes()
-        footer = 8 + int.from_bytes(content[-8:-4], "little")
-        file.write_bytes(content[:4].ljust(len(content) - footer, b"\0") + content[-footer:])
-        file.with_name(f".{file.name}.crc").unlink()
-
     change = {"op": "U", "changed_at": at("2030-01-01"), "risk_tier": "Watchlist"}
     later = [change | {"change_id": 90_000 + n, "customer_id": n} for n in (*range(1, 9), 999)]
     add_file(folder, "customer_changes", later)
-    assert_as_stated(job, job(spark, folder, reopened(warehouse)), folder)
+    with unreadable(warehouse, past):
+        result = job(spark, folder, reopened(warehouse))
+    assert_as_stated(job, result, folder)
+
+
+@pytest.mark.parametrize("commit", [1, 2])
+def test_the_open_versions_catch_up_with_the_history(spark, warehouse, tmp_path, commit):
+    def changes(month, *ops):
+        moment = {"changed_at": at(f"2025-0{month}-01"), "city": f"city {month}"}
+        return [
+            moment | {"change_id": 10 * month + customer, "customer_id": customer, "op": op}
+            for customer, op in enumerate(ops)
+        ]
+
+    job = customers.stream_customer_history
+    folder = write_tables(tmp_path, customer_changes=changes(1, "I", "I", "I", "I"))
+    add_file(folder, "customer_changes", changes(2, "U", "D", "D"))
+    with stopping_before_commit("customer_history_open", commit):
+        job(spark, folder, warehouse, files_per_batch=1)
+    add_file(folder, "customer_changes", changes(3, "U", "I"))
+    history = job(spark, folder, reopened(warehouse), files_per_batch=1)
+    assert_as_stated(job, history, folder)
+    kept_apart = by_name(warehouse, "streams.customer_history_open")
+    assert bag(kept_apart.collect()) == bag(history.where("valid_to IS NULL").collect())
 
 
 def test_the_ledger_does_not_grow_with_corrections(spark, warehouse, tmp_path):

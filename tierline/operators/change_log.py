@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.time import instant
 from tierline.functions.values import differs
-from tierline.functions.versions import is_open, lasts_until, surrogate_key
+from tierline.functions.versions import lasts_until, surrogate_key
 from tierline.operators.ordered import OrderedRows, following, previous
 from tierline.operators.ranking import last_per_key
 from tierline.operators.skew import narrowed, rows_for_keys, salted_join
@@ -116,18 +116,23 @@ def changes_to_replay(log: DataFrame, new: DataFrame, last: DataFrame, spec: Log
 
 
 def reopen_history(
-    history: DataFrame, log: DataFrame, new: DataFrame, logged_until: datetime, spec: LogSpec
+    history: DataFrame,
+    open_versions: DataFrame,
+    log: DataFrame,
+    new: DataFrame,
+    logged_until: datetime,
+    spec: LogSpec,
 ) -> tuple[DataFrame, DataFrame]:
     """The changes to replay on a history that lacks the ``new`` ones, and the versions to drop.
 
     A version that was already running stands in for all its key's older changes. A key whose new
-    changes all come after ``logged_until`` thus needs only its open version. The other keys are
-    late, and for them alone the log and the closed versions are read, as far as they reach back.
+    changes all come after ``logged_until`` thus needs only its row of ``open_versions``. The other
+    keys are late, and for them alone the log and the history are read, as far as they reach back.
     """
     earliest, since = _earliest(new, spec), F.col(_SINCE)
     is_late = since <= instant(logged_until)
     prompt, late = earliest.where(~is_late), earliest.where(is_late)
-    versions = rows_for_keys(history.where(is_open()), prompt, spec.key)
+    versions = rows_for_keys(open_versions, prompt, spec.key)
     if reach := late.agg(F.min(since)).first()[0]:
         lasting = history.where(lasts_until(instant(reach)))
         versions = versions.unionByName(rows_for_keys(lasting, late, spec.key))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.values import or_label
+from tierline.functions.versions import is_open
 from tierline.operators.change_log import changes_to_replay, reopen_history, versions_from_log
 from tierline.operators.ordered import OrderedRows, previous
 from tierline.operators.ranking import last_per_key
@@ -43,26 +44,42 @@ def stream_customer_history(
 
     A late change can split or merge versions that are already stored. So a batch replays each
     customer's changes from the earliest new one on, and replaces the versions that reach that far.
+    The open versions are also kept apart, so changes that come in time never read the history.
     """
     warehouse = Book(spark, data_dir, warehouse).warehouse
     seen = warehouse.kept_table("customer_history_log", STREAMS)
     history = warehouse.kept_table(STREAMED, SNAPSHOTS, _HISTORY)
+    running = warehouse.kept_table("customer_history_open", STREAMS, _HISTORY)
 
-    def merge(batch: Batch) -> None:
-        batch.append(seen, batch.rows)
+    def revise(batch: Batch) -> DataFrame:
         changes, outdated = batch.read(seen), None
         logged_until = _logged_until(history, changes.where(~F.col(IS_NEW)))
         if history.exists:
+            held = (running if running.exists else history).read().where(is_open())
             changes, outdated = reopen_history(
-                history.read(), changes, changes.where(IS_NEW), logged_until, CUSTOMER_LOG
+                history.read(), held, changes, changes.where(IS_NEW), logged_until, CUSTOMER_LOG
             )
         versions = versions_from_log(changes, CUSTOMER_LOG, list(CUSTOMER_ATTRIBUTES))
+        if running.exists:
+            versions = materialize(versions)
         newest = batch.rows.agg(F.max(CUSTOMER_LOG.time)).first()[0] or logged_until
         progress = batch.progress | {"until": max(newest, logged_until).isoformat()}
         history.upsert(versions, "scd_id", removed=outdated, progress=progress)
+        return versions
+
+    def merge(batch: Batch) -> None:
+        batch.append(seen, batch.rows)
+        touched = batch.rows.select("customer_id").distinct()
+        if batch.is_in(history):
+            versions = rows_for_keys(history.read(), touched, "customer_id")
+        else:
+            versions = revise(batch)
+        opened = (versions if running.exists else history.read()).where(is_open())
+        opened = opened.sortWithinPartitions("customer_id")
+        running.upsert(opened, "customer_id", removed=touched, progress=batch.progress)
 
     stream = read_stream(spark, data_dir, "customer_changes", files_per_batch).drop("_synced_at")
-    follow(stream, warehouse, "customer_history", merge, [seen, history], every_seconds)
+    follow(stream, warehouse, "customer_history", merge, [seen, history, running], every_seconds)
     return history.read()
 
 
