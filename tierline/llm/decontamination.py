@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.values import spare_name
 from tierline.llm.arrays import Ragged, counting, text_slices, utf8
-from tierline.llm.frames import lookup, with_total_before
+from tierline.llm.frames import lookup, prefer_small_batches, with_total_before
 from tierline.llm.shingles import SPLIT_AT_PUNCTUATION, shingle_hashes, word_hashes
 from tierline.scratch import materialize
 
@@ -103,6 +103,7 @@ def drop_contaminated(
 
 def _with_leaks(docs: DataFrame, items: DataFrame, rule: Containment, name: str) -> DataFrame:
     """Add, under ``name``, the array of the leaks in each row's text."""
+    prefer_small_batches(docs.sparkSession)
     blocks = _item_blocks(items, rule.block_bytes)
     if len(blocks) == 1:
         return docs.withColumn(name, _search(blocks[0], rule))

@@ -1,8 +1,8 @@
-"""Joins and running totals that stay balanced when one key holds most of the rows."""
+"""Joins, running totals and batches that stay bounded when one key holds most of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.values import spare_name
@@ -14,6 +14,18 @@ from tierline.session import estimated_bytes
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 16 << 20
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python about 4 MB at a time, unless the session has chosen a size itself.
+
+    A batch is held several times over outside the heap. Spark's default size suits short rows, and
+    with documents costs each task hundreds of megabytes. A longer text still travels whole.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "4m")
+
 
 def lookup(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join rows to a materialized table: by broadcast if it is within the bounds, else salted."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.values import spare_name
 from tierline.llm.arrays import text_slices, to_lists, to_matrix, utf8
+from tierline.llm.frames import prefer_small_batches
 from tierline.llm.ftrl import Ftrl, fit_temperature, softmax
 from tierline.llm.ngrams import FEATURES, ngram_counts, tf_idf
 from tierline.scratch import materialize
@@ -83,6 +84,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     Rows without a language or without a letter are ignored. If none is left, the model knows no
     language. The same rows give the same model however they are partitioned.
     """
+    prefer_small_batches(labelled.sparkSession)
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter())
     labelled = labelled.select("text", "lang", F.xxhash64("text").alias("draw"))
     count = partial(_count_documents, training.longest_ngram)
@@ -114,6 +116,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the
     model knows no language. Of equally likely languages, the first by code point wins.
     """
+    prefer_small_batches(docs.sparkSession)
     name = spare_name("prediction", docs.columns)
     results = {field: F.col(name)[field] for field in ("lang_pred", "score")}
     return docs.withColumn(name, _prediction(model)).withColumns(results).drop(name)
@@ -132,6 +135,7 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(_has_letter())
+    prefer_small_batches(docs.sparkSession)
     name = spare_name("prediction", docs.columns)
     wanted = F.col(name)["lang_pred"].isin(*(model.languages if languages is None else languages))
     accepted = _has_letter() & wanted & (F.col(name)["score"] >= min_score)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.arrays import first_reachable, text_slices, to_lists, utf8
-from tierline.llm.frames import among, lookup, without
+from tierline.llm.frames import among, lookup, prefer_small_batches, without
 from tierline.llm.shingles import shingle_sets
 from tierline.llm.sketches import band_keys, intersection_sizes, similarity_sketches
 from tierline.llm.tiles import TILE, deal_tiles
@@ -69,6 +69,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     and a row without id, is linked with nothing and kept. Rows that repeat an id are one
     document, which has the links of all its texts. Texts are read whole; other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     schema = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
     sketches = materialize(texts.mapInArrow(partial(_sketch, similarity), schema))

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.llm.frames import prefer_small_batches
 from tierline.llm.guess_cost import COMMON_PASSWORDS, LONGEST_WORD, SHORTEST_WORD, guess_bits
 from tierline.scratch import materialize
 
@@ -56,6 +57,7 @@ def frequent_words(docs: DataFrame, count: int = 30_000) -> list[str]:
     There are at most ``count``. Equally frequent words are in or out together, and a word that is
     used only once is always out, since it may be a secret itself.
     """
+    prefer_small_batches(docs.sparkSession)
     totals = materialize(
         docs.select(F.make_valid_utf8("text").alias("text"))
         .mapInArrow(_count_words, "word string, uses bigint")
@@ -83,6 +85,7 @@ def find_secrets(docs: DataFrame, words: Sequence[str] = (), min_bits: float = 2
     Each row is scanned whole and on its own, so ids and repeated rows do not matter. A null or
     empty text has no spans.
     """
+    prefer_small_batches(docs.sparkSession)
     known = list(dict.fromkeys([*COMMON_PASSWORDS, *words]))
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, guess_bits: double>>")
