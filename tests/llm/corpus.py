@@ -14,7 +14,7 @@ DOCS = "doc_id bigint, text string"
 # Names that the operators use for working columns, and some that need quoting.
 WORKING_NAMES = (
     "key row place found lines numbers spans decision prediction words lot plan chosen bucket "
-    "before range count value kind draw leaks col _salt a.b"
+    "before range count value kind draw leaks col copy group doc _salt a.b"
 ).split()
 
 

@@ -4,6 +4,7 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame, settings
 from tests.llm import corpus
@@ -62,6 +63,21 @@ def test_small_groups_of_copies_stay_together_and_a_huge_one_is_divided(spark):
     assert len({(row.text, row.shard) for row in rows if row.doc_id >= 400}) == 400
 
 
+def test_a_row_that_makes_up_a_third_of_the_corpus_is_divided(spark, either_size):
+    rows = [(None, "the same " * 9, 0.0, 0.0)] * 400
+    rows += [(n, corpus.prose(10, n), float(n), 0.0) for n in range(800)]
+    docs = corpus.with_clashes(frame(spark, POINTS, rows).repartition(5))
+    with settings(spark, MANY_RANGES):
+        sharded = assign_shards(docs, ["x", "y"], shards=4)
+        found = sharded.withColumn("task", F.spark_partition_id()).collect()
+    loads = [sum(size(row.text) for row in held) for held in by_shard(found).values()]
+    assert len(loads) == 4 and max(loads) < 1.02 * min(loads)
+    assert len({row.task for row in found if row.doc_id is None}) == 4
+    assert bag(row[:4] for row in found) == bag(rows)
+    assert sharded.columns == [*docs.columns, "shard", "slot"]
+    corpus.assert_clashes_survive(found)
+
+
 def test_odd_rows_all_get_a_slot(spark):
     rows = [(1, "a", 1.0, None)] * 3 + [(None, None, None, None), (2, "", float("nan"), 1.0)]
     rows += [(3, "é" * 500_000, float("inf"), 2.0), (None, None, None, None)]

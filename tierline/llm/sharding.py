@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tierline.functions.values import quoted, spare_name
-from tierline.llm.frames import lookup, with_total_before
+from tierline.llm.frames import among, lookup, with_total_before, without
 from tierline.scratch import materialize
 
 # Copies of a text stay in one shard, unless together they exceed this share of it.
 WHOLE_GROUP_SHARE = 0.02
+# Up to so many repeats of one row meet in one task. More are numbered first, which spreads them.
+MAX_PLAIN_REPEATS = 16
 
 
 def stored_size() -> Column:
@@ -42,15 +44,17 @@ def assign_shards(
     are relative to the whole corpus, and of equally wide dimensions the first is cut.
 
     Null and non-finite metadata sort first. Ties fall by the other dimensions, then by a hash of
-    the text, so reruns agree. Repeated rows get slots of their own, and ``doc_id`` may be null.
+    the text, so reruns agree. Repeated rows get slots of their own, however many they are, and
+    ``doc_id`` may be null.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("give at least one dimension, and a positive size or number of shards")
     row = F.xxhash64("doc_id", "text", *map(quoted, dimensions))
-    place = F.struct(F.xxhash64("text").alias("group"), row.alias("row"))
-    point = F.array(*(_coordinate(docs, name) for name in dimensions))
-    rows = docs.select(place.alias("place"), stored_size().alias("bytes"), point.alias("point"))
-    rows = materialize(rows.select("place.*", "bytes", "point"))
+    copy, rows = spare_name("copy", docs.columns), _measured(docs, row, dimensions)
+    repeated = rows.groupBy("row").count().where(F.col("count") > MAX_PLAIN_REPEATS).select("row")
+    if not repeated.isEmpty():
+        docs, row = _with_copy_numbers(docs, row, repeated, copy), F.xxhash64(row, copy)
+        rows = _measured(docs, row, dimensions)
     total, *extents = rows.agg(F.zeroifnull(F.sum("bytes")), *_widths(len(dimensions))).first()
     shards = shards or max(1, math.ceil(total / target_bytes))
 
@@ -65,13 +69,14 @@ def assign_shards(
     slots = with_total_before(placed, ["shard"], ["row", "group"], F.col("repeats"))
     slots = slots.select(F.struct("group", "row"), F.struct("shard", "before"))
 
+    place = F.struct(F.xxhash64("text").alias("group"), row.alias("row"))
     key, found = spare_name("place", docs.columns), spare_name("found", docs.columns)
     repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
     return (
         docs.withColumn(key, place)
         .join(slots.toDF(key, found), key)
         .withColumns({"shard": F.col(found)["shard"], "slot": F.col(found)["before"] + repeat})
-        .drop(key, found)
+        .drop(key, found, copy)
     )
 
 
@@ -84,6 +89,22 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
+def _measured(docs: DataFrame, row: Column, dimensions: Sequence[str]) -> DataFrame:
+    """All that the tree needs of each document: two hashes, its ``bytes`` and its ``point``."""
+    point = F.array(*(_coordinate(docs, name) for name in dimensions))
+    rows = docs.select(F.xxhash64("text"), row, stored_size(), point)
+    return materialize(rows.toDF("group", "row", "bytes", "point"))
+
+
+def _with_copy_numbers(docs: DataFrame, row: Column, repeated: DataFrame, name: str) -> DataFrame:
+    """Add a column that counts the copies of each ``repeated`` row from 0, and is 0 elsewhere."""
+    copies = among(docs, row, repeated).select(row, F.monotonically_increasing_id(), F.struct("*"))
+    copies = materialize(copies.toDF("row", "serial", "doc"))
+    numbered = materialize(with_total_before(copies, ["row"], ["serial"], F.lit(1)))
+    others = without(docs, row, repeated).withColumn(name, F.lit(0).cast("bigint"))
+    return others.union(numbered.select("doc.*", "before"))
+
+
 def _coordinate(docs: DataFrame, name: str) -> Column:
     value = F.col(quoted(name))
     if isinstance(docs.schema[name].dataType, NumericType):
