@@ -10,6 +10,7 @@ from tests.helpers import bag, frame, settings
 from tests.llm import corpus
 from tierline.llm import jobs
 from tierline.llm.sharding import assign_shards, write_shards
+from tierline.session import plan_text
 
 POINTS = "doc_id bigint, text string, x double, y double"
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -78,6 +79,12 @@ def test_a_row_that_makes_up_a_third_of_the_corpus_is_divided(spark, either_size
     corpus.assert_clashes_survive(found)
 
 
+def test_the_texts_are_not_shuffled_again_after_their_join(spark, small_book, as_if_huge):
+    docs = jobs.read_table(spark, small_book, "documents")
+    after_join, _ = plan_text(assign_shards(docs, ["lang"], shards=1)).split("Join", 1)
+    assert "Window" in after_join and "Exchange" not in after_join
+
+
 def test_odd_rows_all_get_a_slot(spark):
     rows = [(1, "a", 1.0, None)] * 3 + [(None, None, None, None), (2, "", float("nan"), 1.0)]
     rows += [(3, "é" * 500_000, float("inf"), 2.0), (None, None, None, None)]

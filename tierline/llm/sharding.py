@@ -67,16 +67,16 @@ def assign_shards(
     placed = rows.join(units.select("group", "piece", "shard"), ["group", "piece"])
     placed = materialize(placed.select("shard", "group", "row", "repeats"))
     slots = with_total_before(placed, ["shard"], ["row", "group"], F.col("repeats"))
-    slots = slots.select(F.struct("group", "row"), F.struct("shard", "before"))
+    slots = slots.select("group", "row", F.struct("shard", "before"))
 
-    place = F.struct(F.xxhash64("text").alias("group"), row.alias("row"))
-    key, found = spare_name("place", docs.columns), spare_name("found", docs.columns)
-    repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
+    # With plain columns as keys, the window reuses the join's shuffle of the texts.
+    *keys, found = (spare_name(stem, docs.columns) for stem in ("group", "row", "found"))
+    repeat = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) - 1
     return (
-        docs.withColumn(key, place)
-        .join(slots.toDF(key, found), key)
+        docs.withColumns(dict(zip(keys, (F.xxhash64("text"), row))))
+        .join(slots.toDF(*keys, found), keys)
         .withColumns({"shard": F.col(found)["shard"], "slot": F.col(found)["before"] + repeat})
-        .drop(key, found, copy)
+        .drop(*keys, found, copy)
     )
 
 
