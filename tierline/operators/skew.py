@@ -5,6 +5,8 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,9 @@ _SAMPLED_ROWS_PER_KEY = 200
 _STORED_BYTES_PER_ROW = 16
 # A table is narrowed to a batch's keys only if it is this many times their size.
 _WORTH_NARROWING = 20
+# Parquet tests a page for each value of a short list, but only for the range of a longer one.
+# Short lists are compared value by value on every row, so there should not be many.
+_SHORT_LIST, _MOST_SHORT_LISTS = 10, 10
 _UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
@@ -163,6 +168,9 @@ def rows_for_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """
     keys = batch.select(key).distinct()
     few = keys.limit(MAX_INLINE_ROWS + 1).toArrow()[key].to_pylist()
+    if 0 < len(few) <= _SHORT_LIST * _MOST_SHORT_LISTS:
+        lists = (few[first : first + _SHORT_LIST] for first in range(0, len(few), _SHORT_LIST))
+        return table.where(reduce(or_, map(F.col(key).isin, lists)))
     if len(few) <= MAX_INLINE_ROWS:
         return table.where(F.col(key).isin(few))
     return salted_join(table, materialize(keys), [key], "left_semi")

@@ -14,6 +14,8 @@ FILES_PER_BATCH = 1_000
 IS_NEW = "_is_new"
 
 _BATCH = "_batch"
+# State is sorted by key, and a lookup reads a whole Parquet page per key, so pages are kept small.
+_ROWS_PER_PAGE = 1_000
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,8 @@ def follow(
             # Spark advances a stream's state only as its batch is computed.
             rows.write.format("noop").mode("append").save()
             return
+        # A stream has a session of its own, so this reaches only what its batches write.
+        rows.sparkSession.conf.set("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         for table in tables:
             table.remove_own_stale_folders()
         with scratch_scope(warehouse.spark):

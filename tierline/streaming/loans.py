@@ -111,7 +111,8 @@ def stream_misattribution_report(
             entries = new.withColumn(IS_NEW, F.lit(True)).unionByName(earlier)
             if not batch.is_in(report):
                 revise_totals(report, batch, entries, _report_of, ["risk_tier"])
-            netted = _netted(entries).sortWithinPartitions("account")
+            order = ("account", "day")
+            netted = _netted(entries).repartitionByRange(*order).sortWithinPartitions(*order)
             ledger.upsert(netted, "account", removed=new, progress=batch.progress)
         loans.upsert(newer.sortWithinPartitions("loan_id"), "loan_id", progress=batch.progress)
 
