@@ -55,6 +55,18 @@ def test_a_sample_has_a_fixed_size_and_follows_the_priorities(spark):
     assert rates == pytest.approx([1.1, 1.2, 1.3, 1.4], abs=0.02)
 
 
+def test_a_row_that_makes_up_most_of_a_source_is_drawn_copy_by_copy(spark, either_size):
+    rows = [(None, "the same words", "a")] * 900 + [(n, f"own words {n}", "a") for n in range(300)]
+    docs, weights = frame(spark, SOURCED, rows), frame(spark, WEIGHTS, [("a", 1.0)])
+    planned = plan_mix(corpus.with_clashes(docs), weights, Mix(budget=1.5)).collect()
+    assert_near_targets(planned)
+    corpus.assert_clashes_survive(planned)
+    assert sum(row.copies for row in planned if row.doc_id is None) == pytest.approx(1_350, abs=30)
+    mixed = mix_sources(docs.repartition(5), weights, Mix(budget=1.5))
+    assert mixed.columns == docs.columns
+    assert bag(mixed.collect()) == bag(row[:3] for row in planned for _ in range(row.copies))
+
+
 def test_weights_cycle_by_code_point_with_null_last(spark):
     docs = frame(spark, "source string", [(s,) for s in ["é", None, "b", "B", "a", "a"]])
     weights = dict(cycled_weights(docs, [3, 1, 2]).collect())

@@ -77,3 +77,16 @@ def with_total_before(
         .withColumn("before", F.zeroifnull("before") + F.zeroifnull("carried"))
         .drop("range", "place", "carried")
     )
+
+
+def with_copy_numbers(docs: DataFrame, row: Column, repeated: DataFrame, name: str) -> DataFrame:
+    """Add a column that counts from 0 the rows of each ``repeated`` value of ``row``, else is 0.
+
+    Copies are numbered in the order of a hash of all their columns, so reruns agree.
+    """
+    content, serial = F.xxhash64(F.struct("*").cast("string")), F.monotonically_increasing_id()
+    copies = among(docs, row, repeated).select(row, content, serial, F.struct("*"))
+    copies = materialize(copies.toDF("row", "content", "serial", "doc"))
+    numbered = materialize(with_total_before(copies, ["row"], ["content", "serial"], F.lit(1)))
+    others = without(docs, row, repeated).withColumn(name, F.lit(0).cast("bigint"))
+    return others.union(numbered.select("doc.*", "before"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.values import spare_name
-from tierline.llm.frames import lookup, with_total_before
+from tierline.llm.frames import lookup, with_copy_numbers, with_total_before
 from tierline.scratch import materialize
 
 
@@ -52,8 +52,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     ``weights`` has the columns ``source`` and ``weight``. Null is a source like any other. A source
     without a positive weight gives nothing, and repeated weights add up. A size or priority that
     is null or negative counts as 0, and such a row gets only its source's whole copies. Draws are
-    hashes of the seed, ``doc_id`` and text, so reruns and retried tasks agree, and rows that are
-    equal in those are drawn together. Every input row gives one row.
+    hashes of the seed, ``doc_id`` and text, so reruns and retried tasks agree. Rows that are
+    equal in those are numbered, and each has a draw of its own. Every input row gives one row.
     """
     name = spare_name("decision", docs.columns)
     fields = {field: F.col(name)[field] for field in ("size", "source_size", "target", "copies")}
@@ -68,29 +68,40 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
 
 
 def _decided(docs: DataFrame, weights: DataFrame, mix: Mix, name: str) -> DataFrame:
-    key, size, lot, plan = (spare_name(s, docs.columns) for s in ("key", "words", "lot", "plan"))
-    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    amount = F.greatest(F.col(mix.size) if mix.size else words, F.lit(0)).cast("bigint")
-    priority = F.nanvl(F.col(mix.priority).cast("double"), F.lit(0.0)) if mix.priority else None
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "doc_id", "text"), 12)
-    ticket = F.struct(
-        F.col(size).alias("size"),
-        F.greatest(priority if mix.priority else F.log1p(size), F.lit(0.0)).alias("priority"),
-        ((bits + 0.5) / 2.0**52).alias("draw"),
-    )
+    key, lot, plan, copy = (spare_name(s, docs.columns) for s in ("key", "lot", "plan", "copy"))
+    row = F.xxhash64(F.lit(mix.seed), "doc_id", "text")
     # Wrapped in a struct, a null source joins with itself.
-    drawn = docs.withColumns({key: F.struct("source"), size: amount}).withColumn(lot, ticket)
+    keyed = docs.withColumn(key, F.struct("source"))
+    drawn = _with_lots(keyed, row, mix, lot)
+    lots = materialize(drawn.select(key, lot, row).toDF("key", "lot", "row"))
+    repeated = lots.groupBy("row").count().where("count > 1").select("row")
+    if not repeated.isEmpty():
+        own = F.when(F.col(copy) > 0, F.xxhash64(row, copy)).otherwise(row)
+        drawn = _with_lots(with_copy_numbers(keyed, row, repeated, copy), own, mix, lot).drop(copy)
+        lots = materialize(drawn.select(key, lot).toDF("key", "lot"))
 
-    lots = materialize(drawn.select(F.col(key).alias("key"), F.col(lot).alias("lot")))
     plans = _with_cuts(lots, _allocate(lots, weights, mix)).toDF(key, plan)
     chosen = F.coalesce(_rank(F.col(lot), F.col(plan)) <= F.col(plan)["cut"], F.lit(False))
     decision = F.struct(
-        F.col(size).alias("size"),
+        F.col(lot)["size"].alias("size"),
         F.col(plan)["source_size"].alias("source_size"),
         F.col(plan)["target"].alias("target"),
         (F.col(plan)["whole"] + chosen.cast("int")).alias("copies"),
     )
-    return lookup(drawn, plans, [key], "left").withColumn(name, decision).drop(key, size, lot, plan)
+    return lookup(drawn, plans, [key], "left").withColumn(name, decision).drop(key, lot, plan)
+
+
+def _with_lots(docs: DataFrame, bits: Column, mix: Mix, name: str) -> DataFrame:
+    """Add a struct of each row's ``size``, ``priority`` and uniform ``draw`` from its 64 bits."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    size = F.greatest(F.col(mix.size) if mix.size else words, F.lit(0)).cast("bigint")
+    priority = F.nanvl(F.col(mix.priority).cast("double"), F.lit(0.0)) if mix.priority else None
+    lot = F.struct(
+        F.col(name).alias("size"),
+        F.greatest(priority if mix.priority else F.log1p(name), F.lit(0.0)).alias("priority"),
+        ((F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52).alias("draw"),
+    )
+    return docs.withColumn(name, size).withColumn(name, lot)
 
 
 def _allocate(lots: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:

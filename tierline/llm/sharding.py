@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tierline.functions.values import quoted, spare_name
-from tierline.llm.frames import among, lookup, with_total_before, without
+from tierline.llm.frames import lookup, with_copy_numbers, with_total_before
 from tierline.scratch import materialize
 
 # Copies of a text stay in one shard, unless together they exceed this share of it.
@@ -53,7 +53,7 @@ def assign_shards(
     copy, rows = spare_name("copy", docs.columns), _measured(docs, row, dimensions)
     repeated = rows.groupBy("row").count().where(F.col("count") > MAX_PLAIN_REPEATS).select("row")
     if not repeated.isEmpty():
-        docs, row = _with_copy_numbers(docs, row, repeated, copy), F.xxhash64(row, copy)
+        docs, row = with_copy_numbers(docs, row, repeated, copy), F.xxhash64(row, copy)
         rows = _measured(docs, row, dimensions)
     total, *extents = rows.agg(F.zeroifnull(F.sum("bytes")), *_widths(len(dimensions))).first()
     shards = shards or max(1, math.ceil(total / target_bytes))
@@ -96,15 +96,6 @@ def _measured(docs: DataFrame, row: Column, dimensions: Sequence[str]) -> DataFr
     return materialize(rows.toDF("group", "row", "bytes", "point"))
 
 
-def _with_copy_numbers(docs: DataFrame, row: Column, repeated: DataFrame, name: str) -> DataFrame:
-    """Add a column that counts the copies of each ``repeated`` row from 0, and is 0 elsewhere."""
-    copies = among(docs, row, repeated).select(row, F.monotonically_increasing_id(), F.struct("*"))
-    copies = materialize(copies.toDF("row", "serial", "doc"))
-    numbered = materialize(with_total_before(copies, ["row"], ["serial"], F.lit(1)))
-    others = without(docs, row, repeated).withColumn(name, F.lit(0).cast("bigint"))
-    return others.union(numbered.select("doc.*", "before"))
-
-
 def _coordinate(docs: DataFrame, name: str) -> Column:
     value = F.col(quoted(name))
     if isinstance(docs.schema[name].dataType, NumericType):
