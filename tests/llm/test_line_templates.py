@@ -28,6 +28,22 @@ def test_templates_go_and_prose_stays(spark, either_size):
     assert bag(cleaned) == bag((n, "\n".join(own[n]), 9, 5) for n in range(12))
 
 
+def test_a_variable_word_among_the_leading_tokens_is_generalised(spark, either_size):
+    # Made-up notices, and sentences that share only a few words after their first three.
+    notices = (
+        "{} liked this post and shared it with friends",
+        "User {} has signed in to the portal from {} with a new device",
+        "Posted by {} under general announcements",
+    )
+    own = [f"{corpus.prose(3, n)} signed in to {corpus.prose(8, 50 + n)}" for n in range(12)]
+    texts = [
+        "\n".join([line, *(notice.format(*corpus.words(2, 100 + n)) for notice in notices)])
+        for n, line in enumerate(own)
+    ]
+    cleaned = drop_recurring_lines(corpus.documents(spark, texts)).collect()
+    assert bag(cleaned) == bag((n, line, 4, 3) for n, line in enumerate(own))
+
+
 def test_odd_rows_have_defined_results(spark):
     footer, twice = "Subscribe to our letter", "seen in only two texts"
     long = "\n".join(corpus.prose(4, n) for n in range(20_000))

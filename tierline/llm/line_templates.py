@@ -7,6 +7,10 @@ instead: a token's support is the number of different lines that have it at the
 a token far less supported than the bulk of its line is a variable field. Votes are sums, so a leaf
 of any size is spread over the cluster.
 
+A leading token can itself be a variable field, such as a user's name, which would scatter the lines
+of one template over many leaves. So a line also descends the tree's wildcard branch, which passes
+over the leading tokens and routes by as many of the next. Either leaf can give it a template.
+
 Only hashes of lines are shuffled, except for the few lines whose leaf holds different ones.
 """
 
@@ -53,12 +57,14 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     """
     parsed = _parse(docs, tree)
     lines = materialize(parsed.drop("shape"))
+    leaves = F.posexplode(F.array("own_leaf", "wildcard_leaf")).alias("branch", "leaf")
     mixed_leaves = (
-        lines.groupBy("leaf")
+        lines.select("shape_id", leaves)
+        .groupBy("leaf")
         .agg(F.count("*").alias("lines"), (F.min("shape_id") < F.max("shape_id")).alias("mixed"))
         .where(F.col("mixed") & (F.col("lines") >= tree.min_documents))
     )
-    rivals = among(parsed.select("leaf", "shape"), F.col("leaf"), mixed_leaves.select("leaf"))
+    rivals = among(parsed.select("shape", leaves), F.col("leaf"), mixed_leaves.select("leaf"))
     templates = materialize(_generalise(materialize(rivals.distinct()), tree))
     lines = lookup(lines, templates, ["shape_id"], "left").withColumn(
         "template_id", F.coalesce("template_id", "shape_id")
@@ -77,10 +83,11 @@ def _row() -> Column:
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that is not blank: its ``shape`` (tokens with plain variables masked) and leaf."""
+    """Each line that is not blank: its ``shape`` (with plain variables masked) and leaves."""
     line, spaced, masked = F.col("line"), F.col("spaced"), F.col("masked")
     irregular = F.col("may_vary") | line.contains("  ")
-    tokens = F.col("tokens")
+    count, depth = F.size("tokens"), tree.leading_tokens
+    wildcard_leaf = F.xxhash64(count, F.lit(WILDCARD), F.slice("tokens", depth + 1, depth))
     return (
         docs.select(_row().alias("row"), "text")
         .select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -95,27 +102,32 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         # A line without a fixed word, such as a row of figures, only equals itself.
         .withColumn("shape", F.when(masked.rlike(r"\p{L}"), masked).otherwise(spaced))
         .withColumn("tokens", F.split("shape", " "))
+        .withColumn("shape_id", F.xxhash64("shape"))
         .select(
             "row",
             "line_no",
             "shape",
-            F.xxhash64("shape").alias("shape_id"),
-            F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.leading_tokens)).alias("leaf"),
+            "shape_id",
+            F.xxhash64(count, F.slice("tokens", 1, depth)).alias("own_leaf"),
+            # A line with no further token to be routed by meets only its equals.
+            F.coalesce(F.when(count > depth, wildcard_leaf), "shape_id").alias("wildcard_leaf"),
         )
     )
 
 
 def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template_id`` of each ``shape_id`` in which the vote finds a variable field."""
+    """For each ``shape_id``, the ``template_id`` from each leaf that finds a variable field."""
+    placed = F.posexplode(F.split("shape", " ")).alias("place", "token")
     tokens = (
         shapes.withColumn("shape_id", F.xxhash64("shape"))
-        .select("shape_id", "leaf", F.posexplode(F.split("shape", " ")).alias("place", "token"))
-        .select("shape_id", "place", "token", F.xxhash64("leaf", "place", "token").alias("vote"))
+        .select("shape_id", "branch", "leaf", placed)
+        .withColumn("vote", F.xxhash64("leaf", "place", "token"))
+        .drop("leaf")
     )
     votes = tokens.groupBy("vote").agg(F.count("*").alias("support")).where("support > 1")
 
     # The bulk of a line is its best supported tokens; the least support among them is the bar.
-    whole, support = Window.partitionBy("shape_id"), F.col("support")
+    whole, support = Window.partitionBy("shape_id", "branch"), F.col("support")
     completes_bulk = F.cume_dist().over(whole.orderBy(support.desc())) >= tree.percent / 100
     field = F.when(2 * support > F.col("bar"), F.col("token")).otherwise(WILDCARD)
     in_order = F.sort_array(F.collect_list(F.struct("place", "field")))["field"]
@@ -126,14 +138,15 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
         .withColumn("bar", F.max(F.when(F.col("completes_bulk"), support)).over(whole))
         .where("bar > 1")
         .withColumn("field", field)
-        .groupBy("shape_id")
+        .groupBy("shape_id", "branch")
         .agg(
             F.xxhash64(F.array_join(in_order, " ")).alias("template_id"),
             F.sum(F.when(F.col("field") != WILDCARD, F.length("field"))).alias("fixed_chars"),
         )
         .where(F.col("fixed_chars") >= tree.min_fixed_chars)
         .where("template_id != shape_id")
-        .drop("fixed_chars")
+        .select("shape_id", "template_id")
+        .distinct()
     )
 
 
