@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import bag, frame
 from tests.llm import corpus
-from tierline.llm import jobs
+from tierline.llm import jobs, near_duplicates
 from tierline.llm.arrays import Ragged, scramble
 from tierline.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tierline.llm.shingles import shingle_sets
@@ -70,6 +70,18 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     corpus.assert_clashes_survive(kept.collect())
 
 
+def test_many_texts_under_one_id_never_meet_in_one_comparison(spark, monkeypatch):
+    def few_at_a_time(sets):
+        assert len(sets) <= 2
+        return intersection_sizes(sets)
+
+    monkeypatch.setattr(near_duplicates, "intersection_sizes", few_at_a_time)
+    rows = [(0, corpus.prose(50, n)) for n in range(600)]
+    rows += [(n, corpus.prose(50, n) + " end") for n in (1, 2, 700)]
+    found = near_duplicate_groups(frame(spark, corpus.DOCS, rows)).select("doc_id", "component_id")
+    assert bag(found.collect()) == bag([(0, 0)] * 600 + [(1, 0), (2, 0), (700, 700)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(corpus.documents(spark, [])).isEmpty()
 

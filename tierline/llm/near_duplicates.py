@@ -2,12 +2,15 @@
 
 1. Every text is sketched once. Of documents with equal shingle sets, one stands for all.
 2. Documents with an equal band of their sketches share a bucket. Buckets are named after their
-   smallest document, the hub, which merges the many buckets of one family into a few.
+   least member, the hub, which merges the many buckets of one family into a few.
 3. A task compares the documents of a bucket on their full sets. It reports a spanning forest
    rather than pairs, so the links never outnumber the documents.
 4. A crowded bucket is cut into blocks that each include the hub, which joins up most of a large
    family. Links across blocks are then sought by prefix filtering, which misses none: it
    separates documents that merely share a passage, and the rest are compared in tiles.
+
+Texts are placed by their ``handle``, a hash of id and text, so a block stays bounded however many
+texts share an id. Links are always made between the ids of the texts that were compared.
 """
 
 from collections.abc import Iterator
@@ -71,12 +74,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    schema = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
+    texts = texts.withColumn("handle", F.xxhash64("doc_id", "text"))
+    schema = "doc_id bigint, handle bigint, n_shingles bigint, digest binary, bands array<bigint>"
     sketches = materialize(texts.mapInArrow(partial(_sketch, similarity), schema))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     originals = materialize(
         linkable.groupBy("digest", "n_shingles").agg(
             F.min("doc_id").alias("doc_id"),
+            F.min("handle").alias("handle"),
             F.count("*").alias("copies"),
             F.any_value("bands").alias("bands"),
         )
@@ -85,8 +90,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     copy_links = salted_join(linkable.select("doc_id", "digest"), copied, ["digest"]).drop("digest")
     groups = connected_components(copy_links.union(_links(texts, originals, similarity)))
 
-    component = F.coalesce("component", "doc_id")
-    return sketches.join(groups.toDF("doc_id", "component"), "doc_id", "left").select(
+    component, sizes = F.coalesce("component", "doc_id"), sketches.select("doc_id", "n_shingles")
+    return salted_join(sizes, groups.toDF("doc_id", "component"), ["doc_id"], "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -113,15 +118,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links that connect whatever the links within buckets connect."""
-    banded = originals.select("doc_id", "n_shingles", F.explode("bands").alias("key"))
-    members = materialize(_with_hubs(banded).select("bucket", "doc_id", "n_shingles").distinct())
+    banded = originals.select("handle", "n_shingles", F.explode("bands").alias("key"))
+    members = materialize(_with_hubs(banded).select("bucket", "handle", "n_shingles").distinct())
     blocks = F.ceil(F.sum(similarity.load()) / similarity.block_shingles).alias("blocks")
     crowded = materialize(members.groupBy("bucket").agg(blocks).where("blocks > 1"))
-    texts = materialize(among(texts, F.col("doc_id"), members.select("doc_id")).distinct())
+    texts = materialize(among(texts, F.col("handle"), members.select("handle")).distinct())
 
     count = F.coalesce("blocks", F.lit(1))
-    own_block = F.array(F.pmod(F.xxhash64("doc_id"), count))
-    its_blocks = F.when(F.col("doc_id") == F.col("bucket"), F.sequence(F.lit(0), count - 1))
+    own_block = F.array(F.pmod(F.xxhash64("handle"), count))
+    its_blocks = F.when(F.col("handle") == F.col("bucket"), F.sequence(F.lit(0), count - 1))
     members = lookup(members, crowded, ["bucket"], "left")
     dealt = members.withColumn("block", F.explode(its_blocks.otherwise(own_block)))
     links = _verified(dealt, ["bucket", "block"], texts, similarity)
@@ -129,10 +134,11 @@ def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> Da
         return links
 
     links = materialize(links)
-    in_crowds = among(texts, F.col("doc_id"), members.where("blocks > 1").select("doc_id"))
-    clans = connected_components(links).toDF("doc_id", "clan")
-    rivals = materialize(_prefix_buckets(in_crowds, similarity).join(clans, "doc_id", "left"))
-    tiles = deal_tiles(rivals, "doc_id", similarity.block_shingles)
+    in_crowds = among(texts, F.col("handle"), members.where("blocks > 1").select("handle"))
+    groups = connected_components(links).toDF("doc_id", "clan")
+    clans = salted_join(in_crowds.drop("text"), groups, ["doc_id"]).drop("doc_id")
+    rivals = materialize(_prefix_buckets(in_crowds, similarity).join(clans, "handle", "left"))
+    tiles = deal_tiles(rivals, "handle", similarity.block_shingles)
     return links.union(_verified(tiles, list(TILE), in_crowds, similarity))
 
 
@@ -141,8 +147,8 @@ def _with_hubs(keyed: DataFrame) -> DataFrame:
     hubs = (
         keyed.groupBy("key")
         .agg(
-            F.min("doc_id").alias("bucket"),
-            F.max("doc_id").alias("last"),
+            F.min("handle").alias("bucket"),
+            F.max("handle").alias("last"),
             F.min("n_shingles").alias("smallest"),
         )
         .where("bucket < last")
@@ -163,13 +169,13 @@ def _prefix_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     frequencies = np.zeros(_COUNTERS, np.float32)
     frequencies[counters.to_numpy()] = totals.to_numpy()
 
-    schema = "doc_id bigint, n_shingles bigint, key bigint, left bigint"
+    schema = "handle bigint, n_shingles bigint, key bigint, left bigint"
     prefixes = materialize(texts.mapInArrow(partial(_prefixes, similarity, frequencies), schema))
     needed = similarity.percent * (F.col("n_shingles") + F.col("smallest"))
     return (
         _with_hubs(prefixes)
         .where((100 + similarity.percent) * F.col("left") >= needed)
-        .select("bucket", "doc_id", similarity.load().alias("load"))
+        .select("bucket", "handle", similarity.load().alias("load"))
         .distinct()
     )
 
@@ -186,7 +192,7 @@ def _verified(
         roots = ids[first_reachable(linked)]
         return pa.table({"doc_id": ids[ids != roots], "root": roots[ids != roots]})
 
-    tiles = dealt.select(*tile, "doc_id").join(texts, "doc_id").groupBy(*tile)
+    tiles = dealt.select(*tile, "handle").join(texts, "handle").groupBy(*tile)
     return tiles.applyInArrow(spanning_forest, "doc_id bigint, root bigint")
 
 
@@ -197,6 +203,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
             sketches = similarity_sketches(sets, similarity.bands * similarity.band_width)
             columns = {
                 "doc_id": batch["doc_id"][rows],
+                "handle": batch["handle"][rows],
                 "n_shingles": sets.sizes,
                 "digest": [xxhash.xxh3_128_digest(sets.row(row)) for row in range(len(sets))],
                 "bands": to_lists(band_keys(sketches, similarity.bands)),
@@ -226,7 +233,7 @@ def _prefixes(
             rare_first = np.lexsort((frequencies[sets.values % _COUNTERS], owners))
             left = sets.offsets[owners + 1] - np.arange(len(owners))
             columns = {
-                "doc_id": batch["doc_id"][rows].take(owners),
+                "handle": batch["handle"][rows].take(owners),
                 "n_shingles": sizes,
                 "key": sets.values[rare_first].view(np.int64),
                 "left": left,
