@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.values import spare_name
 from tierline.llm.arrays import Ragged, counting, text_slices, utf8
-from tierline.llm.frames import lookup, prefer_small_batches, with_total_before
+from tierline.llm.frames import lookup, prefer_small_batches, row_key, with_total_before
 from tierline.llm.shingles import SPLIT_AT_PUNCTUATION, shingle_hashes, word_hashes
 from tierline.scratch import materialize
 
@@ -70,7 +70,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containmen
     # A plain explode would add a filter for empty arrays, and with it a second search.
     return (
         _with_leaks(docs.select("doc_id", "text"), items, rule, "leaks")
-        .select(_row().alias("row"), F.explode_outer("leaks").alias("leak"))
+        .select(row_key().alias("row"), F.explode_outer("leaks").alias("leak"))
         .where("leak IS NOT NULL")
         .select("row.*", "leak.*")
         .distinct()
@@ -108,7 +108,7 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rule: Containment, name: str)
     if len(blocks) == 1:
         return docs.withColumn(name, _search(blocks[0], rule))
     key = spare_name("row", docs.columns)
-    keyed = docs.withColumn(key, _row())
+    keyed = docs.withColumn(key, row_key())
     # Each pass is stored before the next block is indexed, so a task holds one block at a time.
     passes = (materialize(keyed.select(key, F.explode(_search(each, rule)))) for each in blocks)
     found = reduce(DataFrame.union, passes).groupBy(key).agg(F.collect_set("col").alias(name))
@@ -116,10 +116,6 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rule: Containment, name: str)
     return joined.withColumn(name, F.coalesce(name, F.array())).drop(key)
 
 
-def _row() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
 def _item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items, in blocks that each exceed ``block_bytes`` by one item at most."""
     items = items.select("item_id", "text").where("text IS NOT NULL").distinct()

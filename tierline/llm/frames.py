@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.values import spare_name
-from tierline.operators.skew import salted_join
+from tierline.operators.skew import find_hot_keys, salted_join
 from tierline.scratch import materialize
 from tierline.session import estimated_bytes
 
@@ -34,6 +34,23 @@ def lookup(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) ->
     return salted_join(rows, stored, keys, how)
 
 
+def row_key() -> Column:
+    """What tells the rows of documents apart, even those with a null or repeated id."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """Add each row's finding, or null, from a table of a ``row_key`` and one other column.
+
+    A much repeated row is shared among tasks. It is noticed by its id alone, which reads no text.
+    """
+    doc_id, row = (spare_name(stem, [*docs.columns, name]) for stem in ("id", "row"))
+    keyed = docs.withColumns({doc_id: F.struct("doc_id"), row: row_key()})
+    found = findings.toDF(row, name).withColumn(doc_id, F.col(row).dropFields("text_hash"))
+    hot = find_hot_keys(keyed, [doc_id])
+    return salted_join(keyed, found, [doc_id, row], "left", hot=hot).drop(doc_id, row)
+
+
 def among(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """The rows whose key occurs in the only column of ``wanted``."""
     return _filtered(rows, key, wanted, "left_semi")

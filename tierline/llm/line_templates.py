@@ -16,11 +16,11 @@ Only hashes of lines are shuffled, except for the few lines whose leaf holds dif
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.values import spare_name
-from tierline.llm.frames import among, lookup
+from tierline.llm.frames import among, lookup, row_key, with_findings
 from tierline.operators.skew import salted_join
 from tierline.scratch import materialize
 
@@ -78,10 +78,6 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     return _without_lines(docs, boilerplate.groupBy("row").agg(F.collect_set("line_no")))
 
 
-def _row() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line that is not blank: its ``shape`` (with plain variables masked) and leaves."""
     line, spaced, masked = F.col("line"), F.col("spaced"), F.col("masked")
@@ -89,7 +85,7 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     count, depth = F.size("tokens"), tree.leading_tokens
     wildcard_leaf = F.xxhash64(count, F.lit(WILDCARD), F.slice("tokens", depth + 1, depth))
     return (
-        docs.select(_row().alias("row"), "text")
+        docs.select(row_key().alias("row"), "text")
         .select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("may_vary", line.rlike(_MAY_NEED_MASKING))
         .where(line.rlike(r"\S"))
@@ -151,7 +147,7 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    row, numbers, lines = (spare_name(stem, docs.columns) for stem in ("row", "numbers", "lines"))
+    numbers, lines = (spare_name(stem, docs.columns) for stem in ("numbers", "lines"))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
     rest = F.array_join(F.transform(staying, lambda number: F.col(lines)[number]), "\n")
     results = {
@@ -160,8 +156,8 @@ def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
         "n_dropped": F.zeroifnull(F.array_size(numbers)).cast("bigint"),
     }
     return (
-        docs.join(dropped.toDF(row, numbers), _row() == F.col(row), "left")
+        with_findings(docs, dropped, numbers)
         .withColumn(lines, F.split("text", "\n"))
         .withColumns(results)
-        .drop(row, numbers, lines)
+        .drop(numbers, lines)
     )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.values import spare_name
+from tierline.llm.frames import row_key, with_findings
 from tierline.llm.pii_candidates import KINDS, candidate_spans, labeler_votes
 from tierline.scratch import materialize
 
@@ -72,20 +73,16 @@ def find_personal_data(
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("kind", span)))["span"])
     )
-    row, spans = spare_name("row", docs.columns), spare_name("spans", docs.columns)
-    return (
-        docs.withColumn(row, _row())
-        .join(found.toDF(row, spans), row, "left")
-        .withColumn("personal", F.coalesce(spans, F.array()))
-        .drop(row, spans)
-    )
+    spans = spare_name("spans", docs.columns)
+    joined = with_findings(docs, found, spans)
+    return joined.withColumn("personal", F.coalesce(spans, F.array())).drop(spans)
 
 
 def voted_candidates(docs: DataFrame) -> DataFrame:
     """A stored table of the documents' candidate spans, with their ``votes`` and ``features``."""
     votes = labeler_votes()
     return materialize(
-        candidate_spans(docs.select(_row().alias("row"), "text"))
+        candidate_spans(docs.select(row_key().alias("row"), "text"))
         .withColumns(votes)
         .withColumns({"votes": F.array(*votes), "features": _features(list(votes))})
         .select("row", "kind", "start", "end", "certain", "votes", "features")
@@ -149,10 +146,6 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-logits))
 
 
-def _row() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
 def _features(labelers: list[str]) -> Column:
     """Hashed traits of a span. Apart from the votes, they are specific to its kind."""
     value, word = F.lower("value"), r"(?<!\p{L})(\p{L}++)"

@@ -16,6 +16,7 @@ from pyspark.sql.types import NumericType
 
 from tierline.functions.values import quoted, spare_name
 from tierline.llm.frames import lookup, with_copy_numbers, with_total_before
+from tierline.operators.skew import salted_join
 from tierline.scratch import materialize
 
 # Copies of a text stay in one shard, unless together they exceed this share of it.
@@ -64,7 +65,7 @@ def assign_shards(
     for _ in range((shards - 1).bit_length()):
         units = _split_nodes(materialize(units), extents)
 
-    placed = rows.join(units.select("group", "piece", "shard"), ["group", "piece"])
+    placed = salted_join(rows, units.select("group", "piece", "shard"), ["group", "piece"])
     placed = materialize(placed.select("shard", "group", "row", "repeats"))
     slots = with_total_before(placed, ["shard"], ["row", "group"], F.col("repeats"))
     slots = slots.select("group", "row", F.struct("shard", "before"))
