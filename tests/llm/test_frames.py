@@ -1,5 +1,6 @@
 """The shared joins give whole results, and share a much repeated row among tasks."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame, settings
@@ -21,3 +22,31 @@ def test_findings_reach_a_much_repeated_row_in_several_tasks(spark, as_if_huge):
     assert len({row.task for row in found if row.text == "the same"}) > 1
     assert joined.columns == [*docs.columns, "length"]
     corpus.assert_clashes_survive(found)
+
+
+@pytest.mark.parametrize(
+    "bounds",
+    [
+        {},
+        {"MAX_BROADCAST_ROWS": -1, "FILTER_WORDS": 2},
+        {"MAX_BROADCAST_ROWS": -1, "MAX_FILTER_KEYS": -1},
+    ],
+    ids=["broadcast", "crowded_filter", "shuffled"],
+)
+def test_every_plan_for_a_list_of_keys_gives_the_same_rows(spark, as_if_huge, monkeypatch, bounds):
+    for name, bound in bounds.items():
+        monkeypatch.setattr(frames, name, bound)
+    ids, listed = [*range(300), *[5, 6, None] * 50], [*range(0, 400, 5), 5, None]
+    rows = corpus.with_clashes(frame(spark, "doc_id int", [(each,) for each in ids]))
+    keys = frame(spark, "wanted bigint", [(each,) for each in listed])
+    for join, is_listed in ((frames.among, True), (frames.without, False)):
+        result = join(rows, F.col("doc_id"), keys)
+        expected = [(n,) for n in ids if (n is not None and n in listed) == is_listed]
+        assert result.dtypes == rows.dtypes
+        assert bag(result.select("doc_id").collect()) == bag(expected)
+
+
+def test_the_filter_spares_most_rows_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(frames, "FILTER_WORDS", 256)
+    possible, _ = frames._sieved(spark.range(100_000), spark.range(1_000), "id")
+    assert 1_000 <= possible.count() < 3_000

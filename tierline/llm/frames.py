@@ -1,6 +1,7 @@
 """Joins, running totals and batches that stay bounded when one key holds most of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from tierline.session import estimated_bytes
 # A stored table within both bounds is broadcast, which spares the texts that it meets a shuffle.
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 16 << 20
+# For a longer list of keys, a Bloom filter of so many 64-bit words is broadcast. With more keys
+# than this it would let half of all rows through, and no longer pay.
+FILTER_WORDS = 1 << 19
+MAX_FILTER_KEYS = 32 * FILTER_WORDS
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -29,11 +34,15 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 def lookup(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join rows to a materialized table: by broadcast if it is within the bounds, else salted."""
-    if estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS:
+    if _is_small(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
     return salted_join(rows, stored, keys, how)
 
 
+def _is_small(stored: DataFrame) -> bool:
+    return estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
+
+
 def row_key() -> Column:
     """What tells the rows of documents apart, even those with a null or repeated id."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
@@ -63,8 +72,36 @@ def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
 
 def _filtered(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     name = spare_name("key", rows.columns)
-    stored = materialize(keys.toDF(name).distinct())
-    return lookup(rows.withColumn(name, key), stored, [name], how).drop(name)
+    rows = rows.withColumn(name, key)
+    alike = F.col(name).cast(dict(rows.dtypes)[name])
+    stored = materialize(keys.toDF(name).select(alike).distinct())
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), name, how).drop(name)
+    if stored.count() > MAX_FILTER_KEYS:
+        return salted_join(rows, stored, [name], how).drop(name)
+    possible, ruled_out = _sieved(rows, stored, name)
+    settled = salted_join(possible, stored, [name], how)
+    return (settled if how == "left_semi" else ruled_out.union(settled)).drop(name)
+
+
+def _sieved(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle of the rows: those whose key may be stored, and those whose key is not."""
+    draw, word, bits = (spare_name(stem, rows.columns) for stem in ("draw", "word", "bits"))
+    own_word = F.pmod(F.shiftright(draw, 18), F.lit(FILTER_WORDS))
+    places = (F.shiftright(draw, skipped).bitwiseAND(63) for skipped in (0, 6, 12))
+    own_bits = reduce(
+        lambda mask, bit: mask.bitwiseOR(bit),
+        (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places),
+    )
+    words = (
+        stored.withColumn(draw, F.xxhash64(key))
+        .groupBy(own_word.alias(word))
+        .agg(F.bit_or(own_bits).alias(bits))
+    )
+    hashed = rows.withColumn(draw, F.xxhash64(key))
+    probed = hashed.join(F.broadcast(words), own_word == F.col(word), "left")
+    passes = F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return tuple(probed.where(test).drop(draw, word, bits) for test in (passes, ~passes))
 
 
 def with_total_before(
