@@ -1,7 +1,8 @@
 """Each corpus operator applied to a whole table of a data folder, with production settings.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text)
-and ``embeddings`` (vec_id, embedding, label) as ``<table>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text),
+``embeddings`` (vec_id, embedding, label) and ``conversations`` (conv_id, turn, role, text) as
+``<table>.parquet``. A job needs only those that it reads.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.llm.chat import format_conversations
 from tierline.llm.decontamination import flag_contaminated
 from tierline.llm.embeddings import embedding_groups
 from tierline.llm.language import fit_language_model, identify_languages
@@ -110,6 +112,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as text, tokens and a loss mask, by the tokenizer in TOKENIZER_DIR."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def _span_summary(base: Column, kinds: Sequence[str], spans: Column) -> list[Column]:
     return [
         *(count_of(base, kind).alias(f"n_{kind}") for kind in kinds),
