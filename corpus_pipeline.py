@@ -4,6 +4,10 @@ A stage takes the session, the documents that the stage before kept, and the dat
 the last return the columns that they were given; the last adds ``shard`` and ``slot``.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.llm import jobs
@@ -11,8 +15,10 @@ from tierline.llm.decontamination import drop_contaminated
 from tierline.llm.language import fit_language_model, keep_identified
 from tierline.llm.mixing import cycled_weights, mix_sources
 from tierline.llm.near_duplicates import drop_near_duplicates
-from tierline.llm.sharding import assign_shards
-from tierline.scratch import materialize
+from tierline.llm.sharding import assign_shards, write_shards
+from tierline.llm.stages import run_resumably
+from tierline.scratch import materialize, scratch_folder, scratch_scope
+from tierline.session import session_builder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,6 +53,8 @@ STAGES = [
     ("source_mix", mix),
     ("sharding", shard),
 ]
+# The tables that a stage reads besides the documents.
+SIDE_TABLES = {"decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,3 +63,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run all stages from the command line, and write the shards."""
+    parser = argparse.ArgumentParser(description="From raw documents to training shards.")
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    parser.add_argument("--work", help="folder that keeps each stage's result for later runs")
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tierline").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or session_builder("corpus_pipeline").getOrCreate()
+    with scratch_scope(spark):
+        work_dir = args.work or scratch_folder(spark)
+        write_shards(run_resumably(spark, STAGES, args.data, work_dir, SIDE_TABLES), args.output)
+
+
+if __name__ == "__main__":
+    main()
