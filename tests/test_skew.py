@@ -19,7 +19,7 @@ from tierline.operators.ordered import (
     previous,
 )
 from tierline.operators.range_maxima import node_maxima
-from tierline.operators.skew import find_hot_keys, narrowed, salted_join
+from tierline.operators.skew import HotKeys, find_hot_keys, narrowed, salted_join
 from tierline.operators.timeline import Timeline
 from tierline.plans import reports, serving
 from tierline.plans.book import Book
@@ -84,6 +84,29 @@ def test_salting_does_not_change_a_join(spark, skewed, how):
     assert bag(salted.collect()) == bag(skewed.join(few, "k", how).collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_unique_keys_are_joined_without_a_sort(spark, skewed, how, capsys):
+    many, few = skewed.withColumn("k", F.nullif("k", F.lit(1))), spark.range(9_000).toDF("k")
+    joined = salted_join(many, few, ["k"], how, unique=True)
+    assert "Sort" not in physical_plan(joined, capsys)
+    assert bag(joined.collect()) == bag(many.join(few, "k", how).collect())
+
+
+@pytest.mark.parametrize(
+    ("rows", "keys", "method"),
+    [
+        (10**10, 10**3, "BroadcastHashJoin"),
+        (10**10, 10**7, "ShuffledHashJoin"),
+        (10**10, 10**9, "SortMergeJoin"),
+        (10**6, 10**7, "SortMergeJoin"),
+    ],
+)
+def test_unique_keys_are_hashed_only_where_they_fit_and_it_pays(spark, rows, keys, method, capsys):
+    many, few = spark.range(rows), spark.range(keys)
+    joined = salted_join(many, few, ["id"], "left", hot=HotKeys(), unique=True)
+    assert method in physical_plan(joined, capsys)
+
+
 def test_a_small_batch_does_not_have_a_large_table_shuffled(spark, capsys):
     table, batch = spark.range(5_000_000), spark.range(3)
     assert "BroadcastHashJoin LeftSemi" in physical_plan(narrowed(table, batch, "id"), capsys)

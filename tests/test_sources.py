@@ -11,6 +11,8 @@ from tierline.errors import CheckFailed, CheckWarning
 from tierline.plans import loading, source_changes
 from tierline.plans.book import Book
 from tierline.plans.source_changes import TierMove
+from tierline.session import plan_text
+from tierline.sources.table import Table
 from tierline.sources.warehouse import AUDIT, STAGING
 from tierline.statements import statement
 
@@ -49,6 +51,20 @@ def test_each_loan_is_either_sound_or_quarantined(spark, awkward_book, warehouse
     assert sound and sorted(sound + quarantined) == list(range(450))
 
 
+def test_loans_are_validated_without_being_sorted(spark, awkward_book, either_size, monkeypatch):
+    plans, write = [], Table.write
+
+    def note_plan_and_write(table, rows):
+        plans.append(plan_text(rows))
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "write", note_plan_and_write)
+    job = loading.loan_quarantine
+    assert_as_stated(job, job(spark, awkward_book), awkward_book)
+    (plan,) = plans
+    assert "HashJoin" in plan and "Sort" not in plan
+
+
 def test_batches_report_their_size_and_may_be_applied_again(spark, awkward_book, warehouse):
     def customers_named_in(table):
         named = f"({statement('current_source')}) SEMI JOIN {table} USING (customer_id)"

@@ -32,6 +32,8 @@ _SAMPLED_ROWS_PER_KEY = 200
 _STORED_BYTES_PER_ROW = 16
 # A table is narrowed to a batch's keys only if it is this many times their size.
 _WORTH_NARROWING = 20
+# A hash table cannot spill, so a task builds one only from up to so many stored bytes.
+_HASHED_BYTES_PER_TASK = 32 << 20
 # Parquet tests a page for each value of a short list, but only for the range of a longer one.
 # Short lists are compared value by value on every row, so there should not be many.
 _SHORT_LIST, _MOST_SHORT_LISTS = 10, 10
@@ -137,6 +139,8 @@ def salted_join(
     how: str = "inner",
     condition: Column | None = None,
     hot: HotKeys | None = None,
+    *,
+    unique: bool = False,
 ) -> DataFrame:
     """Equi-join in which each hot key of ``many`` is shared among tasks.
 
@@ -144,9 +148,14 @@ def salted_join(
     keys are joined as usual. Outer, semi and anti joins preserve ``many``. The two sides must
     share no column but the keys. If ``many`` is costly to compute, pass the ``hot`` keys of the
     table that it derives from.
+
+    ``unique`` says that ``few`` has one row per key, and so spreads evenly over the tasks. Each can
+    then keep its share in a hash table, and need not hold the rows of ``many`` to sort them.
     """
     if hot is None:
         hot = hot_join_keys(many, few, keys)
+    if unique and _is_worth_hashing(many, few):
+        few = few.hint("shuffle_hash")
     taken = [*many.columns, *few.columns]
     salt = spare_name("_salt", taken)
     if hot:
@@ -187,3 +196,10 @@ def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     if size > limit and estimated_bytes(keys) <= min(limit, size // _WORTH_NARROWING):
         return table.join(keys, key, "left_semi")
     return table
+
+
+def _is_worth_hashing(many: DataFrame, few: DataFrame) -> bool:
+    """Whether ``few`` is too large to broadcast, yet is the smaller side and fits the tasks."""
+    spark = few.sparkSession
+    room = _HASHED_BYTES_PER_TASK * shuffle_partitions(spark)
+    return broadcast_limit(spark) < estimated_bytes(few) <= min(room, estimated_bytes(many))

@@ -80,7 +80,7 @@ def loan_quarantine(
     }
     table = book.warehouse.table("validated_loans", STAGING)
     table.replace(
-        salted_join(book.loans(), known, ["customer_id"], "left")
+        salted_join(book.loans(), known, ["customer_id"], "left", unique=True)
         .select(*LOANS, all_that_hold(rules).alias("broken_rules"))
         .withColumn(PART, F.when(F.size("broken_rules") == 0, SOUND).otherwise(QUARANTINED))
     )

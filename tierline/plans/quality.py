@@ -99,7 +99,7 @@ def fact_reconciliation(
     marts, key = _built_marts(book), "customer_snapshot_key"
     known = book.versions().select(F.col("scd_id").alias(key), F.lit(True).alias("known"))
     type2 = marts["fct_loans_type2"].select("loan_id", "principal_amount", key)
-    type2 = salted_join(type2, known.distinct(), [key], "left")
+    type2 = salted_join(type2, known.distinct(), [key], "left", unique=True)
     facts = {
         "fct_loans_type1": marts["fct_loans_type1"].withColumn(ORPHANED, F.lit(False)),
         "fct_loans_type2": type2.withColumn(ORPHANED, F.isnotnull(key) & F.isnull("known")),

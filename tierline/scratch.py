@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.partitioned import write_partitioned
 from tierline.storage import Storage
 
 SHARED_FOLDER = "spark.checkpoint.dir"
@@ -28,7 +29,10 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    if partition_by:
+        write_partitioned(rows, folder, *partition_by)
+    else:
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.errors import CommitConflict
+from tierline.partitioned import write_partitioned
 from tierline.storage import Storage
 
 # Rows written with this column are stored in one folder per value and can be read apart.
@@ -178,7 +179,7 @@ class Table:
         if PART not in rows.columns:
             rows.write.parquet(self.location(folder))
             return [folder]
-        rows.write.partitionBy(PART).parquet(self.location(folder))
+        write_partitioned(rows, self.location(folder), PART)
         return self._parts_in(folder)
 
     def commit(
